@@ -1,0 +1,244 @@
+"""Parquet tables that can be changed while they are read, for clusters without a table format installed.
+
+Spark writes each change to a hidden folder, and one rename turns that into the table's next numbered version::
+
+    table_version=0000000007/_snapshot.json
+    table_version=0000000007/table_feed=3f9c.../jour=2025-03-02/part-....parquet
+
+The snapshot lists the folders that make up the table at that version, so a change rewrites only the folders it
+touches. Published files are never modified or removed. The file system must rename folders atomically, as HDFS
+and stores with a hierarchical namespace do.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructType
+
+from saleslake.schemas import layout
+from saleslake.sources.compaction import folders_to_compact, spread_over_files
+from saleslake.sources.locations import Draft, literal_pattern
+from saleslake.sources.tables import (
+    TARGET_FILE_BYTES,
+    Delivery,
+    TableError,
+    TransactionalTable,
+    empty_frame,
+    write_parquet,
+)
+
+_SNAPSHOT_FILE = "_snapshot.json"
+# Streams follow the feed that holds added rows. Rewritten rows go here instead, so no stream sees them twice.
+_REWRITES = "rewritten"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table."""
+
+    columns: dict
+    partition_by: str | None
+    feed: str
+    version: int = 0
+    last_rewrite: int = 0
+    folders: list[str] = field(default_factory=list)
+    deliveries: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    def has(self, delivery: Delivery | None) -> bool:
+        return delivery is not None and delivery.number <= self.deliveries.get(delivery.source, delivery.number - 1)
+
+    def successor(self, delivery: Delivery | None, **changes) -> "Snapshot":
+        deliveries = {**self.deliveries, delivery.source: delivery.number} if delivery else self.deliveries
+        return replace(self, version=self.version + 1, deliveries=deliveries, **changes)
+
+
+class VersionedTable(TransactionalTable):
+    """A folder of numbered Parquet versions."""
+
+    def exists(self) -> bool:
+        return self._find() is not None
+
+    @property
+    def schema(self) -> StructType:
+        return self._snapshot().schema
+
+    @property
+    def partition_by(self) -> str | None:
+        return self._snapshot().partition_by
+
+    @property
+    def version(self) -> int:
+        return self._snapshot().version
+
+    def read(self, version: int | None = None) -> DataFrame:
+        snapshot = self._snapshot(version)
+        return self._scan(snapshot, snapshot.folders)
+
+    def read_stream(self) -> DataFrame:
+        """Every row added since the table was last replaced, once, whatever maintenance did to it later."""
+        snapshot = self._snapshot()
+        reader = self.spark.readStream.schema(_with_folder_columns(snapshot)).option("basePath", self.path)
+        added = reader.parquet(f"{literal_pattern(self.path)}/table_version=*/table_feed={snapshot.feed}")
+        return added.select(snapshot.schema.names)
+
+    def files(self, version: int | None = None) -> DataFrame:
+        """One row per live data file: its partition value if any, ``folder``, ``file_path`` and ``file_size``."""
+        return self._files(self._snapshot(version))
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        self._require()
+        return stream.writeStream.foreachBatch(lambda rows, number: self.append(rows, Delivery.of_batch(rows, number)))
+
+    def _create(self, schema: StructType, partition_by: str | None) -> None:
+        self._start_over(schema, partition_by, rows=None, balance=False)
+
+    def overwrite(self, rows: DataFrame, partition_by: str | None = None, *, balance: bool = True) -> None:
+        """Without ``balance``, each task writes the rows that it holds, and nothing is shuffled."""
+        self._start_over(rows.schema, partition_by, rows, balance)
+
+    def append(self, rows: DataFrame, delivery: Delivery | None = None, *, add_columns: bool = False) -> None:
+        base = self._snapshot()
+        schema = _widened(base.schema, rows.schema) if add_columns else base.schema
+
+        def advance(head: Snapshot) -> Snapshot | None:
+            if head.feed != base.feed:
+                raise TableError(f"The table at {self.path} was replaced during this append.")
+            if head.has(delivery):
+                return None
+            return head.successor(delivery, columns=_widened(head.schema, schema).jsonValue())
+
+        # A repeated delivery is computed too, then discarded: a replayed micro-batch must run to restore its state.
+        self._commit(_conform(rows, schema), base.partition_by, base.feed, advance)
+
+    def rewrite(
+        self, where: str | None, change: Callable[[DataFrame], DataFrame], delivery: Delivery | None = None
+    ) -> None:
+        base = self._snapshot()
+        if base.has(delivery):
+            return
+        touched = _folder_names(self._files(base, where)) if where and base.folders else base.folders
+        stored = self._scan(base, touched)
+        matches = F.expr(where or "true")
+        kept = stored.where(~matches.eqNullSafe(True))
+        self._swap(base, touched, _conform(change(stored.where(matches)), base.schema).unionByName(kept), delivery)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        base = self._snapshot()
+        folders = folders_to_compact(self._files(base), base.partition_by, target_bytes)
+        settled = set(_folder_names(folders.where(F.col("nb_files_wanted").isNull())))
+        untidy = [folder for folder in base.folders if folder not in settled]
+        if untidy:
+            rows = spread_over_files(self._scan(base, untidy, located=True), folders, base.partition_by, target_bytes)
+            self._swap(base, untidy, rows.select(base.schema.names), delivery=None, balance=False)
+
+    def _find(self, version: int | None = None) -> Snapshot | None:
+        folder = self.location.last_match("table_version=*" if version is None else _version_folder(version))
+        return folder and Snapshot(**json.loads((folder / _SNAPSHOT_FILE).read_text()))
+
+    def _snapshot(self, version: int | None = None) -> Snapshot:
+        snapshot = self._find(version)
+        if snapshot is None:
+            raise self._missing() if version is None else TableError(f"{self.path} has no version {version}.")
+        return snapshot
+
+    def _scan(self, snapshot: Snapshot, folders: list[str], *, located: bool = False) -> DataFrame:
+        """The rows in ``folders``; if ``located``, with the file and the position that each comes from."""
+        if not folders and not located:
+            return empty_frame(self.spark, snapshot.schema)
+        reader = self.spark.read.schema(_with_folder_columns(snapshot)).option("basePath", self.path)
+        rows = reader.parquet(*(literal_pattern(f"{self.path}/{folder}") for folder in folders))
+        origin = ["_metadata.file_path", "_metadata.file_size", "_metadata.row_index"] if located else []
+        return rows.select(*snapshot.schema.names, *origin)
+
+    def _files(self, snapshot: Snapshot, where: str = "true") -> DataFrame:
+        """The files that hold a row meeting ``where``."""
+        rows = self._scan(snapshot, snapshot.folders, located=True).where(where)
+        files = rows.select(*filter(None, [snapshot.partition_by]), "file_path", "file_size").distinct()
+        encoded = F.regexp_extract("file_path", r".*/(table_version=\d+/.*)/", 1)
+        return files.withColumn("folder", F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+
+    def _start_over(self, schema: StructType, partition_by: str | None, rows: DataFrame | None, balance: bool) -> None:
+        first = Snapshot(_widened(StructType(), schema).jsonValue(), partition_by, feed=uuid.uuid4().hex)
+
+        def advance(head: Snapshot | None) -> Snapshot:
+            return replace(first, version=head.version + 1, last_rewrite=head.version + 1) if head else first
+
+        self._commit(rows, partition_by, first.feed, advance, balance=balance)
+
+    def _swap(
+        self, base: Snapshot, old: Iterable[str], rows: DataFrame, delivery: Delivery | None, *, balance: bool = True
+    ) -> None:
+        """Put ``rows`` in place of the folders ``old``. Appends may have happened meanwhile; rewrites may not."""
+        retired = set(old)
+
+        def advance(head: Snapshot) -> Snapshot:
+            if head.last_rewrite > base.version:
+                raise TableError(f"Another job rewrote {self.path} meanwhile. Nothing was changed; run this job again.")
+            kept = [folder for folder in head.folders if folder not in retired]
+            return head.successor(delivery, folders=kept, last_rewrite=head.version + 1)
+
+        self._commit(rows, base.partition_by, _REWRITES, advance, balance=balance)
+
+    def _commit(
+        self,
+        rows: DataFrame | None,
+        partition_by: str | None,
+        feed: str,
+        advance: Callable[[Snapshot | None], Snapshot | None],
+        *,
+        balance: bool = True,
+    ) -> None:
+        """Write ``rows`` and publish them with the snapshot that ``advance`` derives from the latest one, if any."""
+        with Draft(self.location) as draft:
+            written = []
+            if rows is not None:
+                data = draft / f"table_feed={feed}"
+                write_parquet(rows, data.path, partition_by, balance=balance)
+                written = [f"{data.name}/{name}" for name in data.subfolder_names()] if partition_by else [data.name]
+            while snapshot := advance(self._find()):
+                name = _version_folder(snapshot.version)
+                snapshot = replace(snapshot, folders=[*snapshot.folders, *(f"{name}/{folder}" for folder in written)])
+                (draft / _SNAPSHOT_FILE).write_text(json.dumps(asdict(snapshot)))
+                if draft.publish_as(self.location / name):
+                    return
+
+
+def _version_folder(version: int) -> str:
+    return f"table_version={version:010d}"
+
+
+def _folder_names(files: DataFrame) -> list[str]:
+    return [row.folder for row in files.select("folder").distinct().collect()]
+
+
+def _with_folder_columns(snapshot: Snapshot) -> StructType:
+    """The schema in the order Spark reads it: columns stored in files, then those named by folders."""
+    types = {column.name: column.dataType for column in snapshot.schema}
+    partition = {snapshot.partition_by: types.pop(snapshot.partition_by)} if snapshot.partition_by else {}
+    return layout(**types, table_version=StringType(), table_feed=StringType(), **partition)
+
+
+def _widened(schema: StructType, other: StructType) -> StructType:
+    """``schema`` followed by the columns that only ``other`` has. A column may not change its type."""
+    for column in other:
+        if column.name in schema.names and schema[column.name].simpleString() != column.simpleString():
+            raise TableError(f"The table stores {schema[column.name].simpleString()}, not {column.simpleString()}.")
+    return layout(schema, **{column.name: column.dataType for column in other if column.name not in schema.names})
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` in the table's column order, with nulls for the columns they lack."""
+    unknown = _widened(schema, rows.schema).names[len(schema) :]
+    if unknown:
+        raise TableError(f"The table has no column {', '.join(unknown)}.")
+    absent = {column.name: F.lit(None).cast(column.dataType) for column in schema if column.name not in rows.columns}
+    return (rows.withColumns(absent) if absent else rows).select(schema.names)
