@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField
 
 from saleslake.functions.money import sum_or_zero
 from saleslake.functions.times import utc_date
-from saleslake.operators.joins import with_group_totals
+from saleslake.operators.joins import lookup, with_group_totals
 from saleslake.operators.messages import message_text, with_json_object
 from saleslake.operators.ordering import accumulate_before
 from saleslake.schemas import PAYLOAD
@@ -96,6 +96,33 @@ def sale_id_reuse(bronze: DataFrame) -> DataFrame:
     return ids.where(F.col("nb_rows") >= 2)
 
 
+def unpublishable_sales(entered: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
+    """The entered sales that publishing leaves out, each with the first ``reason``, so that they can be corrected."""
+    checked = entered
+    for key, table in (("client_id", clients), ("produit_id", products)):
+        checked = lookup(checked, table.select(F.col("id").alias(key), F.lit(True).alias(f"{key}_listed")), key)
+    gaps = {
+        "no_client": "client_id",
+        "unknown_client": "client_id_listed",
+        "no_product": "produit_id",
+        "unknown_product": "produit_id_listed",
+    }
+    reason = F.coalesce(*(F.when(F.isnull(column), name) for name, column in gaps.items()))
+    return checked.select(*entered.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+
+
+def double_entries(entered: DataFrame) -> DataFrame:
+    """The sales entered more than once under different ids, and the revenue that publishing would count too often."""
+    details = [name for name in entered.columns if name != "vente_id"]
+    sales = entered.groupBy(details).agg(
+        F.count("*").alias("nb_entries"),
+        F.min("vente_id").alias("first_vente_id"),
+        F.max("vente_id").alias("last_vente_id"),
+    )
+    surplus = F.col("prix_unitaire") * F.col("quantite") * (F.col("nb_entries") - 1)
+    return sales.where(F.col("nb_entries") >= 2).withColumn("montant_surplus", surplus)
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row per run of offsets missing between two messages of a topic partition, with the times around it."""
     neighbours = accumulate_before(

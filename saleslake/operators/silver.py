@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saleslake.functions.money import sum_in_cents, sum_or_zero
 from saleslake.functions.times import MINUTE, interval_text, period_start, utc_date
 from saleslake.operators.bronze import timed_sales
 from saleslake.schemas import SILVER
@@ -107,6 +108,26 @@ def with_merge_action(silver: DataFrame, delivery: str) -> DataFrame:
     return silver.select(*SILVER.names, action.otherwise("unchanged").alias("merge_action"))
 
 
+def reconcile(bronze: DataFrame, silver: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """Per date on which windows start, the sales and revenue that a stored Silver lacks, to tell which days to backfill.
+
+    ``status`` is "complete", "short", or "surplus" where Silver counts more sales than Bronze holds.
+    """
+    due = with_bounds(window_totals(bronze, rules.window(), keys=[])).select(
+        "window_start", F.col("nb_achats").alias("sales_due"), F.col("total_depense").alias("revenue_due")
+    )
+    both = due.unionByName(silver.select("window_start", "nb_achats", "total_depense"), allowMissingColumns=True)
+    missing = sum_or_zero("sales_due") - sum_or_zero("nb_achats")
+    missing_cents = F.zeroifnull(sum_in_cents("revenue_due")) - F.zeroifnull(sum_in_cents("total_depense"))
+    return both.groupBy(utc_date("window_start").alias("sale_date")).agg(
+        sum_or_zero("sales_due").alias("nb_in_bronze"),
+        sum_or_zero("nb_achats").alias("nb_in_silver"),
+        missing.alias("nb_missing"),
+        (missing_cents / 100).alias("montant_missing"),
+        F.when(missing > 0, "short").when(missing < 0, "surplus").otherwise("complete").alias("status"),
+    )
+
+
 def window_changes(bronze: DataFrame, cutoff: datetime, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
     """The Silver rows that sales ingested after ``cutoff`` add or revise, with their old and new figures.
 

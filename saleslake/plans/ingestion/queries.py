@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.times import DAY, EPOCH, fetch_instant
 from saleslake.jobs import sales, setup
+from saleslake.operators import quality
 from saleslake.operators.messages import message_text, with_json_object
-from saleslake.operators.quality import describe_columns
 from saleslake.plans.workspace import Workspace
 from saleslake.schemas import PAYLOAD
 from saleslake.sources.dataset import SalesDataset
@@ -22,7 +22,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     setup.create_tables(bronze, silver, replace=True)
     bronze.append(SalesDataset(spark, data_dir).bronze())
     of_bronze, of_silver = (
-        describe_columns(table.read(), table.partition_by).select(F.lit(name).alias("table_name"), "*")
+        quality.describe_columns(table.read(), table.partition_by).select(F.lit(name).alias("table_name"), "*")
         for name, table in (("bronze", bronze), ("silver", silver))
     )
     return of_bronze.unionByName(of_silver)
@@ -37,6 +37,17 @@ def publish_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("sale.*", message_text().alias("value"))
 
 
+def unpublishable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the entered sales that cannot be published because their client or product is missing or unknown."""
+    data = SalesDataset(spark, data_dir)
+    return quality.unpublishable_sales(data.entered_sales(), data.clients(), data.products())
+
+
+def double_entered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sales entered twice. Once published under two ids, nothing downstream can tell that they are one."""
+    return quality.double_entries(SalesDataset(spark, data_dir).entered_sales())
+
+
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into an empty Bronze table, one row per message, and read it back."""
     work = Workspace(spark)

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.times import DAY, HOUR, midnight
 from saleslake.jobs.setup import create_silver
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.bronze import bronze_rows, latest_ingestion
-from saleslake.operators.silver import window_changes, with_merge_action
+from saleslake.operators.silver import WindowRules, reconcile, silver_aggregate, window_changes, with_merge_action
 from saleslake.plans.workspace import Workspace
 from saleslake.schemas import BRONZE, SILVER
 from saleslake.sources.dataset import SalesDataset
 from saleslake.sources.tables import Delivery
-from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run
+from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, stream_metrics
 from saleslake.streaming.windows import deduplicated_windows, start_silver
 
 
@@ -30,15 +31,32 @@ def silver_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Windows that were open at the stop are completed; sales for windows that had closed are dropped.
     """
-    history, work = SalesDataset(spark, data_dir).bronze(), Workspace(spark)
+    return _stream_in_two_runs(spark, SalesDataset(spark, data_dir).bronze())[0]
+
+
+def silver_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What Spark reports for each batch of the restart rehearsal: rows read, watermark, and windows open or closed."""
+    _, (first, second) = _stream_in_two_runs(spark, SalesDataset(spark, data_dir).bronze())
+    return stream_metrics(spark, first).unionByName(stream_metrics(spark, second))
+
+
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the Silver table that the restart rehearsal leaves against Bronze, to find the days that need a backfill."""
+    history = SalesDataset(spark, data_dir).bronze()
+    return reconcile(history, _stream_in_two_runs(spark, history)[0])
+
+
+def _stream_in_two_runs(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, list[StreamingQuery]]:
+    work = Workspace(spark)
     bronze, silver = work.table("bronze"), work.table("silver")
     bronze.create(BRONZE)
     create_silver(silver)
     before_stop = F.col("date_ingestion") <= latest_ingestion(history) - 180 * HOUR
+    runs = []
     for arrival in (before_stop, ~before_stop):
         bronze.append(history.where(arrival))
-        run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP))
-    return silver.read()
+        runs.append(run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP)))
+    return silver.read(), runs
 
 
 def deduplicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +72,11 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with windows of an hour instead of a minute, in which a client who comes back soon counts as loyal."""
+    return silver_aggregate(SalesDataset(spark, data_dir).bronze(), WindowRules(length=HOUR))
+
+
 def silver_backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a Silver table that was last built six days ago and recompute the three days around that moment."""
     bronze, silver = SalesDataset(spark, data_dir).bronze(), Workspace(spark).table("silver")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -17,15 +18,21 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
     @property
     def name(self) -> str:
-        return self._handle.getName()
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
         return self._files.exists(self._handle)

@@ -94,6 +94,20 @@ class VersionedTable(TransactionalTable):
         """One row per live data file: its partition value if any, ``folder``, ``file_path`` and ``file_size``."""
         return self._files(self._snapshot(version))
 
+    def retired_folders(self) -> list[str]:
+        """The data folders that the latest version no longer uses.
+
+        Removing them frees their space and gives up earlier versions. Do so only once every stream has read them.
+        """
+        head = self._snapshot()
+        live, retired = set(head.folders), []
+        for version in range(head.version + 1):
+            commit = self.location / _version_folder(version)
+            for feed in commit.subfolder_names() if commit.exists() else []:
+                leaves = [f"{feed}/{name}" for name in (commit / feed).subfolder_names()] or [feed]
+                retired += [f"{commit.path}/{leaf}" for leaf in leaves if f"{commit.name}/{leaf}" not in live]
+        return retired
+
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         self._require()
         return stream.writeStream.foreachBatch(lambda rows, number: self.append(rows, Delivery.of_batch(rows, number)))

@@ -69,14 +69,19 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigg
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def run(query: StreamingQuery) -> StreamingQuery:
-    """Wait until ``query`` ends. If the wait is interrupted, stop it; its checkpoint lets it resume later."""
+def run(query: StreamingQuery, *companions: StreamingQuery) -> StreamingQuery:
+    """Wait until one of the streams ends or the wait is interrupted, then stop them all and return the first.
+
+    A stream's failure is raised here. Its checkpoint lets a stopped stream resume.
+    """
+    streams = [query, *companions]
     try:
         # Short waits, so that Python gets to see an interrupt.
-        while not query.awaitTermination(1):
+        while not any(stream.awaitTermination(1) for stream in streams):
             pass
     finally:
-        query.stop()
+        for stream in streams:
+            stream.stop()
     return query
 
 
