@@ -41,6 +41,10 @@ def _location(purpose: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": purpose}
 
 
+def _settings(purpose: str) -> dict:
+    return {"type": setting, "action": "append", "default": [], "metavar": "KEY=VALUE", "help": purpose}
+
+
 # The options that commands share, in groups; each command names the groups it takes.
 OPTIONS = {
     "bronze": {"--bronze": _location("the Bronze table")},
@@ -52,7 +56,7 @@ OPTIONS = {
         "--topic": {"required": True, "help": "a Kafka topic, or a folder of message files"},
         "--topic-format": {"choices": ["jsonl", "parquet", "kafka"], "default": "jsonl"},
         "--kafka-servers": {"metavar": "HOST:PORT", "help": "required for Kafka"},
-        "--kafka-option": {"type": setting, "action": "append", "default": [], "metavar": "KEY=VALUE"},
+        "--topic-option": _settings("an option for Spark's Kafka or file source"),
     },
     "start": {
         "--start": {
@@ -84,6 +88,13 @@ OPTIONS = {
         "--now": {"type": instant, "help": "the end of the 24-hour trend (default: the current time)"},
         "--every": {"type": duration, "help": "refresh again and again, with this pause"},
     },
+    "version": {"--version": {"type": int, "help": "read this earlier version of Silver"}},
+    "statement": {
+        "statement": {"help": "the SQL text"},
+        "--bronze": {"metavar": "PATH", "help": "the table behind ventes_bronze"},
+        "--silver": {"metavar": "PATH", "help": "the table behind ventes_silver"},
+        "--as-of": {"type": instant, "help": "read Bronze as it stood at this moment"},
+    },
     "table": {"--table": _location("any table")},
     "size": {"--target-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20}},
     "limit": {"--before": {"type": date.fromisoformat, "required": True, "help": "the first date to keep"}},
@@ -91,9 +102,10 @@ OPTIONS = {
         "name": {"choices": list(ANALYSIS_STREAMS)},
         "--data": {"metavar": "PATH", "help": "the folder with the price bands or the catalogue, if needed"},
     },
-    "query": {
-        "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-        "--output": {"metavar": "PATH", "help": "write the result to this new folder instead of printing it"},
+    "query": {"name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"}},
+    "result": {
+        "--output": {"metavar": "PATH", "help": "write the whole result to this new folder instead of printing it"},
+        "--rows": {"type": int, "default": 20, "help": "how many rows to print (default: 20)"},
     },
 }
 
@@ -102,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per entry of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="saleslake", description="Sales analytics on Spark.")
     parser.add_argument("--master", help="the Spark master (default: that of the Spark configuration)")
-    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", **_settings("a Spark setting"))
     parser.add_argument("--table-format", choices=["parquet", "delta"], default="parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, groups) in COMMANDS.items():

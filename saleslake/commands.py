@@ -1,16 +1,19 @@
 """What each command of the command line does."""
 
+import sys
 import time
 from argparse import ArgumentError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.jobs import setup
 from saleslake.jobs.bronze import append_with_new_fields, archive_expired, merge_new_sales
-from saleslake.jobs.dashboard import refresh_dashboard
+from saleslake.jobs.dashboard import refresh_dashboard, register_bronze, register_silver
 from saleslake.jobs.sales import publish_sales, upsert_directory
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.bronze import bronze_rows
@@ -18,7 +21,7 @@ from saleslake.operators.silver import DEFAULT_RULES, WindowRules, reconcile
 from saleslake.plans.catalog import named_queries
 from saleslake.sources.dataset import SalesDataset
 from saleslake.sources.delta import DeltaTable
-from saleslake.sources.tables import Delivery, FileTable, TransactionalTable
+from saleslake.sources.tables import Delivery, FileTable, TableError, TransactionalTable
 from saleslake.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, Topic
 from saleslake.sources.versioned import VersionedTable
 from saleslake.streaming import live, runner, windows
@@ -52,10 +55,10 @@ class Run:
         return SalesDataset(self.spark, self.needed("data"))
 
     def topic(self) -> Topic:
-        kind, name = self.options.topic_format, self.options.topic
+        kind, name, passed_on = self.options.topic_format, self.options.topic, dict(self.options.topic_option)
         if kind == "kafka":
-            return KafkaTopic(self.spark, self.needed("kafka_servers"), name, dict(self.options.kafka_option))
-        return (ParquetTopic if kind == "parquet" else JsonLinesTopic)(self.spark, name)
+            return KafkaTopic(self.spark, self.needed("kafka_servers"), name, passed_on)
+        return (ParquetTopic if kind == "parquet" else JsonLinesTopic)(self.spark, name, passed_on)
 
     def trigger(self) -> runner.Trigger:
         if self.options.once:
@@ -78,6 +81,13 @@ class Run:
         output.ensure(stream.schema)
         return runner.start_appending(stream, output, *self.schedule())
 
+    def deliver(self, result: DataFrame) -> None:
+        """Write ``result`` to the output folder or, if there is none, print its first rows."""
+        if self.options.output:
+            FileTable.store(result, self.options.output)
+        else:
+            result.show(self.options.rows, truncate=False)
+
 
 COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {}
 
@@ -164,16 +174,32 @@ def chain(run: Run) -> None:
             runner.run(*streams)
 
 
-@command("silver", "refresh")
+@command("silver", "version", "refresh")
 def dashboard(run: Run) -> None:
     """Print the five reports from one snapshot of Silver."""
-    while True:
-        for name, rows in refresh_dashboard(run.table("silver"), run.options.now).items():
+
+    def refresh() -> None:
+        for name, rows in refresh_dashboard(run.table("silver"), run.options.now, run.options.version).items():
             print(name)
             rows.show(PRINTED_ROWS, truncate=False)
-        if not run.options.every:
-            return
+
+    while run.options.every:
+        try:
+            refresh()
+        except (TableError, PySparkException, Py4JJavaError) as error:
+            print(f"This refresh failed, and the next will try again: {error}", file=sys.stderr)
         time.sleep(run.options.every.total_seconds())
+    refresh()
+
+
+@command("statement", "version", "result")
+def sql(run: Run) -> None:
+    """Run a SQL query over the views ventes_bronze and ventes_silver, as they are or as they were."""
+    if run.options.bronze:
+        register_bronze(run.table("bronze"), run.options.as_of)
+    if run.options.silver:
+        register_silver(run.table("silver"), run.options.version)
+    run.deliver(run.spark.sql(run.options.statement))
 
 
 @command("analysis", "bronze", "output", "checkpoint", "window", "trigger")
@@ -246,15 +272,11 @@ def compact(run: Run) -> None:
 @command("table")
 def retired(run: Run) -> None:
     """List the folders of a Parquet table that only its earlier versions use."""
-    for folder in VersionedTable(run.spark, run.options.table).retired_folders():
-        print(folder)
+    for folder in VersionedTable(run.spark, run.options.table).retired_folders().toLocalIterator():
+        print(folder.path)
 
 
-@command("query", "data")
+@command("query", "data", "result")
 def query(run: Run) -> None:
     """Run a ready-made query on a data folder."""
-    result = named_queries()[run.options.name](run.spark, run.options.data)
-    if run.options.output:
-        FileTable.store(result, run.options.output)
-    else:
-        result.show(truncate=40)
+    run.deliver(named_queries()[run.options.name](run.spark, run.options.data))

@@ -1,22 +1,33 @@
-"""Refreshing the dashboard from a stored Silver table."""
+"""Refreshing the dashboard from a stored Silver table, and offering the tables to SQL."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from saleslake.operators.bronze import bronze_as_of
 from saleslake.operators.reports import dashboard_reports
-from saleslake.sources.tables import Table
+from saleslake.sources.tables import Table, TransactionalTable
 
+BRONZE_VIEW = "ventes_bronze"
 SILVER_VIEW = "ventes_silver"
 
 
-def register_silver(silver: Table) -> DataFrame:
-    """Take a snapshot of Silver, offer it to SQL as ``ventes_silver`` and return it."""
-    snapshot = silver.read()
+def register_bronze(bronze: Table, as_of: datetime | None = None) -> DataFrame:
+    """Offer Bronze to SQL as ``ventes_bronze``, as it is now or as it stood at ``as_of``, and return those rows."""
+    snapshot = bronze_as_of(bronze.read(), as_of) if as_of else bronze.read()
+    snapshot.createOrReplaceTempView(BRONZE_VIEW)
+    return snapshot
+
+
+def register_silver(silver: TransactionalTable, version: int | None = None) -> DataFrame:
+    """Offer a version of Silver, by default the latest, to SQL as ``ventes_silver``, and return its rows."""
+    snapshot = silver.read(version)
     snapshot.createOrReplaceTempView(SILVER_VIEW)
     return snapshot
 
 
-def refresh_dashboard(silver: Table, now: datetime | None = None) -> dict[str, DataFrame]:
-    """The five reports by name. All read the same snapshot, whatever is committed while they run."""
-    return dashboard_reports(register_silver(silver), now)
+def refresh_dashboard(
+    silver: TransactionalTable, now: datetime | None = None, version: int | None = None
+) -> dict[str, DataFrame]:
+    """The five reports by name. All read the same version of Silver, whatever is committed while they run."""
+    return dashboard_reports(register_silver(silver, version), now)

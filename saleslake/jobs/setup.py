@@ -29,7 +29,10 @@ def create_silver(silver: TransactionalTable, *, replace: bool = False, mergeabl
 def create_tables(
     bronze: TransactionalTable, silver: TransactionalTable, *, replace: bool = False, mergeable: bool = False
 ) -> None:
-    """Create both tables, so that streams and dashboards can start in any order. Only ``replace`` empties existing ones."""
+    """Create both tables, so that streams and dashboards can start in any order.
+
+    A table that exists is an error, unless ``replace`` says to empty it. Its earlier versions stay readable.
+    """
     create_bronze(bronze, replace=replace)
     create_silver(silver, replace=replace, mergeable=mergeable)
 

@@ -38,7 +38,7 @@ def upsert_silver(
 ) -> None:
     """Merge ``sales``, however late, into a mergeable Silver in one commit, unless ``delivery`` is already in it."""
     if silver.schema.names != MERGEABLE_SILVER.names:
-        raise TableError(f"The table at {silver.path} is not a mergeable Silver table. Create it as one and rebuild it.")
+        raise TableError(f"{silver.path} is not a mergeable Silver table. Create it as one and rebuild it.")
     incoming = materialize(silver_aggregate(sales, rules, MERGEABLE_SILVER))
     if days := on_dates_of(incoming, MERGEABLE_SILVER_PARTITION):
         silver.rewrite(days, lambda stored: merge_windows(stored, incoming, delivery.label, rules), delivery)

@@ -15,9 +15,8 @@ def hourly_forecast(bronze: DataFrame, first_day: date, history_weeks: int = 8)
     An hour's forecast is the median revenue of its weekday times the median share of its clock hour. Medians pass
     over spikes and outages, and days without any sale are taken to be missing rather than quiet.
     """
-    series = hourly_series(
-        bronze, first_day - 7 * history_weeks * DAY, first_day + 6 * DAY, ca_horaire=F.sum("montant"), sales=F.count("*")
-    )
+    span = first_day - 7 * history_weeks * DAY, first_day + 6 * DAY
+    series = hourly_series(bronze, *span, ca_horaire=F.sum("montant"), sales=F.count("*"))
     day = period_number("heure", DAY)
     same_day, same_weekday = Window.partitionBy(day), Window.partitionBy(F.pmod(day, 7))
     same_hour = Window.partitionBy(F.pmod(period_number("heure", HOUR), 24))

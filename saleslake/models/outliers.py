@@ -42,7 +42,8 @@ def unusual_sales(bronze: DataFrame) -> DataFrame:
     def against_client(name: str) -> Column:
         def mean_power(power: int) -> Column:
             overall = everyone[f"{name}_{power}"] / everyone[f"{name}_0"] if everyone[f"{name}_0"] else 0.0
-            return (F.zeroifnull(f"{name}_{power}") + CLIENT_PRIOR * overall) / (F.zeroifnull(f"{name}_0") + CLIENT_PRIOR)
+            own_total, own_count = F.zeroifnull(f"{name}_{power}"), F.zeroifnull(f"{name}_0")
+            return (own_total + CLIENT_PRIOR * overall) / (own_count + CLIENT_PRIOR)
 
         variance = F.greatest(mean_power(2) - mean_power(1) ** 2, F.lit(LEAST_SPREAD**2))
         return F.abs(habits[name] - mean_power(1)) / F.sqrt(variance)
@@ -53,6 +54,7 @@ def unusual_sales(bronze: DataFrame) -> DataFrame:
     }
     scores = {name: f"{name}_score" for name in deviations}
     profiled = lookup(lookup(sales, materialize(products), "produit_id"), clients, "client_id")
-    scored = profiled.select(*sales.columns, "prix_habituel", *(deviations[name].alias(scores[name]) for name in scores))
+    named = (deviation.alias(scores[name]) for name, deviation in deviations.items())
+    scored = profiled.select(*sales.columns, "prix_habituel", *named)
     reason = F.coalesce(*(F.when(F.col(column) == F.col("score"), name) for name, column in scores.items()))
     return scored.withColumn("score", F.greatest(*scores.values())).withColumn("reason", reason)

@@ -29,7 +29,7 @@ def start_of_last_horizon(bronze: DataFrame) -> date:
 
 
 def client_activity(bronze: DataFrame, cutoff: date) -> DataFrame:
-    """Each client's past and its outcome over the next horizon, as of ``cutoff`` and, for training, a horizon earlier."""
+    """Each client's past and next horizon's outcome, as of ``cutoff`` and, for training, one horizon earlier."""
     days = (
         timed_sales(bronze, "client_id")
         .groupBy("client_id", utc_date("timestamp_event").alias("day"))
@@ -66,7 +66,7 @@ def client_activity(bronze: DataFrame, cutoff: date) -> DataFrame:
 
 
 def repeat_purchase_probabilities(bronze: DataFrame, cutoff: date) -> DataFrame:
-    """For each client known before ``cutoff``, the probability of a sale in the next two weeks, and whether one came."""
+    """For each client known before ``cutoff``, the chance of a sale in the next two weeks, and whether one came."""
     signals = [
         "idle_days",
         "known_days",

@@ -89,8 +89,8 @@ def _orthonormal(products: DataFrame) -> DataFrame:
         gram.flat[position] = value
     strengths, directions = np.linalg.eigh(gram)
     rotation = directions / np.sqrt(np.where(strengths > 1e-12 * max(strengths.max(), 1e-12), strengths, np.inf))
-    combinations = (" + ".join(f"{factor:.17e} * {old}" for factor, old in zip(column, TASTES)) for column in rotation.T)
-    return products.withColumns({name: F.expr(text) for name, text in zip(TASTES, combinations)})
+    blends = (" + ".join(f"{factor:.17e} * {old}" for factor, old in zip(column, TASTES)) for column in rotation.T)
+    return products.withColumns({name: F.expr(blend) for name, blend in zip(TASTES, blends)})
 
 
 def _best_on_shelf(clients: DataFrame, shelf: DataFrame, count: int) -> DataFrame:

@@ -32,7 +32,7 @@ def behaviour_clusters(bronze: DataFrame, today: date, clusters: int = 5) -> Dat
 
 
 def buying_profiles(bronze: DataFrame) -> DataFrame:
-    """Per client, ``nb_achats`` and an array of ``signals``: how often it buys, in what quantities and at what prices."""
+    """Per client, ``nb_achats`` and an array of ``signals``: how often it buys, how many units and at what prices."""
     units = F.when(F.col("quantite") > 0, F.col("quantite"))
     log_price = F.when(F.col("montant") > 0, F.log(F.col("montant") / units))
     days = (
@@ -64,13 +64,15 @@ def buying_profiles(bronze: DataFrame) -> DataFrame:
         evidence,
         *(habit * evidence for habit in habits),
     ]
-    return days.groupBy("client_id").agg(sales.alias("nb_achats"), F.array(*map(F.zeroifnull, signals)).alias("signals"))
+    return days.groupBy("client_id").agg(
+        sales.alias("nb_achats"), F.array(*map(F.zeroifnull, signals)).alias("signals")
+    )
 
 
 def proposed_segments(bronze: DataFrame, clients: DataFrame) -> DataFrame:
     """Predict the segment of every listed buyer from its purchases, to propose one where the directory has none.
 
-    A hash of the id decides which labelled clients are held out as ``test``. The segment that sales carry is never read.
+    A hash of the id decides which labelled clients are held out as ``test``. The segment in sales is never read.
     """
     held_out = F.pmod(F.xxhash64("client_id"), HOLD_OUT_ONE_IN) == 0
     split = F.when(F.isnull("segment"), "unlabelled").when(held_out, "test").otherwise("train")

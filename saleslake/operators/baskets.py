@@ -100,7 +100,8 @@ def _multiplied_pairs(large: DataFrame, nb_large: int, products: DataFrame) -> D
             together = np.triu(together, 1)
         rows, columns = np.nonzero(together)
         lower, higher = np.sort([left_ids[rows], right_ids[columns]], axis=0)
-        return pd.DataFrame({"produit_a": lower, "produit_b": higher, "weight": together[rows, columns].astype("int64")})
+        weights = together[rows, columns].astype("int64")
+        return pd.DataFrame({"produit_a": lower, "produit_b": higher, "weight": weights})
 
     counted = "produit_a bigint, produit_b bigint, weight bigint"
     return part_pairs.groupBy("left_tile", "right_tile", "band").applyInPandas(multiply, counted)

@@ -25,7 +25,8 @@ def product_attributes(products: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def _attributes(table: DataFrame, key: str, fields: Mapping[str, str], prefix: str) -> DataFrame:
-    return table.select(F.col("id").alias(key), *(F.col(source).alias(prefix + name) for name, source in fields.items()))
+    renamed = (F.col(source).alias(prefix + name) for name, source in fields.items())
+    return table.select(F.col("id").alias(key), *renamed)
 
 
 def fill_attributes(bronze: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def fill_attributes(bronze: DataFrame, clients: DataFrame, products: DataFrame)
 
 
 def attribute_mismatches(bronze: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
-    """Per ingestion day and attribute, how many rows and ids agree with the directory or catalogue, or how they differ."""
+    """Per ingestion day and attribute, how many rows and ids match the directory or catalogue, or how they differ."""
     by_client = _mismatches(bronze, client_attributes(clients, "listed_"), "client_id", list(CLIENT_FIELDS))
     by_product = _mismatches(bronze, product_attributes(products, "listed_"), "produit_id", list(PRODUCT_FIELDS))
     return by_client.unionByName(by_product)
@@ -93,7 +94,7 @@ def refreshed_directory(clients: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def directory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``after`` with a ``merge_action``: whether each is inserted, updated or unchanged since ``before``."""
+    """The rows of ``after``, each with its ``merge_action`` since ``before``: inserted, updated or unchanged."""
     values = F.struct(*CLIENT_FIELDS.values())
     action = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") == values, "unchanged").otherwise("updated")
     earlier = before.select("id", values.alias("earlier"))

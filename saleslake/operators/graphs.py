@@ -28,7 +28,8 @@ def identity_groups(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sales"), F.sum("montant").alias("spend"))
     )
     alias = F.to_json(F.array(plain_spelling("client_nom"), plain_spelling("pays")))
-    aliases = materialize(spellings.where(has_text("client_nom") & has_text("pays")).select("client_id", alias.alias("name")))
+    named = spellings.where(has_text("client_nom") & has_text("pays"))
+    aliases = materialize(named.select("client_id", alias.alias("name")))
     # Linking each id to the least id of its alias connects the same ids as linking every two of them.
     anchors = aliases.groupBy("name").agg(F.min("client_id").alias("anchor"), F.max("client_id").alias("greatest"))
     shared = anchors.where(F.col("anchor") < F.col("greatest")).drop("greatest")
@@ -61,7 +62,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         better = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-        leaders = materialize(ends.groupBy("node").agg(F.min_by(better, F.xxhash64(better, F.lit(seed))).alias("label")))
+        leader = F.min_by(better, F.xxhash64(better, F.lit(seed)))
+        leaders = materialize(ends.groupBy("node").agg(leader.alias("label")))
         passes.append(leaders)
         merged = lookup(lookup(links, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
         between = merged.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
@@ -142,7 +144,9 @@ def _walk(nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float)
             )
         stepped = materialize(ranked.withColumnRenamed("score", "before").join(scores, "node"))
         total, stuck, change = stepped.agg(
-            F.sum("score"), sum_or_zero(F.when(is_dead_end, F.col("score"))), F.sum(F.abs(F.col("score") - F.col("before")))
+            F.sum("score"),
+            sum_or_zero(F.when(is_dead_end, F.col("score"))),
+            F.sum(F.abs(F.col("score") - F.col("before"))),
         ).first()
         ranked, stranded = stepped.withColumn("score", F.col("score") / total).drop("before"), stuck / total
     return ranked

@@ -36,7 +36,7 @@ def bronze_status(bronze: DataFrame) -> DataFrame:
 
 
 def describe_columns(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """One row per column of a table: its place, its type, whether it partitions the table and how often it is filled."""
+    """One row per column of a table: its place and type, whether it partitions the table, and how often it is set."""
     descriptions = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -82,7 +82,11 @@ def sale_id_reuse(bronze: DataFrame) -> DataFrame:
     sales = (
         bronze.where(F.isnotnull("vente_id"))
         .groupBy(PAYLOAD.names)
-        .agg(F.count("*").alias("copies"), F.min("timestamp_event").alias("first"), F.max("timestamp_event").alias("last"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("timestamp_event").alias("first"),
+            F.max("timestamp_event").alias("last"),
+        )
     )
     rows, distinct_sales = F.sum("copies"), F.count("*")
     ids = sales.groupBy("vente_id").agg(

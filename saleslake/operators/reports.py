@@ -40,30 +40,33 @@ def top_revenue(silver: DataFrame, count: int = 10) -> DataFrame:
 
 def revenue_trend(silver: DataFrame, now: datetime | None = None, span: timedelta = DAY) -> DataFrame:
     """Revenue and sales per window, oldest first, for windows that start no more than ``span`` before ``now``."""
-    return _trend(silver, "window_start", F.col("window_start"), now, span)
+    return _trend(silver, F.col("window_start"), now, span).orderBy("window_start")
 
 
 def revenue_trend_hourly(silver: DataFrame, now: datetime | None = None, span: timedelta = DAY) -> DataFrame:
     """The rows of ``revenue_trend`` added up per clock hour; the first hour may be partial."""
-    return _trend(silver, "heure", period_start("window_start", HOUR), now, span)
+    return _trend(silver, period_start("window_start", HOUR).alias("heure"), now, span).orderBy("heure")
 
 
-def _trend(silver: DataFrame, name: str, period: Column, now: datetime | None, span: timedelta) -> DataFrame:
+def _trend(silver: DataFrame, period: Column, now: datetime | None, span: timedelta = DAY) -> DataFrame:
     return (
         silver.where(F.col("window_start") >= (now or datetime.now(UTC)) - span)
-        .groupBy(period.alias(name))
+        .groupBy(period)
         .agg(F.sum("total_depense").alias("ca_horaire"), F.sum("nb_achats").alias("ventes_horaire"))
-        .orderBy(name)
     )
 
 
 def loyalty_rate(silver: DataFrame) -> DataFrame:
     """Per segment, the percentage of client windows (not of clients) that are loyal, highest first."""
+    return _loyalty(silver).orderBy(_loyalty_order())
+
+
+def _loyalty(silver: DataFrame) -> DataFrame:
     windows = silver.groupBy("segment").agg(
         F.count("*").alias("nb_fenetres"), F.count_if("est_client_fidele").alias("nb_fenetres_fideles")
     )
     exact_rate = (100 * F.col("nb_fenetres_fideles")).cast("decimal(19,0)") / F.col("nb_fenetres")
-    return windows.withColumn("taux_fidelite_pct", F.round(exact_rate, 2).cast("double")).orderBy(_loyalty_order())
+    return windows.withColumn("taux_fidelite_pct", F.round(exact_rate, 2).cast("double"))
 
 
 def _loyalty_order() -> list[Column]:
@@ -76,7 +79,8 @@ def one_time_high_value(silver: DataFrame, threshold: float = HIGH_VALUE, count:
         F.max("total_depense").alias("max_vente"), F.sum("nb_achats").alias("total_achats")
     )
     one_timers = clients.where((F.col("total_achats") == 1) & (F.col("max_vente") > threshold))
-    return first_rows(one_timers, [F.desc("max_vente"), F.asc_nulls_last("client_nom"), F.asc_nulls_last("pays")], count)
+    order = [F.desc("max_vente"), F.asc_nulls_last("client_nom"), F.asc_nulls_last("pays")]
+    return first_rows(one_timers, order, count)
 
 
 def global_stats(silver: DataFrame) -> DataFrame:
@@ -110,8 +114,8 @@ def dashboard_reports(silver: DataFrame, now: datetime | None = None) -> dict[st
 
     return {
         "top_revenue": top_revenue(silver),
-        "revenue_trend": numbered(revenue_trend(silver, now), [F.asc("window_start")]),
-        "loyalty_rate": numbered(loyalty_rate(silver), _loyalty_order()),
+        "revenue_trend": numbered(_trend(silver, F.col("window_start"), now), [F.asc("window_start")]),
+        "loyalty_rate": numbered(_loyalty(silver), _loyalty_order()),
         "one_time_high_value": one_time_high_value(silver),
         "global_stats": global_stats(silver).select(F.lit(1).alias("row_no"), "*"),
     }

@@ -66,8 +66,8 @@ def as_silver(totals: DataFrame, rules: WindowRules = DEFAULT_RULES, schema: Str
         "est_client_fidele": F.col("nb_achats") >= rules.loyal_from,
         "window_date": utc_date("window_start"),
     }
-    derived |= {name: F.lit(None).cast("string") for name in ("inserted_by", "changed_by") if name not in totals.columns}
-    return totals.withColumns(derived).select(schema.names)
+    never_merged = {"inserted_by", "changed_by"} - set(totals.columns)
+    return totals.withColumns(derived | dict.fromkeys(never_merged, F.lit(None).cast("string"))).select(schema.names)
 
 
 def silver_aggregate(bronze: DataFrame, rules: WindowRules = DEFAULT_RULES, schema: StructType = SILVER) -> DataFrame:
@@ -88,7 +88,9 @@ def single_sale_windows(bronze: DataFrame, length: timedelta = MINUTE) -> DataFr
     )
 
 
-def merge_windows(stored: DataFrame, incoming: DataFrame, delivery: str, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+def merge_windows(
+    stored: DataFrame, incoming: DataFrame, delivery: str, rules: WindowRules = DEFAULT_RULES
+) -> DataFrame:
     """Add the ``incoming`` windows to the ``stored`` ones, noting which of them ``delivery`` inserted or changed.
 
     Both have the mergeable layout. Grouping their union matches null keys and takes a single shuffle.
@@ -109,7 +111,7 @@ def with_merge_action(silver: DataFrame, delivery: str) -> DataFrame:
 
 
 def reconcile(bronze: DataFrame, silver: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
-    """Per date on which windows start, the sales and revenue that a stored Silver lacks, to tell which days to backfill.
+    """Per date on which windows start, the sales and revenue that a stored Silver lacks and a backfill would add.
 
     ``status`` is "complete", "short", or "surplus" where Silver counts more sales than Bronze holds.
     """

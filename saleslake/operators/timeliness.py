@@ -50,7 +50,8 @@ def ingestion_lag(bronze: DataFrame, percentiles: Sequence[int] = (50, 95, 99))
         (F.sum("count").over(hour.orderBy("second")) - F.col("count")).alias("rows_below"),
         F.sum("count").over(hour.orderBy("second")).alias("rows_through"),
     )
-    holds_a_rank = F.exists(F.array(*ranks.values()), lambda r: r.between(F.col("rows_below") + 1, F.col("rows_through")))
+    first, last = F.col("rows_below") + 1, F.col("rows_through")
+    holds_a_rank = F.exists(F.array(*ranks.values()), lambda rank: rank.between(first, last))
     chosen = materialize(placed.where(holds_a_rank))
 
     exact = lags.join(broadcast_if_small(chosen), ["ingestion_hour", "second"]).groupBy(*chosen.columns, "lag").count()
@@ -82,9 +83,10 @@ def ingestion_outages(
 
     sold = F.col("timestamp_event")
     is_backlog = (sold > F.col("gap_start")) & (sold <= shifted("date_ingestion", -lateness))
+    gap = ["gap_start", F.col("date_ingestion").alias("gap_end"), (silence / _MICROS_PER_SECOND).alias("gap_seconds")]
     return (
         lookup(bronze, gaps, "date_ingestion", "inner")
-        .groupBy("gap_start", F.col("date_ingestion").alias("gap_end"), (silence / _MICROS_PER_SECOND).alias("gap_seconds"))
+        .groupBy(gap)
         .agg(
             F.count("*").alias("nb_rows_after"),
             F.count_if(is_backlog).alias("nb_backlog"),

@@ -67,7 +67,7 @@ def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     files = (
         before.withColumn("is_old", F.lit(True))
         .unionByName(bronze.files().withColumn("is_old", F.lit(False)))
-        .groupBy("jour")
+        .groupBy(F.col("partition_value").alias("jour"))
         .agg(F.count_if("is_old").alias("files_before"), F.count_if(~F.col("is_old")).alias("files_after"))
     )
     rows = (

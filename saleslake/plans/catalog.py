@@ -21,7 +21,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """DuckDB SQL that computes ``name`` from views of the input tables, if there is any.
 
     In a file, ``{other}`` stands for the query in ``other.sql``.
@@ -29,5 +29,5 @@ def reference_sql(name: str) -> str | None:
     for area in AREAS:
         file = resources.files(__package__) / area / f"{name}.sql"
         if file.is_file():
-            return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{reference_sql(used[1])})", file.read_text("utf-8"))
+            return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{expected_sql(used[1])})", file.read_text("utf-8"))
     return None

@@ -1,5 +1,6 @@
 WITH moments AS (
-    SELECT client_id, timestamp_event, max([lower(trim(pays, ' ')), lower(trim(segment, ' '))]) AS pair, count(*) AS sales
+    SELECT client_id, timestamp_event, max([lower(trim(pays, ' ')), lower(trim(segment, ' '))]) AS pair,
+           count(*) AS sales
     FROM {client_sales} WHERE trim(pays, ' ') <> '' AND trim(segment, ' ') <> ''
     GROUP BY ALL),
 flagged AS (

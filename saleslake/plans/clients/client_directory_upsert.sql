@@ -1,6 +1,7 @@
 WITH seen AS (
     SELECT client_id AS id,
-        last(client_nom ORDER BY timestamp_event, date_ingestion, client_nom) FILTER (trim(client_nom, ' ') <> '') AS nom,
+        last(client_nom ORDER BY timestamp_event, date_ingestion, client_nom)
+            FILTER (trim(client_nom, ' ') <> '') AS nom,
         last(pays ORDER BY timestamp_event, date_ingestion, pays) FILTER (trim(pays, ' ') <> '') AS pays,
         last(segment ORDER BY timestamp_event, date_ingestion, segment) FILTER (trim(segment, ' ') <> '') AS segment
     FROM {client_sales} GROUP BY client_id)

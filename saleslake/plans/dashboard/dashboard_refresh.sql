@@ -6,7 +6,8 @@ FROM (
     UNION ALL BY NAME
     SELECT 'revenue_trend' AS report, row_number() OVER (ORDER BY window_start) AS row_no, * FROM {revenue_trend}
     UNION ALL BY NAME
-    SELECT 'loyalty_rate' AS report, row_number() OVER (ORDER BY taux_fidelite_pct DESC, segment NULLS LAST) AS row_no, *
+    SELECT 'loyalty_rate' AS report,
+           row_number() OVER (ORDER BY taux_fidelite_pct DESC, segment NULLS LAST) AS row_no, *
     FROM {loyalty_rate}
     UNION ALL BY NAME
     SELECT 'one_time_high_value' AS report, * FROM {one_time_high_value}

@@ -2,11 +2,12 @@
 
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.functions.times import DAY, EPOCH, fetch_instant
+from saleslake.functions.times import DAY, EPOCH, SECOND, fetch_instant
 from saleslake.jobs.dashboard import refresh_dashboard
 from saleslake.jobs.silver import rebuild_silver
 from saleslake.operators import reports
@@ -18,6 +19,8 @@ from saleslake.sources.dataset import SalesDataset
 from saleslake.streaming.chain import Chain
 from saleslake.streaming.runner import drain
 
+REPLAY_PARTS = 3
+
 
 def top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of country and segment with the highest revenue."""
@@ -71,23 +74,28 @@ def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_during_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard while both streams are writing, and return every refresh's rows under a ``refresh_no``.
+    """Keep refreshing the dashboard while both streams write, and return the rows of every refresh.
 
-    The topic is replayed in two halves. The first refresh is computed while the streams ingest the second half, yet
-    shows exactly the commits made before it began. The last one shows everything.
+    The topic is replayed in three parts, and a refresh runs while the streams work on each. It shows exactly the
+    commit named by ``silver_version``, however many follow before it ends. A last refresh shows everything.
     """
     messages, work = SalesDataset(spark, data_dir).topic().read(), Workspace(spark)
     chain = Chain(work.topic(), work.table("bronze"), work.table("silver"), work.checkpoint)
-    opening, closing = (fetch_instant(messages, bound("msg_time")) or EPOCH for bound in (F.min, F.max))
-    halfway = opening + (closing - opening) / 2
+    received = F.col("msg_time")
+    opening, closing = (fetch_instant(messages, bound(received)) or EPOCH for bound in (F.min, F.max))
+    refreshes = []
+
+    def refresh(now: datetime) -> None:
+        version = chain.silver.version
+        rows = reports.stack_reports(refresh_dashboard(chain.silver, now, version))
+        labels = F.lit(len(refreshes) + 1).alias("refresh_no"), F.lit(version).alias("silver_version")
+        refreshes.append(materialize(rows.select(*labels, "*")))
 
+    cuts = [opening + (closing + SECOND - opening) * part / REPLAY_PARTS for part in range(REPLAY_PARTS + 1)]
     with chain.running() as streams:
-        chain.topic.publish(messages.where(F.col("msg_time") <= halfway))
-        drain(*streams)
-        begun = reports.stack_reports(refresh_dashboard(chain.silver, halfway))
-        chain.topic.publish(messages.where(F.col("msg_time") > halfway))
-        refreshes = [materialize(begun)]
-        drain(*streams)
-        refreshes.append(reports.stack_reports(refresh_dashboard(chain.silver, closing)))
-    numbered = (rows.select(F.lit(number).alias("refresh_no"), "*") for number, rows in enumerate(refreshes, start=1))
-    return reduce(DataFrame.unionByName, numbered)
+        for start, end in pairwise(cuts):
+            chain.topic.publish(messages.where((received >= start) & (received < end)))
+            refresh(start)
+            drain(*streams)
+        refresh(closing)
+    return reduce(DataFrame.unionByName, refreshes)

@@ -82,7 +82,8 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     topic.publish(messages.where(received >= stopped))
     run(start_bronze(topic, bronze, work.checkpoint, UNTIL_CAUGHT_UP, from_end=True))
 
-    both = bronze.read().withColumn("is_final", F.lit(True)).unionByName(at_stop.select("jour"), allowMissingColumns=True)
+    at_end = bronze.read().withColumn("is_final", F.lit(True))
+    both = at_end.unionByName(at_stop.select("jour"), allowMissingColumns=True)
     return both.groupBy("jour").agg(
         F.count("is_final").alias("nb_messages"),
         F.count_if(F.isnull("is_final")).alias("nb_first_run"),

@@ -2,7 +2,8 @@
 WITH RECURSIVE items AS (SELECT * FROM {basket_items}),
 total AS (SELECT count(DISTINCT (client_id, window_start)) FROM items),
 found AS (
-    SELECT client_id, window_start, [produit_id] AS ids, count(*) OVER (PARTITION BY produit_id) AS nb_baskets FROM items
+    SELECT client_id, window_start, [produit_id] AS ids, count(*) OVER (PARTITION BY produit_id) AS nb_baskets
+    FROM items
     UNION ALL
     SELECT client_id, window_start, list_append(ids, produit_id), count(*) OVER (PARTITION BY ids, produit_id)
     FROM found JOIN items USING (client_id, window_start)

@@ -41,7 +41,7 @@ def silver_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the Silver table that the restart rehearsal leaves against Bronze, to find the days that need a backfill."""
+    """Audit the Silver table that the restart rehearsal leaves against Bronze, to find the days to backfill."""
     history = SalesDataset(spark, data_dir).bronze()
     return reconcile(history, _stream_in_two_runs(spark, history)[0])
 

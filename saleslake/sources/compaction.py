@@ -9,13 +9,15 @@ from saleslake.operators.joins import broadcast_if_small
 from saleslake.session import materialize
 
 
-def folders_to_compact(files: DataFrame, partition_by: str | None, target_bytes: int) -> DataFrame:
-    """One row per folder, with the number of files its partition should be merged into; null to leave it alone.
+def folders_to_compact(files: DataFrame, target_bytes: int) -> DataFrame:
+    """One row per folder of ``files``, with the number of files its partition should be merged into.
 
-    A large folder of well-filled files is left alone, so a few late rows never cause a whole day to be rewritten.
+    That is null for a folder to leave alone. A large folder of well-filled files is one, so a few late rows never
+    cause a whole day to be rewritten.
     """
-    partition = (F.col(partition_by) if partition_by else F.lit(0)).alias("partition_value")
-    folders = files.groupBy(partition, "folder").agg(F.count("*").alias("nb_files"), F.sum("file_size").alias("size"))
+    folders = files.groupBy("partition_value", "folder").agg(
+        F.count("*").alias("nb_files"), F.sum("size").alias("size")
+    )
     untidy = F.col("size") < F.greatest(F.col("nb_files") / 2, F.lit(1)) * target_bytes
     siblings = Window.partitionBy("partition_value", untidy)
     wanted = F.ceil(F.sum("size").over(siblings) / target_bytes)
@@ -29,13 +31,15 @@ def spread_over_files(rows: DataFrame, folders: DataFrame, partition_by: str | N
     A row's task follows from its ``file_path`` and ``row_index``. That spreads equal rows as well as different ones,
     and a task that is run again sends every row where it went before.
     """
-    merged = folders.where(F.col("nb_files_wanted").isNotNull())
+    merged = folders.where(F.isnotnull("nb_files_wanted"))
     size, most = merged.agg(F.sum("size"), F.max("nb_files_wanted")).first()
-    tasks = max(math.ceil((size or 0) / target_bytes), rows.sparkSession.sparkContext.defaultParallelism)
-    partition = F.col(partition_by) if partition_by else F.lit(0)
-    file_no = F.lit(0)
-    if most and most > 1:
-        wanted = broadcast_if_small(merged.select("partition_value", "nb_files_wanted").distinct())
-        rows = rows.join(wanted, partition.eqNullSafe(F.col("partition_value"))) if partition_by else rows
-        file_no = F.pmod(F.xxhash64("file_path", "row_index"), F.col("nb_files_wanted") if partition_by else most)
-    return rows.repartitionById(tasks, F.pmod(F.hash(partition).cast("bigint") + file_no, tasks).cast("int"))
+    tasks = max(math.ceil(size / target_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    partition = (F.col(partition_by) if partition_by else F.lit(None)).cast("string")
+    task = F.hash(partition).cast("bigint")
+    if most > 1:
+        wanted = F.lit(most)
+        if partition_by:
+            partitions = broadcast_if_small(merged.select("partition_value", "nb_files_wanted").distinct())
+            rows, wanted = rows.join(partitions, partition.eqNullSafe(F.col("partition_value"))), "nb_files_wanted"
+        task += F.pmod(F.xxhash64("file_path", "row_index"), wanted)
+    return rows.repartitionById(tasks, F.pmod(task, tasks).cast("int"))

@@ -32,16 +32,16 @@ class DeltaTable(TransactionalTable):
         return self.spark.sql(f"DESCRIBE HISTORY {self._identifier} LIMIT 1").first()["version"]
 
     def read(self, version: int | None = None) -> DataFrame:
-        self._require()
+        self.require()
         pinned = self.version if version is None else version
         return self.spark.read.format("delta").option("versionAsOf", pinned).load(self.path)
 
     def read_stream(self) -> DataFrame:
-        self._require()
+        self.require()
         return self.spark.readStream.format("delta").option("skipChangeCommits", True).load(self.path)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        self._require()
+        self.require()
         return stream.writeStream.format("delta").option("path", self.path)
 
     def _create(self, schema: StructType, partition_by: str | None) -> None:
@@ -51,7 +51,7 @@ class DeltaTable(TransactionalTable):
         _writer(rows).save(self.path, mode="overwrite", partitionBy=partition_by, overwriteSchema=True)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None, *, add_columns: bool = False) -> None:
-        self._require()
+        self.require()
         _writer(rows, delivery).save(self.path, mode="append", mergeSchema=add_columns)
 
     def rewrite(

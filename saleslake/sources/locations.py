@@ -28,7 +28,9 @@ class Location:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._files = self._files
+        return child
 
     @property
     def name(self) -> str:
@@ -40,14 +42,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def subfolder_names(self) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle) if entry.isDirectory())
-
-    def last_match(self, pattern: str) -> "Location | None":
-        """The entry of this folder that matches ``pattern`` and sorts last."""
-        matches = self._files.globStatus(Location(self.spark, f"{literal_pattern(self.path)}/{pattern}")._handle)
-        return self / matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:
@@ -65,7 +59,7 @@ class Location:
     def stream_path(self) -> str:
         """What to give ``readStream``, which takes a single file only in the form of a pattern."""
         if not self._files.isFile(self._handle):
-            return self.path
+            return literal_pattern(self.path)
         parent = self._files.makeQualified(self._handle).getParent().toString()
         return f"{literal_pattern(parent)}/{{{literal_pattern(self.name)}}}"
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from saleslake.schemas import layout
 from saleslake.session import default_settings
-from saleslake.sources.locations import Location
+from saleslake.sources.locations import Location, literal_pattern
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -53,12 +54,10 @@ class Table(ABC):
     def schema(self) -> StructType:
         return self.read().schema
 
-    def _missing(self) -> TableError:
-        return TableError(f"There is no table at {self.path}. Create it, or start the job that writes it, first.")
-
-    def _require(self) -> None:
+    def require(self) -> None:
+        """Raise ``TableError`` unless the table exists."""
         if not self.exists():
-            raise self._missing()
+            raise TableError(f"There is no table at {self.path}. Create it, or start the job that writes it, first.")
 
     @abstractmethod
     def exists(self) -> bool:
@@ -128,6 +127,27 @@ class TransactionalTable(Table):
         """Merge small files into files of about ``target_bytes``, changing no row."""
 
 
+def widened(schema: StructType, other: StructType) -> StructType:
+    """``schema`` followed by the columns that only ``other`` has. A column may not change its type."""
+    for column in other:
+        if column.name in schema.names and schema[column.name].simpleString() != column.simpleString():
+            raise TableError(f"The table stores {schema[column.name].simpleString()}, not {column.simpleString()}.")
+    return layout(schema, **{column.name: column.dataType for column in other if column.name not in schema.names})
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` in the column order of ``schema``, with nulls for the columns they lack."""
+    if unknown := widened(schema, rows.schema).names[len(schema) :]:
+        raise TableError(f"The table has no column {', '.join(unknown)}.")
+    absent = {column.name: F.lit(None).cast(column.dataType) for column in schema if column.name not in rows.columns}
+    return (rows.withColumns(absent) if absent else rows).select(schema.names)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Makes Spark list a table's folders with one task per core, not one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that Spark's optimiser knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)
@@ -172,11 +192,12 @@ class FileTable(Table):
         return self.location.exists()
 
     def read(self) -> DataFrame:
-        self._require()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        self.require()
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return self.spark.read.schema(self.schema).parquet(literal_pattern(self.path)).select(self.schema.names)
 
     def read_stream(self) -> DataFrame:
-        self._require()
+        self.require()
         return self.spark.readStream.schema(self.schema).parquet(self.location.stream_path()).select(self.schema.names)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from saleslake.schemas import MESSAGE
-from saleslake.sources.locations import Draft, Location
+from saleslake.sources.locations import Draft, Location, literal_pattern
 from saleslake.sources.tables import write_parquet
 
 
@@ -69,17 +69,21 @@ class KafkaTopic(Topic):
 
 
 class FolderTopic(Topic):
-    """Message files under a folder, or one such file. Each publication appears to readers all at once."""
+    """Message files under a folder, or one such file. Each publication appears to readers all at once.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger``, for one, cuts a large backlog into several batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, options: dict[str, str] | None = None):
         self.spark = spark
         self.location = Location(spark, path)
+        self.options = {"recursiveFileLookup": "true", **(options or {})}
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read.option("recursiveFileLookup", True), self.location.path)
+        return self._load(self.spark.read.options(**self.options), literal_pattern(self.location.path))
 
     def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream.option("recursiveFileLookup", True), self.location.stream_path())
+        return self._load(self.spark.readStream.options(**self.options), self.location.stream_path())
 
     def read_stream_from_end(self, checkpoint: str) -> DataFrame:
         """On a first start, record the files already there as consumed, without reading them."""

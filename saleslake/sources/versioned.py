@@ -1,26 +1,28 @@
 """Parquet tables that can be changed while they are read, for clusters without a table format installed.
 
-Spark writes each change to a hidden folder, and one rename turns that into the table's next numbered version::
+Overwriting Parquet in place shows readers half of a change, and loses rows if the job fails. So Spark writes each
+change to a hidden folder, and one rename publishes that as the table's next numbered version::
 
     table_version=0000000007/_snapshot.json
     table_version=0000000007/table_feed=3f9c.../jour=2025-03-02/part-....parquet
 
-The snapshot lists the folders that make up the table at that version, so a change rewrites only the folders it
-touches. Published files are never modified or removed. The file system must rename folders atomically, as HDFS
-and stores with a hierarchical namespace do.
+Published files are never modified or removed. The file system must rename folders atomically, as HDFS and object
+stores with a hierarchical namespace do.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from saleslake.schemas import layout
+from saleslake.session import default_settings
 from saleslake.sources.compaction import folders_to_compact, spread_over_files
 from saleslake.sources.locations import Draft, literal_pattern
 from saleslake.sources.tables import (
@@ -28,7 +30,9 @@ from saleslake.sources.tables import (
     Delivery,
     TableError,
     TransactionalTable,
-    empty_frame,
+    conform,
+    listing_settings,
+    widened,
     write_parquet,
 )
 
@@ -39,20 +43,27 @@ _REWRITES = "rewritten"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table."""
+    """One version of a table: the ``kept`` folders of older versions, and all that was written ``since``.
+
+    Only a rewrite changes those two fields, so an append costs the same however many came before it.
+    """
 
     columns: dict
     partition_by: str | None
     feed: str
     version: int = 0
-    last_rewrite: int = 0
-    folders: list[str] = field(default_factory=list)
+    since: int = 0
+    kept: list[str] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.kept, *map(_version_folder, range(self.since, self.version + 1))]
+
     def has(self, delivery: Delivery | None) -> bool:
         return delivery is not None and delivery.number <= self.deliveries.get(delivery.source, delivery.number - 1)
 
@@ -65,7 +76,7 @@ class VersionedTable(TransactionalTable):
     """A folder of numbered Parquet versions."""
 
     def exists(self) -> bool:
-        return self._find() is not None
+        return self._has_version(0)
 
     @property
     def schema(self) -> StructType:
@@ -77,7 +88,12 @@ class VersionedTable(TransactionalTable):
 
     @property
     def version(self) -> int:
-        return self._snapshot().version
+        """Versions have no gaps, so the latest is found by doubling and halving rather than by listing them all."""
+        self.require()
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has_version(number)) - 1
 
     def read(self, version: int | None = None) -> DataFrame:
         snapshot = self._snapshot(version)
@@ -91,25 +107,21 @@ class VersionedTable(TransactionalTable):
         return added.select(snapshot.schema.names)
 
     def files(self, version: int | None = None) -> DataFrame:
-        """One row per live data file: its partition value if any, ``folder``, ``file_path`` and ``file_size``."""
-        return self._files(self._snapshot(version))
+        """One row per live data file, with its ``folder``, its ``partition_value`` as text and its ``size``."""
+        return self._files(self._snapshot(version).folders)
 
-    def retired_folders(self) -> list[str]:
-        """The data folders that the latest version no longer uses.
+    def retired_folders(self) -> DataFrame:
+        """The ``path`` of each data folder that the latest version no longer uses.
 
         Removing them frees their space and gives up earlier versions. Do so only once every stream has read them.
         """
         head = self._snapshot()
-        live, retired = set(head.folders), []
-        for version in range(head.version + 1):
-            commit = self.location / _version_folder(version)
-            for feed in commit.subfolder_names() if commit.exists() else []:
-                leaves = [f"{feed}/{name}" for name in (commit / feed).subfolder_names()] or [feed]
-                retired += [f"{commit.path}/{leaf}" for leaf in leaves if f"{commit.name}/{leaf}" not in live]
-        return retired
+        written = self._files([_version_folder(number) for number in range(head.version + 1)])
+        retired = written.select("folder").subtract(self._files(head.folders).select("folder"))
+        return retired.select(F.concat(F.lit(f"{self.path}/"), "folder").alias("path"))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        self._require()
+        self.require()
         return stream.writeStream.foreachBatch(lambda rows, number: self.append(rows, Delivery.of_batch(rows, number)))
 
     def _create(self, schema: StructType, partition_by: str | None) -> None:
@@ -121,84 +133,82 @@ class VersionedTable(TransactionalTable):
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None, *, add_columns: bool = False) -> None:
         base = self._snapshot()
-        schema = _widened(base.schema, rows.schema) if add_columns else base.schema
+        schema = widened(base.schema, rows.schema) if add_columns else base.schema
 
         def advance(head: Snapshot) -> Snapshot | None:
             if head.feed != base.feed:
                 raise TableError(f"The table at {self.path} was replaced during this append.")
             if head.has(delivery):
                 return None
-            return head.successor(delivery, columns=_widened(head.schema, schema).jsonValue())
+            return head.successor(delivery, columns=widened(head.schema, schema).jsonValue())
 
         # A repeated delivery is computed too, then discarded: a replayed micro-batch must run to restore its state.
-        self._commit(_conform(rows, schema), base.partition_by, base.feed, advance)
+        self._commit(conform(rows, schema), base.partition_by, base.feed, advance)
 
     def rewrite(
         self, where: str | None, change: Callable[[DataFrame], DataFrame], delivery: Delivery | None = None
     ) -> None:
+        """Only the folders that hold a matching row are written anew."""
         base = self._snapshot()
         if base.has(delivery):
             return
-        touched = _folder_names(self._files(base, where)) if where and base.folders else base.folders
-        stored = self._scan(base, touched)
-        matches = F.expr(where or "true")
-        kept = stored.where(~matches.eqNullSafe(True))
-        self._swap(base, touched, _conform(change(stored.where(matches)), base.schema).unionByName(kept), delivery)
+        matches, touched, kept = F.expr(where or "true"), base.folders, set()
+        if where:
+            touched = _folder_names(self._scan(base, base.folders, _folder_of_row()).where(matches))
+            kept = _folder_names(self._files(base.folders)) - touched
+        stored = self._scan(base, sorted(touched))
+        changed = conform(change(stored.where(matches)), base.schema)
+        self._swap(base, kept, changed.unionByName(stored.where(~matches.eqNullSafe(True))), delivery)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         base = self._snapshot()
-        folders = folders_to_compact(self._files(base), base.partition_by, target_bytes)
-        settled = set(_folder_names(folders.where(F.col("nb_files_wanted").isNull())))
-        untidy = [folder for folder in base.folders if folder not in settled]
-        if untidy:
-            rows = spread_over_files(self._scan(base, untidy, located=True), folders, base.partition_by, target_bytes)
-            self._swap(base, untidy, rows.select(base.schema.names), delivery=None, balance=False)
+        folders = folders_to_compact(self._files(base.folders), target_bytes)
+        if untidy := _folder_names(folders.where(F.isnotnull("nb_files_wanted"))):
+            rows = self._scan(base, sorted(untidy), "_metadata.file_path", "_metadata.row_index")
+            spread = spread_over_files(rows, folders, base.partition_by, target_bytes).select(base.schema.names)
+            self._swap(base, _folder_names(folders) - untidy, spread, delivery=None, balance=False)
 
-    def _find(self, version: int | None = None) -> Snapshot | None:
-        folder = self.location.last_match("table_version=*" if version is None else _version_folder(version))
-        return folder and Snapshot(**json.loads((folder / _SNAPSHOT_FILE).read_text()))
+    def _has_version(self, version: int) -> bool:
+        return (self.location / _version_folder(version)).exists()
 
     def _snapshot(self, version: int | None = None) -> Snapshot:
-        snapshot = self._find(version)
-        if snapshot is None:
-            raise self._missing() if version is None else TableError(f"{self.path} has no version {version}.")
-        return snapshot
-
-    def _scan(self, snapshot: Snapshot, folders: list[str], *, located: bool = False) -> DataFrame:
-        """The rows in ``folders``; if ``located``, with the file and the position that each comes from."""
-        if not folders and not located:
-            return empty_frame(self.spark, snapshot.schema)
-        reader = self.spark.read.schema(_with_folder_columns(snapshot)).option("basePath", self.path)
-        rows = reader.parquet(*(literal_pattern(f"{self.path}/{folder}") for folder in folders))
-        origin = ["_metadata.file_path", "_metadata.file_size", "_metadata.row_index"] if located else []
-        return rows.select(*snapshot.schema.names, *origin)
-
-    def _files(self, snapshot: Snapshot, where: str = "true") -> DataFrame:
-        """The files that hold a row meeting ``where``."""
-        rows = self._scan(snapshot, snapshot.folders, located=True).where(where)
-        files = rows.select(*filter(None, [snapshot.partition_by]), "file_path", "file_size").distinct()
-        encoded = F.regexp_extract("file_path", r".*/(table_version=\d+/.*)/", 1)
-        return files.withColumn("folder", F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+        if version is not None and not self._has_version(version):
+            raise TableError(f"The table at {self.path} has no version {version}.")
+        folder = self.location / _version_folder(self.version if version is None else version)
+        return Snapshot(**json.loads((folder / _SNAPSHOT_FILE).read_text()))
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return reader.load([literal_pattern(f"{self.path}/{folder}") for folder in folders])
+
+    def _scan(self, snapshot: Snapshot, folders: list[str], *extra: Column | str) -> DataFrame:
+        reader = self.spark.read.format("parquet").schema(_with_folder_columns(snapshot))
+        return self._load(reader.option("basePath", self.path), folders).select(*snapshot.schema.names, *extra)
+
+    def _files(self, folders: list[str]) -> DataFrame:
+        """Lists the files without opening them."""
+        files = self._load(self.spark.read.format("binaryFile").option("recursiveFileLookup", True), folders)
+        escaped = F.regexp_extract("folder", r"/table_feed=[^/]*/[^=]*=(.*)", 1)
+        value = F.when(~escaped.isin("", "__HIVE_DEFAULT_PARTITION__"), _unescaped(escaped))
+        return files.select(_folder_of_row(), F.col("length").alias("size")).withColumn("partition_value", value)
 
     def _start_over(self, schema: StructType, partition_by: str | None, rows: DataFrame | None, balance: bool) -> None:
-        first = Snapshot(_widened(StructType(), schema).jsonValue(), partition_by, feed=uuid.uuid4().hex)
+        first = Snapshot(widened(StructType(), schema).jsonValue(), partition_by, feed=uuid.uuid4().hex)
 
         def advance(head: Snapshot | None) -> Snapshot:
-            return replace(first, version=head.version + 1, last_rewrite=head.version + 1) if head else first
+            return replace(first, version=head.version + 1, since=head.version + 1) if head else first
 
         self._commit(rows, partition_by, first.feed, advance, balance=balance)
 
     def _swap(
-        self, base: Snapshot, old: Iterable[str], rows: DataFrame, delivery: Delivery | None, *, balance: bool = True
+        self, base: Snapshot, kept: set[str], rows: DataFrame, delivery: Delivery | None, *, balance: bool = True
     ) -> None:
-        """Put ``rows`` in place of the folders ``old``. Appends may have happened meanwhile; rewrites may not."""
-        retired = set(old)
+        """Put ``rows`` in place of all of ``base`` but the folders ``kept``. Rows appended meanwhile stay."""
 
         def advance(head: Snapshot) -> Snapshot:
-            if head.last_rewrite > base.version:
+            if head.since != base.since:
                 raise TableError(f"Another job rewrote {self.path} meanwhile. Nothing was changed; run this job again.")
-            kept = [folder for folder in head.folders if folder not in retired]
-            return head.successor(delivery, folders=kept, last_rewrite=head.version + 1)
+            return head.successor(delivery, kept=sorted(kept), since=base.version + 1)
 
         self._commit(rows, base.partition_by, _REWRITES, advance, balance=balance)
 
@@ -213,16 +223,11 @@ class VersionedTable(TransactionalTable):
     ) -> None:
         """Write ``rows`` and publish them with the snapshot that ``advance`` derives from the latest one, if any."""
         with Draft(self.location) as draft:
-            written = []
             if rows is not None:
-                data = draft / f"table_feed={feed}"
-                write_parquet(rows, data.path, partition_by, balance=balance)
-                written = [f"{data.name}/{name}" for name in data.subfolder_names()] if partition_by else [data.name]
-            while snapshot := advance(self._find()):
-                name = _version_folder(snapshot.version)
-                snapshot = replace(snapshot, folders=[*snapshot.folders, *(f"{name}/{folder}" for folder in written)])
+                write_parquet(rows, (draft / f"table_feed={feed}").path, partition_by, balance=balance)
+            while snapshot := advance(self._snapshot() if self.exists() else None):
                 (draft / _SNAPSHOT_FILE).write_text(json.dumps(asdict(snapshot)))
-                if draft.publish_as(self.location / name):
+                if draft.publish_as(self.location / _version_folder(snapshot.version)):
                     return
 
 
@@ -230,8 +235,18 @@ def _version_folder(version: int) -> str:
     return f"table_version={version:010d}"
 
 
-def _folder_names(files: DataFrame) -> list[str]:
-    return [row.folder for row in files.select("folder").distinct().collect()]
+def _unescaped(text: Column) -> Column:
+    """``text`` with its ``%`` escapes decoded. In paths, unlike in forms, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_of_row() -> Column:
+    """The folder, inside the table, of the file that a row was read from."""
+    return _unescaped(F.regexp_extract("_metadata.file_path", r".*/(table_version=\d+/.*)/", 1)).alias("folder")
+
+
+def _folder_names(rows: DataFrame) -> set[str]:
+    return {row.folder for row in rows.select("folder").distinct().collect()}
 
 
 def _with_folder_columns(snapshot: Snapshot) -> StructType:
@@ -239,20 +254,3 @@ def _with_folder_columns(snapshot: Snapshot) -> StructType:
     types = {column.name: column.dataType for column in snapshot.schema}
     partition = {snapshot.partition_by: types.pop(snapshot.partition_by)} if snapshot.partition_by else {}
     return layout(**types, table_version=StringType(), table_feed=StringType(), **partition)
-
-
-def _widened(schema: StructType, other: StructType) -> StructType:
-    """``schema`` followed by the columns that only ``other`` has. A column may not change its type."""
-    for column in other:
-        if column.name in schema.names and schema[column.name].simpleString() != column.simpleString():
-            raise TableError(f"The table stores {schema[column.name].simpleString()}, not {column.simpleString()}.")
-    return layout(schema, **{column.name: column.dataType for column in other if column.name not in schema.names})
-
-
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` in the table's column order, with nulls for the columns they lack."""
-    unknown = _widened(schema, rows.schema).names[len(schema) :]
-    if unknown:
-        raise TableError(f"The table has no column {', '.join(unknown)}.")
-    absent = {column.name: F.lit(None).cast(column.dataType) for column in schema if column.name not in rows.columns}
-    return (rows.withColumns(absent) if absent else rows).select(schema.names)

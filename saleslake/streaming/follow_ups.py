@@ -20,7 +20,12 @@ from saleslake.sources.tables import Delivery, TransactionalTable, on_dates_of
 from saleslake.streaming.runner import UNTIL_STOPPED, Trigger, start_batches
 
 MOMENTS = layout(
-    client_id=LongType(), at=TimestampType(), sales=LongType(), spend=DoubleType(), is_trigger=BooleanType(), day=DateType()
+    client_id=LongType(),
+    at=TimestampType(),
+    sales=LongType(),
+    spend=DoubleType(),
+    is_trigger=BooleanType(),
+    day=DateType(),
 )
 MATCHES = layout(
     client_id=LongType(),
@@ -40,7 +45,7 @@ def start_follow_ups(
     threshold: float = HIGH_VALUE,
     within: timedelta = 10 * MINUTE,
 ) -> StreamingQuery:
-    """Match each purchase above ``threshold`` with the same client's sales up to ``within`` later, in any arrival order.
+    """Match each purchase above ``threshold`` with its client's sales up to ``within`` later, in any arrival order.
 
     ``moments`` remembers what each client bought when. Every batch appends to ``matches`` new figures for the
     triggers near its sales; ``current_follow_ups`` picks the latest. Neither table is ever rewritten.
@@ -74,7 +79,7 @@ def current_follow_ups(matches: DataFrame) -> DataFrame:
 
 
 def _in_slots(rows: DataFrame, within: timedelta) -> DataFrame:
-    """Cut time into slots of length ``within``, and put each row in its own slot and, as ``is_next``, in the one before."""
+    """Cut time into slots of length ``within``. A row goes in its own slot and, as ``is_next``, in the one before."""
     offset = F.pmod(F.unix_micros("at"), micros(within))
     slot = F.unix_micros("at") - offset - F.col("is_next").cast("bigint") * micros(within)
     return rows.withColumn("is_next", F.explode(F.lit([False, True]))).withColumns({"slot": slot, "offset": offset})

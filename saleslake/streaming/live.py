@@ -60,8 +60,8 @@ def start_category_revenue(
             "produit_id",
         )
         listed = catalogue.read().select(F.col("id").alias("produit_id"), F.col("categorie").alias("listed"))
-        categorised = products.join(listed, "produit_id", "left").withColumn("categorie", F.coalesce("listed", "categorie"))
-        return categorised.drop("produit_id", "listed")
+        matched = products.join(listed, "produit_id", "left")
+        return matched.withColumn("categorie", F.coalesce("listed", "categorie")).drop("produit_id", "listed")
 
     def merge(batch: DataFrame, delivery: Delivery) -> None:
         totals.rewrite(None, lambda stored: _summed(stored.unionByName(batch_totals(batch))), delivery)

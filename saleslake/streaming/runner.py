@@ -4,13 +4,13 @@ import json
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from saleslake.functions.times import interval_text
-from saleslake.session import default_settings
-from saleslake.sources.tables import PARQUET_SETTINGS, Delivery, Table
+from saleslake.session import default_settings, is_local, shuffle_partitions
+from saleslake.sources.tables import PARQUET_SETTINGS, Delivery, Table, listing_settings
 
 # When a stream runs its batches, as arguments for Spark's ``trigger``.
 Trigger = Mapping[str, str | bool]
@@ -44,7 +44,9 @@ def with_lateness(sales: DataFrame, lateness: timedelta) -> DataFrame:
     return sales.withWatermark("timestamp_event", interval_text(lateness))
 
 
-def start_appending(stream: DataFrame, table: Table, checkpoint: str, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, table: Table, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
+) -> StreamingQuery:
     """Append the rows of ``stream`` to ``table`` as they become final."""
     return _start(stream.sparkSession, table.sink(stream).outputMode("append"), checkpoint, trigger)
 
@@ -65,7 +67,11 @@ def start_batches(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    with default_settings(spark, STREAM_SETTINGS):
+    """A first start fixes the number of state partitions for good. Unless the session sets it, every core gets one."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    settings = {**STREAM_SETTINGS, **listing_settings(spark), "spark.sql.shuffle.partitions": str(partitions)}
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -100,7 +106,10 @@ def stream_metrics(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     """
     recent = json.dumps([json.loads(progress.json) for progress in query.recentProgress])
     totals = {"nb_open": "numRowsTotal", "nb_closed": "numRowsRemoved", "nb_dropped_late": "numRowsDroppedByWatermark"}
-    zero = F.lit(0).cast("bigint")
+
+    def over_operators(field: str) -> Column:
+        return F.aggregate(f"stateOperators.{field}", F.lit(0).cast("bigint"), lambda total, count: total + count)
+
     return (
         spark.range(1, numPartitions=1)
         .select(F.inline(F.from_json(F.lit(recent), _PROGRESS)))
@@ -108,6 +117,6 @@ def stream_metrics(spark: SparkSession, query: StreamingQuery) -> DataFrame:
             F.col("batchId").alias("batch_id"),
             F.col("numInputRows").alias("nb_rows_read"),
             "eventTime.watermark",
-            *(F.aggregate(f"stateOperators.{field}", zero, lambda a, b: a + b).alias(name) for name, field in totals.items()),
+            *(over_operators(field).alias(name) for name, field in totals.items()),
         )
     )

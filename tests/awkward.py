@@ -31,7 +31,7 @@ COUNTRIES = ["Nord", "nord", " Nord", "Sud", "Île", "", None]
 SEGMENTS = ["Pro", "PRO", "Loisir", "  ", None]
 CATEGORIES = ["Jardin", "Cuisine", "cuisine", "", None]
 AMOUNTS = [500.0, 500.01, 499.99, 1200.0, 1200.0, 10.0, 20.0, 0.1, 0.125, 1.005, 0.0, -35.5]
-BAD_TIMES = ["01/02/2025 10:00", "2025-02-30 10:00:00", "2025-02-03 25:00:00", "", "a b+c", "{x}*?[y]", "50%2F", "été"]
+BAD_TIMES = ["01/02/2025", "2025-02-30 10:00:00", "2025-02-03 25:00:00", "", "a b+c", "{x}*?[y]", "50%2F", "été"]
 CLIENTS = [*range(2, 40), -5, 2**53, 2**53 + 1]
 PRODUCTS = [*range(1, 9), 10, 2**40]
 BROKEN = [None, b"", b"null", b"[]", b'[{"vente_id": 1}]', b"plain text", b'{"vente_id": 4, "pa', b'{"pays": "\xff"}']
@@ -62,7 +62,9 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
             {"id": id_, "nom": dice.choice(NAMES), "pays": dice.choice(COUNTRIES), "segment": dice.choice(SEGMENTS)}
             for id_ in [1, 999, *CLIENTS[3:]]
         ],
-        "ref_produits": [{"id": id_, "nom": f"Produit {id_}\n", "categorie": dice.choice(CATEGORIES)} for id_ in PRODUCTS[1:]],
+        "ref_produits": [
+            {"id": id_, "nom": f"Produit {id_}\n", "categorie": dice.choice(CATEGORIES)} for id_ in PRODUCTS[1:]
+        ],
         "ref_tarifs": [
             {"categorie": "Jardin", "prix_min": 10.0, "prix_max": 500.0},
             {"categorie": "Cuisine", "prix_min": 0.1, "prix_max": 100.0},
@@ -102,7 +104,8 @@ def _history(dice: random.Random) -> list[dict]:
 
     rows = []
     for _ in range(260):
-        at = START + timedelta(days=dice.randrange(DAYS), hours=dice.choice([0, 9, 23]), minutes=dice.choice([0, 50, 59]))
+        day = START + timedelta(days=dice.randrange(DAYS))
+        at = day + timedelta(hours=dice.choice([0, 9, 23]), minutes=dice.choice([0, 50, 59]))
         client = {key: value for key, value in _payload(dice, at).items() if key.startswith(("client", "pays", "seg"))}
         for _ in range(dice.randrange(1, 7)):
             rows.append(sale(at, **(client if dice.random() < 0.8 else {"client_id": client["client_id"]})))
@@ -128,19 +131,21 @@ def _messages(dice: random.Random) -> list[dict]:
         at = START + timedelta(days=DAYS + dice.randrange(-2, 6), minutes=dice.choice([0, 1, 10, 11, 59]))
         payload = _payload(dice, at, **dice.choice([{}, {"canal": "web", "frais_port": 4}, {"frais_port": "4.9"}]))
         if dice.random() < 0.3:
-            payload[dice.choice(["vente_id", "client_id", "quantite", "montant"])] = dice.choice([None, "3", 1.5, "NaN"])
+            spoiled = dice.choice(["vente_id", "client_id", "quantite", "montant"])
+            payload[spoiled] = dice.choice([None, "3", 1.5, "NaN"])
         if dice.random() < 0.1:
             payload["timestamp"] = dice.choice(BAD_TIMES)
         if dice.random() < 0.1:
             del payload[dice.choice(list(payload))]
-        values += [json.dumps(payload, ensure_ascii=bool(n), sort_keys=bool(n)).encode() for n in range(dice.choice([1, 1, 2]))]
+        for is_resent in dice.choice([[False], [False], [False, True]]):
+            values.append(json.dumps(payload, ensure_ascii=is_resent, sort_keys=is_resent).encode())
     dice.shuffle(values)
     offsets, rows = [16_300, 0, 2**40], []
     for value in values:
         partition = dice.choice([0, 0, 1, 2])
         offsets[partition] += dice.choice([1] * 20 + [2, 40_000])
         received = START + timedelta(days=DAYS, hours=dice.randrange(0, 144, 4))
-        rows.append({"msg_partition": partition, "msg_offset": offsets[partition], "msg_time": received, "value": value})
+        rows.append(dict(msg_partition=partition, msg_offset=offsets[partition], msg_time=received, value=value))
     return rows
 
 

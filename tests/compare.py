@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from saleslake.plans.catalog import reference_sql
+from saleslake.plans.catalog import expected_sql
 
 TABLES = ["ventes_bronze", "ventes_topic", "ventes_saisies", "ref_clients", "ref_produits", "ref_tarifs"]
 
@@ -19,7 +19,7 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(reference_sql(name)).to_arrow_table()
+        return database.sql(expected_sql(name)).to_arrow_table()
 
 
 def as_table(rows: DataFrame | pa.Table) -> pa.Table:
