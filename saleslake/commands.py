@@ -1,10 +1,10 @@
 """What each command of the command line does."""
 
 import sys
-import time
 from argparse import ArgumentError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -188,7 +188,7 @@ def dashboard(run: Run) -> None:
             refresh()
         except (TableError, PySparkException, Py4JJavaError) as error:
             print(f"This refresh failed, and the next will try again: {error}", file=sys.stderr)
-        time.sleep(run.options.every.total_seconds())
+        sleep(run.options.every.total_seconds())
     refresh()
 
 

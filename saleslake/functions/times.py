@@ -11,7 +11,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_DATE_AND_TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+_DATE_AND_TIME = r"\A\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+"
 _WITHOUT_ZONE = _DATE_AND_TIME + r"\z"
 _WITH_ZONE = _DATE_AND_TIME + r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 

@@ -93,7 +93,8 @@ def spend_forecast(bronze: DataFrame, cutoff: date) -> DataFrame:
 
     Clients are classed by how often and how lately they bought. The model is the share of their recent pace of
     spending that each class kept up last time. Being a ratio of sums, it gets totals right and is not thrown off by
-    a few very large clients, as a least-squares fit would be.
+    a few very large clients, as a least-squares fit would be. A client without a sale in four weeks has no pace,
+    and is expected to spend nothing.
     """
     daily_pace = F.greatest("spend_recent", F.lit(0)) / F.greatest("known_days", F.lit(HORIZON_DAYS))
     classes = {
@@ -101,17 +102,15 @@ def spend_forecast(bronze: DataFrame, cutoff: date) -> DataFrame:
         "idle_weeks": F.floor(F.col("idle_days") / 7),
     }
     activity = client_activity(bronze, cutoff).withColumns({"at_same_pace": daily_pace * HORIZON_DAYS, **classes})
-    training = activity.where("for_training")
+    training = activity.where(F.col("for_training") & (F.col("at_same_pace") > 0))
     spent, paced = training.agg(sum_or_zero("spend_actual"), sum_or_zero("at_same_pace")).first()
     overall = spent / paced if paced > 0 else 1.0
 
-    own = F.coalesce(F.try_divide(F.sum("spend_actual"), F.sum("at_same_pace")), F.lit(overall))
+    own = F.sum("spend_actual") / F.sum("at_same_pace")
     carry_over = (F.count("*") * own + CLASS_PRIOR * overall) / (F.count("*") + CLASS_PRIOR)
-    # Clients without recent sales have no pace to scale, so they get their class's mean.
-    comeback = F.when(F.sum("at_same_pace") == 0, F.avg("spend_actual"))
-    rates = training.groupBy(*classes).agg(carry_over.alias("carry_over"), comeback.alias("comeback"))
+    rates = training.groupBy(*classes).agg(carry_over.alias("carry_over"))
 
-    expected = F.col("at_same_pace") * F.coalesce("carry_over", F.lit(overall)) + F.zeroifnull("comeback")
+    expected = F.col("at_same_pace") * F.coalesce("carry_over", F.lit(overall))
     return (
         activity.where(~F.col("for_training"))
         # There are at most five classes of each kind.

@@ -54,7 +54,7 @@ def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> Data
 
 
 def _learn_tastes(purchases: DataFrame) -> DataFrame:
-    """Per product, a ``weight`` that discounts its popularity, and orthonormal taste columns."""
+    """Per product, a ``weight`` that discounts its popularity, and tastes whose products approximate the matrix."""
     weight = 1 / F.sqrt(F.count("*") + BUYER_PRIOR)
     random_signs = {name: F.signum(F.xxhash64("produit_id", F.lit(name))) for name in TASTES}
     products = materialize(purchases.groupBy("produit_id").agg(weight.alias("weight"))).withColumns(random_signs)
@@ -63,14 +63,14 @@ def _learn_tastes(purchases: DataFrame) -> DataFrame:
     of_other_products = {
         name: (F.sum(name).over(same_client) - F.col(name)) / F.count("*").over(same_client) for name in TASTES
     }
-    for _ in range(PASSES):
+    for number in range(1, PASSES + 1):
         reflected = (
             _with_product_tastes(purchases, products)
             .withColumns(of_other_products)
             .groupBy("produit_id")
             .agg(weight.alias("weight"), *((weight * F.sum(name)).alias(name) for name in TASTES))
         )
-        products = _orthonormal(materialize(reflected))
+        products = _orthogonal(materialize(reflected), by_strength=number == PASSES)
     return products
 
 
@@ -80,15 +80,19 @@ def _with_product_tastes(purchases: DataFrame, products: DataFrame) -> DataFrame
     return lookup(purchases.repartition("client_id"), weighted, "produit_id", "inner")
 
 
-def _orthonormal(products: DataFrame) -> DataFrame:
-    """Rotate and scale the taste columns into an orthonormal basis of what they span; spare columns become 0."""
+def _orthogonal(products: DataFrame, by_strength: bool) -> DataFrame:
+    """Rotate the taste columns into an orthogonal basis of what they span; spare columns become 0.
+
+    Each gets length 1 or, ``by_strength``, the root of the factor by which the last pass stretched it.
+    """
     sums = ", ".join(f"{left} * {right}" for left in TASTES for right in TASTES)
     cells = products.selectExpr(f"posexplode(array({sums}))").groupBy("pos").sum("col").collect()
     gram = np.zeros((len(TASTES), len(TASTES)))
     for position, value in cells:
         gram.flat[position] = value
-    strengths, directions = np.linalg.eigh(gram)
-    rotation = directions / np.sqrt(np.where(strengths > 1e-12 * max(strengths.max(), 1e-12), strengths, np.inf))
+    squares, directions = np.linalg.eigh(gram)
+    lengths = np.sqrt(np.where(squares > 1e-12 * max(squares.max(), 1e-12), squares, np.inf))
+    rotation = directions / (np.sqrt(lengths) if by_strength else lengths)
     blends = (" + ".join(f"{factor:.17e} * {old}" for factor, old in zip(column, TASTES)) for column in rotation.T)
     return products.withColumns({name: F.expr(blend) for name, blend in zip(TASTES, blends)})
 

@@ -11,10 +11,12 @@ from saleslake.functions.times import HOUR, period_number
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import lookup
 from saleslake.operators.ordering import accumulate_before
-from saleslake.session import materialize, shuffle_partitions
+from saleslake.session import cached, forced_settings, materialize
 
 # Steps of the random walk that run as one Spark job, between two checkpoints.
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 10
+# Every step has the same shape and no hot key. Re-planning it would only cost time and lose its partitioning.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def identity_groups(bronze: DataFrame) -> DataFrame:
@@ -111,16 +113,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         .agg(sum_or_zero("arriving").alias("weight_in"), sum_or_zero("leaving").alias("weight_out"))
     )
     followed = edges.where(F.col("weight") > 0).withColumnRenamed("source", "node").join(nodes, "node")
-    moves = (
-        followed.select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance"))
-        .union(nodes.select("node", "node", F.lit(0.0)))
-        .repartition(shuffle_partitions(edges.sparkSession), "node")
-        .persist()
-    )
-    try:
+    links = followed.select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance"))
+    # A move with no chance from each node to itself keeps the nodes that nothing leads to.
+    moves = links.union(nodes.select("node", "node", F.lit(0.0))).repartition("node")
+    with forced_settings(edges.sparkSession, _FIXED_PLANS), cached(moves):
         return _walk(nodes, moves, damping, tolerance)
-    finally:
-        moves.unpersist()
 
 
 def _walk(nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -133,16 +130,13 @@ def _walk(nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float)
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
     ranked = nodes.withColumn("score", F.lit(1 / max(size, 1)))
     stranded, change = dead_ends / max(size, 1), 1.0
+    arriving, target = F.sum(F.col("chance") * F.col("score")), F.col("target").alias("node")
     while size and change > tolerance:
-        jump = (1 - damping + damping * stranded) / size
+        next_score = ((1 - damping + damping * stranded) / size + arriving).alias("score")
         scores = ranked.select("node", "score")
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = (
-                moves.join(scores.hint("shuffle_hash"), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg((jump + F.sum(F.col("chance") * F.col("score"))).alias("score"))
-            )
-        stepped = materialize(ranked.withColumnRenamed("score", "before").join(scores, "node"))
+            scores = moves.join(scores.hint("shuffle_hash"), "node").groupBy(target).agg(next_score)
+        stepped = materialize(ranked.withColumnRenamed("score", "before").join(scores.hint("shuffle_hash"), "node"))
         total, stuck, change = stepped.agg(
             F.sum("score"),
             sum_or_zero(F.when(is_dead_end, F.col("score"))),

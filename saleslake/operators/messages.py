@@ -11,6 +11,7 @@ from saleslake.schemas import PAYLOAD
 
 # Spark's parser otherwise accepts single quotes and NaN, which are not JSON.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of message"
 _SALE_TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 # The least and the greatest number of units in a valid sale.
 QUANTITY_RANGE = (1, 5)
@@ -40,14 +41,15 @@ def message_text() -> Column:
 def with_json_object(messages: DataFrame, name: str, text: Column, kind: DataType) -> DataFrame:
     """Add the column ``name``: ``text`` read as a struct or map, or null unless it is exactly one JSON object.
 
-    Spark's parser stops at the first closing brace, so the text is parsed as the first item of ``[text, null]``,
-    which exposes anything that trails the object. Emitting the result from a generator keeps later filters from
-    being pushed below it, where each of them would parse the message again.
+    Spark's parser ignores whatever trails an object. So the text is parsed as the first item of an array, and counts
+    only if an end mark is the second. Emitting the result from a generator keeps later filters from being pushed
+    below it, where each of them would parse the message again.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), _STRICT_JSON)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
+    items = F.from_json(marked, ArrayType(kind), _STRICT_JSON)
 
     def sole_object(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+        return F.when(F.get(parsed, 1)["timestamp"] == _END_MARK, F.get(parsed, 0))
 
     return messages.select("*", F.explode_outer(F.transform(F.array(items), sole_object)).alias(name))
 

@@ -1,7 +1,6 @@
-"""Runs SQL in DuckDB and compares tables of results."""
+"""Runs SQL in DuckDB, fetches results and compares them."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -9,36 +8,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from saleslake.plans.catalog import expected_sql
-
-TABLES = ["ventes_bronze", "ventes_topic", "ventes_saisies", "ref_clients", "ref_produits", "ref_tarifs"]
+from tests.awkward import LAYOUTS
 
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """The result of the named SQL file over the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in LAYOUTS:
             path = Path(data_dir, f"{table}.parquet")
             database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(expected_sql(name)).to_arrow_table()
 
 
 def as_table(rows: DataFrame | pa.Table) -> pa.Table:
-    """``rows`` in Arrow, with instants as UTC wall-clock times."""
+    """``rows`` in Arrow, with all instants in UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(column.type) else column.type for column in table.schema]
+    kinds = [pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples in a fixed order, which floating-point columns decide last."""
+def in_order(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as tuples, in the order in which they come; only ``columns``, if any are named."""
+    table = as_table(rows.select(list(columns)) if columns else rows)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples. Nulls come last, and floating-point columns are the last to decide."""
 
     def order(row: tuple) -> tuple:
         exact = [(value is None, value) for value, is_real in zip(row, reals) if not is_real]
         return exact, [(value is None, round(value or 0, 4)) for value, is_real in zip(row, reals) if is_real]
 
-    table = as_table(rows)
-    reals = [pa.types.is_floating(column.type) for column in table.schema]
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
+    table = as_table(rows.select(list(columns)) if columns else rows)
+    reals = [pa.types.is_floating(kind) for kind in table.schema.types]
+    return sorted(in_order(table), key=order)
+
+
+def values(rows: DataFrame | pa.Table, column: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in tuples(rows, column)]
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -50,7 +59,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert all(map(_agree, got, wanted)), f"{got} differs from {wanted}"
 
 
-def _agree(got: float | int | str | datetime | None, wanted: float | int | str | datetime | None) -> bool:
+def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-8)
     return got == wanted
