@@ -11,12 +11,12 @@ from saleslake.functions.times import HOUR, period_number
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import lookup
 from saleslake.operators.ordering import accumulate_before
-from saleslake.session import cached, forced_settings, materialize
+from saleslake.session import forced_settings, materialize, shuffle_partitions, write_out
 
 # Steps of the random walk that run as one Spark job, between two checkpoints.
 STEPS_PER_CHECKPOINT = 10
-# Every step has the same shape and no hot key. Re-planning it would only cost time and lose its partitioning.
-_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
+# With fewer edges than this to a task, starting the tasks of a step takes longer than running them.
+EDGES_PER_TASK = 200_000
 
 
 def identity_groups(bronze: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(leaders)
         merged = lookup(lookup(links, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
         between = merged.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
-        links = materialize(between.toDF("a", "b").distinct())
+        links = write_out(between.toDF("a", "b").distinct())
         if links.isEmpty():
             break
     labels = passes.pop()
@@ -116,8 +116,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     links = followed.select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance"))
     # A move with no chance from each node to itself keeps the nodes that nothing leads to.
     moves = links.union(nodes.select("node", "node", F.lit(0.0))).repartition("node")
-    with forced_settings(edges.sparkSession, _FIXED_PLANS), cached(moves):
-        return _walk(nodes, moves, damping, tolerance)
+    # Every step has the same shape and no hot key, so re-planning would only cost time and lose the partitioning.
+    tasks = min(edges.count() // EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+    fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with forced_settings(edges.sparkSession, fixed_plans):
+        scores = _walk(nodes, materialize(moves), damping, tolerance)
+    return nodes.join(scores, "node")
 
 
 def _walk(nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -128,19 +132,20 @@ def _walk(nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float)
     """
     is_dead_end = F.col("weight_out") == 0
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
-    ranked = nodes.withColumn("score", F.lit(1 / max(size, 1)))
+    scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
     stranded, change = dead_ends / max(size, 1), 1.0
     arriving, target = F.sum(F.col("chance") * F.col("score")), F.col("target").alias("node")
     while size and change > tolerance:
+        earlier = scores.withColumnRenamed("score", "before")
         next_score = ((1 - damping + damping * stranded) / size + arriving).alias("score")
-        scores = ranked.select("node", "score")
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = moves.join(scores.hint("shuffle_hash"), "node").groupBy(target).agg(next_score)
-        stepped = materialize(ranked.withColumnRenamed("score", "before").join(scores.hint("shuffle_hash"), "node"))
-        total, stuck, change = stepped.agg(
+        scores = materialize(scores)
+        compared = nodes.join(scores, "node").join(earlier, "node")
+        total, stuck, change = compared.agg(
             F.sum("score"),
             sum_or_zero(F.when(is_dead_end, F.col("score"))),
             F.sum(F.abs(F.col("score") - F.col("before"))),
         ).first()
-        ranked, stranded = stepped.withColumn("score", F.col("score") / total).drop("before"), stuck / total
-    return ranked
+        scores, stranded = scores.withColumn("score", F.col("score") / total), stuck / total
+    return scores

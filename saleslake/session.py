@@ -92,3 +92,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def write_out(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join a frame with what was derived from it.
+
+    A checkpoint keeps its plan's size estimate, which such a loop would square at every pass until planning took
+    longer than computing. Written files have a real size.
+    """
+    folder = scratch_folder(frame.sparkSession, "pass")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
