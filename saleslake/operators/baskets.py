@@ -1,23 +1,21 @@
-"""Which products are bought together. A basket is the set of products that one client bought in one UTC minute."""
+"""Which two products are bought together. A basket is the set of products that one client bought in one UTC minute."""
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.money import sum_or_zero
 from saleslake.functions.times import MINUTE, period_number
 from saleslake.operators.bronze import timed_sales
-from saleslake.session import materialize, shuffle_partitions
+from saleslake.session import write_out
 
 # Baskets up to this size are counted by listing their pairs; larger ones by matrix products.
 SMALL_BASKET = 16
-# The size of the matrices that one task multiplies.
-PRODUCTS_PER_TILE = 256
-BASKETS_PER_TILE = 4096
+# The size of the matrices that one task multiplies: 32 MB each.
+PRODUCTS_PER_TILE = 512
+BASKETS_PER_TILE = 16_384
 
 
 def minute_baskets(bronze: DataFrame) -> DataFrame:
@@ -30,44 +28,55 @@ def minute_baskets(bronze: DataFrame) -> DataFrame:
     )
 
 
+def stored_baskets(bronze: DataFrame) -> DataFrame:
+    """``minute_baskets`` with their ``size`` and a unique number ``basket``, written out to be read several times."""
+    described = {"size": F.size("products"), "basket": F.monotonically_increasing_id()}
+    return write_out(minute_baskets(bronze).withColumns(described))
+
+
 def pair_affinity(bronze: DataFrame, min_baskets: int = 3) -> DataFrame:
     """For each pair of products that share at least ``min_baskets`` baskets: exact counts, confidences and lift."""
-    distinct = minute_baskets(bronze).groupBy("products").agg(F.count("*").alias("weight"))
-    baskets = materialize(distinct.withColumn("basket", F.monotonically_increasing_id()))
-    is_large = F.size("products") > SMALL_BASKET
-    total, nb_large = baskets.agg(sum_or_zero("weight"), F.count_if(is_large)).first()
+    baskets = stored_baskets(bronze)
+    both, with_a, with_b = F.col("nb_both"), F.col("nb_a"), F.col("nb_b")
+    return frequent_pairs(baskets, min_baskets).withColumns(
+        {
+            "confidence_a_b": both / with_a,
+            "confidence_b_a": both / with_b,
+            "lift": both / with_a * baskets.count() / with_b,
+        }
+    )
+
+
+def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs ``produit_a`` < ``produit_b`` found in at least ``min_baskets`` of the ``stored_baskets``.
+
+    ``nb_both`` counts the baskets with both products; ``nb_a`` and ``nb_b`` count all baskets with each.
+    """
     products = (
-        baskets.select(F.explode("products").alias("product"), "weight")
+        baskets.select(F.explode("products").alias("product"))
         .groupBy("product")
-        .agg(F.sum("weight").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+        .count()
+        .where(F.col("count") >= min_baskets)
     )
-    counts = _listed_pairs(baskets.where(~is_large))
-    if nb_large:
-        counts = counts.unionByName(_multiplied_pairs(baskets.where(is_large), nb_large, products))
-    pairs = counts.groupBy("produit_a", "produit_b").agg(F.sum("weight").alias("nb_both"))
-    both, with_a, with_b = F.col("nb_both"), F.col("nb_a"), F.col("nb_b")
+    counts = _listed_pairs(baskets.where(F.col("size").between(2, SMALL_BASKET)))
+    large = baskets.where(F.col("size") > SMALL_BASKET)
+    if nb_large := large.count():
+        counts = counts.unionByName(_multiplied_pairs(large, nb_large, products))
     return (
-        pairs.where(both >= min_baskets)
+        counts.groupBy("produit_a", "produit_b")
+        .agg(F.sum("baskets").alias("nb_both"))
+        .where(F.col("nb_both") >= min_baskets)
         .join(products.toDF("produit_a", "nb_a"), "produit_a")
         .join(products.toDF("produit_b", "nb_b"), "produit_b")
-        .select(
-            "produit_a",
-            "produit_b",
-            both,
-            with_a,
-            with_b,
-            (both / with_a).alias("confidence_a_b"),
-            (both / with_b).alias("confidence_b_a"),
-            (both / with_a * total / with_b).alias("lift"),
-        )
+        .select("produit_a", "produit_b", "nb_both", "nb_a", "nb_b")
     )
 
 
 def _listed_pairs(small: DataFrame) -> DataFrame:
-    firsts = small.select("products", "weight", F.posexplode("products").alias("place", "produit_a"))
+    """One row per pair of each small basket, which is fewer than eight rows per product bought."""
+    firsts = small.select("products", F.posexplode("products").alias("place", "produit_a"))
     later = F.slice("products", F.col("place") + 2, SMALL_BASKET)
-    return firsts.select("produit_a", F.explode(later).alias("produit_b"), "weight")
+    return firsts.select("produit_a", F.explode(later).alias("produit_b"), F.lit(1).alias("baskets"))
 
 
 def _multiplied_pairs(large: DataFrame, nb_large: int, products: DataFrame) -> DataFrame:
@@ -76,53 +85,33 @@ def _multiplied_pairs(large: DataFrame, nb_large: int, products: DataFrame) -> D
     A basket that holds the whole catalogue is thus spread over many tasks, and its pairs never become rows: each
     task emits one count per pair for thousands of baskets.
     """
-    members = large.select("basket", "weight", F.explode("products").alias("product")).join(products, "product", "semi")
+    members = large.select("basket", F.explode("products").alias("product")).join(products, "product", "semi")
     nb_tiles = max(1, math.ceil(members.select("product").distinct().count() / PRODUCTS_PER_TILE))
     tile = F.pmod(F.xxhash64("product"), nb_tiles)
-    parts = members.groupBy("basket", "weight", tile).agg(F.collect_list("product"))
+    parts = members.groupBy("basket", tile).agg(F.collect_list("product"))
     part_pairs = (
-        parts.toDF("basket", "weight", "left_tile", "left")
-        .join(parts.toDF("basket", "weight", "right_tile", "right"), ["basket", "weight"])
+        parts.toDF("basket", "left_tile", "left")
+        .join(parts.toDF("basket", "right_tile", "right"), "basket")
         .where(F.col("left_tile") <= F.col("right_tile"))
         .withColumn("band", F.pmod(F.xxhash64("basket"), math.ceil(nb_large / BASKETS_PER_TILE)))
     )
 
     def incidence(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         ids, columns = np.unique(np.concatenate(lists.to_list()), return_inverse=True)
-        matrix = np.zeros((len(lists), len(ids)))
+        # Single precision counts exactly up to 16 million, far beyond the baskets of one band.
+        matrix = np.zeros((len(lists), len(ids)), np.float32)
         matrix[np.repeat(np.arange(len(lists)), lists.map(len)), columns] = 1
         return ids, matrix
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
         (left_ids, left), (right_ids, right) = incidence(group["left"]), incidence(group["right"])
-        together = (left.T * group["weight"].to_numpy()) @ right
+        together = left.T @ right
         if group["left_tile"].iat[0] == group["right_tile"].iat[0]:
             together = np.triu(together, 1)
         rows, columns = np.nonzero(together)
         lower, higher = np.sort([left_ids[rows], right_ids[columns]], axis=0)
-        weights = together[rows, columns].astype("int64")
-        return pd.DataFrame({"produit_a": lower, "produit_b": higher, "weight": weights})
+        counts = together[rows, columns].astype("int64")
+        return pd.DataFrame({"produit_a": lower, "produit_b": higher, "baskets": counts})
 
-    counted = "produit_a bigint, produit_b bigint, weight bigint"
+    counted = "produit_a bigint, produit_b bigint, baskets bigint"
     return part_pairs.groupBy("left_tile", "right_tile", "band").applyInPandas(multiply, counted)
-
-
-def frequent_sets(bronze: DataFrame, min_baskets: int = 3, one_in: int = 2000) -> DataFrame:
-    """All sets of two or more products found in at least ``min_baskets`` baskets and in one of every ``one_in``."""
-    baskets = materialize(minute_baskets(bronze))
-    has_several = F.size("products") >= 2
-    total, mined = baskets.agg(F.count("*"), F.count_if(has_several)).first()
-    needed = max(min_baskets, -(-total // one_in))
-    if mined < needed:
-        sets = baskets.select(F.col("products").alias("items"), F.lit(0).cast("bigint").alias("freq")).limit(0)
-    else:
-        # Half a basket below the threshold, so that rounding the share cannot move the count.
-        miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / mined)
-        miner.setNumPartitions(shuffle_partitions(bronze.sparkSession))
-        sets = miner.fit(baskets.where(has_several)).freqItemsets
-    return sets.where(F.size("items") >= 2).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("produit_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("nb_baskets"),
-        (F.col("freq") / max(total, 1)).alias("support"),
-    )

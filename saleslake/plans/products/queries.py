@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.models.outlook import start_of_last_horizon
 from saleslake.models.recommendations import recommend_products
-from saleslake.operators import baskets, revenue
+from saleslake.operators import baskets, itemsets, revenue
 from saleslake.operators.graphs import journey_rank
 from saleslake.sources.dataset import SalesDataset
 
@@ -22,7 +22,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products, of any size, that clients often buy within one minute."""
-    return baskets.frequent_sets(SalesDataset(spark, data_dir).bronze())
+    return itemsets.frequent_sets(SalesDataset(spark, data_dir).bronze())
 
 
 def product_journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,10 +95,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def write_out(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for loops that join a frame with what was derived from it.
+    """Like ``materialize``, but as Parquet files, from which each reader takes only the rows and columns it needs.
 
-    A checkpoint keeps its plan's size estimate, which such a loop would square at every pass until planning took
-    longer than computing. Written files have a real size.
+    Loops that join a frame with what was derived from it need this too. A checkpoint keeps its plan's size estimate,
+    which they would square at every pass until planning took longer than computing. Files have a real size.
     """
     folder = scratch_folder(frame.sparkSession, "pass")
     frame.write.parquet(folder)
