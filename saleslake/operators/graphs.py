@@ -1,20 +1,18 @@
 """Graphs hidden in sales: client ids linked by shared names, and products linked by the order of purchases."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import sum_or_zero
 from saleslake.functions.text import has_text, plain_spelling
 from saleslake.functions.times import HOUR, period_number
 from saleslake.operators.bronze import timed_sales
-from saleslake.operators.joins import lookup
-from saleslake.operators.ordering import accumulate_before
-from saleslake.session import forced_settings, materialize, shuffle_partitions, write_out
+from saleslake.operators.joins import fits_broadcast, lookup
+from saleslake.operators.ordering import with_previous
+from saleslake.session import cached, materialize, shuffle_partitions, write_out
 
 # Steps of the random walk that run as one Spark job, between two checkpoints.
-STEPS_PER_CHECKPOINT = 10
+STEPS_PER_CHECKPOINT = 4
 # With fewer edges than this to a task, starting the tasks of a step takes longer than running them.
 EDGES_PER_TASK = 200_000
 
@@ -61,17 +59,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     passes = []
     links = materialize(links.toDF("a", "b"))
-    for seed in count():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        better = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-        leader = F.min_by(better, F.xxhash64(better, F.lit(seed)))
-        leaders = materialize(ends.groupBy("node").agg(leader.alias("label")))
+    while not passes or not links.isEmpty():
+        leaders = materialize(_leaders(links, seed=len(passes)))
         passes.append(leaders)
         merged = lookup(lookup(links, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
         between = merged.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
         links = write_out(between.toDF("a", "b").distinct())
-        if links.isEmpty():
-            break
+
     labels = passes.pop()
     for earlier in reversed(passes):
         followed = lookup(earlier, labels.toDF("label", "final"), "label")
@@ -79,17 +73,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with, as its ``label``, the first among itself and its neighbours in the order that ``seed`` picks.
+
+    Seed 0 keeps the order of the ids, which merges a star around its least id in a single pass, however large it is.
+    """
+
+    def rank(node: Column) -> Column:
+        return F.xxhash64(node, F.lit(seed)) if seed else node
+
+    a, b = F.col("a"), F.col("b")
+    first_end = F.when(rank(a) < rank(b), a).otherwise(b)
+    ends = links.withColumn("node", F.explode(F.array(a, b)))
+    return ends.groupBy("node").agg(F.min_by(first_end, rank(first_end)).alias("label"))
+
+
 def journey_rank(bronze: DataFrame) -> DataFrame:
     """Rank products by weighted PageRank on the graph of which product clients buy next."""
-    purchases = materialize(
-        timed_sales(bronze, "client_id", "produit_id").select("client_id", "timestamp_event", "produit_id").distinct()
-    )
-    journeys = accumulate_before(
-        purchases,
+    purchases = timed_sales(bronze, "client_id", "produit_id").select("client_id", "timestamp_event", "produit_id")
+    journeys = with_previous(
+        purchases.distinct(),
         keys=["client_id"],
         order=["timestamp_event", "produit_id"],
         block=period_number("timestamp_event", HOUR),
-        maxima={"previous": F.struct("timestamp_event", "produit_id")},
     )
     # A first or repeated purchase becomes an edge of weight 0 from the product to itself, which keeps it in the graph.
     source = F.coalesce("previous.produit_id", "produit_id")
@@ -115,37 +121,43 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     followed = edges.where(F.col("weight") > 0).withColumnRenamed("source", "node").join(nodes, "node")
     links = followed.select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("chance"))
     # A move with no chance from each node to itself keeps the nodes that nothing leads to.
-    moves = links.union(nodes.select("node", "node", F.lit(0.0))).repartition("node")
-    # Every step has the same shape and no hot key, so re-planning would only cost time and lose the partitioning.
-    tasks = min(edges.count() // EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
-    fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with forced_settings(edges.sparkSession, fixed_plans):
-        scores = _walk(nodes, materialize(moves), damping, tolerance)
-    return nodes.join(scores, "node")
+    stays = nodes.selectExpr("node", "node AS target", "0D AS chance", "weight_out = 0 AS is_dead_end")
+    moves = links.unionByName(stays, allowMissingColumns=True)
+
+    # Either way the moves stay where they are, and a step sends only scores from task to task.
+    if fits_broadcast(nodes):
+        moves, strategy = moves.repartition(edges.count() // EDGES_PER_TASK + 1, "target"), "broadcast"
+    else:
+        moves, strategy = moves.repartition(shuffle_partitions(edges.sparkSession), "node"), "merge"
+    with cached(moves):
+        return nodes.join(_walk(nodes, moves, strategy, damping, tolerance), "node")
 
 
-def _walk(nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration. ``moves`` stays partitioned by source, so a step shuffles only partial sums of scores.
+def _walk(nodes: DataFrame, moves: DataFrame, join_strategy: str, damping: float, tolerance: float) -> DataFrame:
+    """Each ``node`` and its ``score``, by power iteration.
 
     The mass that jumps is brought up to date at checkpoints only. That does not change the limit, because any
     constant jump leads to the same scores up to scale.
     """
-    is_dead_end = F.col("weight_out") == 0
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
     scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
-    stranded, change = dead_ends / max(size, 1), 1.0
-    arriving, target = F.sum(F.col("chance") * F.col("score")), F.col("target").alias("node")
+    in_dead_ends, change = dead_ends / max(size, 1), 1.0
     while size and change > tolerance:
-        earlier = scores.withColumnRenamed("score", "before")
-        next_score = ((1 - damping + damping * stranded) / size + arriving).alias("score")
+        jump = (1 - damping + damping * in_dead_ends) / size
+        after_step = [
+            (jump + F.sum(F.col("chance") * F.col("score"))).alias("score"),
+            F.max(F.when(F.col("node") == F.col("target"), F.col("at_checkpoint"))).alias("at_checkpoint"),
+            F.max("is_dead_end").alias("is_dead_end"),
+        ]
+        scores = scores.withColumn("at_checkpoint", F.col("score"))
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = moves.join(scores.hint("shuffle_hash"), "node").groupBy(target).agg(next_score)
+            walked = moves.join(scores.drop("is_dead_end").hint(join_strategy), "node")
+            scores = walked.groupBy(F.col("target").alias("node")).agg(*after_step)
         scores = materialize(scores)
-        compared = nodes.join(scores, "node").join(earlier, "node")
-        total, stuck, change = compared.agg(
+        total, stuck, change = scores.agg(
             F.sum("score"),
-            sum_or_zero(F.when(is_dead_end, F.col("score"))),
-            F.sum(F.abs(F.col("score") - F.col("before"))),
+            sum_or_zero(F.when(F.col("is_dead_end"), F.col("score"))),
+            F.sum(F.abs(F.col("score") - F.col("at_checkpoint"))),
         ).first()
-        scores, stranded = scores.withColumn("score", F.col("score") / total), stuck / total
+        scores, in_dead_ends = scores.select("node", (F.col("score") / total).alias("score")), stuck / total
     return scores

@@ -13,6 +13,25 @@ from pyspark.sql import functions as F
 from saleslake.session import materialize
 
 
+def with_previous(
+    rows: DataFrame, *, order: Sequence[Column | str], block: Column, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the struct ``previous``: the row before this one in its sequence, null for a sequence's first row.
+
+    Rows with equal ``keys`` form a sequence in which ``order`` has no ties. ``block`` must not fall along that
+    order; the hour of a timestamp is a typical choice.
+    """
+    current = F.struct(*(name for name in rows.columns if name not in keys))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    linked = rows.withColumn("_block", block).withColumns(
+        {"previous": F.lag(current).over(in_block), "_last_in_block": F.last(current).over(whole_block)}
+    )
+    end_of_earlier_block = F.lag("_last_in_block").over(Window.partitionBy(*keys).orderBy("_block"))
+    block_openers = linked.where(F.isnull("previous")).withColumn("previous", end_of_earlier_block)
+    return linked.where(F.isnotnull("previous")).unionByName(block_openers).select(*rows.columns, "previous")
+
+
 def accumulate_before(
     rows: DataFrame,
     *,
@@ -24,9 +43,8 @@ def accumulate_before(
 ) -> DataFrame:
     """Add, under the given names, sums and maxima over the rows that come before each row in its sequence.
 
-    Rows with equal ``keys``, none of them null, form a sequence in which ``order`` has no ties. ``block`` must not
-    fall along that order; the hour of a timestamp is a typical choice. A sequence's first row gets sums of 0 and
-    null maxima. The maximum of a struct that begins with the ordering columns is the previous row's struct.
+    Sequences and blocks are as in ``with_previous``, but no key may be null. A sequence's first row gets sums of 0
+    and null maxima. The maximum of a struct that begins with the ordering columns is the previous row's struct.
     """
     measures = {name: (F.sum, value) for name, value in (sums or {}).items()}
     measures |= {name: (F.max, value) for name, value in (maxima or {}).items()}

@@ -13,7 +13,7 @@ from saleslake.functions.money import round_to_cents, sum_in_cents
 from saleslake.functions.text import has_text, plain_spelling
 from saleslake.functions.times import DAY, HOUR, period_start, shifted, utc_date, utc_text, utc_week
 from saleslake.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
-from saleslake.operators.ordering import accumulate_before, with_range_blocks
+from saleslake.operators.ordering import accumulate_before, with_previous, with_range_blocks
 from saleslake.session import default_settings, materialize, shared_folder
 from tests.builders import at
 from tests.compare import assert_same, in_order, tuples
@@ -106,6 +106,17 @@ def test_running_totals_in_blocks_equal_a_plain_window(spark, natural_blocks):
     assert tuples(totals.drop("block")) == tuples(rows.select("*", total, F.lag("place").over(in_sequence)))
 
 
+@pytest.mark.parametrize("block_size", [1, 16, 10_000])
+def test_previous_rows_in_blocks_equal_a_plain_window(spark, block_size):
+    dice = random.Random(6)
+    listed = [(dice.choice(["a", "a", None]), place, dice.choice([None, 9])) for place in dice.sample(range(500), 200)]
+    rows = spark.createDataFrame(listed, "key string, place int, x int")
+    linked = with_previous(rows, keys=["key"], order=["place"], block=F.floor(F.col("place") / block_size))
+    previous = F.lag(F.struct("place", "x")).over(Window.partitionBy("key").orderBy("place"))
+    flat = ["key", "place", "x", F.col("previous.place").alias("place_before"), F.col("previous.x").alias("x_before")]
+    assert tuples(linked.select(flat)) == tuples(rows.withColumn("previous", previous).select(flat))
+
+
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark, configure):
     configure({"spark.example.chosen": "own"})
     with default_settings(spark, {"spark.example.chosen": "default", "spark.example.open": "default"}):

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from saleslake.operators import baskets
+from saleslake.operators import baskets, itemsets
 from saleslake.operators.graphs import connected_components, journey_rank
 from saleslake.sources.dataset import SalesDataset
 from tests.builders import bronze_of, sale
@@ -38,7 +38,10 @@ def solved_journey_rank(purchases: list[tuple]) -> list[tuple]:
     return [(*row[:3], pytest.approx(row[3], abs=1e-8)) for row in zip(products, weights.sum(0), leaving[:, 0], scores)]
 
 
-def test_journey_rank_on_awkward_data(spark, awkward_dir):
+@pytest.mark.parametrize("scores_fit_a_broadcast", [True, False])
+def test_journey_rank_on_awkward_data(spark, awkward_dir, request, scores_fit_a_broadcast):
+    if not scores_fit_a_broadcast:
+        request.getfixturevalue("nothing_fits_a_broadcast")
     purchases = tuples(sql_result("stored_rows", awkward_dir), "client_id", "timestamp_event", "produit_id")
     assert tuples(journey_rank(SalesDataset(spark, awkward_dir).bronze())) == solved_journey_rank(purchases)
 
@@ -80,5 +83,24 @@ def test_frequent_sets_need_both_a_count_and_a_share_of_all_baskets(spark):
     sales = bronze_of(spark, *sales_in(contents))
     subsets = [subset for size in (2, 3, 4) for subset in combinations([2, 9, 10, 30], size)]
     expected = sorted((",".join(map(str, subset)), len(subset), 4, 0.1) for subset in subsets)
-    assert tuples(baskets.frequent_sets(sales, one_in=10)) == expected
-    assert tuples(baskets.frequent_sets(sales)) == sorted([*expected, ("2,7", 2, 3, 0.075)])
+    assert tuples(itemsets.frequent_sets(sales, one_in=10)) == expected
+    assert tuples(itemsets.frequent_sets(sales)) == sorted([*expected, ("2,7", 2, 3, 0.075)])
+
+
+def test_frequent_sets_are_exact_across_bands_and_tiles(spark, monkeypatch):
+    # Parts this small spread even these few baskets and candidates over several tasks.
+    monkeypatch.setattr(itemsets, "PRODUCTS_PER_BAND", 400)
+    monkeypatch.setattr(itemsets, "SETS_PER_TILE", 100)
+    dice, catalogue = random.Random(8), [-3, *range(10), 2**60 + 1]
+    contents = [sorted(dice.sample(catalogue, dice.choice([1, 2, 3, 5, 7]))) for _ in range(300)]
+    contents.append([*catalogue[:9], *range(100, 108)])
+    subsets = Counter(subset for held in contents for size in range(2, 8) for subset in combinations(held, size))
+    expected = sorted((",".join(map(str, subset)), count) for subset, count in subsets.items() if count >= 5)
+    found = itemsets.frequent_sets(bronze_of(spark, *sales_in(contents)), min_baskets=5)
+    assert tuples(found, "produit_ids", "nb_baskets") == expected
+    assert max(ids.count(",") + 1 for ids, _ in expected) >= 5
+
+
+def test_frequent_pairs_that_never_meet_make_no_triple(spark):
+    sales = bronze_of(spark, *sales_in([[1, 2], [1, 3], [2, 3]] * 3))
+    assert tuples(itemsets.frequent_sets(sales), "produit_ids") == [("1,2",), ("1,3",), ("2,3",)]
