@@ -42,16 +42,15 @@ def with_json_object(messages: DataFrame, name: str, text: Column, kind: DataTyp
     """Add the column ``name``: ``text`` read as a struct or map, or null unless it is exactly one JSON object.
 
     Spark's parser ignores whatever trails an object. So the text is parsed as the first item of an array, and counts
-    only if an end mark is the second. Emitting the result from a generator keeps later filters from being pushed
-    below it, where each of them would parse the message again.
+    only if an end mark is the second and last. Emitting that array from a generator keeps later filters from being
+    pushed below it, where each of them would parse the message again.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
-    items = F.from_json(marked, ArrayType(kind), _STRICT_JSON)
-
-    def sole_object(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["timestamp"] == _END_MARK, F.get(parsed, 0))
-
-    return messages.select("*", F.explode_outer(F.transform(F.array(items), sole_object)).alias(name))
+    parsed = F.from_json(marked, ArrayType(kind), _STRICT_JSON)
+    items = F.col(name)
+    is_sole_object = (F.size(items) == 2) & (F.get(items, 1)["timestamp"] == _END_MARK)
+    with_items = messages.withColumn(name, F.explode_outer(F.array(parsed)))
+    return with_items.withColumn(name, F.when(is_sole_object, F.get(items, 0)))
 
 
 def parse_sales(messages: DataFrame, payload: StructType = PAYLOAD) -> DataFrame:

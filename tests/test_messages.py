@@ -31,6 +31,7 @@ NOT_ONE_OBJECT = [
     message() + b" and more",
     message() + message(),
     message() + b"," + message(),
+    message() + b"," + message(timestamp="end of message"),
     message() + b",null]",
     message() + b",null] and more",
     b'{"vente_id": 1, "pays": "\xff\xfe"}',
