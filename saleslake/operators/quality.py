@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructField
 
 from saleslake.functions.money import sum_or_zero
-from saleslake.functions.times import utc_date
+from saleslake.functions.text import has_text
+from saleslake.functions.times import parse_instant, utc_date
 from saleslake.operators.joins import lookup, with_group_totals
 from saleslake.operators.messages import message_text, with_json_object
-from saleslake.operators.ordering import accumulate_before
+from saleslake.operators.ordering import with_previous
 from saleslake.schemas import PAYLOAD
 from saleslake.session import materialize
 
 OFFSETS_PER_BLOCK = 1 << 14
+_YEAR_FIRST_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d"
+_DAY_FIRST_DATE = r"^\d\d?[/.-]\d\d?[/.-]\d{4}"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
@@ -100,6 +103,30 @@ def sale_id_reuse(bronze: DataFrame) -> DataFrame:
     return ids.where(F.col("nb_rows") >= 2)
 
 
+def time_defects(bronze: DataFrame) -> DataFrame:
+    """Per ingestion day, the rows and revenue that never reach Silver for want of an event time, by ``defect``.
+
+    Each defect has its own remedy: a day-first time can be recovered, an impossible one only resent.
+    """
+    text = F.col("timestamp")
+    defect = (
+        F.when(~has_text(text), "missing")
+        .when(parse_instant(text).isNotNull(), "not_converted")
+        .when(text.rlike(_YEAR_FIRST_TIME), "impossible")
+        .when(text.rlike(_DAY_FIRST_DATE), "day_first")
+        .otherwise("not_a_time")
+    )
+    return (
+        bronze.where(F.isnull("timestamp_event"))
+        .groupBy(utc_date("date_ingestion").alias("ingestion_date"), defect.alias("defect"))
+        .agg(
+            F.count("*").alias("nb_rows"),
+            sum_or_zero("montant").alias("montant_lost"),
+            F.min(text).alias("example"),
+        )
+    )
+
+
 def unpublishable_sales(entered: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
     """The entered sales that publishing leaves out, each with the first ``reason``, so that they can be corrected."""
     checked = entered
@@ -129,12 +156,11 @@ def double_entries(entered: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row per run of offsets missing between two messages of a topic partition, with the times around it."""
-    neighbours = accumulate_before(
+    neighbours = with_previous(
         messages.select("msg_partition", "msg_offset", "msg_time"),
         keys=["msg_partition"],
         order=["msg_offset"],
         block=F.floor(F.col("msg_offset") / OFFSETS_PER_BLOCK),
-        maxima={"previous": F.struct("msg_offset", "msg_time")},
     )
     lower, higher = F.col("previous.msg_offset"), F.col("msg_offset")
     return neighbours.where(higher - lower > 1).select(

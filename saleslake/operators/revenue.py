@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.money import sum_in_cents
-from saleslake.functions.times import DAY, HOUR, micros, midnight, period_number, period_start, utc_date
+from saleslake.functions.money import sum_in_cents, sum_or_zero
+from saleslake.functions.times import DAY, HOUR, micros, midnight, period_number, period_start, utc_date, utc_week
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.directory import product_attributes
 from saleslake.operators.joins import same_values
@@ -103,6 +103,45 @@ def daily_growth(bronze: DataFrame, last_day: date, days: int = 28) -> DataFrame
     ).where(is_reported)
 
 
+def weekly_drivers(bronze: DataFrame, last_day: date, weeks: int = 4) -> DataFrame:
+    """Explain each category's change in revenue from one week to the next, for the ``weeks`` up to ``last_day``.
+
+    The change is the sum of four effects. Products sold in both weeks add a volume effect (more units at the earlier
+    mean price) and a price effect (the rest); the others add their revenue as new or take it away as lost. Only
+    sales of a known product with an amount and a positive quantity count.
+    """
+    last_week = last_day - last_day.weekday() * DAY
+    first_week = last_week - 7 * (weeks - 1) * DAY
+    start, end = midnight(first_week - 7 * DAY), midnight(last_day + DAY)
+    sold = (
+        timed_sales(bronze, "produit_id", "montant")
+        .where((F.col("quantite") > 0) & (F.col("timestamp_event") >= start) & (F.col("timestamp_event") < end))
+        .groupBy(utc_week("timestamp_event").alias("week"), "categorie", "produit_id")
+        .agg(F.sum("quantite").alias("units"), F.sum("montant").alias("revenue"))
+    )
+    # Each row serves its own week and, as the figures before, the next one.
+    is_own = F.col("week") == F.col("week_start")
+    compared = (
+        sold.withColumn("week_start", F.explode(F.array("week", F.date_add("week", 7))))
+        .where(F.col("week_start").between(first_week, last_week))
+        .groupBy("week_start", "categorie", "produit_id")
+        .agg(
+            *(F.sum(F.when(is_own, F.col(name))).alias(name) for name in ("units", "revenue")),
+            *(F.sum(F.when(~is_own, F.col(name))).alias(f"{name}_before") for name in ("units", "revenue")),
+        )
+    )
+    now, before = F.col("revenue"), F.col("revenue_before")
+    at_earlier_price = F.col("units") * before / F.col("units_before")
+    return compared.groupBy("week_start", "categorie").agg(
+        sum_or_zero(before).alias("ca_before"),
+        sum_or_zero(now).alias("ca_total"),
+        sum_or_zero(at_earlier_price - before).alias("volume_effect"),
+        sum_or_zero(now - at_earlier_price).alias("price_effect"),
+        sum_or_zero(F.when(before.isNull(), now)).alias("new_products_effect"),
+        sum_or_zero(F.when(now.isNull(), -before)).alias("lost_products_effect"),
+    )
+
+
 def hourly_series(bronze: DataFrame, first_day: date, last_day: date, **totals: Column) -> DataFrame:
     """One row for every hour ``heure`` from ``first_day`` through ``last_day``, with ``totals``; 0 for empty hours."""
     start, end = midnight(first_day), midnight(last_day + DAY)

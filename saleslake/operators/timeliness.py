@@ -4,6 +4,7 @@ Rows with the same ``date_ingestion`` form a batch.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from saleslake.functions.money import sum_or_zero
 from saleslake.functions.times import DAY, HOUR, MINUTE, micros, period_number, period_start, shifted, utc_date
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import broadcast_if_small, lookup
-from saleslake.operators.ordering import accumulate_before
+from saleslake.operators.ordering import accumulate_before, with_previous
 from saleslake.operators.silver import CLIENT_KEY, DEFAULT_RULES, WindowRules
 from saleslake.session import materialize
 
@@ -72,12 +73,11 @@ def ingestion_outages(
     slots = bronze.groupBy(period_number("date_ingestion", longer_than)).agg(
         F.min("date_ingestion").alias("date_ingestion"), F.max("date_ingestion").alias("last_batch")
     )
-    neighbours = accumulate_before(
-        materialize(slots.select("date_ingestion", "last_batch")),
+    neighbours = with_previous(
+        slots.select("date_ingestion", "last_batch"),
         order=["date_ingestion"],
         block=period_number("date_ingestion", DAY),
-        maxima={"gap_start": F.col("last_batch")},
-    )
+    ).withColumn("gap_start", F.col("previous.last_batch"))
     silence = F.unix_micros("date_ingestion") - F.unix_micros("gap_start")
     gaps = materialize(neighbours.where(silence > micros(longer_than)).select("date_ingestion", "gap_start"))
 
@@ -97,9 +97,9 @@ def ingestion_outages(
 
 def late_sales_by_day(bronze: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
     """Per ingestion day, the sales and revenue that a Silver stream reading batch by batch drops as too late."""
-    dropped = F.col("overdue") >= micros(rules.lateness)
+    dropped = _is_dropped("high_water", rules)
     return (
-        _with_overdue(bronze, rules.length)
+        _with_earlier_maxima(bronze, high_water=F.col("timestamp_event"))
         .groupBy(utc_date("date_ingestion").alias("ingestion_date"))
         .agg(
             F.count_distinct("date_ingestion").alias("nb_batches"),
@@ -118,10 +118,10 @@ def lateness_tradeoff(
     """For each allowance, in minutes, how far a live Silver falls short of a rebuild. One pass serves all of them."""
 
     def dropped(minutes: int) -> Column:
-        return F.col("overdue") >= micros(minutes * MINUTE)
+        return _is_dropped("high_water", replace(rules, lateness=minutes * MINUTE))
 
     windows = (
-        _with_overdue(timed_sales(bronze), rules.length)
+        _with_earlier_maxima(timed_sales(bronze), high_water=F.col("timestamp_event"))
         .groupBy(period_number("timestamp_event", rules.length), *CLIENT_KEY)
         .agg(
             F.count("*").alias("sales"),
@@ -145,19 +145,81 @@ def lateness_tradeoff(
     return windows.agg(F.array(*map(outcome, allowances)).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def _with_overdue(bronze: DataFrame, length: timedelta) -> DataFrame:
-    """Add ``high_water``, the greatest event time of all earlier batches, and ``overdue``.
+def fast_clock_losses(bronze: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """Per ingestion day, the sales timed after their own ingestion, and what they cost a live Silver stream.
+
+    Such a sale pushes the watermark ahead and closes everyone's windows early. ``nb_closed_out`` counts the dropped
+    sales that would have been in time had only credible event times moved the watermark.
+    """
+    lead = F.unix_micros("timestamp_event") - F.unix_micros("date_ingestion")
+    marked = _with_earlier_maxima(
+        timed_sales(bronze),
+        high_water=F.col("timestamp_event"),
+        credible_high_water=F.when(lead <= 0, F.col("timestamp_event")),
+    )
+    dropped = _is_dropped("high_water", rules)
+    closed_out = dropped & ~_is_dropped("credible_high_water", rules)
+    return marked.groupBy(utc_date("date_ingestion").alias("ingestion_date")).agg(
+        F.count_if(lead > 0).alias("nb_ahead"),
+        (F.max(F.when(lead > 0, lead)) / _MICROS_PER_SECOND).alias("max_lead_seconds"),
+        F.count_if(dropped).alias("nb_dropped"),
+        F.count_if(closed_out).alias("nb_closed_out"),
+        sum_or_zero(F.when(closed_out, F.col("montant"))).alias("montant_closed_out"),
+    )
+
+
+def closing_delay(bronze: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """Per hour of sale, how long after their end a live stream wrote its windows: how far the dashboard trailed.
 
-    That is how many microseconds it lies past the end of the row's window. A stream that allows no more lateness
-    than this drops the row.
+    A window is written only once a later sale arrives, so at night and in outages the delay far exceeds the lateness
+    allowed. ``nb_periods`` counts the hour's window periods with sales, and ``nb_open`` those still waiting.
     """
-    batches = materialize(bronze.groupBy("date_ingestion").agg(F.max("timestamp_event").alias("latest_event")))
+    periods = materialize(
+        timed_sales(bronze)
+        .groupBy(
+            period_number("timestamp_event", rules.length).alias("period"),
+            period_number(shifted("timestamp_event", -rules.lateness), rules.length).alias("closes_all_before"),
+        )
+        .agg(F.min(F.unix_micros("date_ingestion")).alias("arrival"))
+    )
+    sold = periods.select("period", F.lit(True).alias("has_sales"))
+    closers = periods.select(F.col("closes_all_before").alias("period"), "arrival")
+    timeline = (
+        sold.unionByName(closers, allowMissingColumns=True)
+        .groupBy("period")
+        .agg(F.max("has_sales").alias("has_sales"), F.min("arrival").alias("arrival"))
+        .withColumn("start", F.timestamp_micros(F.col("period") * micros(rules.length)))
+    )
+    # Going back in time, the greatest negated arrival so far is the first arrival among all later periods.
+    closed = accumulate_before(
+        timeline, order=[F.desc("period")], block=-period_number("start", DAY), maxima={"negated": -F.col("arrival")}
+    )
+    delay = (-F.col("negated") - F.unix_micros("start") - micros(rules.length)) / _MICROS_PER_SECOND
+    return (
+        closed.where("has_sales")
+        .groupBy(period_start("start", HOUR).alias("heure"))
+        .agg(
+            F.count("*").alias("nb_periods"),
+            F.count_if(delay.isNull()).alias("nb_open"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
+def _with_earlier_maxima(bronze: DataFrame, **values: Column) -> DataFrame:
+    """Add to each row, under the given names, the greatest of ``values`` over all strictly earlier batches."""
+    batches = bronze.groupBy("date_ingestion").agg(*(F.max(values[name]).alias(f"own_{name}") for name in values))
     marks = accumulate_before(
-        batches,
+        materialize(batches),
         order=["date_ingestion"],
         block=period_number("date_ingestion", HOUR),
-        maxima={"high_water": F.col("latest_event")},
+        maxima={name: F.col(f"own_{name}") for name in values},
     )
-    window_end = (period_number("timestamp_event", length) + 1) * micros(length)
-    marked = lookup(bronze, materialize(marks.drop("latest_event")), "date_ingestion")
-    return marked.withColumn("overdue", F.unix_micros("high_water") - window_end)
+    return lookup(bronze, materialize(marks.select("date_ingestion", *values)), "date_ingestion")
+
+
+def _is_dropped(high_water: str, rules: WindowRules) -> Column:
+    """Whether a stream that has seen event times up to the column ``high_water`` has closed the row's window."""
+    window_end = (period_number("timestamp_event", rules.length) + 1) * micros(rules.length)
+    return F.coalesce(window_end <= F.unix_micros(high_water) - micros(rules.lateness), F.lit(False))

@@ -30,6 +30,11 @@ def sale_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sale_id_reuse(SalesDataset(spark, data_dir).bronze())
 
 
+def event_time_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day the rows and revenue that Silver never sees because their time is unreadable, and why it is."""
+    return quality.time_defects(SalesDataset(spark, data_dir).bronze())
+
+
 def directory_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the attributes copied into sales with the client directory and the product catalogue."""
     data = SalesDataset(spark, data_dir)
@@ -65,3 +70,13 @@ def silver_late_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what a live Silver table would lose under allowances from none to a whole day."""
     return timeliness.lateness_tradeoff(SalesDataset(spark, data_dir).bronze())
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day the sales that a live Silver stream drops only because some sender's clock runs ahead."""
+    return timeliness.fast_clock_losses(SalesDataset(spark, data_dir).bronze())
+
+
+def silver_closing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per hour how long windows waited to be written, which is how far the dashboard trailed the shops."""
+    return timeliness.closing_delay(SalesDataset(spark, data_dir).bronze())

@@ -25,6 +25,12 @@ def daily_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_growth(bronze, latest_ingestion(bronze).date())
 
 
+def weekly_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's weekly change in revenue into volume, price, and products newly or no longer sold."""
+    bronze = SalesDataset(spark, data_dir).bronze()
+    return revenue.weekly_drivers(bronze, latest_ingestion(bronze).date())
+
+
 def hourly_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours of the last four weeks whose revenue is far from what is usual at that time of day."""
     bronze = SalesDataset(spark, data_dir).bronze()
