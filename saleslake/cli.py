@@ -74,6 +74,16 @@ OPTIONS = {
         "--slide": {"type": duration, "help": "time between window starts (default: the length; 5m when sliding)"},
         "--lateness": {"type": duration, "help": "how long a stream waits for late sales (default: 10m)"},
         "--loyal-from": {"type": int, "default": DEFAULT_RULES.loyal_from, "help": "purchases in a loyal window"},
+        "--max-lead": {"type": duration, "help": "a stream skips sales timed this long after their ingestion"},
+    },
+    "takeover": {
+        "--since": {"type": instant, "help": "leave earlier windows to 'rebuild --before'; repeat at every start"},
+        "--wait": {"type": duration, "default": "45s", "help": "how long to wait for Bronze (default: 45s)"},
+    },
+    "handover": {"--before": {"type": instant, "help": "leave later windows to 'silver --since'"}},
+    "gold": {
+        "--gold": _location("the Gold table"),
+        "--recount": {"action": "store_true", "help": "add up all of Silver again after it was repaired, then stop"},
     },
     "layout": {
         "--replace": {"action": "store_true", "help": "empty the tables if they exist"},
@@ -85,10 +95,12 @@ OPTIONS = {
     },
     "delivery": {"--delivery": {"type": int, "required": True, "help": "rising number; a repeat changes nothing"}},
     "refresh": {
+        "--silver": {"metavar": "PATH", "help": "the Silver table"},
+        "--gold": {"metavar": "PATH", "help": "the Gold table, to read instead of Silver"},
         "--now": {"type": instant, "help": "the end of the 24-hour trend (default: the current time)"},
         "--every": {"type": duration, "help": "refresh again and again, with this pause"},
     },
-    "version": {"--version": {"type": int, "help": "read this earlier version of Silver"}},
+    "version": {"--version": {"type": int, "help": "read this earlier version of the table reported on"}},
     "statement": {
         "statement": {"help": "the SQL text"},
         "--bronze": {"metavar": "PATH", "help": "the table behind ventes_bronze"},

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.jobs import setup
 from saleslake.jobs.bronze import append_with_new_fields, archive_expired, merge_new_sales
-from saleslake.jobs.dashboard import refresh_dashboard, register_bronze, register_silver
+from saleslake.jobs.dashboard import refresh_dashboard, refresh_from_gold, register_bronze, register_silver
 from saleslake.jobs.sales import publish_sales, upsert_directory
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.bronze import bronze_rows
@@ -27,6 +27,7 @@ from saleslake.sources.versioned import VersionedTable
 from saleslake.streaming import live, runner, windows
 from saleslake.streaming.chain import Chain
 from saleslake.streaming.follow_ups import start_follow_ups
+from saleslake.streaming.gold import recount_gold, start_gold
 from saleslake.streaming.ingest import start_bronze, start_quarantine
 
 # Enough to print a day of one-minute windows whole.
@@ -41,26 +42,32 @@ class Run:
     options: Namespace
 
     def needed(self, option: str) -> str:
+        """The value of an option that is optional in general but that this run cannot do without."""
         if getattr(self.options, option) is None:
             raise ArgumentError(None, f"This command needs --{option.replace('_', '-')}.")
         return getattr(self.options, option)
 
     def table_at(self, path: str) -> TransactionalTable:
+        """The table at ``path``, in the chosen format."""
         return (DeltaTable if self.options.table_format == "delta" else VersionedTable)(self.spark, path)
 
     def table(self, option: str) -> TransactionalTable:
+        """The table at the path that ``option`` gives."""
         return self.table_at(self.needed(option))
 
     def data(self) -> SalesDataset:
+        """The folder of input tables."""
         return SalesDataset(self.spark, self.needed("data"))
 
     def topic(self) -> Topic:
+        """The topic, in the chosen format."""
         kind, name, passed_on = self.options.topic_format, self.options.topic, dict(self.options.topic_option)
         if kind == "kafka":
             return KafkaTopic(self.spark, self.needed("kafka_servers"), name, passed_on)
         return (ParquetTopic if kind == "parquet" else JsonLinesTopic)(self.spark, name, passed_on)
 
     def trigger(self) -> runner.Trigger:
+        """When a stream runs its batches."""
         if self.options.once:
             return runner.UNTIL_CAUGHT_UP
         return runner.every(self.options.every) if self.options.every else runner.UNTIL_STOPPED
@@ -70,10 +77,15 @@ class Run:
         return self.options.checkpoint, self.trigger()
 
     def rules(self, defaults: WindowRules = DEFAULT_RULES) -> WindowRules:
-        options = self.options
-        given = {"length": options.window, "slide": options.slide, "lateness": options.lateness}
-        chosen = {name: value for name, value in given.items() if value is not None}
-        return replace(defaults, loyal_from=options.loyal_from, **chosen)
+        """``defaults``, changed where an option says otherwise."""
+        given = {
+            "length": self.options.window,
+            "slide": self.options.slide,
+            "lateness": self.options.lateness,
+            "loyal_from": self.options.loyal_from,
+            "max_lead": self.options.max_lead,
+        }
+        return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Start appending ``stream`` to the output table, creating that if need be."""
@@ -96,7 +108,7 @@ ANALYSIS_STREAMS: dict[str, Callable[[Run, DataFrame], StreamingQuery]] = {
     "deduplicated": lambda run, sales: run.append(windows.deduplicated_windows(sales, run.rules())),
     "hourly-trend": lambda run, sales: run.append(windows.hourly_trend(sales, run.rules())),
     "sliding-revenue": lambda run, sales: run.append(windows.sliding_revenue(sales, run.rules(windows.SLIDING_RULES))),
-    "sessions": lambda run, sales: run.append(windows.purchase_sessions(sales, lateness=run.rules().lateness)),
+    "sessions": lambda run, sales: run.append(windows.purchase_sessions(sales, rules=run.rules())),
     "price-alerts": lambda run, sales: run.append(live.price_violations(sales, run.data().price_bands())),
     "category-revenue": lambda run, sales: live.start_category_revenue(
         sales, run.data().product_table(), run.table("output"), *run.schedule()
@@ -156,11 +168,22 @@ def status(run: Run) -> None:
     setup.bronze_readiness(run.table("bronze")).show(truncate=False, vertical=True)
 
 
-@command("bronze", "silver", "checkpoint", "window", "trigger")
+@command("bronze", "silver", "checkpoint", "window", "takeover", "trigger")
 def silver(run: Run) -> None:
-    """Stream Bronze into Silver, and print the figures of the last batches at the end."""
-    query = runner.run(windows.start_silver(run.table("bronze"), run.table("silver"), *run.schedule(), run.rules()))
-    runner.stream_metrics(run.spark, query).show(PRINTED_ROWS, truncate=False)
+    """Wait for Bronze, stream it into Silver, and print the figures of the last batches at the end."""
+    bronze = run.table("bronze")
+    setup.await_bronze(bronze, run.options.wait)
+    query = windows.start_silver(bronze, run.table("silver"), *run.schedule(), run.rules(), run.options.since)
+    runner.stream_metrics(run.spark, runner.run(query)).show(PRINTED_ROWS, truncate=False)
+
+
+@command("silver", "gold", "checkpoint", "trigger")
+def gold(run: Run) -> None:
+    """Stream Silver into the running totals that the dashboard can read instead."""
+    if run.options.recount:
+        recount_gold(run.table("silver"), run.table("gold"), run.options.checkpoint)
+    else:
+        runner.run(start_gold(run.table("silver"), run.table("gold"), *run.schedule()))
 
 
 @command("topic", "bronze", "silver", "checkpoint", "window", "trigger")
@@ -174,12 +197,13 @@ def chain(run: Run) -> None:
             runner.run(*streams)
 
 
-@command("silver", "version", "refresh")
+@command("refresh", "version")
 def dashboard(run: Run) -> None:
-    """Print the five reports from one snapshot of Silver."""
+    """Print the five reports from one snapshot of Silver or Gold."""
+    source, reports_of = ("gold", refresh_from_gold) if run.options.gold else ("silver", refresh_dashboard)
 
     def refresh() -> None:
-        for name, rows in refresh_dashboard(run.table("silver"), run.options.now, run.options.version).items():
+        for name, rows in reports_of(run.table(source), run.options.now, run.options.version).items():
             print(name)
             rows.show(PRINTED_ROWS, truncate=False)
 
@@ -208,10 +232,10 @@ def stream(run: Run) -> None:
     runner.run(ANALYSIS_STREAMS[run.options.name](run, run.table("bronze").read_stream()))
 
 
-@command("bronze", "silver", "window")
+@command("bronze", "silver", "window", "handover")
 def rebuild(run: Run) -> None:
     """Replace Silver by the windows of all of Bronze."""
-    rebuild_silver(run.table("bronze").read(), run.table("silver"), run.rules())
+    rebuild_silver(run.table("bronze").read(), run.table("silver"), run.rules(), run.options.before)
 
 
 @command("bronze", "silver", "window")

@@ -1,10 +1,11 @@
-"""Refreshing the dashboard from a stored Silver table, and offering the tables to SQL."""
+"""Refreshing the dashboard from a stored Silver or Gold table, and offering the tables to SQL."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from saleslake.operators.bronze import bronze_as_of
+from saleslake.operators.gold import gold_reports
 from saleslake.operators.reports import dashboard_reports
 from saleslake.sources.tables import Table, TransactionalTable
 
@@ -31,3 +32,10 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """The five reports by name. All read the same version of Silver, whatever is committed while they run."""
     return dashboard_reports(register_silver(silver, version), now)
+
+
+def refresh_from_gold(
+    gold: TransactionalTable, now: datetime | None = None, version: int | None = None
+) -> dict[str, DataFrame]:
+    """The same five reports from one version of Gold, without reading Silver."""
+    return gold_reports(gold.read(version), now)

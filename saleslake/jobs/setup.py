@@ -1,13 +1,17 @@
 """Creating Bronze and Silver, and checking that Bronze is fit to be read."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from saleslake import schemas
+from saleslake.functions.times import SECOND
 from saleslake.operators.quality import bronze_status
 from saleslake.session import materialize
 from saleslake.sources.tables import Table, TableError, TransactionalTable
@@ -45,6 +49,16 @@ def require_bronze(bronze: Table) -> None:
         raise TableError(f"The rows at {bronze.path} have no ingestion time, so this is not a Bronze table.")
 
 
+def await_bronze(bronze: Table, patience: timedelta, pause: timedelta = 5 * SECOND) -> None:
+    """Like ``require_bronze``, but try again after each ``pause`` until ``patience`` is used up."""
+    for _ in range(math.ceil(patience / pause)):
+        try:
+            return require_bronze(bronze)
+        except TableError:
+            sleep(pause.total_seconds())
+    require_bronze(bronze)
+
+
 def bronze_readiness(bronze: Table) -> DataFrame:
     """Bronze's size and freshness. Every file is read now, so that a damaged one raises ``TableError`` here."""
     with _reading(bronze):

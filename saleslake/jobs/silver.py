@@ -1,6 +1,6 @@
 """Repairs to a stored Silver table: a full rebuild, a backfill of some days, or a merge of late sales."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,19 @@ from saleslake.session import materialize
 from saleslake.sources.tables import Delivery, TableError, TransactionalTable, on_dates_of
 
 
-def rebuild_silver(bronze: DataFrame, silver: TransactionalTable, rules: WindowRules = DEFAULT_RULES) -> None:
+def rebuild_silver(
+    bronze: DataFrame, silver: TransactionalTable, rules: WindowRules = DEFAULT_RULES, before: datetime | None = None
+) -> None:
     """Replace all of Silver by the windows of ``bronze``, late sales and still open windows included.
 
+    Windows that start at ``before`` or later are left to a stream started with that moment as its ``since``.
     An existing table keeps its layout. Readers see the old rows until the new ones are complete.
     """
     schema, partition_by = (silver.schema, silver.partition_by) if silver.exists() else (SILVER, None)
-    silver.overwrite(silver_aggregate(bronze, rules, schema), partition_by)
+    windows = silver_aggregate(bronze, rules, schema)
+    if before:
+        windows = windows.where(F.col("window_start") < before)
+    silver.overwrite(windows, partition_by)
 
 
 def backfill_silver(

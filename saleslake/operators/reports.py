@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.money import HIGH_VALUE, round_to_cents, sum_in_cents
+from saleslake.functions.money import HIGH_VALUE, round_to_cents, sum_in_cents, sum_or_zero
 from saleslake.functions.times import DAY, HOUR, period_start
 from saleslake.operators.ordering import first_rows
 
@@ -31,6 +31,18 @@ DASHBOARD_COLUMNS = [
 ]
 
 
+def with_counters(silver: DataFrame) -> DataFrame:
+    """Silver rows with the counters that make every report a matter of adding up, in one step or in several."""
+    return silver.withColumns(
+        {
+            "nb_fenetres": F.lit(1),
+            "nb_fenetres_fideles": F.col("est_client_fidele").cast("int"),
+            "total_paniers": F.col("panier_moyen"),
+            "nb_paniers": F.isnotnull("panier_moyen").cast("int"),
+        }
+    )
+
+
 def top_revenue(silver: DataFrame, count: int = 10) -> DataFrame:
     """The pairs of country and segment with the highest revenue."""
     revenue = silver.groupBy("pays", "segment").agg(F.sum("total_depense").alias("ca_total"))
@@ -58,12 +70,12 @@ def _trend(silver: DataFrame, period: Column, now: datetime | None, span: timede
 
 def loyalty_rate(silver: DataFrame) -> DataFrame:
     """Per segment, the percentage of client windows (not of clients) that are loyal, highest first."""
-    return _loyalty(silver).orderBy(_loyalty_order())
+    return _loyalty(with_counters(silver)).orderBy(_loyalty_order())
 
 
-def _loyalty(silver: DataFrame) -> DataFrame:
-    windows = silver.groupBy("segment").agg(
-        F.count("*").alias("nb_fenetres"), F.count_if("est_client_fidele").alias("nb_fenetres_fideles")
+def _loyalty(totals: DataFrame) -> DataFrame:
+    windows = totals.groupBy("segment").agg(
+        F.sum("nb_fenetres").alias("nb_fenetres"), sum_or_zero("nb_fenetres_fideles").alias("nb_fenetres_fideles")
     )
     exact_rate = (100 * F.col("nb_fenetres_fideles")).cast("decimal(19,0)") / F.col("nb_fenetres")
     return windows.withColumn("taux_fidelite_pct", F.round(exact_rate, 2).cast("double"))
@@ -85,11 +97,15 @@ def one_time_high_value(silver: DataFrame, threshold: float = HIGH_VALUE, count:
 
 def global_stats(silver: DataFrame) -> DataFrame:
     """One row of monitoring figures. ``panier_moyen`` is the mean of the windows' means, not revenue over sales."""
-    return silver.agg(
-        F.count("*").alias("nb_fenetres"),
+    return _overall(with_counters(silver))
+
+
+def _overall(totals: DataFrame) -> DataFrame:
+    return totals.agg(
+        sum_or_zero("nb_fenetres").alias("nb_fenetres"),
         F.sum("nb_achats").alias("total_ventes"),
         (sum_in_cents("total_depense") / 100).alias("ca_total"),
-        round_to_cents(F.avg("panier_moyen")).alias("panier_moyen"),
+        round_to_cents(F.try_divide(F.sum("total_paniers"), F.sum("nb_paniers"))).alias("panier_moyen"),
     )
 
 
@@ -104,8 +120,17 @@ def segment_totals(silver: DataFrame) -> DataFrame:
 
 
 def dashboard_reports(silver: DataFrame, now: datetime | None = None) -> dict[str, DataFrame]:
-    """All five reports by name, each with its rows' places in ``row_no``.
+    """All five reports by name, each with its rows' places in ``row_no``."""
+    totals = with_counters(silver)
+    return reports_from_totals(by_segment=totals, by_window=totals, by_client=totals, now=now)
+
+
+def reports_from_totals(
+    *, by_segment: DataFrame, by_window: DataFrame, by_client: DataFrame, now: datetime | None = None
+) -> dict[str, DataFrame]:
+    """``dashboard_reports`` from rows of ``with_counters`` that may already have been added up.
 
+    They must still tell apart countries and segments, window starts, and client names and countries, respectively.
     Rows are numbered after aggregation, when there is only one per minute of a day or one per segment.
     """
 
@@ -113,11 +138,11 @@ def dashboard_reports(silver: DataFrame, now: datetime | None = None) -> dict[st
         return report.select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
     return {
-        "top_revenue": top_revenue(silver),
-        "revenue_trend": numbered(_trend(silver, F.col("window_start"), now), [F.asc("window_start")]),
-        "loyalty_rate": numbered(_loyalty(silver), _loyalty_order()),
-        "one_time_high_value": one_time_high_value(silver),
-        "global_stats": global_stats(silver).select(F.lit(1).alias("row_no"), "*"),
+        "top_revenue": top_revenue(by_segment),
+        "revenue_trend": numbered(_trend(by_window, F.col("window_start"), now), [F.asc("window_start")]),
+        "loyalty_rate": numbered(_loyalty(by_segment), _loyalty_order()),
+        "one_time_high_value": one_time_high_value(by_client),
+        "global_stats": _overall(by_segment).select(F.lit(1).alias("row_no"), "*"),
     }
 
 

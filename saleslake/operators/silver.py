@@ -25,14 +25,19 @@ class WindowRules:
 
     Windows last ``length`` and start every ``slide``, by default back to back. A stream closes a window once it has
     seen a sale timed ``lateness`` after the window's end. A client's window is loyal from ``loyal_from`` purchases.
+
+    One sale dated next year would close every window until then. With ``max_lead``, streams pass over the sales that
+    are timed more than this after their own ingestion; those stay in Bronze, where a backfill finds them.
     """
 
     length: timedelta = MINUTE
     slide: timedelta | None = None
     lateness: timedelta = 10 * MINUTE
     loyal_from: int = 2
+    max_lead: timedelta | None = None
 
     def window(self) -> Column:
+        """The window, or windows, of a Bronze row, to group by."""
         return F.window("timestamp_event", interval_text(self.length), interval_text(self.slide or self.length))
 
 

@@ -87,15 +87,15 @@ def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def _as_daily_loads(bronze: DataFrame) -> DataFrame:
     """Give each ingestion day tasks of its own, more for a larger day, so that no file mixes two days."""
     day = period_number("date_ingestion", DAY)
-    tasks, ranges = 0, []
-    for number, rows in bronze.groupBy(day).count().collect():
-        loads = -(-rows // ROWS_PER_LOAD)
-        ranges.append(f"{number}L, array({tasks}, {loads})")
-        tasks += loads
-    if not tasks:
+    loads_per_day = bronze.groupBy(day).agg(F.ceil(F.count("*") / ROWS_PER_LOAD)).collect()
+    if not loads_per_day:
         return bronze
-    own = F.expr(f"map({', '.join(ranges)})")[day]
-    return bronze.repartitionById(tasks, own[0] + F.spark_partition_id() % own[1])
+    nb_tasks, entries = 0, []
+    for number, loads in loads_per_day:
+        entries.append(f"{number}L, named_struct('first', {nb_tasks}, 'count', {loads})")
+        nb_tasks += loads
+    own_tasks = F.expr(f"map({', '.join(entries)})")[day]
+    return bronze.repartitionById(nb_tasks, own_tasks["first"] + F.spark_partition_id() % own_tasks["count"])
 
 
 def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:

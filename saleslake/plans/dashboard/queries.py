@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions.times import DAY, EPOCH, SECOND, fetch_instant
-from saleslake.jobs.dashboard import refresh_dashboard
+from saleslake.jobs.dashboard import refresh_dashboard, refresh_from_gold
 from saleslake.jobs.silver import rebuild_silver
 from saleslake.operators import reports
 from saleslake.operators.bronze import latest_ingestion
@@ -17,7 +17,8 @@ from saleslake.plans.workspace import Workspace
 from saleslake.session import materialize
 from saleslake.sources.dataset import SalesDataset
 from saleslake.streaming.chain import Chain
-from saleslake.streaming.runner import drain
+from saleslake.streaming.gold import start_gold
+from saleslake.streaming.runner import UNTIL_CAUGHT_UP, drain, run
 
 REPLAY_PARTS = 3
 
@@ -65,6 +66,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stack_reports(refresh_dashboard(silver, latest_ingestion(bronze)))
 
 
+def dashboard_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream Silver into running totals, and return the rows of all five reports without reading Silver again."""
+    bronze, work = SalesDataset(spark, data_dir).bronze(), Workspace(spark)
+    silver, gold = work.table("silver"), work.table("gold")
+    rebuild_silver(bronze, silver)
+    run(start_gold(silver, gold, work.checkpoint, UNTIL_CAUGHT_UP))
+    return reports.stack_reports(refresh_from_gold(gold, latest_ingestion(bronze)))
+
+
 def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain, from messages through Bronze to Silver, and total Silver per country and segment."""
     work = Workspace(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.functions.times import DAY, HOUR, midnight
+from saleslake.functions.times import DAY, EPOCH, HOUR, fetch_instant, midnight
 from saleslake.jobs.setup import create_silver
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.bronze import bronze_rows, latest_ingestion
@@ -35,7 +35,7 @@ def silver_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What Spark reports for each batch of the restart rehearsal: rows read, watermark, and windows open or closed."""
+    """What Spark reports for each batch of the restart rehearsal: rows read, watermark, windows updated or closed."""
     _, (first, second) = _stream_in_two_runs(spark, SalesDataset(spark, data_dir).bronze())
     return stream_metrics(spark, first).unionByName(stream_metrics(spark, second))
 
@@ -59,6 +59,16 @@ def _stream_in_two_runs(spark: SparkSession, history: DataFrame) -> tuple[DataFr
     return silver.read(), runs
 
 
+def silver_backlog_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the streamed Silver table the cheap way: closed windows in batch, and only the last day as a stream."""
+    bronze, work = SalesDataset(spark, data_dir).bronze_table(), Workspace(spark)
+    silver = work.table("silver")
+    handover = (fetch_instant(bronze.read(), F.max("timestamp_event")) or EPOCH) - DAY
+    rebuild_silver(bronze.read(), silver, before=handover)
+    run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP, since=handover))
+    return silver.read()
+
+
 def deduplicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into Silver windows in which re-sent sales inflate neither revenue nor loyalty."""
     sales = bronze_rows(SalesDataset(spark, data_dir).topic().read_stream())

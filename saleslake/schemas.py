@@ -64,6 +64,19 @@ MERGEABLE_SILVER = layout(
 )
 MERGEABLE_SILVER_PARTITION = "window_date"
 
+# Silver added up for the dashboard. ``grain`` says which of the four keys a row is summed by; the others are null.
+GOLD_KEY = layout(window_start=TimestampType(), client_nom=StringType(), pays=StringType(), segment=StringType())
+GOLD_TOTALS = layout(
+    nb_fenetres=LongType(),
+    nb_fenetres_fideles=LongType(),
+    nb_achats=LongType(),
+    total_depense=DoubleType(),
+    nb_paniers=LongType(),
+    total_paniers=DoubleType(),
+)
+GOLD = layout(StructType([*GOLD_KEY, *GOLD_TOTALS]), grain=StringType())
+GOLD_PARTITION = "grain"
+
 ENTERED_SALE = layout(
     vente_id=LongType(),
     client_id=LongType(),

@@ -34,15 +34,23 @@ class Location:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the path belongs to the machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._handle)
 
     def make_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
         self._files.mkdirs(self._handle)
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -50,6 +58,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Make ``text`` the content of this file."""
         stream = self._files.create(self._handle)
         try:
             stream.write(text.encode())

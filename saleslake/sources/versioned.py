@@ -12,7 +12,6 @@ stores with a hierarchical namespace do.
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -62,12 +61,17 @@ class Snapshot:
 
     @property
     def folders(self) -> list[str]:
+        """The folders, inside the table, that hold this version's rows."""
         return [*self.kept, *map(_version_folder, range(self.since, self.version + 1))]
 
     def has(self, delivery: Delivery | None) -> bool:
-        return delivery is not None and delivery.number <= self.deliveries.get(delivery.source, delivery.number - 1)
+        """Whether ``delivery``, or a later one from the same source, has been taken."""
+        if delivery is None or delivery.source not in self.deliveries:
+            return False
+        return delivery.number <= self.deliveries[delivery.source]
 
     def successor(self, delivery: Delivery | None, **changes) -> "Snapshot":
+        """The next version, which has taken ``delivery``."""
         deliveries = {**self.deliveries, delivery.source: delivery.number} if delivery else self.deliveries
         return replace(self, version=self.version + 1, deliveries=deliveries, **changes)
 
@@ -90,10 +94,13 @@ class VersionedTable(TransactionalTable):
     def version(self) -> int:
         """Versions have no gaps, so the latest is found by doubling and halving rather than by listing them all."""
         self.require()
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has_version(number)) - 1
+        present, absent = 0, 1
+        while self._has_version(absent):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._has_version(middle) else (present, middle)
+        return present
 
     def read(self, version: int | None = None) -> DataFrame:
         snapshot = self._snapshot(version)

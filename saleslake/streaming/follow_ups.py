@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, Times
 from saleslake.functions.money import HIGH_VALUE
 from saleslake.functions.times import MINUTE, micros, shifted, utc_date
 from saleslake.operators.bronze import timed_sales
+from saleslake.operators.joins import broadcast_if_small
 from saleslake.schemas import layout
 from saleslake.session import cached
 from saleslake.sources.tables import Delivery, TransactionalTable, on_dates_of
@@ -64,7 +65,7 @@ def start_follow_ups(
             reach = F.sequence(utc_date(shifted("at", -2 * within)), utc_date(shifted("at", 2 * within)))
             if nearby_days := on_dates_of(arrived.select(F.explode(reach).alias("day")), "day"):
                 known = _in_slots(moments.read().where(nearby_days), within)
-                affected = _in_slots(arrived, within).select("client_id", "slot").distinct()
+                affected = broadcast_if_small(_in_slots(arrived, within).select("client_id", "slot"))
                 matches.append(_follow_ups(known.join(affected, ["client_id", "slot"], "semi")), delivery)
 
     needed = timed_sales(sales, "client_id").select("client_id", F.col("timestamp_event").alias("at"), "montant")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from saleslake.functions.times import interval_text
 from saleslake.session import default_settings, is_local, shuffle_partitions
+from saleslake.sources.locations import Location
 from saleslake.sources.tables import PARQUET_SETTINGS, Delivery, Table, listing_settings
 
 # When a stream runs its batches, as arguments for Spark's ``trigger``.
@@ -24,13 +25,22 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows held in state would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its own sales into sessions first, so a hot client reaches the shuffle as a few rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Without Hadoop's native library, Spark's default way to rename a local checkpoint file starts a process each time.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _PROGRESS = """array<struct<
     batchId: bigint, numInputRows: bigint, eventTime: struct<watermark: timestamp>,
-    stateOperators: array<struct<numRowsTotal: bigint, numRowsRemoved: bigint, numRowsDroppedByWatermark: bigint>>
+    stateOperators: array<struct<numRowsUpdated: bigint, numRowsRemoved: bigint, numRowsDroppedByWatermark: bigint>>
 >>"""
 
 
@@ -39,11 +49,6 @@ def every(interval: timedelta) -> Trigger:
     return {"processingTime": interval_text(interval)}
 
 
-def with_lateness(sales: DataFrame, lateness: timedelta) -> DataFrame:
-    """Let windows close once the greatest event time seen is ``lateness`` past their end."""
-    return sales.withWatermark("timestamp_event", interval_text(lateness))
-
-
 def start_appending(
     stream: DataFrame, table: Table, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
 ) -> StreamingQuery:
@@ -71,6 +76,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigg
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
     settings = {**STREAM_SETTINGS, **listing_settings(spark), "spark.sql.shuffle.partitions": str(partitions)}
+    if Location(spark, checkpoint).is_on_local_disk():
+        settings |= LOCAL_CHECKPOINT_SETTINGS
     with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -100,12 +107,16 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 def stream_metrics(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent batch of ``query``: rows read, its watermark, and the state kept, closed and dropped as late.
+    """One row per recent batch of ``query``: rows read, its watermark, and the windows updated, closed or late.
 
     Spark counts late input after each task has summed it, so ``nb_dropped_late`` counts partial windows, not sales.
     """
     recent = json.dumps([json.loads(progress.json) for progress in query.recentProgress])
-    totals = {"nb_open": "numRowsTotal", "nb_closed": "numRowsRemoved", "nb_dropped_late": "numRowsDroppedByWatermark"}
+    totals = {
+        "nb_updated": "numRowsUpdated",
+        "nb_closed": "numRowsRemoved",
+        "nb_dropped_late": "numRowsDroppedByWatermark",
+    }
 
     def over_operators(field: str) -> Column:
         return F.aggregate(f"stateOperators.{field}", F.lit(0).cast("bigint"), lambda total, count: total + count)

@@ -1,12 +1,12 @@
 """Event-time windows over a stream of Bronze rows. Each window is emitted once, when it can no longer change."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.functions.times import HOUR, MINUTE, interval_text
+from saleslake.functions.times import HOUR, MINUTE, interval_text, shifted
 from saleslake.jobs.setup import require_bronze
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.silver import (
@@ -20,20 +20,40 @@ from saleslake.operators.silver import (
 )
 from saleslake.schemas import PAYLOAD
 from saleslake.sources.tables import Table
-from saleslake.streaming.runner import UNTIL_STOPPED, Trigger, start_appending, with_lateness
+from saleslake.streaming.runner import UNTIL_STOPPED, Trigger, start_appending
 
 SLIDING_RULES = WindowRules(length=15 * MINUTE, slide=5 * MINUTE)
 
 
+def watermarked(sales: DataFrame, rules: WindowRules) -> DataFrame:
+    """A stream of Bronze rows whose windows close as ``rules`` say."""
+    if rules.max_lead is not None:
+        sales = sales.where(F.col("timestamp_event") <= shifted("date_ingestion", rules.max_lead))
+    return sales.withWatermark("timestamp_event", interval_text(rules.lateness))
+
+
 def start_silver(
-    bronze: Table, silver: Table, checkpoint: str, trigger: Trigger = UNTIL_STOPPED, rules: WindowRules = DEFAULT_RULES
+    bronze: Table,
+    silver: Table,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_STOPPED,
+    rules: WindowRules = DEFAULT_RULES,
+    since: datetime | None = None,
 ) -> StreamingQuery:
     """Append each client window to Silver when it closes; sales that come after that are dropped.
 
     The checkpoint holds the watermark and the open windows. Bronze must be readable, or the stream does not start.
+
+    Windows that start before ``since`` are left to ``rebuild_silver``, so that a large backlog never passes through
+    the stream's state. Give the same moment at every start.
     """
     require_bronze(bronze)
-    windows = silver_aggregate(with_lateness(bronze.read_stream(), rules.lateness), rules, silver.schema)
+    sales = bronze.read_stream()
+    if since:
+        sales = sales.where(F.col("timestamp_event") >= since)
+    windows = silver_aggregate(watermarked(sales, rules), rules, silver.schema)
+    if since:
+        windows = windows.where(F.col("window_start") >= since)
     return start_appending(windows, silver, checkpoint, trigger)
 
 
@@ -42,13 +62,13 @@ def deduplicated_windows(sales: DataFrame, rules: WindowRules = DEFAULT_RULES) -
 
     Copies are merged by an aggregation rather than ``dropDuplicates``, because that merges them before the shuffle.
     """
-    distinct = with_lateness(sales, rules.lateness).groupBy(rules.window(), *PAYLOAD.names).count()
+    distinct = watermarked(sales, rules).groupBy(rules.window(), *PAYLOAD.names).count()
     return as_silver(with_bounds(window_totals(distinct, F.col("window"))), rules)
 
 
 def hourly_trend(sales: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
     """Client windows rolled up into hours, per country and segment."""
-    windows = window_totals(with_lateness(sales, rules.lateness), rules.window())
+    windows = window_totals(watermarked(sales, rules), rules.window())
     hours = windows.groupBy(F.window("window", interval_text(HOUR)), "pays", "segment").agg(
         F.count("*").alias("nb_fenetres"),
         F.count_if(F.col("nb_achats") >= rules.loyal_from).alias("nb_fenetres_fideles"),
@@ -60,17 +80,15 @@ def hourly_trend(sales: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFr
 
 def sliding_revenue(sales: DataFrame, rules: WindowRules = SLIDING_RULES) -> DataFrame:
     """Each country's sales and revenue in overlapping windows."""
-    totals = with_bounds(window_totals(with_lateness(sales, rules.lateness), rules.window(), ["pays"]))
+    totals = with_bounds(window_totals(watermarked(sales, rules), rules.window(), ["pays"]))
     measures = ["nb_achats", "total_quantite", "total_depense", mean_basket().alias("panier_moyen")]
     return totals.select("window_start", "window_end", "pays", *measures)
 
 
-def purchase_sessions(
-    sales: DataFrame, gap: timedelta = 30 * MINUTE, lateness: timedelta = DEFAULT_RULES.lateness
-) -> DataFrame:
+def purchase_sessions(sales: DataFrame, gap: timedelta = 30 * MINUTE, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
     """Each client's shopping sessions. A session ends ``gap`` after its last sale, unless another comes by then."""
     sessions = (
-        with_lateness(timed_sales(sales, "client_id"), lateness)
+        watermarked(timed_sales(sales, "client_id"), rules)
         .groupBy("client_id", F.session_window("timestamp_event", interval_text(gap)))
         .agg(
             F.count("*").alias("nb_achats"),

@@ -48,6 +48,9 @@ def test_from_entered_sales_to_the_dashboard(saleslake, table, awkward_dir):
     printed = saleslake("dashboard --silver @silver --now 2025-03-09T12:00")
     for report in ("top_revenue", "revenue_trend", "loyalty_rate", "one_time_high_value", "global_stats"):
         assert f"{report}\n+---" in printed
+    saleslake("gold --silver @silver --gold @gold --checkpoint @totals --once")
+    saleslake("gold --silver @silver --gold @gold --checkpoint @totals --recount")
+    assert f"|1     |{len(bounds)} " in saleslake("dashboard --gold @gold").partition("global_stats")[2]
     assert "|0       |" in saleslake("sql 'SELECT count(*) FROM ventes_silver' --silver @silver --version 0")
 
 
@@ -99,6 +102,8 @@ def test_a_query_is_printed_or_written_whole(spark, saleslake, tmp_path, awkward
 
 def test_mistakes_are_reported_without_a_traceback(saleslake):
     assert "no table at" in saleslake("dashboard --silver @absent", status=1)
+    assert "needs --silver" in saleslake("dashboard", status=1)
+    assert "no table at" in saleslake("silver --bronze @absent --silver @s --checkpoint @c --wait 0s", status=1)
     assert "needs --kafka-servers" in saleslake("replay --topic ventes --topic-format kafka --bronze @b", status=1)
 
 

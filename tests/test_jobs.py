@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
-from saleslake.functions.times import HOUR
+from saleslake.functions.times import HOUR, SECOND
+from saleslake.jobs import setup
 from saleslake.jobs.bronze import append_with_new_fields, archive_expired, merge_new_sales
 from saleslake.jobs.dashboard import refresh_dashboard, register_bronze
 from saleslake.jobs.sales import upsert_directory
-from saleslake.jobs.setup import bronze_readiness, create_silver, create_tables, require_bronze
+from saleslake.jobs.setup import await_bronze, bronze_readiness, create_silver, create_tables, require_bronze
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.directory import fill_attributes
 from saleslake.operators.silver import WindowRules, reconcile, silver_aggregate, with_merge_action
@@ -57,6 +58,17 @@ def test_a_missing_damaged_or_foreign_bronze_is_a_clear_error(spark, tmp_path, t
         check(table("silver"))
 
 
+def test_waiting_for_bronze_ends_when_it_appears_or_patience_does(table, monkeypatch):
+    bronze, pauses = table("bronze"), []
+    monkeypatch.setattr(setup, "sleep", pauses.append)
+    with pytest.raises(TableError, match="no table at"):
+        await_bronze(bronze, 12 * SECOND)
+    assert pauses == [5, 5, 5]
+
+    monkeypatch.setattr(setup, "sleep", lambda _: setup.create_bronze(bronze))
+    await_bronze(bronze, HOUR)
+
+
 def test_replaying_the_topic_again_inserts_nothing(spark, stored_bronze):
     bronze = stored_bronze(sale(pays=None), sale(pays=None), sale(None, vente_id=2))
     known = [message(pays=None), message(vente_id=2, timestamp=None)]

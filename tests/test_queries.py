@@ -22,6 +22,7 @@ WITH_LOOKUPS = [
     "ingestion_outages",
     "silver_late_metrics",
     "client_identity_groups",
+    "follow_up_purchases_stream",
 ]
 
 

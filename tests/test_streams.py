@@ -1,18 +1,17 @@
 """Streams across batches, stops, restarts and crashes."""
 
-import random
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.times import MINUTE
 from saleslake.jobs.setup import create_bronze, create_silver
+from saleslake.jobs.silver import rebuild_silver
 from saleslake.operators.bronze import bronze_rows
-from saleslake.operators.silver import WindowRules
+from saleslake.operators.silver import WindowRules, silver_aggregate
 from saleslake.schemas import BRONZE, EXTENDED_PAYLOAD, PRICE_BAND, layout
 from saleslake.sources.dataset import SalesDataset
 from saleslake.sources.tables import FileTable, TableError
@@ -24,6 +23,7 @@ from saleslake.streaming.ingest import start_bronze, start_quarantine
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, start_appending, stream_metrics
 from tests.builders import at, bronze_of, frame, message, messages_of, sale
 from tests.compare import assert_same, sql_result, tuples, values
+from tests.crashes import crash_after, feed_with_a_crash, in_random_parts
 
 
 @pytest.fixture
@@ -61,26 +61,6 @@ def stream_into_table(spark, bronze, table, checkpoint) -> Callable[..., DataFra
     return arrive
 
 
-@contextmanager
-def crash_after(table: VersionedTable, write: str) -> Iterator[None]:
-    """Fail the stream once ``table`` has taken a batch, before the checkpoint has learned of it."""
-
-    def write_and_crash(*arguments) -> None:
-        getattr(VersionedTable, write)(table, *arguments)
-        raise OSError("made-up crash")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(table, write, write_and_crash)
-        yield
-
-
-def in_random_parts(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """``rows`` dealt out without regard to time."""
-    shuffled = rows.toArrow()
-    order = random.Random(5).sample(range(shuffled.num_rows), shuffled.num_rows)
-    return [rows.sparkSession.createDataFrame(shuffled.take(order[part::parts]), rows.schema) for part in range(parts)]
-
-
 def test_windows_close_once_and_late_sales_are_judged_by_their_window(spark, bronze, silver, checkpoint):
     steps = [
         # Arriving sales, the number of them dropped, and then the closed windows with their numbers of sales.
@@ -104,6 +84,29 @@ def test_window_length_lateness_and_loyalty_are_parameters(spark, bronze, silver
     assert tuples(silver.read(), "window_end", "nb_achats", "est_client_fidele") == [(at("10:05"), 2, False)]
 
 
+@pytest.mark.parametrize(("max_lead", "closed"), [(None, {"10:00": 1}), (5 * MINUTE, {"10:00": 2, "10:06": 1})])
+def test_a_sale_from_the_future_closes_every_window_unless_it_is_passed_over(
+    spark, bronze, silver, checkpoint, max_lead, closed
+):
+    first = [sale("10:00:05"), sale("2026-03-03 10:00", date_ingestion=at("10:00"))]
+    second = [sale("10:00:50"), sale("10:06:00", date_ingestion=at("10:01")), sale("10:30:00")]
+    for arriving in (first, second):
+        bronze.append(bronze_of(spark, *arriving))
+        run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP, WindowRules(max_lead=max_lead)))
+    assert tuples(silver.read(), "window_start", "nb_achats") == [(at(start), n) for start, n in closed.items()]
+
+
+@pytest.mark.parametrize("rules", [WindowRules(), WindowRules(length=3 * MINUTE, slide=MINUTE)])
+def test_a_stream_takes_over_from_a_rebuild_without_a_gap_or_an_overlap(spark, bronze, silver, checkpoint, rules):
+    handover = at("10:01:30")
+    bronze.append(bronze_of(spark, *map(sale, ["09:00:00", "10:01:10", "10:01:50", "10:02:00", "10:04:00"])))
+    rebuild_silver(bronze.read(), silver, rules, before=handover)
+    run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP, rules, since=handover))
+    bronze.append(bronze_of(spark, sale("10:04:30"), sale("12:00:00")))
+    run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP, rules, since=handover))
+    assert_same(silver.read(), silver_aggregate(bronze.read(), rules).where(F.col("window_end") <= at("11:50")))
+
+
 def test_silver_does_not_start_without_bronze(table, silver, checkpoint):
     with pytest.raises(TableError, match="no table at"):
         windows.start_silver(table("absent"), silver, checkpoint)
@@ -213,22 +216,6 @@ def test_a_restart_repeats_no_price_alert(spark, stream_into_table):
     ]
 
 
-def feed_with_a_crash(
-    parts: list[DataFrame],
-    add: Callable[[DataFrame], None],
-    start: Callable[[], StreamingQuery],
-    output: VersionedTable,
-    write: str,
-) -> None:
-    """Stream the parts one by one, restarting in between. The second is first tried with a crash after its write."""
-    for number, part in enumerate(parts):
-        add(part)
-        if number == 1:
-            with crash_after(output, write):
-                run(start())
-        run(start())
-
-
 def test_category_totals_depend_on_neither_batches_nor_crashes(spark, awkward_dir, topic, table, checkpoint):
     data, totals = SalesDataset(spark, awkward_dir), table("totals")
 
