@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import sum_in_cents, sum_or_zero
-from saleslake.functions.text import folded
-from saleslake.functions.times import DAY, MINUTE, period_number, utc_date, utc_week
+from saleslake.functions.times import MINUTE, period_number, utc_date, utc_week
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.ordering import accumulate_before, with_range_blocks
 from saleslake.session import materialize
@@ -161,46 +160,3 @@ def cohort_retention(bronze: DataFrame) -> DataFrame:
         (F.col("active_clients") / cohort_size).alias("retention"),
         "ca_total",
     )
-
-
-def attribute_history(bronze: DataFrame) -> DataFrame:
-    """The consecutive periods in which each client had one country and segment, both folded to lower case.
-
-    Sales at the same instant all take the greatest pair. Going back to an earlier pair starts a new period.
-    """
-    pair = F.struct(folded("pays").alias("pays"), folded("segment").alias("segment"))
-    moments = (
-        timed_sales(bronze, "client_id")
-        .where((F.trim("pays") != "") & (F.trim("segment") != ""))
-        .groupBy("client_id", F.col("timestamp_event").alias("at"))
-        .agg(F.max(pair).alias("pair"), F.count("*").alias("sales"))
-    )
-    timeline = {"keys": ["client_id"], "order": ["at"], "block": period_number("at", DAY)}
-    moments = materialize(moments)
-    preceded = accumulate_before(
-        moments, **timeline, sums={"sales_before": F.col("sales")}, maxima={"previous": F.struct("at", "pair")}
-    )
-    starts = materialize(preceded.where(~F.col("pair").eqNullSafe(F.col("previous.pair"))).drop("previous", "sales"))
-    periods = accumulate_before(starts, **timeline, sums={"periods_before": F.lit(1)})
-
-    # A period ends where the next one starts; the last one holds all of the client's remaining sales.
-    ends = periods.select(
-        "client_id",
-        (F.col("periods_before") - 1).alias("periods_before"),
-        F.col("at").alias("valid_to"),
-        F.col("sales_before").alias("sales_through"),
-    )
-    totals = moments.groupBy("client_id").agg(F.sum("sales").alias("all_sales"))
-    return (
-        periods.join(ends, ["client_id", "periods_before"], "left")
-        .join(totals, "client_id")
-        .select(
-            "client_id",
-            (F.col("periods_before") + 1).cast("int").alias("version_no"),
-            "pair.pays",
-            "pair.segment",
-            F.col("at").alias("valid_from"),
-            "valid_to",
-            (F.coalesce("sales_through", "all_sales") - F.col("sales_before")).alias("nb_achats"),
-        )
-    )

@@ -1,6 +1,6 @@
 """Graphs hidden in sales: client ids linked by shared names, and products linked by the order of purchases."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import sum_or_zero
@@ -8,7 +8,7 @@ from saleslake.functions.text import has_text, plain_spelling
 from saleslake.functions.times import HOUR, period_number
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import fits_broadcast, lookup
-from saleslake.operators.ordering import with_previous
+from saleslake.operators.ordering import split_off_busy, with_previous
 from saleslake.session import cached, materialize, shuffle_partitions, write_out
 
 # Steps of the random walk that run as one Spark job, between two checkpoints.
@@ -54,13 +54,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` in the two columns of ``links``, equal exactly for connected nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour, or itself, with the least
-    hash, and the merged nodes go into the next pass. Each pass removes a fixed share of the nodes on average,
-    whatever the graph's shape, and never lists a node's neighbours in one place.
+    hash, and the merged nodes go into the next pass. Each new hash removes a fixed share of the nodes on average,
+    whatever the graph's shape, and no pass lists a node's neighbours in one place. A hash is used twice: a hub that
+    has joined its least neighbour then draws in all the others at once.
     """
     passes = []
     links = materialize(links.toDF("a", "b"))
     while not passes or not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(passes)))
+        leaders = materialize(_leaders(links, seed=len(passes) // 2))
         passes.append(leaders)
         merged = lookup(lookup(links, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
         between = merged.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
@@ -91,11 +92,11 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 def journey_rank(bronze: DataFrame) -> DataFrame:
     """Rank products by weighted PageRank on the graph of which product clients buy next."""
     purchases = timed_sales(bronze, "client_id", "produit_id").select("client_id", "timestamp_event", "produit_id")
-    journeys = with_previous(
-        purchases.distinct(),
-        keys=["client_id"],
-        order=["timestamp_event", "produit_id"],
-        block=period_number("timestamp_event", HOUR),
+    order = ["timestamp_event", "produit_id"]
+    ordinary, busy = split_off_busy(purchases, "client_id")
+    previous = F.lag(F.struct(order)).over(Window.partitionBy("client_id").orderBy(order))
+    journeys = ordinary.withColumn("previous", previous).unionByName(
+        with_previous(busy.distinct(), keys=["client_id"], order=order, block=period_number("timestamp_event", HOUR))
     )
     # A first or repeated purchase becomes an edge of weight 0 from the product to itself, which keeps it in the graph.
     source = F.coalesce("previous.produit_id", "produit_id")

@@ -10,8 +10,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.operators.joins import lookup
 from saleslake.session import materialize
 
+BUSY_KEY_SETTING = "spark.saleslake.busyKeyRows"
+DEFAULT_BUSY_KEY_ROWS = 200_000
+
+
+def split_off_busy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` is rare enough for a plain window, and those that need blocks.
+
+    The keys are counted first, so that only the few busy ones pay for being cut up. No key may be null.
+    """
+    limit = int(rows.sparkSession.conf.get(BUSY_KEY_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+    counts = rows.groupBy(key).agg(F.count("*").alias("_busy_rows"))
+    busy_keys = materialize(counts.where(F.col("_busy_rows") > limit))
+    if busy_keys.isEmpty():
+        return rows, rows.limit(0)
+    marked, is_busy = lookup(rows, busy_keys, key), F.isnotnull("_busy_rows")
+    return marked.where(~is_busy).select(rows.columns), marked.where(is_busy).select(rows.columns)
+
 
 def with_previous(
     rows: DataFrame, *, order: Sequence[Column | str], block: Column, keys: Sequence[str] = ()
@@ -44,7 +62,7 @@ def accumulate_before(
     """Add, under the given names, sums and maxima over the rows that come before each row in its sequence.
 
     Sequences and blocks are as in ``with_previous``, but no key may be null. A sequence's first row gets sums of 0
-    and null maxima. The maximum of a struct that begins with the ordering columns is the previous row's struct.
+    and null maxima.
     """
     measures = {name: (F.sum, value) for name, value in (sums or {}).items()}
     measures |= {name: (F.max, value) for name, value in (maxima or {}).items()}

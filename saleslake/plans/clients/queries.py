@@ -8,6 +8,7 @@ from saleslake.models.segments import behaviour_clusters, proposed_segments
 from saleslake.operators import clients, sketches
 from saleslake.operators.bronze import latest_ingestion
 from saleslake.operators.graphs import identity_groups
+from saleslake.operators.history import attribute_history
 from saleslake.plans.workspace import Workspace
 from saleslake.sources.dataset import SalesDataset
 from saleslake.streaming.follow_ups import current_follow_ups, start_follow_ups
@@ -25,7 +26,7 @@ def client_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the periods during which each client had a given country and segment."""
-    return Workspace(spark).stored("history", clients.attribute_history(SalesDataset(spark, data_dir).bronze()))
+    return Workspace(spark).stored("history", attribute_history(SalesDataset(spark, data_dir).bronze()))
 
 
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,8 @@ class VersionedTable(TransactionalTable):
             return
         matches, touched, kept = F.expr(where or "true"), base.folders, set()
         if where:
-            touched = _folder_names(self._scan(base, base.folders, _folder_of_row()).where(matches))
+            matching = self._scan(base, base.folders, "_metadata.file_path").where(matches)
+            touched = _folder_names(matching.select("file_path").distinct().select(_folder_of("file_path")))
             kept = _folder_names(self._files(base.folders)) - touched
         stored = self._scan(base, sorted(touched))
         changed = conform(change(stored.where(matches)), base.schema)
@@ -188,16 +189,17 @@ class VersionedTable(TransactionalTable):
         with default_settings(self.spark, listing_settings(self.spark)):
             return reader.load([literal_pattern(f"{self.path}/{folder}") for folder in folders])
 
-    def _scan(self, snapshot: Snapshot, folders: list[str], *extra: Column | str) -> DataFrame:
+    def _scan(self, snapshot: Snapshot, folders: list[str], *extra: str) -> DataFrame:
         reader = self.spark.read.format("parquet").schema(_with_folder_columns(snapshot))
         return self._load(reader.option("basePath", self.path), folders).select(*snapshot.schema.names, *extra)
 
     def _files(self, folders: list[str]) -> DataFrame:
         """Lists the files without opening them."""
         files = self._load(self.spark.read.format("binaryFile").option("recursiveFileLookup", True), folders)
+        listed = files.select(_folder_of("_metadata.file_path"), F.col("length").alias("size"))
         escaped = F.regexp_extract("folder", r"/table_feed=[^/]*/[^=]*=(.*)", 1)
         value = F.when(~escaped.isin("", "__HIVE_DEFAULT_PARTITION__"), _unescaped(escaped))
-        return files.select(_folder_of_row(), F.col("length").alias("size")).withColumn("partition_value", value)
+        return listed.withColumn("partition_value", value)
 
     def _start_over(self, schema: StructType, partition_by: str | None, rows: DataFrame | None, balance: bool) -> None:
         first = Snapshot(widened(StructType(), schema).jsonValue(), partition_by, feed=uuid.uuid4().hex)
@@ -247,9 +249,9 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _folder_of_row() -> Column:
-    """The folder, inside the table, of the file that a row was read from."""
-    return _unescaped(F.regexp_extract("_metadata.file_path", r".*/(table_version=\d+/.*)/", 1)).alias("folder")
+def _folder_of(file_path: str) -> Column:
+    """The ``folder``, inside the table, of the file whose address is in the column ``file_path``."""
+    return _unescaped(F.regexp_extract(file_path, r".*/(table_version=\d+/.*)/", 1)).alias("folder")
 
 
 def _folder_names(rows: DataFrame) -> set[str]:

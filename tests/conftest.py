@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from saleslake.operators.joins import BROADCAST_LIMIT_SETTING
+from saleslake.operators.ordering import BUSY_KEY_SETTING
 from saleslake.session import build_session, forced_settings
 from saleslake.sources.versioned import VersionedTable
 from tests.awkward import awkward_rows, write_dataset
@@ -70,3 +71,9 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 def nothing_fits_a_broadcast(configure) -> None:
     """Makes joins behave as they do when every table is too large to broadcast."""
     configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def many_clients_are_busy(configure) -> None:
+    """Makes a client with more than a few sales count as too busy for one task."""
+    configure({BUSY_KEY_SETTING: "12"})

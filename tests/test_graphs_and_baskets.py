@@ -38,10 +38,11 @@ def solved_journey_rank(purchases: list[tuple]) -> list[tuple]:
     return [(*row[:3], pytest.approx(row[3], abs=1e-8)) for row in zip(products, weights.sum(0), leaving[:, 0], scores)]
 
 
-@pytest.mark.parametrize("scores_fit_a_broadcast", [True, False])
-def test_journey_rank_on_awkward_data(spark, awkward_dir, request, scores_fit_a_broadcast):
-    if not scores_fit_a_broadcast:
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_journey_rank_on_awkward_data(spark, awkward_dir, request, as_if_large):
+    if as_if_large:
         request.getfixturevalue("nothing_fits_a_broadcast")
+        request.getfixturevalue("many_clients_are_busy")
     purchases = tuples(sql_result("stored_rows", awkward_dir), "client_id", "timestamp_event", "produit_id")
     assert tuples(journey_rank(SalesDataset(spark, awkward_dir).bronze())) == solved_journey_rank(purchases)
 

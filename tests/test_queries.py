@@ -43,6 +43,11 @@ def test_result_when_nothing_fits_a_broadcast(spark, awkward_dir, nothing_fits_a
     assert_same(QUERIES[name](spark, awkward_dir), sql_result(name, awkward_dir))
 
 
+def test_the_history_of_busy_clients_is_joined_up_across_days(spark, awkward_dir, sample_dir, many_clients_are_busy):
+    for folder in (awkward_dir, sample_dir):
+        assert_same(QUERIES["client_attribute_history"](spark, folder), sql_result("client_attribute_history", folder))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_are_no_error(spark, empty_dir, name):
     result = as_table(QUERIES[name](spark, empty_dir))
