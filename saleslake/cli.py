@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 import sys
 from collections.abc import Sequence
@@ -128,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master (default: that of the Spark configuration)")
     parser.add_argument("--conf", **_settings("a Spark setting"))
     parser.add_argument("--table-format", choices=["parquet", "delta"], default="parquet")
+    parser.add_argument("--verbose", action="store_true", help="log each commit and each start of a stream")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, groups) in COMMANDS.items():
         command = commands.add_parser(name, help=inspect.getdoc(action), description=inspect.getdoc(action))
@@ -141,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO if options.verbose else logging.WARNING)
     settings = {**(delta.SESSION_SETTINGS if options.table_format == "delta" else {}), **dict(options.conf)}
     try:
         options.action(Run(build_session("saleslake", options.master, settings), options))

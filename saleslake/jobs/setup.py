@@ -1,5 +1,6 @@
 """Creating Bronze and Silver, and checking that Bronze is fit to be read."""
 
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from saleslake.operators.quality import bronze_status
 from saleslake.session import materialize
 from saleslake.sources.tables import Table, TableError, TransactionalTable
 
+logger = logging.getLogger(__name__)
+
 
 def create_bronze(bronze: TransactionalTable, *, replace: bool = False) -> None:
     """Create Bronze empty, partitioned by day."""
@@ -54,7 +57,8 @@ def await_bronze(bronze: Table, patience: timedelta, pause: timedelta = 5 * SECO
     for _ in range(math.ceil(patience / pause)):
         try:
             return require_bronze(bronze)
-        except TableError:
+        except TableError as error:
+            logger.warning("Waiting for Bronze. %s", error)
             sleep(pause.total_seconds())
     require_bronze(bronze)
 

@@ -24,6 +24,9 @@ def rebuild_silver(
     windows = silver_aggregate(bronze, rules, schema)
     if before:
         windows = windows.where(F.col("window_start") < before)
+    if not partition_by:
+        # In time order, the files' statistics let a report on the last day skip nearly all pages.
+        windows = windows.sortWithinPartitions("window_start")
     silver.overwrite(windows, partition_by)
 
 

@@ -1,5 +1,6 @@
 """Joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
+import logging
 from functools import reduce
 from operator import and_
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import BinaryType, StringType
 
 from saleslake.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_LIMIT_SETTING = "spark.saleslake.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Keys on at least this share of the rows are split, so there are at most 1 / HOT_SHARE of them.
@@ -41,6 +44,7 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
+    logger.info("The table looked up by %s is too large to broadcast, so it is joined by shuffle.", key)
     ways = shuffle_partitions(facts.sparkSession)
     if facts.isStreaming:
         hot, ways = F.lit(True), min(ways, 16)

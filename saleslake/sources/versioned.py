@@ -11,6 +11,7 @@ stores with a hierarchical namespace do.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
@@ -35,6 +36,8 @@ from saleslake.sources.tables import (
     write_parquet,
 )
 
+logger = logging.getLogger(__name__)
+
 _SNAPSHOT_FILE = "_snapshot.json"
 # Streams follow the feed that holds added rows. Rewritten rows go here instead, so no stream sees them twice.
 _REWRITES = "rewritten"
@@ -237,7 +240,9 @@ class VersionedTable(TransactionalTable):
             while snapshot := advance(self._snapshot() if self.exists() else None):
                 (draft / _SNAPSHOT_FILE).write_text(json.dumps(asdict(snapshot)))
                 if draft.publish_as(self.location / _version_folder(snapshot.version)):
+                    logger.info("Committed version %d of %s.", snapshot.version, self.path)
                     return
+            logger.info("Discarded a delivery that %s has already taken.", self.path)
 
 
 def _version_folder(version: int) -> str:

@@ -1,6 +1,7 @@
 """Starting, awaiting and observing streams."""
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
@@ -13,6 +14,8 @@ from saleslake.session import default_settings, is_local, shuffle_partitions
 from saleslake.sources.locations import Location
 from saleslake.sources.tables import PARQUET_SETTINGS, Delivery, Table, listing_settings
 
+logger = logging.getLogger(__name__)
+
 # When a stream runs its batches, as arguments for Spark's ``trigger``.
 Trigger = Mapping[str, str | bool]
 UNTIL_STOPPED: Trigger = {"processingTime": "0 seconds"}
@@ -79,7 +82,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigg
     if Location(spark, checkpoint).is_on_local_disk():
         settings |= LOCAL_CHECKPOINT_SETTINGS
     with default_settings(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    logger.info("Started stream %s on the checkpoint %s.", query.id, checkpoint)
+    return query
 
 
 def run(query: StreamingQuery, *companions: StreamingQuery) -> StreamingQuery:

@@ -18,7 +18,7 @@ from saleslake.sources.dataset import SalesDataset
 from saleslake.sources.tables import Delivery, FileTable, TableError
 from saleslake.sources.versioned import VersionedTable
 from tests.builders import at, bronze_of, frame, message, messages_of, sale
-from tests.compare import assert_same, tuples, values
+from tests.compare import assert_same, in_order, tuples, values
 
 
 @pytest.fixture
@@ -119,6 +119,13 @@ def test_a_rebuild_replaces_all_of_silver(spark, table):
         ]
 
 
+def test_a_rebuild_writes_each_file_in_time_order(spark, awkward_dir, table):
+    rebuild_silver(SalesDataset(spark, awkward_dir).bronze(), table("silver"))
+    for file in table("silver").read().inputFiles():
+        starts = in_order(spark.read.parquet(file), "window_start")
+        assert starts and starts == sorted(starts)
+
+
 @pytest.mark.parametrize("mergeable", [False, True])
 def test_a_backfill_repairs_its_days_and_no_others(spark, table, mergeable):
     edges = ["2025-03-02 23:59:59", "2025-03-03 00:00:00", "2025-03-04 23:59:59", "2025-03-05 00:00:00"]
