@@ -13,6 +13,7 @@ from saleslake.schemas import BRONZE_PARTITION
 from saleslake.sources.dataset import SalesDataset
 
 RETENTION = 28 * DAY
+# A day with more rows than this is loaded by several tasks.
 ROWS_PER_LOAD = 500_000
 
 

@@ -80,7 +80,9 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     at_stop = bronze.read()
 
     topic.publish(messages.where(received >= stopped))
-    run(start_bronze(topic, bronze, work.checkpoint, UNTIL_CAUGHT_UP, from_end=True))
+    # The second of these restarts finds nothing new, and so must add nothing.
+    for _ in range(2):
+        run(start_bronze(topic, bronze, work.checkpoint, UNTIL_CAUGHT_UP, from_end=True))
 
     at_end = bronze.read().withColumn("is_final", F.lit(True))
     both = at_end.unionByName(at_stop.select("jour"), allowMissingColumns=True)

@@ -16,6 +16,9 @@ from saleslake.sources.tables import Delivery
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, stream_metrics
 from saleslake.streaming.windows import deduplicated_windows, start_silver
 
+# How long the Silver stream stays stopped in the restart rehearsal.
+DOWNTIME = 180 * HOUR
+
 
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into final one-minute client windows, allowing ten minutes of lateness."""
@@ -31,31 +34,36 @@ def silver_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Windows that were open at the stop are completed; sales for windows that had closed are dropped.
     """
-    return _stream_in_two_runs(spark, SalesDataset(spark, data_dir).bronze())[0]
+    silver, _ = _stream_with_a_stop(spark, SalesDataset(spark, data_dir).bronze())
+    return silver
 
 
 def silver_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """What Spark reports for each batch of the restart rehearsal: rows read, watermark, windows updated or closed."""
-    _, (first, second) = _stream_in_two_runs(spark, SalesDataset(spark, data_dir).bronze())
+    _, (first, second) = _stream_with_a_stop(spark, SalesDataset(spark, data_dir).bronze())
     return stream_metrics(spark, first).unionByName(stream_metrics(spark, second))
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the Silver table that the restart rehearsal leaves against Bronze, to find the days to backfill."""
     history = SalesDataset(spark, data_dir).bronze()
-    return reconcile(history, _stream_in_two_runs(spark, history)[0])
+    silver, _ = _stream_with_a_stop(spark, history)
+    return reconcile(history, silver)
 
 
-def _stream_in_two_runs(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, list[StreamingQuery]]:
+def _stream_with_a_stop(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, list[StreamingQuery]]:
+    """Stream ``history`` into Silver in two runs, and return Silver and the two stopped streams."""
     work = Workspace(spark)
     bronze, silver = work.table("bronze"), work.table("silver")
     bronze.create(BRONZE)
     create_silver(silver)
-    before_stop = F.col("date_ingestion") <= latest_ingestion(history) - 180 * HOUR
+    before_stop = F.col("date_ingestion") <= latest_ingestion(history) - DOWNTIME
     runs = []
     for arrival in (before_stop, ~before_stop):
         bronze.append(history.where(arrival))
         runs.append(run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP)))
+    # One more restart finds nothing new, and so must add nothing.
+    run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP))
     return silver.read(), runs
 
 
