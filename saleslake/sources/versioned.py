@@ -164,8 +164,7 @@ class VersionedTable(TransactionalTable):
             return
         matches, touched, kept = F.expr(where or "true"), base.folders, set()
         if where:
-            matching = self._scan(base, base.folders, "_metadata.file_path").where(matches)
-            touched = _folder_names(matching.select("file_path").distinct().select(_folder_of("file_path")))
+            touched = _folders_holding(self._scan(base, base.folders, "_metadata.file_path").where(matches))
             kept = _folder_names(self._files(base.folders)) - touched
         stored = self._scan(base, sorted(touched))
         changed = conform(change(stored.where(matches)), base.schema)
@@ -259,6 +258,12 @@ def _folder_of(file_path: str) -> Column:
     return _unescaped(F.regexp_extract(file_path, r".*/(table_version=\d+/.*)/", 1)).alias("folder")
 
 
+def _folders_holding(rows: DataFrame) -> set[str]:
+    """The folders that ``rows`` were read from. Each file's address is decoded once, not once for every row."""
+    files = rows.select("file_path").distinct()
+    return {file.folder for file in files.select(_folder_of("file_path")).collect()}
+
+
 def _folder_names(rows: DataFrame) -> set[str]:
     return {row.folder for row in rows.select("folder").distinct().collect()}
 
