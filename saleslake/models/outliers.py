@@ -1,11 +1,13 @@
 """Scores that say how far each sale is from what is normal for its product and its client."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from saleslake.operators.joins import lookup
 from saleslake.session import materialize
 
+# What a sale is compared with its client's other sales in, and the column that says so.
+HABITS = {"quantity": "quantite", "amount": "montant"}
 # No spread is taken to be narrower than this, about 10% on the logarithmic scale: discounts are not anomalies.
 LEAST_SPREAD = 0.1
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
@@ -30,31 +32,56 @@ def unusual_sales(bronze: DataFrame) -> DataFrame:
         "montant",
         F.when(F.col("quantite") > 0, F.col("montant") / F.col("quantite")).alias("prix_unitaire"),
     )
-    deciles = F.percentile_approx("prix_unitaire", [0.1, 0.5, 0.9], 1000)
-    price_spread = F.greatest((F.asinh(deciles[2]) - F.asinh(deciles[0])) / DECILE_RANGE, F.lit(LEAST_SPREAD))
-    products = sales.groupBy("produit_id").agg(deciles[1].alias("prix_habituel"), price_spread.alias("price_spread"))
-
-    habits = {"quantity": F.asinh("quantite"), "amount": F.asinh("montant")}
-    moments = {f"{name}_{power}": F.sum(value**power) for name, value in habits.items() for power in range(3)}
-    clients = materialize(sales.groupBy("client_id").agg(*(moment.alias(name) for name, moment in moments.items())))
-    everyone = clients.agg(*(F.sum(name).alias(name) for name in moments)).first()
-
-    def against_client(name: str) -> Column:
-        def mean_power(power: int) -> Column:
-            overall = everyone[f"{name}_{power}"] / everyone[f"{name}_0"] if everyone[f"{name}_0"] else 0.0
-            own_total, own_count = F.zeroifnull(f"{name}_{power}"), F.zeroifnull(f"{name}_0")
-            return (own_total + CLIENT_PRIOR * overall) / (own_count + CLIENT_PRIOR)
-
-        variance = F.greatest(mean_power(2) - mean_power(1) ** 2, F.lit(LEAST_SPREAD**2))
-        return F.abs(habits[name] - mean_power(1)) / F.sqrt(variance)
+    scaled = sales.withColumns({habit: F.asinh(column) for habit, column in HABITS.items()})
+    clients = _client_moments(scaled)
+    everyone = clients.agg(*(F.sum(name).alias(name) for name in clients.drop("client_id").columns)).first()
+    profiled = lookup(lookup(scaled, _usual_prices(sales), "produit_id"), clients, "client_id")
 
     deviations = {
-        "price": F.abs(F.asinh("prix_unitaire") - F.asinh("prix_habituel")) / F.col("price_spread"),
-        **{name: against_client(name) for name in habits},
+        "price": F.abs(F.asinh("prix_unitaire") - F.col("price_centre")) / F.col("price_spread"),
+        **{habit: _against_client(habit, everyone) for habit in HABITS},
     }
     scores = {name: f"{name}_score" for name in deviations}
-    profiled = lookup(lookup(sales, materialize(products), "produit_id"), clients, "client_id")
     named = (deviation.alias(scores[name]) for name, deviation in deviations.items())
     scored = profiled.select(*sales.columns, "prix_habituel", *named)
     reason = F.coalesce(*(F.when(F.col(column) == F.col("score"), name) for name, column in scores.items()))
     return scored.withColumn("score", F.greatest(*scores.values())).withColumn("reason", reason)
+
+
+def _usual_prices(sales: DataFrame) -> DataFrame:
+    """Per product, the median unit price, and the centre and spread of its prices on the logarithmic scale."""
+    deciles = F.percentile_approx("prix_unitaire", [0.1, 0.5, 0.9], 1000)
+    low, middle, high = (F.asinh(deciles[place]) for place in range(3))
+    return materialize(
+        sales.groupBy("produit_id").agg(
+            deciles[1].alias("prix_habituel"),
+            middle.alias("price_centre"),
+            F.greatest((high - low) / DECILE_RANGE, F.lit(LEAST_SPREAD)).alias("price_spread"),
+        )
+    )
+
+
+def _client_moments(scaled: DataFrame) -> DataFrame:
+    """Per client and habit, the count, sum and sum of squares from which a mean and a variance follow."""
+    moments = []
+    for habit in HABITS:
+        value = F.col(habit)
+        moments += [
+            F.count(value).alias(f"{habit}_count"),
+            F.sum(value).alias(f"{habit}_sum"),
+            F.sum(value * value).alias(f"{habit}_squares"),
+        ]
+    return materialize(scaled.groupBy("client_id").agg(*moments))
+
+
+def _against_client(habit: str, everyone: Row) -> Column:
+    """A sale's distance from its client's mean, in standard deviations. ``everyone`` has the moments of all sales."""
+
+    def mean_of(moment: str) -> Column:
+        total, count = f"{habit}_{moment}", f"{habit}_count"
+        overall = everyone[total] / everyone[count] if everyone[count] else 0.0
+        return (F.zeroifnull(total) + CLIENT_PRIOR * overall) / (F.zeroifnull(count) + CLIENT_PRIOR)
+
+    mean = mean_of("sum")
+    variance = F.greatest(mean_of("squares") - mean * mean, F.lit(LEAST_SPREAD**2))
+    return F.abs(F.col(habit) - mean) / F.sqrt(variance)
