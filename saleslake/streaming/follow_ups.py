@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, Times
 from saleslake.functions.money import HIGH_VALUE
 from saleslake.functions.times import MINUTE, micros, shifted, utc_date
 from saleslake.operators.bronze import timed_sales
-from saleslake.operators.joins import broadcast_if_small
+from saleslake.operators.joins import fits_broadcast
 from saleslake.schemas import layout
 from saleslake.session import cached
 from saleslake.sources.tables import Delivery, TransactionalTable, on_dates_of
@@ -26,6 +26,7 @@ MOMENTS = layout(
     sales=LongType(),
     spend=DoubleType(),
     is_trigger=BooleanType(),
+    batch=LongType(),
     day=DateType(),
 )
 MATCHES = layout(
@@ -49,7 +50,7 @@ def start_follow_ups(
     """Match each purchase above ``threshold`` with its client's sales up to ``within`` later, in any arrival order.
 
     ``moments`` remembers what each client bought when. Every batch appends to ``matches`` new figures for the
-    triggers near its sales; ``current_follow_ups`` picks the latest. Neither table is ever rewritten.
+    triggers that it changes; ``current_follow_ups`` picks the latest. Neither table is ever rewritten.
     """
     moments.ensure(MOMENTS, "day")
     matches.ensure(MATCHES)
@@ -61,12 +62,10 @@ def start_follow_ups(
             F.max(F.col("montant") > threshold).alias("is_trigger"),
         )
         with cached(summed) as arrived:
-            moments.append(arrived.withColumn("day", utc_date("at")), delivery)
-            reach = F.sequence(utc_date(shifted("at", -2 * within)), utc_date(shifted("at", 2 * within)))
-            if nearby_days := on_dates_of(arrived.select(F.explode(reach).alias("day")), "day"):
-                known = _in_slots(moments.read().where(nearby_days), within)
-                affected = broadcast_if_small(_in_slots(arrived, within).select("client_id", "slot"))
-                matches.append(_follow_ups(known.join(affected, ["client_id", "slot"], "semi")), delivery)
+            labels = {"batch": F.lit(delivery.number).cast("bigint"), "day": utc_date("at")}
+            moments.append(arrived.withColumns(labels), delivery)
+            nearby = _slots_near(arrived, moments.read(), within)
+            matches.append(_follow_ups(nearby, changed_by=delivery.number), delivery)
 
     needed = timed_sales(sales, "client_id").select("client_id", F.col("timestamp_event").alias("at"), "montant")
     return start_batches(needed, match, checkpoint, trigger)
@@ -79,6 +78,18 @@ def current_follow_ups(matches: DataFrame) -> DataFrame:
     )
 
 
+def _slots_near(arrived: DataFrame, moments: DataFrame, within: timedelta) -> DataFrame:
+    """``moments`` in slots: at least the whole of every slot that holds one of those just ``arrived``.
+
+    A small batch picks out just these slots, so the history is not shuffled. A large one takes their whole days.
+    """
+    reach = F.sequence(utc_date(shifted("at", -2 * within)), utc_date(shifted("at", 2 * within)))
+    days = on_dates_of(arrived.select(F.explode(reach).alias("day")), "day")
+    slotted = _in_slots(moments.where(days or "false"), within)
+    affected = _in_slots(arrived, within).select("client_id", "slot")
+    return slotted.join(F.broadcast(affected), affected.columns, "semi") if fits_broadcast(affected) else slotted
+
+
 def _in_slots(rows: DataFrame, within: timedelta) -> DataFrame:
     """Cut time into slots of length ``within``. A row goes in its own slot and, as ``is_next``, in the one before."""
     offset = F.pmod(F.unix_micros("at"), micros(within))
@@ -86,28 +97,33 @@ def _in_slots(rows: DataFrame, within: timedelta) -> DataFrame:
     return rows.withColumn("is_next", F.explode(F.lit([False, True]))).withColumns({"slot": slot, "offset": offset})
 
 
-def _follow_ups(slotted: DataFrame) -> DataFrame:
-    """A trigger is followed by the rest of its own slot, and by the next slot up to the same offset."""
+def _follow_ups(slotted: DataFrame, changed_by: int) -> DataFrame:
+    """The figures of the triggers that the batch numbered ``changed_by`` brought or added a follow-up to.
+
+    A trigger is followed by the rest of its own slot, and by the next slot up to the same offset.
+    """
     slot = Window.partitionBy("client_id", "slot")
     after = slot.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
     up_to = slot.orderBy("offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def both_parts(fold, name: str) -> tuple[Column, Column]:
-        value, is_next = F.col(name), F.col("is_next")
-        return fold(F.when(~is_next, value)).over(after), fold(F.when(is_next, value)).over(up_to)
+    folds = {"sales": F.sum, "spend": F.sum, "at": F.min, "batch": F.max}
+    is_next = F.col("is_next")
+    in_own_slot = {f"own_{name}": fold(F.when(~is_next, F.col(name))).over(after) for name, fold in folds.items()}
+    in_next_slot = {f"next_{name}": fold(F.when(is_next, F.col(name))).over(up_to) for name, fold in folds.items()}
+    triggers = (
+        slotted.withColumns(in_own_slot)
+        .where(F.col("is_trigger") | is_next)
+        .withColumns(in_next_slot)
+        .where(~is_next & (F.greatest("batch", "own_batch", "next_batch") == changed_by))
+    )
 
     def total(name: str) -> Column:
-        own, following = both_parts(F.sum, name)
+        own, following = F.col(f"own_{name}"), F.col(f"next_{name}")
         return F.coalesce(own + following, own, following)
 
-    figures = {
-        "nb_follow_ups": total("sales"),
-        "first_follow_up": F.coalesce(*both_parts(F.min, "at")),
-        "montant_follow_ups": total("spend"),
-    }
-    return (
-        slotted.withColumns(figures)
-        .where(F.col("is_trigger") & ~F.col("is_next") & F.isnotnull("nb_follow_ups"))
-        .withColumnRenamed("at", "trigger_time")
-        .select(MATCHES.names)
+    return triggers.where(total("sales").isNotNull()).select(
+        "client_id",
+        F.col("at").alias("trigger_time"),
+        total("sales").alias("nb_follow_ups"),
+        F.coalesce("own_at", "next_at").alias("first_follow_up"),
+        total("spend").alias("montant_follow_ups"),
     )

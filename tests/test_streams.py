@@ -251,7 +251,10 @@ def test_a_buyer_leaves_the_list_for_good(spark, bronze, table, checkpoint):
         assert values(buyers.read(), "client_id") == listed
 
 
-def test_follow_ups_depend_on_neither_batches_nor_crashes(spark, awkward_dir, table, checkpoint):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_follow_ups_depend_on_neither_batches_nor_crashes(spark, awkward_dir, table, checkpoint, request, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("nothing_fits_a_broadcast")
     history, sales, matches = SalesDataset(spark, awkward_dir).bronze(), table("sales"), table("matches")
     sales.create(BRONZE)
 
@@ -262,6 +265,16 @@ def test_follow_ups_depend_on_neither_batches_nor_crashes(spark, awkward_dir, ta
     assert_same(current_follow_ups(matches.read()), sql_result("follow_up_purchases_stream", awkward_dir))
 
 
+def test_a_batch_restates_only_the_triggers_that_it_changes(spark, bronze, table, checkpoint, nothing_fits_a_broadcast):
+    moments, matches = table("moments"), table("matches")
+    first = [sale("10:00:00", montant=900.0), sale("10:01:00"), sale("23:55:00", montant=900.0), sale("23:56:00")]
+    for arriving in (first, [sale("2025-03-04 00:05:00"), sale("10:10:01")]):
+        bronze.append(bronze_of(spark, *arriving))
+        run(start_follow_ups(bronze.read_stream(), moments, matches, checkpoint, UNTIL_CAUGHT_UP))
+    stated = tuples(matches.read(), "trigger_time", "nb_follow_ups")
+    assert stated == [(at("10:00"), 1), (at("23:55"), 1), (at("23:55"), 2)]
+
+
 def test_state_is_spread_over_the_cores_unless_the_session_decides(spark, bronze, silver, checkpoint, configure):
     bronze.append(bronze_of(spark, sale()))
     configure({"spark.sql.shuffle.partitions": "2"})
