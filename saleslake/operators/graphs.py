@@ -1,15 +1,16 @@
 """Graphs hidden in sales: client ids linked by shared names, and products linked by the order of purchases."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import sum_or_zero
 from saleslake.functions.text import has_text, plain_spelling
 from saleslake.functions.times import HOUR, period_number
 from saleslake.operators.bronze import timed_sales
+from saleslake.operators.components import connected_components
 from saleslake.operators.joins import fits_broadcast, lookup
 from saleslake.operators.ordering import split_off_busy, with_previous
-from saleslake.session import cached, materialize, shuffle_partitions, write_out
+from saleslake.session import cached, materialize, shuffle_partitions
 
 # Steps of the random walk that run as one Spark job, between two checkpoints.
 STEPS_PER_CHECKPOINT = 4
@@ -50,45 +51,6 @@ def identity_groups(bronze: DataFrame) -> DataFrame:
     return lookup(labelled.select("client_id", "label"), groups, "label").drop("label")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` in the two columns of ``links``, equal exactly for connected nodes.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour, or itself, with the least
-    hash, and the merged nodes go into the next pass. Each new hash removes a fixed share of the nodes on average,
-    whatever the graph's shape, and no pass lists a node's neighbours in one place. A hash is used twice: a hub that
-    has joined its least neighbour then draws in all the others at once.
-    """
-    passes = []
-    links = materialize(links.toDF("a", "b"))
-    while not passes or not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(passes) // 2))
-        passes.append(leaders)
-        merged = lookup(lookup(links, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
-        between = merged.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
-        links = write_out(between.toDF("a", "b").distinct())
-
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        followed = lookup(earlier, labels.toDF("label", "final"), "label")
-        labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with, as its ``label``, the first among itself and its neighbours in the order that ``seed`` picks.
-
-    Seed 0 keeps the order of the ids, which merges a star around its least id in a single pass, however large it is.
-    """
-
-    def rank(node: Column) -> Column:
-        return F.xxhash64(node, F.lit(seed)) if seed else node
-
-    a, b = F.col("a"), F.col("b")
-    first_end = F.when(rank(a) < rank(b), a).otherwise(b)
-    ends = links.withColumn("node", F.explode(F.array(a, b)))
-    return ends.groupBy("node").agg(F.min_by(first_end, rank(first_end)).alias("label"))
-
-
 def journey_rank(bronze: DataFrame) -> DataFrame:
     """Rank products by weighted PageRank on the graph of which product clients buy next."""
     purchases = timed_sales(bronze, "client_id", "produit_id").select("client_id", "timestamp_event", "produit_id")

@@ -94,12 +94,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_out(frame: DataFrame) -> DataFrame:
+def write_out(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet files, from which each reader takes only the rows and columns it needs.
 
     Loops that join a frame with what was derived from it need this too. A checkpoint keeps its plan's size estimate,
     which they would square at every pass until planning took longer than computing. Files have a real size.
+    The shuffle files behind them are freed at once, so a job of many steps needs the disk of its largest step only.
     """
-    folder = scratch_folder(frame.sparkSession, "pass")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    spark = frame.sparkSession
+    folder = folder or scratch_folder(spark, "result")
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -37,6 +37,11 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full, percent-encoded address, in the form in which Spark reports the files that it reads."""
+        return self._files.makeQualified(self._handle).toUri().toString()
+
     def is_on_local_disk(self) -> bool:
         """Whether the path belongs to the machine's own file system."""
         return self._files.getUri().getScheme() == "file"
@@ -59,9 +64,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Make ``text`` the content of this file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or overwrite this file."""
         stream = self._files.create(self._handle)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -84,7 +93,10 @@ class Draft(Location):
         return self
 
     def __exit__(self, *_) -> None:
-        """Discard the draft if it was never published."""
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the draft, if it was never published."""
         self._files.delete(self._handle, True)
 
     def publish_as(self, target: Location) -> bool:

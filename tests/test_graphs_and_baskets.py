@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from saleslake.operators import baskets, itemsets
-from saleslake.operators.graphs import connected_components, journey_rank
+from saleslake.operators.components import connected_components
+from saleslake.operators.graphs import journey_rank
 from saleslake.sources.dataset import SalesDataset
 from tests.builders import bronze_of, sale
 from tests.compare import sql_result, tuples
