@@ -75,7 +75,7 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     read = partial(_read_archives, folder=Location(spark, folder).uri, with_content=with_content)
-    return map_partitions(listing.load(literal_pattern(folder)).select("path"), read, RECORD)
+    return map_partitions(listing.load(literal_pattern(folder)).select("_metadata.file_path"), read, RECORD)
 
 
 def file_system(uri: str) -> tuple[FileSystem, str]:
@@ -119,7 +119,7 @@ def _record(page_id: int | None, url: bytes | None, html: bytes | None, date: st
 
 
 def _read_archives(batches: Iterator[pa.RecordBatch], folder: str, with_content: bool) -> Iterator[Columns]:
-    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
         files, path = file_system(uri)
         name = unquote(urlsplit(uri).path.removeprefix(urlsplit(folder).path).lstrip("/"))
         with io.BufferedReader(files.open_input_file(path), BUFFER_BYTES) as archive:
