@@ -124,7 +124,7 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, with all their columns; of rows with equal id and text, only one."""
-    kept = _grouped(documents, similarity).where("kept").select("row_key")
+    kept = _grouped(documents, similarity).where("kept").select("row_key").distinct()
     return chosen_rows(documents, row_key("text"), kept)
 
 
