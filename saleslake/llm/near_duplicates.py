@@ -1,8 +1,11 @@
 """Near-duplicate documents, found by banding DartMinHash signatures and confirmed on the texts.
 
 No bucket is joined with itself. Each member is first compared with the bucket's earliest one, which connects most
-groups in time linear in their size. In buckets that still hold several groups, the signatures of different groups are
-then compared tile by tile, and a text that resembles another group is checked against all of that group's texts.
+groups in time linear in their size.
+
+In buckets that still hold several groups, each text's unique shingles are counted. They limit how similar it can be
+to any other, which rules out, exactly and again in linear time, the many texts that only share a template. What is
+left is screened by signature, tile by tile, and a text that resembles another group is checked against all its texts.
 """
 
 import math
@@ -18,7 +21,7 @@ from saleslake.llm.arrays import keyed_hash, owners_of, ranges, run_starts
 from saleslake.llm.darts import dart_signatures
 from saleslake.llm.groups import distinct_nodes, linked_groups
 from saleslake.llm.rows import chosen_rows, row_key
-from saleslake.llm.tasks import Columns, with_computed
+from saleslake.llm.tasks import Columns, map_slices, with_computed
 from saleslake.llm.tiles import compare_in_tiles, with_blocks
 from saleslake.llm.words import PassageHashes, Words, utf8_bytes, valid_text
 from saleslake.session import write_out
@@ -31,6 +34,7 @@ TEXT_OVERHEAD = 2048
 # Signatures that fall short of the threshold by more standard deviations than this are not worth comparing texts for.
 SCREEN_DEVIATIONS = 4.5
 SHINGLES_PER_PRODUCT = 4096
+SHINGLE = "node long, shingle long, times long"
 
 
 @dataclass(frozen=True)
@@ -70,11 +74,16 @@ class Similarity:
         return owners[firsts], keyed_hash(hashes[firsts], self.seed), np.diff(firsts, append=len(hashes))
 
     def sign(self, batch: pa.RecordBatch) -> Columns:
-        """Each text's signature, with one byte kept of each coordinate; null for a text without words."""
+        """Each text's number of ``shingles``, and a ``signature`` of one byte per coordinate unless it has none."""
         owners, shingles, counts = self.shingles(batch["text"])
         signatures = dart_signatures(owners, shingles, counts, len(batch), self.coordinates).astype(np.uint8)
-        has_words = np.bincount(owners, minlength=len(batch)) > 0
-        return {"signature": [row.tobytes() if signed else None for row, signed in zip(signatures, has_words)]}
+        totals = np.bincount(owners, counts, len(batch)).astype(np.int64)
+        return {"shingles": totals, "signature": [row.tobytes() if n else None for row, n in zip(signatures, totals)]}
+
+    def list_shingles(self, batch: pa.RecordBatch) -> Columns:
+        """One row for each ``node`` and distinct ``shingle`` of its text, with the ``times`` that it occurs there."""
+        owners, shingles, counts = self.shingles(batch["text"])
+        return {"node": batch["node"].take(owners), "shingle": shingles.view(np.int64), "times": counts}
 
     def exact(self, ones: pa.Array, others: pa.Array) -> np.ndarray:
         """The matrix of similarities between two lists of texts that all have words."""
@@ -91,15 +100,20 @@ class Similarity:
         return common / (np.bincount(rows)[:, None] + np.bincount(other_rows) - common)
 
     def screen(self, guests: pa.RecordBatch, hosts: pa.RecordBatch, meet: np.ndarray) -> Columns:
-        """Each ``node`` with the ``label`` of every larger group in which some signature resembles its own."""
-        labels, host_labels = guests["label"].to_numpy()[:, None], hosts["label"].to_numpy()
-        sizes, host_sizes = guests["size"].to_numpy()[:, None], hosts["size"].to_numpy()
-        guest, host = np.nonzero(meet & ((sizes < host_sizes) | ((sizes == host_sizes) & (labels < host_labels))))
+        """Each ``node`` with the ``label`` of every larger group in which some text may be similar enough to its own."""
+
+        def both(column: str) -> tuple[np.ndarray, np.ndarray]:
+            return guests[column].to_numpy()[:, None], hosts[column].to_numpy()
+
+        to_larger = np.less(*both("size")) | (np.equal(*both("size")) & np.less(*both("label")))
+        most_in_common = np.minimum(*both("shared"))
+        possible = most_in_common / (np.add(*both("shingles")) - most_in_common) >= self.threshold
+        guest, host = np.nonzero(meet & to_larger & possible)
         own, other = (utf8_bytes(side["signature"])[0].reshape(-1, self.coordinates) for side in (guests, hosts))
         deviation = math.sqrt(self.threshold * (1 - self.threshold) / self.coordinates)
         alike = (own[guest] == other[host]).mean(axis=1) >= self.threshold - SCREEN_DEVIATIONS * deviation
-        nodes, groups = np.unique([guests["node"].to_numpy()[guest[alike]], host_labels[host[alike]]], axis=1)
-        return {"node": nodes, "label": groups}
+        visits = [guests["node"].to_numpy()[guest[alike]], hosts["label"].to_numpy()[host[alike]]]
+        return dict(zip(("node", "label"), np.unique(visits, axis=1)))
 
     def confirm(self, guests: pa.RecordBatch, hosts: pa.RecordBatch, meet: np.ndarray) -> Columns:
         """The guests, with the ``label`` that they came for, whose text is similar enough to that of some host."""
@@ -136,10 +150,11 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         (F.octet_length("text") + TEXT_OVERHEAD).alias("weight"),
         F.when(F.isnotnull("doc_id"), valid_text()).alias("text"),
     )
+    signed = with_computed(texts, similarity.sign, "shingles long, signature binary", text=F.col("text"))
     with Scratch(documents.sparkSession) as scratch:
-        signed = scratch.store(with_computed(texts, similarity.sign, "signature binary", text=F.col("text")).drop("text"))
+        signed = scratch.store(signed.drop("text"))
         comparable = signed.where(F.isnotnull("signature"))
-        nodes = distinct_nodes(comparable, "doc_id", ["fingerprint", "signature", "weight"], scratch)
+        nodes = distinct_nodes(comparable, "doc_id", ["fingerprint", "signature", "shingles", "weight"], scratch)
         groups = _Search(texts, nodes, similarity, scratch).groups()
         named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("id"))
         placed = comparable.join(scratch.store(named), "fingerprint").unionByName(
@@ -166,7 +181,7 @@ class _Search:
         links = self._confirmed(visits, residents=self.members.selectExpr("pivot AS node", "pivot AS label"))
         groups = self.scratch.store(linked_groups(self.nodes, links, self.scratch))
 
-        placed = self.nodes.select("node", "signature").join(groups, "node", "left")
+        placed = self.nodes.select("node").join(groups.drop("group_id"), "node", "left")
         placed = placed.withColumns({"label": F.coalesce("label", "node"), "size": F.coalesce("size", F.lit(1))})
         further = self._confirmed(self._visits_between_groups(placed), residents=placed.select("node", "label"))
         if further.isEmpty():
@@ -184,15 +199,28 @@ class _Search:
 
     def _visits_between_groups(self, placed: DataFrame) -> DataFrame:
         """The groups that each node may still belong to. In a bucket, all but the largest group go visiting."""
-        seated = self.scratch.store(self.members.drop("pivot").join(placed.drop("group_id"), "node"))
+        seated = self.scratch.store(self.members.drop("pivot").join(placed, "node"))
         buckets = seated.groupBy("key").agg(
             F.max(F.struct("size", "label"))["label"].alias("largest"), (F.min("label") < F.max("label")).alias("mixed")
         )
         mixed = seated.join(self.scratch.store(buckets.where("mixed").drop("mixed")), "key")
         roles = mixed.withColumns({"guest": F.col("label") != F.col("largest"), "host": F.lit(True)}).drop("largest")
-        tiled = with_blocks(self.scratch.store(roles), self.scratch, SIGNATURES_PER_BLOCK)
+        contenders = self.scratch.store(self._contenders(mixed.select("node")))
+        tiled = with_blocks(roles.join(contenders, "node"), self.scratch, SIGNATURES_PER_BLOCK)
         return compare_in_tiles(tiled, self.similarity.screen, "node long, label long", rows_per_call=256)
 
+    def _contenders(self, among: DataFrame) -> DataFrame:
+        """Those of the nodes that have enough shingles ``shared`` with any of the others to reach the threshold."""
+        nodes = self.nodes.join(among.distinct(), "node")
+        listed = map_slices(nodes.select("node", "text"), self.similarity.list_shingles, SHINGLE)
+        holders = listed.groupBy("shingle").agg(
+            F.count("*").alias("holders"), F.min("node").alias("node"), F.sum("times").alias("times")
+        )
+        unique = holders.where("holders = 1").groupBy("node").agg(F.sum("times").alias("unique"))
+        shared = (F.col("shingles") - F.zeroifnull("unique")).alias("shared")
+        counted = nodes.join(unique, "node", "left").select("node", "signature", "shingles", shared)
+        return counted.where(F.col("shared") / F.col("shingles") >= self.similarity.threshold)
+
     def _confirmed(self, visits: DataFrame, residents: DataFrame) -> DataFrame:
         """Those ``visits`` (node, label) in which the node is a near duplicate of a resident with that label."""
         seats = visits.withColumn("guest", F.lit(True)).unionByName(residents.withColumn("guest", F.lit(False)))
