@@ -20,7 +20,7 @@ CALIBRATION_PAIRS = 1000
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The unscaled Walsh-Hadamard transform along the first axis, whose length n is a power of two, in n log n steps."""
+    """The unscaled Walsh-Hadamard transform along the first axis, of a length n = 2^k, in n log n steps."""
     half = len(columns) // 2
     for _ in range(half.bit_length()):
         mixed = np.empty(columns.shape, columns.dtype)

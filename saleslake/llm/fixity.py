@@ -37,7 +37,7 @@ def merkle_trees(records: DataFrame) -> DataFrame:
     A node has its ``replica``, ``archive`` and ``level``, the ``offset`` at which it starts and its ``digest``, which
     covers the level and each child's offset and digest in order. Trees are small, and can be kept to audit against.
     """
-    levels = [records.select("replica", "archive", F.lit(0).alias("level"), "offset", "digest", "length", "readable", "url")]
+    levels = [records.selectExpr("replica", "archive", "0 AS level", "offset", "digest", "length", "readable", "url")]
     for level in range(1, ROOT_LEVEL + 1):
         child = F.concat(F.lpad(F.hex("offset"), 16, "0"), F.hex("digest"))
         digest = F.unhex(F.sha2(F.concat_ws(" ", F.lit(level), F.sort_array(F.collect_set(child))), 256))

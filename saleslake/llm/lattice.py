@@ -82,7 +82,8 @@ class Lattice:
         """For each edge, the share of its word's probability that runs through it."""
         forward = self._forward(log_chances)
         backward = self._sweep(log_chances, self._lasts, self._ends, self._starts, self._steps[::-1])
-        return np.exp(forward[self._starts] + log_chances + backward[self._ends] - forward[self._lasts][self.edge_words])
+        through_edge = forward[self._starts] + log_chances + backward[self._ends]
+        return np.exp(through_edge - forward[self._lasts][self.edge_words])
 
     def _forward(self, log_chances: np.ndarray) -> np.ndarray:
         return self._sweep(log_chances, self._firsts, self._starts, self._ends, self._steps)

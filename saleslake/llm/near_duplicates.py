@@ -100,7 +100,7 @@ class Similarity:
         return common / (np.bincount(rows)[:, None] + np.bincount(other_rows) - common)
 
     def screen(self, guests: pa.RecordBatch, hosts: pa.RecordBatch, meet: np.ndarray) -> Columns:
-        """Each ``node`` with the ``label`` of every larger group in which some text may be similar enough to its own."""
+        """Each ``node`` with the ``label`` of every larger group in which some text may be similar enough."""
 
         def both(column: str) -> tuple[np.ndarray, np.ndarray]:
             return guests[column].to_numpy()[:, None], hosts[column].to_numpy()

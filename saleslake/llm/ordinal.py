@@ -47,7 +47,8 @@ def fit_cumulative_link(
     floors = np.concatenate([[-np.inf], np.full(top_grade - 1, 1e-3), np.zeros(features.shape[1])])
     mean, mean_square = np.zeros((2, len(parameters)))
     for step in range(1, steps + 1):
-        by_threshold, by_weight = loss_gradients(features, grades, parameters[top_grade:], parameters[:top_grade].cumsum())
+        gaps, weights = np.split(parameters, [top_grade])
+        by_threshold, by_weight = loss_gradients(features, grades, weights, gaps.cumsum())
         gradient = np.concatenate([by_threshold[::-1].cumsum()[::-1], by_weight + penalty])
         mean += (1 - GRADIENT_DECAY) * (gradient - mean)
         mean_square += (1 - SQUARE_DECAY) * (gradient**2 - mean_square)

@@ -77,7 +77,8 @@ class PieceCodec:
         ids, self.size, self.unknown = vocabulary.ids, vocabulary.size, vocabulary.unknown
         self.byte_ids = vocabulary.byte_ids
         probe = " Ａﬁ\t  b "
-        if self.unknown in self.byte_ids or vocabulary.processor.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):
+        normalises = vocabulary.processor.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK)
+        if normalises or self.unknown in self.byte_ids:
             raise ValueError("Lossless encoding needs a model with byte fallback that leaves text as it is.")
 
         self.symbol_of = np.full(maxunicode + 1, self.unknown, np.int32)

@@ -29,7 +29,7 @@ def chosen_rows(documents: DataFrame, key: Column, choices: DataFrame, order: Se
 
 
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame], added: Sequence[str]) -> DataFrame:
-    """``step(documents)`` without the columns that it ``added``. Columns that had these names before stay as they were."""
+    """``step(documents)`` without the columns that it ``added``. Earlier columns of these names stay as they were."""
     aside = {name: unused_name(documents, f"own_{name.lower()}") for name in documents.columns if name.lower() in added}
     back = {temporary: name for name, temporary in aside.items()}
     return step(documents.withColumnsRenamed(aside)).drop(*added).withColumnsRenamed(back)

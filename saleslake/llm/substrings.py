@@ -30,6 +30,7 @@ FLANKED_SEED = (
     "doc_id long, row_hash long, anchor long, anchor_at int, parts long, before array<long>, after array<long>"
 )
 MATCH = "doc_id long, row_hash long, start int, end int, source_id long, source_start int, anchor long, passage long"
+CUT = "text string, n_words long, n_removed long"
 REPEAT_COLUMNS = ["doc_id", "row_hash", "start", "end", "source_id", "source_start"]
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -47,8 +48,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, **search: int) ->
         F.collect_list(F.struct("start", "end")).alias(spans)
     )
     marked = documents.join(cuts, (F.col("doc_id") == F.col(doc_id)) & (_row_hash() == F.col(row_hash)), "left")
-    cut = with_computed(marked, _cut, "text string, n_words long, n_removed long", text=valid_text(), spans=F.col(spans))
-    return cut.drop(doc_id, row_hash, spans)
+    return with_computed(marked, _cut, CUT, text=valid_text(), spans=F.col(spans)).drop(doc_id, row_hash, spans)
 
 
 def maximal_repeats(documents: DataFrame, min_words: int = 50, anchor_words: int = 20, crowd: int = 256) -> DataFrame:

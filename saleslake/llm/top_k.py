@@ -82,7 +82,7 @@ class SortedLists:
             self.stretches.append(_Stretch(entries, unread, rest.min(0, initial=0), rest.max(0, initial=0)))
 
     def best(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """Query, row and score of each query's ``k`` best ``allowed`` rows, and the stretches read to single them out."""
+        """Query, row and score of each query's ``k`` best ``allowed`` rows, and the number of stretches needed."""
         rows, contending = np.arange(self.size), allowed
         seen = np.zeros(allowed.shape, queries.dtype)
         read = 0

@@ -61,7 +61,8 @@ class ByteTokenizer:
         runs = WHITE_RUN.finditer(text) if len(text) > LONG_RUN else []
         cuts = [run.end() - 1 for run in runs if len(run[0]) > LONG_RUN and run.end() < len(text)]
         parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)]))
-        return self._sizes[np.concatenate([self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])]
+        tokens = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        return self._sizes.take(np.concatenate(tokens))
 
 
 @lru_cache(maxsize=2)

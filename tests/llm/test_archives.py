@@ -56,7 +56,7 @@ def test_odd_pages_come_back_from_valid_archives_despite_a_failed_task(spark, tm
             raise OSError("made-up loss of an executor")
 
     long, nested = random.Random(1).randbytes(3_000_000).hex(), "é\r\n\r\nWARC/1.1\r\n\r\n"
-    pages = [(None, None, None), (1, "http://a/é b\r\nX: y", ""), (2, "http://b", nested), (2, "http://b", nested), (3, "http://c", long)]
+    pages = [(None, None, None), (1, "http://a/é b\r\nX: y", ""), *[(2, "http://b", nested)] * 2, (3, "http://c", long)]
     rows, folder = rows_of(spark, PAGES, pages).mapInArrow(dies_at_first, PAGES), tmp_path / "odd [é] 100%"
     written = write_warc(with_clashing(rows, "archive", "offset"), str(folder), at("10:00"))
     records = read_warc(spark, str(folder))

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import chain
+from itertools import chain, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -75,5 +75,5 @@ def test_each_guest_meets_each_host_once_and_a_hot_key_is_split(spark):
     with Scratch(spark) as scratch:
         tiled = with_blocks(rows_of(spark, "key long, node long, guest boolean, host boolean", seats), scratch, 20)
         met = tuples(compare_in_tiles(tiled, pairs, "guest long, host long, size long"))
-    expected = [(guest, host) for guest in range(240) for host in range(240) if guest % 3 and host % 2 and guest != host]
+    expected = [(guest, host) for guest, host in permutations(range(240), 2) if guest % 3 and host % 2]
     assert Counter(row[:2] for row in met) == Counter(expected) and max(row[2] for row in met) < 40 * 40

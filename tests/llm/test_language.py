@@ -67,7 +67,8 @@ def test_ties_go_to_the_first_name_and_nothing_learned_gives_no_language(spark):
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):
-    documents, found = spark.read.parquet(f"{sample_dir}/documents.parquet"), as_table(document_languages(spark, sample_dir))
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    found = as_table(document_languages(spark, sample_dir))
     truth, rows = dict(in_order(documents, "doc_id", "lang")), tuples(found)
     assert [row[:2] for row in rows] == [(doc_id, crc32(b"%d" % doc_id) % 3 == 1) for doc_id in sorted(truth)]
     assert np.mean([truth[doc_id] == predicted for doc_id, held_out, predicted, _ in rows if held_out]) >= 0.99

@@ -52,7 +52,8 @@ def test_draws_fill_each_budget_with_permuted_blocks(spark):
         assert own["source_offset"].tolist() == (own["n_tokens"].cumsum() - own["n_tokens"]).tolist()
         epochs = [one for _, one in own.groupby("epoch")]
         assert all(sorted(one["doc_id"]) == [row[0] for row in SKEWED if row[3] == source] for one in epochs[:-1])
-        assert all(one["doc_id"].is_unique and one["block"].diff().ne(0).sum() == one["block"].nunique() for one in epochs)
+        assert all(one["doc_id"].is_unique for one in epochs)
+        assert all(one["block"].diff().ne(0).sum() == one["block"].nunique() for one in epochs)
         assert len({tuple(one["block"].unique()) for one in epochs}) == len(epochs)
     assert draws.groupby("source")["epoch"].max().to_dict() == {"books": 2, "news": 1, "web": 0}
 
@@ -68,7 +69,8 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    drawn = [(1, "a b", None, None), (1, "other", None, "web"), (4, "word " * 200_000, None, "web"), (None, "c", None, None)]
+    long = "word " * 200_000
+    drawn = [(1, "a b", None, None), (1, "other", None, "web"), (4, long, None, "web"), (None, "c", None, None)]
     rows = [*drawn, drawn[0], (2, None, None, "void"), (3, "", None, "web")]
     documents = with_clashing(documents_of(spark, rows), "weight", "epoch", "n_tokens", "progress", "row_key")
     mixed = mix_documents(documents, MixTarget(entropy=0))

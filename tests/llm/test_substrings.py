@@ -38,7 +38,8 @@ def assert_exact(spark, rows: list[tuple], length: int, **search: int) -> None:
 def test_texts_of_three_words_repeat_in_every_possible_way(spark, anchor_words, crowd):
     chance = random.Random(anchor_words)
     rows = [(chance.randrange(-50, 150), " ".join(words(chance.randrange(60), seed, 3))) for seed in range(150)]
-    assert_exact(spark, [*rows, *rows[:5], (None, rows[9][1]), (500, "w0 " * 300)], 8, anchor_words=anchor_words, crowd=crowd)
+    rows += [*rows[:5], (None, rows[9][1]), (500, "w0 " * 300)]
+    assert_exact(spark, rows, 8, anchor_words=anchor_words, crowd=crowd)
 
 
 def test_a_repeat_is_found_although_its_anchors_first_occur_elsewhere(spark):
@@ -63,7 +64,7 @@ def test_repeats_are_maximal_and_point_at_their_source(spark):
 
 
 def test_layout_and_other_columns_survive_the_cut(spark):
-    rows = [(1, "x a b c y", "en"), (2, " keep\tthis\n a  b\nc \n and\n\nthis ", "fr"), (3, None, None), (4, "a b c", "de")]
+    rows = [(1, "x a b c y", "en"), (2, " keep\tthis\n a  b\nc \n and\n\nthis ", "fr"), (3, None), (4, "a b c", "de")]
     documents = with_clashing(documents_of(spark, rows), "row_hash", "spans", "start", "n_words", "computed")
     cleaned = remove_repeats(documents, 3)
     assert cleaned.columns == [*documents.columns, "n_removed"]

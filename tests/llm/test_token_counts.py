@@ -44,7 +44,8 @@ def test_overlapping_sections_get_what_the_rule_gives_token_by_token(spark, toke
 
 
 def test_a_token_that_spans_two_fields_is_counted_once(spark):
-    text, sections = joined_fields({"stem": F.lit("inter"), "gap": F.lit(None), "rest": F.lit("national")}, separator="")
+    fields = {"stem": F.lit("inter"), "gap": F.lit(None), "rest": F.lit("national")}
+    text, sections = joined_fields(fields, separator="")
     counted = attribute_tokens(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text")), sections)
     assert in_order(counted, "name", "tokens", "crossing") == [("stem", 0, 1), ("gap", 0, 0), ("rest", 1, 1)]
 

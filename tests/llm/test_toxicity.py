@@ -50,13 +50,16 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
 def test_given_grades_are_learned_and_odd_rows_do_no_harm(spark):
     examples = [(number, remark(number % 4, number)) for number in range(400)]
     documents = documents_of(spark, [*examples, examples[1], (None, "snerd"), (400, None), (401, "")])
-    labels = [(number, number % 4) for number in range(400)] + [(None, 3), (3, 0), (4, None), (400, 0), (401, -1), (999, 2)]
-    model = SeverityModel.fit(with_clashing(documents, "grade", "columns"), rows_of(spark, LABELS, labels), max_examples=300)
+    odd_labels = [(None, 3), (3, 0), (4, None), (400, 0), (401, -1), (999, 2)]
+    labels = rows_of(spark, LABELS, [(number, number % 4) for number in range(400)] + odd_labels)
+    model = SeverityModel.fit(with_clashing(documents, "grade", "columns"), labels, max_examples=300)
     assert (np.diff(model.thresholds) > 0).all() and len(model.thresholds) == 3
 
-    unseen = [remark(grade, -grade) for grade in range(4)] + [" ".join(FILLER * 20_000) + " VRAXHEAD!", "vraxes", *ODD_TEXTS]
+    buried, inflected = " ".join([*FILLER * 20_000, "VRAXHEAD!"]), "vraxes"
+    unseen = [*(remark(grade, 1000) for grade in range(4)), buried, inflected, *ODD_TEXTS]
     scored = model.score(with_clashing(documents_of(spark, enumerate(unseen)), "toxic", "grade"))
-    _, grades, toxic, expected, chances = zip(*tuples(scored, "doc_id", "grade", "toxic", "expected_severity", "grade_chances"))
+    rows = tuples(scored, "doc_id", "grade", "toxic", "expected_severity", "grade_chances")
+    _, grades, toxic, expected, chances = zip(*rows)
     assert grades[:5] == (0, 1, 2, 3, 3) and toxic[1:] == (True,) * 5 + (False,) * len(ODD_TEXTS)
     assert np.sum(chances, axis=1) == pytest.approx(1) and np.dot(chances, range(4)) == pytest.approx(expected)
 
@@ -74,6 +77,7 @@ def test_the_query_finds_toxic_documents_whose_labels_it_never_saw(spark, sample
     labels.where(~is_held_out).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     scored = toxicity_severity(spark, str(tmp_path))
-    judged = as_table(scored.join(labels.where(is_held_out).selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")).to_pandas()
+    held_out = labels.where(is_held_out).selectExpr("doc_id", "toxic = 1 AS truth")
+    judged = as_table(scored.join(held_out, "doc_id")).to_pandas()
     assert judged["toxic"][judged["truth"]].mean() >= 0.8 and judged["toxic"][~judged["truth"]].mean() <= 0.02
     assert set(values(scored, "grade")) == {0, 1, 2, 3}
