@@ -1,5 +1,7 @@
 """Sales to JSON messages and back. Decoding works on batches and streams alike and never fails on bad input."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -41,24 +43,26 @@ def message_text() -> Column:
 def with_json_object(messages: DataFrame, name: str, text: Column, kind: DataType) -> DataFrame:
     """Add the column ``name``: ``text`` read as a struct or map, or null unless it is exactly one JSON object.
 
-    Spark's parser ignores whatever trails an object. So the text is parsed as the first item of an array, and counts
-    only if an end mark is the second and last. Emitting that array from a generator keeps later filters from being
+    Spark's parser ignores whatever trails an object, and takes a syntax error inside one for a single bad field. So
+    the text, put in brackets, must be a well-formed array of one item. As a text could close these brackets itself,
+    it must also be seen to run up to an end mark. Emitting the result from a generator keeps later filters from being
     pushed below it, where each of them would parse the message again.
     """
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     marked = F.concat(F.lit("["), text, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
-    parsed = F.from_json(marked, ArrayType(kind), _STRICT_JSON)
+    parsed = F.when(is_one_value, F.from_json(marked, ArrayType(kind), _STRICT_JSON))
     items = F.col(name)
     is_sole_object = (F.size(items) == 2) & (F.get(items, 1)["timestamp"] == _END_MARK)
     with_items = messages.withColumn(name, F.explode_outer(F.array(parsed)))
     return with_items.withColumn(name, F.when(is_sole_object, F.get(items, 0)))
 
 
-def parse_sales(messages: DataFrame, payload: StructType = PAYLOAD) -> DataFrame:
-    """One row of payload fields per message.
+def parse_sales(messages: DataFrame, payload: StructType = PAYLOAD, kept: Sequence[str] = ()) -> DataFrame:
+    """One row of payload fields per message, followed by the message's own columns that are to be ``kept``.
 
     A missing or mistyped field is null and the others survive. A message that is no JSON object gives all nulls.
     """
-    return with_json_object(messages, "sale", message_text(), payload).select("sale.*")
+    return with_json_object(messages, "sale", message_text(), payload).select("sale.*", *kept)
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Encoding, decoding and validating messages. The broken messages here are made up for the tests."""
 
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,6 +33,9 @@ NOT_ONE_OBJECT = [
     message() + message(),
     message() + b"," + message(),
     message() + b"," + message(timestamp="end of message"),
+    message() + b',{"timestamp":"end of message"}] junk',
+    message() + b"] junk",
+    b'{"vente_id":1,"pays":"Nord\t,"montant":5}',
     message() + b",null]",
     message() + b",null] and more",
     b'{"vente_id": 1, "pays": "\xff\xfe"}',
@@ -43,6 +47,25 @@ def test_anything_but_one_json_object_gives_one_row_of_nulls(spark):
     assert dict(zip(NOT_ONE_OBJECT, rows, strict=True)) == dict.fromkeys(NOT_ONE_OBJECT, (None,) * len(PAYLOAD))
 
 
+def test_randomly_damaged_messages_are_objects_exactly_if_python_finds_them_so(spark):
+    def is_object(text: bytes) -> bool:
+        try:
+            return isinstance(json.loads(text.decode()), dict)
+        except ValueError:
+            return False
+
+    chance, damaged = random.Random(11), []
+    for _ in range(20_000):
+        text = bytearray(message(livraison={"colis": [1, None]}))
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(text))
+            noise = chance.choices(b"{}[]:,\"'\\ \t\n0.-ex\xff", k=chance.randint(0, 2))
+            text[place : place + chance.randint(0, 2)] = noise
+        damaged.append(bytes(text))
+    reasons = tuples(validate_messages(messages_of(spark, *damaged)), "value", "reason")
+    assert [text for text, reason in reasons if is_object(text) == (reason == "not_json_object")] == []
+
+
 def test_an_unfit_number_is_null_and_the_other_fields_survive(spark):
     unfit = [
         ("vente_id", "abc"),
