@@ -5,33 +5,41 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.times import DAY, HOUR, midnight, period_number
-from saleslake.operators.revenue import hourly_series
+from saleslake.functions.times import DAY, EPOCH, HOUR, micros, midnight, period_number
 
 
-def hourly_forecast(bronze: DataFrame, first_day: date, history_weeks: int = 8) -> DataFrame:
-    """Forecast the 168 hours from ``first_day`` on from earlier sales, beside the actual and last week's revenue.
+def hourly_forecast(bronze: DataFrame, first_day: date) -> DataFrame:
+    """Forecast the 168 hours from ``first_day`` on from all earlier sales, beside the actual and last week's revenue.
 
     An hour's forecast is the median revenue of its weekday times the median share of its clock hour. Medians pass
     over spikes and outages, and days without any sale are taken to be missing rather than quiet.
     """
-    span = first_day - 7 * history_weeks * DAY, first_day + 6 * DAY
-    series = hourly_series(bronze, *span, ca_horaire=F.sum("montant"), sales=F.count("*"))
-    day = period_number("heure", DAY)
-    same_day, same_weekday = Window.partitionBy(day), Window.partitionBy(F.pmod(day, 7))
-    same_hour = Window.partitionBy(F.pmod(period_number("heure", HOUR), 24))
-    is_history = F.col("heure") < midnight(first_day)
-    usable = F.col("usable")
+    first, day = (midnight(first_day) - EPOCH) // DAY, F.col("day")
+    sold = (
+        bronze.where(F.col("timestamp_event") < midnight(first_day + 7 * DAY))
+        .groupBy(period_number("timestamp_event", HOUR).alias("hour"))
+        .agg(F.sum("montant").alias("revenue"))
+        .groupBy(F.floor(F.col("hour") / 24).alias("day"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("hour", "revenue"))).alias("by_hour"),
+            F.zeroifnull(F.sum("revenue")).alias("day_total"),
+        )
+    )
+    reported = bronze.sparkSession.range(first - 7, first + 7, numPartitions=1).toDF("day")
+    usable, hour = (day < first) & F.isnotnull("by_hour"), F.col("hour")
+    same_weekday, same_hour = Window.partitionBy(F.pmod(day, 7)), Window.partitionBy(F.pmod(hour, 24))
     return (
-        series.withColumn("usable", is_history & (F.sum("sales").over(same_day) > 0))
-        .withColumn("day_total", F.sum("ca_horaire").over(same_day))
+        sold.join(reported, "day", "full")
         .withColumn("level", F.median(F.when(usable, F.col("day_total"))).over(same_weekday))
+        .withColumn("hour", F.explode(F.sequence(day * 24, day * 24 + 23)))
+        .withColumn("ca_horaire", F.zeroifnull(F.col("by_hour")[hour]))
         .withColumn("share", F.median(F.when(usable, F.try_divide("ca_horaire", "level"))).over(same_hour))
+        .withColumn("ca_week_before", F.lag("ca_horaire", 7).over(same_hour.orderBy(hour)))
+        .where(day >= first)
         .select(
-            "heure",
+            F.timestamp_micros(hour * micros(HOUR)).alias("heure"),
             "ca_horaire",
-            F.lag("ca_horaire", 7).over(same_hour.orderBy("heure")).alias("ca_week_before"),
+            "ca_week_before",
             F.greatest(F.col("level") * F.col("share"), F.lit(0.0)).alias("ca_forecast"),
         )
-        .where(~is_history)
     )

@@ -17,8 +17,9 @@ from saleslake.operators.bronze import latest_ingestion, timed_sales
 from saleslake.session import materialize
 
 HORIZON_DAYS = 14
-# Features look back this far at most, so that they mean the same however long the history is.
-MEMORY_DAYS = 28
+# Every past day counts, with a weight that halves in so many days. So features mean much the same for any history.
+HALF_LIFE_DAYS = 14
+RECENT_SPANS = (7, 14, 28)
 # The number of clients at which an activity class's own carry-over rate weighs as much as the overall one.
 CLASS_PRIOR = 20
 
@@ -41,6 +42,7 @@ def client_activity(bronze: DataFrame, cutoff: date) -> DataFrame:
     ]
     age = F.datediff(utc_date("as_of"), "day")
     is_past, is_outcome = age >= 1, age.between(1 - HORIZON_DAYS, 0)
+    weight = F.when(is_past, _weight_of_last(age) - _weight_of_last(age - 1))
 
     def spend_when(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("spend")))
@@ -51,10 +53,11 @@ def client_activity(bronze: DataFrame, cutoff: date) -> DataFrame:
         .agg(
             F.sum(F.when(is_past, F.col("sales"))).alias("nb_achats"),
             F.max(F.when(is_past, F.col("last"))).alias("last_sale"),
-            F.least(F.max(age), F.lit(MEMORY_DAYS)).alias("known_days"),
+            F.max(age).alias("known_days"),
             F.count_if(is_past).alias("active_days"),
-            *(F.count_if(age.between(1, span)).alias(f"active_in_{span}") for span in (7, 14, MEMORY_DAYS)),
-            spend_when(age.between(1, MEMORY_DAYS)).alias("spend_recent"),
+            *(F.count_if(age.between(1, span)).alias(f"active_in_{span}") for span in RECENT_SPANS),
+            sum_or_zero(weight * F.col("spend")).alias("weighted_spend"),
+            spend_when(is_past).alias("spend_ever"),
             spend_when(age.between(1, HORIZON_DAYS)).alias("spend_before"),
             F.max(is_outcome).alias("bought_again"),
             spend_when(is_outcome).alias("spend_actual"),
@@ -62,17 +65,20 @@ def client_activity(bronze: DataFrame, cutoff: date) -> DataFrame:
     )
     idle_days = (F.unix_micros("as_of") - F.unix_micros("last_sale")) / micros(DAY)
     known = activity.where(F.isnotnull("last_sale"))
-    return materialize(known.withColumn("idle_days", F.least(idle_days, F.lit(MEMORY_DAYS))))
+    return materialize(known.withColumn("idle_days", idle_days))
+
+
+def _weight_of_last(days: Column) -> Column:
+    """The share of all the past's weight that lies on its last ``days``."""
+    return 1 - F.pow(0.5, days / HALF_LIFE_DAYS)
 
 
 def repeat_purchase_probabilities(bronze: DataFrame, cutoff: date) -> DataFrame:
     """For each client known before ``cutoff``, the chance of a sale in the next two weeks, and whether one came."""
     signals = [
         "idle_days",
-        "known_days",
-        "active_in_7",
-        "active_in_14",
-        f"active_in_{MEMORY_DAYS}",
+        _weight_of_last(F.col("known_days")) * HALF_LIFE_DAYS,
+        *(f"active_in_{span}" for span in RECENT_SPANS),
         F.col("nb_achats") / F.col("active_days"),
     ]
     activity = client_activity(bronze, cutoff).withColumns(
@@ -91,29 +97,30 @@ def repeat_purchase_probabilities(bronze: DataFrame, cutoff: date) -> DataFrame:
 def spend_forecast(bronze: DataFrame, cutoff: date) -> DataFrame:
     """For each client known before ``cutoff``, its expected spend in the next two weeks beside the actual one.
 
-    Clients are classed by how often and how lately they bought. The model is the share of their recent pace of
-    spending that each class kept up last time. Being a ratio of sums, it gets totals right and is not thrown off by
-    a few very large clients, as a least-squares fit would be. A client without a sale in four weeks has no pace,
-    and is expected to spend nothing.
+    Clients are classed by how often and how lately they bought. The model is the share of their pace of spending that
+    each class kept up last time. Being a ratio of sums, it gets totals right and is not thrown off by a few very large
+    clients, as a least-squares fit would be. The pace comes from all of a client's sales and never fades to nothing,
+    so dormant clients form classes of their own, and are expected to spend what such clients came back with.
     """
-    daily_pace = F.greatest("spend_recent", F.lit(0)) / F.greatest("known_days", F.lit(HORIZON_DAYS))
+    known_days = F.greatest("known_days", F.lit(HORIZON_DAYS))
+    lately, ever = F.col("weighted_spend") / _weight_of_last(known_days), F.col("spend_ever") / known_days
+    daily_pace = F.greatest((lately + ever) / 2, F.lit(0))
     classes = {
-        "frequency_class": F.floor(F.log2(F.col(f"active_in_{MEMORY_DAYS}") + 1)),
-        "idle_weeks": F.floor(F.col("idle_days") / 7),
+        "frequency_class": F.floor(F.log2(F.col(f"active_in_{RECENT_SPANS[-1]}") + 2)),
+        "idle_class": F.floor(F.log2(F.col("idle_days") / 7 + 1)),
     }
     activity = client_activity(bronze, cutoff).withColumns({"at_same_pace": daily_pace * HORIZON_DAYS, **classes})
     training = activity.where(F.col("for_training") & (F.col("at_same_pace") > 0))
-    spent, paced = training.agg(sum_or_zero("spend_actual"), sum_or_zero("at_same_pace")).first()
-    overall = spent / paced if paced > 0 else 1.0
-
-    own = F.sum("spend_actual") / F.sum("at_same_pace")
-    carry_over = (F.count("*") * own + CLASS_PRIOR * overall) / (F.count("*") + CLASS_PRIOR)
-    rates = training.groupBy(*classes).agg(carry_over.alias("carry_over"))
+    own = (F.sum("spend_actual") / F.sum("at_same_pace")).alias("own")
+    learned = materialize(training.groupBy(*classes).agg(own, F.count("*").alias("clients")))
+    overall = learned.agg(F.coalesce(F.percentile("own", 0.5, F.col("clients")), F.lit(1.0))).first()[0]
+    carry_over = (F.col("clients") * F.col("own") + CLASS_PRIOR * overall) / (F.col("clients") + CLASS_PRIOR)
+    rates = learned.select(*classes, carry_over.alias("carry_over"))
 
     expected = F.col("at_same_pace") * F.coalesce("carry_over", F.lit(overall))
     return (
         activity.where(~F.col("for_training"))
-        # There are at most five classes of each kind.
+        # Both kinds of class are logarithms, so there are a few dozen at most.
         .join(F.broadcast(rates), list(classes), "left")
         .select("client_id", "spend_before", "spend_actual", F.greatest(expected, F.lit(0.0)).alias("spend_predicted"))
     )

@@ -3,16 +3,15 @@
 Products get a short vector of tastes: the leading eigenvectors of the normalised matrix that says how often two
 products share a buyer. They are found by subspace iteration, which only ever sums vectors per client and per product.
 The matrix itself is never formed, and a product that everyone buys is summed in each task before the shuffle.
+
+No client is scored against the whole catalogue. Products are ranked once for each direction of each taste, and once by
+their number of buyers. A client's candidates come from the top of the rankings of its own strongest tastes.
 """
 
-import math
-from collections.abc import Iterator
 from datetime import date
-from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.times import midnight
@@ -24,14 +23,18 @@ TASTES = [f"taste_{number}" for number in range(16)]
 PASSES = 3
 # Added to a product's number of buyers, so that one or two purchases do not pass for a strong taste.
 BUYER_PRIOR = 3
-# Products are scored in shelves of about this many, which bounds each broadcast at some 14 MB.
-PRODUCTS_PER_SHELF = 100_000
-# The most scores that a task holds in memory at once.
-SCORES_AT_ONCE = 4_000_000
+# The rankings that a client draws on, besides that of the best sellers.
+STRONGEST_TASTES = 3
+BEST_SELLERS = 2 * len(TASTES)
+# Sums differ in their last digits with the order of their terms, which must not decide a tie.
+DECIMALS = 10
 
 
 def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """For each client with sales before ``cutoff``, the best ``count`` of all products sold by then that it lacks."""
+    """For each client with sales before ``cutoff``, ``count`` of the products sold by then that it lacks, best first.
+
+    Each ranking is read far enough to hold that many products beyond those the client owns. Ties go to the lower id.
+    """
     purchases = materialize(
         timed_sales(bronze, "client_id", "produit_id")
         .where(F.col("timestamp_event") < midnight(cutoff))
@@ -44,15 +47,49 @@ def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> Data
         .groupBy("client_id")
         .agg(F.collect_list("produit_id").alias("owned"), F.array(*map(F.avg, TASTES)).alias("tastes"))
     )
-    nb_shelves = max(1, math.ceil(products.count() / PRODUCTS_PER_SHELF))
-    offers = products.select("produit_id", *((F.col(name) / F.col("weight")).alias(name) for name in TASTES))
-    shelves = [offers.where(F.pmod(F.xxhash64("produit_id"), nb_shelves) == shelf) for shelf in range(nb_shelves)]
-    clients = materialize(clients) if nb_shelves > 1 else clients
-    best = reduce(DataFrame.union, (_best_on_shelf(clients, shelf, count) for shelf in shelves))
+    strongest = F.slice(F.sort_array(_directions(F.col("tastes")), asc=False)["ranking"], 1, STRONGEST_TASTES)
+    wanted = (
+        clients.withColumn("ranking", F.explode(F.array_append(strongest, BEST_SELLERS)))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size("owned") + count)))
+        .select("client_id", "owned", "tastes", _slot())
+    )
+    offered = lookup(wanted, _rankings(products), "slot", "inner").where("NOT array_contains(owned, produit_id)")
+    score = F.expr(" + ".join(f"tastes[{number}] * {name}" for number, name in enumerate(TASTES)))
+    scored = offered.select("client_id", "produit_id", _rounded(score).alias("score"))
+    best = scored.repartition("client_id").distinct()
     place = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
     return best.select("client_id", place.alias("row_no"), "produit_id", "score").where(F.col("row_no") <= count)
 
 
+def _rankings(products: DataFrame) -> DataFrame:
+    """Each product, with its appeal to each taste, at its ``slot`` in each of its rankings."""
+    popularity = F.struct((1 / F.col("weight")).alias("strength"), F.lit(BEST_SELLERS).alias("ranking"))
+    listed = products.withColumn("appeal", F.array(*(F.col(name) / F.col("weight") for name in TASTES))).select(
+        "produit_id", "appeal", F.inline(F.array_append(_directions(F.col("appeal")), popularity))
+    )
+    place = F.row_number().over(Window.partitionBy("ranking").orderBy(F.desc("strength"), "produit_id"))
+    appeal = (F.col("appeal")[number].alias(name) for number, name in enumerate(TASTES))
+    return materialize(listed.withColumn("place", place).select(_slot(), "produit_id", *appeal))
+
+
+def _directions(vector: Column) -> Column:
+    """For each taste, its ``strength`` in ``vector`` and the ``ranking`` for its sign."""
+
+    def direction(value: Column, number: Column) -> Column:
+        ranking = 2 * number + (_rounded(value) > 0).cast("int")
+        return F.struct(F.abs(_rounded(value)).alias("strength"), ranking.alias("ranking"))
+
+    return F.transform(vector, direction)
+
+
+def _slot() -> Column:
+    return (F.col("place").cast("bigint") * (BEST_SELLERS + 1) + F.col("ranking")).alias("slot")
+
+
+def _rounded(value: Column) -> Column:
+    return F.rint(value * 10**DECIMALS) / 10**DECIMALS
+
+
 def _learn_tastes(purchases: DataFrame) -> DataFrame:
     """Per product, a ``weight`` that discounts its popularity, and tastes whose products approximate the matrix."""
     weight = 1 / F.sqrt(F.count("*") + BUYER_PRIOR)
@@ -95,31 +132,3 @@ def _orthogonal(products: DataFrame, by_strength: bool) -> DataFrame:
     rotation = directions / (np.sqrt(lengths) if by_strength else lengths)
     blends = (" + ".join(f"{factor:.17e} * {old}" for factor, old in zip(column, TASTES)) for column in rotation.T)
     return products.withColumns({name: F.expr(blend) for name, blend in zip(TASTES, blends)})
-
-
-def _best_on_shelf(clients: DataFrame, shelf: DataFrame, count: int) -> DataFrame:
-    """Each client's ``count`` best products of one shelf, by a matrix product inside the task that holds the client."""
-    offered = shelf.toPandas().sort_values("produit_id")
-    shared = clients.sparkSession.sparkContext.broadcast((offered["produit_id"].to_numpy(), offered[TASTES].to_numpy()))
-    step = max(1, SCORES_AT_ONCE // max(len(offered), 1))
-    keep = min(count, len(offered))
-
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, vectors = shared.value
-        for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-            scores = np.stack(part["tastes"].to_list()) @ vectors.T
-            owners = np.repeat(np.arange(len(part)), part["owned"].map(len))
-            owned = pd.Index(ids).get_indexer(np.concatenate(part["owned"].to_list()))
-            scores[owners[owned >= 0], owned[owned >= 0]] = -np.inf
-            top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-            found = pd.DataFrame(
-                {
-                    "client_id": np.repeat(part["client_id"].to_numpy(), keep),
-                    "produit_id": ids[top].ravel(),
-                    "score": np.take_along_axis(scores, top, axis=1).ravel(),
-                }
-            )
-            yield found[found["score"] > -np.inf]
-
-    scorable = clients if keep else clients.limit(0)
-    return scorable.mapInPandas(best, "client_id bigint, produit_id bigint, score double")

@@ -130,7 +130,22 @@ def test_one_large_comeback_does_not_inflate_the_forecast_of_every_dormant_clien
     dormant = [sale("2025-01-25 10:00", client_id=client) for client in range(10, 30)]
     forecast = spend_forecast(bronze_of(spark, *regulars, *comeback, *dormant), cutoff)
     predicted = dict(tuples(forecast, "client_id", "spend_predicted"))
-    assert [predicted[client] for client in (100, 10)] == [pytest.approx(1400, rel=0.01), 0]
+    assert predicted[100] == pytest.approx(1400, rel=0.01) and 0 < predicted[10] < 50
+
+
+@pytest.mark.parametrize("returning", [0, 100])
+def test_dormant_clients_are_expected_to_do_what_dormant_clients_did(spark, returning):
+    earlier = [sale("2024-11-01 10:00", client_id=client) for client in range(200)]
+    comebacks = [sale("2025-02-20 10:00", client_id=client, montant=80.0) for client in range(returning)]
+    sales = bronze_of(spark, *earlier, *comebacks, sale("2024-11-15 10:00", client_id=999))
+    predicted = dict(tuples(spend_forecast(sales, date(2025, 3, 3)), "client_id", "spend_predicted"))
+    assert predicted[999] == pytest.approx(80 * returning / 200)
+
+
+def test_sales_of_a_year_ago_shape_the_hourly_forecast(spark):
+    start = at("00:00")
+    hours = hourly_forecast(bronze_of(spark, sale(start - 364 * DAY + 9 * HOUR, montant=70.0)), start.date())
+    assert tuples(hours.where("ca_forecast > 0"), "heure", "ca_forecast") == [(start + 9 * HOUR, 70.0)]
 
 
 def test_the_hourly_forecast_beats_the_week_before(spark, sample_dir):
@@ -177,7 +192,7 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     assert hits >= 1.1 * plain_hits
 
 
-def test_recommendations_are_ranked_new_products_from_history_however_they_are_shelved(awkward, monkeypatch):
+def test_recommendations_are_ranked_new_products_from_history_however_they_are_joined(awkward, configure, request):
     cutoff = start_of_last_horizon(awkward)
     owned = owned_products(before(awkward, cutoff))
     sold = set().union(*owned.values())
@@ -188,9 +203,16 @@ def test_recommendations_are_ranked_new_products_from_history_however_they_are_s
         assert len(set(products)) == len(products) and set(products) <= sold - own
         assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
 
-    monkeypatch.setattr(recommendations, "PRODUCTS_PER_SHELF", 15)
+    request.getfixturevalue("nothing_fits_a_broadcast")
+    configure({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     blind = tuples(recommendations.recommend_products(before(awkward, cutoff), cutoff))
-    assert [row[3] for row in blind] == pytest.approx([row[3] for row in rows], abs=1e-6)
+    assert blind == [pytest.approx(row, abs=1e-6) for row in rows]
+
+
+def test_tied_recommendations_go_to_the_lowest_ids(spark):
+    sales = bronze_of(spark, *(sale(client_id=number, produit_id=number) for number in range(40)))
+    offered = tuples(recommendations.recommend_products(sales, date(2025, 3, 4)), "client_id", "row_no", "produit_id")
+    assert offered == [(client, place + 1, place + (place >= client)) for client in range(40) for place in range(10)]
 
 
 def test_recommendations_follow_the_taste_of_similar_clients(spark):
