@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.baskets import frequent_pairs, stored_baskets
-from saleslake.session import write_out
+from saleslake.session import materialize, write_out
 
 # What one task works on: baskets that hold about this many products in all, and about this many candidate sets.
 PRODUCTS_PER_BAND = 500_000
@@ -35,11 +35,11 @@ def frequent_sets(bronze: DataFrame, min_baskets: int = 3, one_in: int = 2000) -
     by_size = {2: write_out(pairs)}
     while True:
         size = max(by_size) + 1
-        candidates = _one_larger(by_size[size - 1])
+        candidates = materialize(_with_frequent_subsets(_one_larger(by_size[size - 1]), by_size[size - 1]))
         nb_candidates = candidates.count()
         if not nb_candidates:
             break
-        counted = _count_in_baskets(candidates, nb_candidates, size, baskets.where(F.col("size") >= size))
+        counted = _count_in_baskets(candidates, nb_candidates, size, _in_play(baskets, candidates, size))
         by_size[size] = write_out(counted.where(F.col("nb_baskets") >= needed))
 
     return reduce(DataFrame.unionByName, by_size.values()).select(
@@ -65,6 +65,25 @@ def _one_larger(sets: DataFrame) -> DataFrame:
     )
 
 
+def _with_frequent_subsets(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``candidates`` that, whichever member is left out, are one of the frequent ``sets``."""
+    members = F.sort_array("members")
+    subsets = candidates.withColumn("subset", F.explode(F.transform(members, lambda one: F.array_remove(members, one))))
+    frequent = subsets.join(sets.select(members.alias("subset")), "subset", "semi")
+    return frequent.groupBy("members").count().where(F.col("count") == F.size("members")).drop("count")
+
+
+def _in_play(baskets: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """``baskets`` stripped to the products of some candidate, and only those that keep at least ``size`` of them.
+
+    Each of those products is in a fixed share of all baskets, so their number does not grow with the data.
+    """
+    wanted = [product for (product,) in candidates.select(F.explode("members")).distinct().collect()]
+    products = F.expr(f"filter(products, product -> product IN ({', '.join(f'{product}L' for product in wanted)}))")
+    stripped = baskets.where(F.col("size") >= size).withColumn("products", products)
+    return stripped.withColumn("size", F.size("products")).where(F.col("size") >= size)
+
+
 def _count_in_baskets(candidates: DataFrame, nb_candidates: int, size: int, baskets: DataFrame) -> DataFrame:
     """For each of the ``candidates``, which all have ``size`` members, the ``nb_baskets`` that contain it, if any do.
 
