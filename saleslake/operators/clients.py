@@ -121,9 +121,11 @@ def rfm_scores(bronze: DataFrame, today: date) -> DataFrame:
 def revenue_classes(bronze: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank the clients who spent anything, and class them A, B or C by the share of revenue held by those ahead."""
     order = [F.desc("cents"), F.asc("client_id")]
-    spend = timed_sales(bronze, "client_id").groupBy("client_id").agg(sum_in_cents("montant").alias("cents"))
+    # One client's cents are exact as a double. A hundred times those of all clients need not be.
+    cents = sum_in_cents("montant").cast("decimal(30,0)").alias("cents")
+    spend = timed_sales(bronze, "client_id").groupBy("client_id").agg(cents)
     clients = with_range_blocks(spend.where(F.col("cents") > 0), order)
-    total = clients.agg(F.sum("cents")).first()[0] or 1.0
+    total = F.lit(clients.agg(F.sum("cents")).first()[0] or 1)
     ranked = accumulate_before(
         clients, order=order, block=F.col("block"), sums={"clients_ahead": F.lit(1), "cents_ahead": F.col("cents")}
     )
@@ -131,9 +133,9 @@ def revenue_classes(bronze: DataFrame, a_percent: int = 80, b_percent: int = 95)
     revenue_class = F.when(100 * ahead < a_percent * total, "A").when(100 * ahead < b_percent * total, "B")
     return ranked.select(
         "client_id",
-        (F.col("cents") / 100).alias("total_depense"),
+        (F.col("cents").cast("double") / 100).alias("total_depense"),
         (F.col("clients_ahead") + 1).alias("row_no"),
-        ((ahead + F.col("cents")) / total).alias("cumulative_share"),
+        ((ahead + F.col("cents")).cast("double") / total).alias("cumulative_share"),
         revenue_class.otherwise("C").alias("revenue_class"),
     )
 

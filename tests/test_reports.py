@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from saleslake.functions.times import DAY, HOUR, SECOND
 from saleslake.operators import reports
+from saleslake.operators.clients import revenue_classes
 from saleslake.operators.silver import silver_aggregate, single_sale_windows
 from tests.builders import at, bronze_of, sale
 from tests.compare import assert_same, in_order, tuples, values
@@ -99,3 +100,10 @@ def test_no_sale_is_lost_or_repeated_on_the_way_to_a_report(spark, sales):
         assert sum(revenue or 0 for _, revenue in periods) == sum(row["montant"] or 0 for row in timed)
     for additive_report in (reports.top_revenue, reports.one_time_high_value):
         assert_same(additive_report(single_sale_windows(bronze)), additive_report(silver))
+
+
+@pytest.mark.parametrize(("last_amount", "last_class"), [(1e13, "B"), (1e13 + 0.01, "A")])
+def test_revenue_classes_are_exact_to_the_cent_at_any_total(spark, last_amount, last_class):
+    amounts = [2e13, 2e13, last_amount]
+    sales = bronze_of(spark, *(sale(client_id=client, montant=amount) for client, amount in enumerate(amounts)))
+    assert tuples(revenue_classes(sales), "client_id", "revenue_class") == [(0, "A"), (1, "A"), (2, last_class)]
