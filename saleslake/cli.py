@@ -89,6 +89,7 @@ OPTIONS = {
     "layout": {
         "--replace": {"action": "store_true", "help": "empty the tables if they exist"},
         "--mergeable": {"action": "store_true", "help": "lay Silver out by day, so that it can take upserts"},
+        "--traceable": {"action": "store_true", "help": "let Bronze keep each message's partition and offset"},
     },
     "days": {
         "--first-day": {"type": date.fromisoformat, "required": True},
@@ -101,7 +102,7 @@ OPTIONS = {
         "--now": {"type": instant, "help": "the end of the 24-hour trend (default: the current time)"},
         "--every": {"type": duration, "help": "refresh again and again, with this pause"},
     },
-    "version": {"--version": {"type": int, "help": "read this earlier version of the table reported on"}},
+    "version": {"--version": {"type": int, "help": "read this earlier version of a Delta table"}},
     "statement": {
         "statement": {"help": "the SQL text"},
         "--bronze": {"metavar": "PATH", "help": "the table behind ventes_bronze"},
@@ -109,6 +110,7 @@ OPTIONS = {
         "--as-of": {"type": instant, "help": "read Bronze as it stood at this moment"},
     },
     "table": {"--table": _location("any table")},
+    "ids": {"--ids": _location("Parquet with the ids to erase in the column client_id")},
     "size": {"--target-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20}},
     "limit": {"--before": {"type": date.fromisoformat, "required": True, "help": "the first date to keep"}},
     "analysis": {
@@ -129,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master (default: that of the Spark configuration)")
     parser.add_argument("--conf", **_settings("a Spark setting"))
     parser.add_argument("--table-format", choices=["parquet", "delta"], default="parquet")
-    parser.add_argument("--verbose", action="store_true", help="log each commit and each start of a stream")
+    parser.add_argument("--verbose", action="store_true", help="log each change to a table and start of a stream")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, groups) in COMMANDS.items():
         command = commands.add_parser(name, help=inspect.getdoc(action), description=inspect.getdoc(action))

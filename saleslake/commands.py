@@ -14,24 +14,28 @@ from pyspark.sql.streaming import StreamingQuery
 from saleslake.jobs import setup
 from saleslake.jobs.bronze import append_with_new_fields, archive_expired, merge_new_sales
 from saleslake.jobs.dashboard import refresh_dashboard, refresh_from_gold, register_bronze, register_silver
+from saleslake.jobs.erasure import erase_clients
 from saleslake.jobs.sales import publish_sales, upsert_directory
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.bronze import bronze_rows
 from saleslake.operators.silver import DEFAULT_RULES, WindowRules, reconcile
+from saleslake.operators.timeliness import message_lineage
 from saleslake.plans.catalog import named_queries
 from saleslake.sources.dataset import SalesDataset
 from saleslake.sources.delta import DeltaTable
-from saleslake.sources.tables import Delivery, FileTable, TableError, TransactionalTable
+from saleslake.sources.locations import literal_pattern
+from saleslake.sources.parquet import ParquetTable
+from saleslake.sources.tables import Delivery, FileTable, MutableTable, TableError
 from saleslake.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, Topic
-from saleslake.sources.versioned import VersionedTable
 from saleslake.streaming import live, runner, windows
 from saleslake.streaming.chain import Chain
 from saleslake.streaming.follow_ups import start_follow_ups
 from saleslake.streaming.gold import recount_gold, start_gold
 from saleslake.streaming.ingest import start_bronze, start_quarantine
+from saleslake.streaming.progress import recording_progress, stream_metrics
 
-# Enough to print a day of one-minute windows whole.
-PRINTED_ROWS = 2000
+# The most rows that Spark's printer accepts: reports, which have a row per window or per day, are printed whole.
+ALL_ROWS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -47,14 +51,22 @@ class Run:
             raise ArgumentError(None, f"This command needs --{option.replace('_', '-')}.")
         return getattr(self.options, option)
 
-    def table_at(self, path: str) -> TransactionalTable:
+    def table_at(self, path: str) -> MutableTable:
         """The table at ``path``, in the chosen format."""
-        return (DeltaTable if self.options.table_format == "delta" else VersionedTable)(self.spark, path)
+        return (DeltaTable if self.options.table_format == "delta" else ParquetTable)(self.spark, path)
 
-    def table(self, option: str) -> TransactionalTable:
+    def table(self, option: str) -> MutableTable:
         """The table at the path that ``option`` gives."""
         return self.table_at(self.needed(option))
 
+    def reported_table(self, option: str) -> MutableTable:
+        """Like ``table``, but in the earlier version that was asked for, if any."""
+        if self.options.version is None:
+            return self.table(option)
+        if self.options.table_format != "delta":
+            raise ArgumentError(None, "Only Delta tables keep earlier versions.")
+        return DeltaTable(self.spark, self.needed(option), self.options.version)
+
     def data(self) -> SalesDataset:
         """The folder of input tables."""
         return SalesDataset(self.spark, self.needed("data"))
@@ -133,8 +145,8 @@ def command(*option_groups: str) -> Callable:
 @command("bronze", "silver", "layout")
 def create_tables(run: Run) -> None:
     """Create Bronze and Silver, empty and typed."""
-    options = run.options
-    setup.create_tables(run.table("bronze"), run.table("silver"), replace=options.replace, mergeable=options.mergeable)
+    layout = {name: getattr(run.options, name) for name in ("replace", "mergeable", "traceable")}
+    setup.create_tables(run.table("bronze"), run.table("silver"), **layout)
 
 
 @command("data", "bronze")
@@ -159,7 +171,7 @@ def ingest(run: Run) -> None:
 @command("topic", "bronze", "output", "checkpoint", "trigger")
 def quarantine(run: Run) -> None:
     """Stream the topic's valid sales into Bronze and its other messages into a quarantine table."""
-    runner.run(start_quarantine(run.topic(), run.table("bronze"), run.table("output"), *run.schedule()))
+    runner.run(*start_quarantine(run.topic(), run.table("bronze"), run.table("output"), *run.schedule()))
 
 
 @command("bronze")
@@ -170,11 +182,17 @@ def status(run: Run) -> None:
 
 @command("bronze", "silver", "checkpoint", "window", "takeover", "trigger")
 def silver(run: Run) -> None:
-    """Wait for Bronze, stream it into Silver, and print the figures of the last batches at the end."""
+    """Wait for Bronze and stream it into Silver, recording the figures of every batch."""
     bronze = run.table("bronze")
     setup.await_bronze(bronze, run.options.wait)
-    query = windows.start_silver(bronze, run.table("silver"), *run.schedule(), run.rules(), run.options.since)
-    runner.stream_metrics(run.spark, runner.run(query)).show(PRINTED_ROWS, truncate=False)
+    with recording_progress(run.spark, run.options.checkpoint):
+        runner.run(windows.start_silver(bronze, run.table("silver"), *run.schedule(), run.rules(), run.options.since))
+
+
+@command("checkpoint", "result")
+def progress(run: Run) -> None:
+    """List the recorded batches of a stream, latest first: rows read, watermark, and windows closed or late."""
+    run.deliver(stream_metrics(run.spark, run.options.checkpoint).orderBy("batch_id", ascending=False))
 
 
 @command("silver", "gold", "checkpoint", "trigger")
@@ -186,15 +204,17 @@ def gold(run: Run) -> None:
         runner.run(start_gold(run.table("silver"), run.table("gold"), *run.schedule()))
 
 
-@command("topic", "bronze", "silver", "checkpoint", "window", "trigger")
+@command("topic", "bronze", "silver", "checkpoint", "start", "window", "trigger")
 def chain(run: Run) -> None:
-    """Create missing tables, and stream the whole topic through Bronze into Silver."""
-    both = Chain(run.topic(), run.table("bronze"), run.table("silver"), run.options.checkpoint, run.rules())
-    if run.options.once:
-        both.catch_up()
-    else:
-        with both.running(run.trigger()) as streams:
-            runner.run(*streams)
+    """Create missing tables, and stream the topic through Bronze into Silver."""
+    tables, from_end = (run.table("bronze"), run.table("silver")), run.options.start == "latest"
+    both = Chain(run.topic(), *tables, run.options.checkpoint, run.rules(), from_end)
+    with recording_progress(run.spark, both.silver_checkpoint):
+        if run.options.once:
+            both.catch_up()
+        else:
+            with both.running(run.trigger()) as streams:
+                runner.run(*streams)
 
 
 @command("refresh", "version")
@@ -203,9 +223,9 @@ def dashboard(run: Run) -> None:
     source, reports_of = ("gold", refresh_from_gold) if run.options.gold else ("silver", refresh_dashboard)
 
     def refresh() -> None:
-        for name, rows in reports_of(run.table(source), run.options.now, run.options.version).items():
+        for name, rows in reports_of(run.reported_table(source), run.options.now).items():
             print(name)
-            rows.show(PRINTED_ROWS, truncate=False)
+            rows.show(ALL_ROWS, truncate=False)
 
     while run.options.every:
         try:
@@ -222,19 +242,20 @@ def sql(run: Run) -> None:
     if run.options.bronze:
         register_bronze(run.table("bronze"), run.options.as_of)
     if run.options.silver:
-        register_silver(run.table("silver"), run.options.version)
+        register_silver(run.reported_table("silver"))
     run.deliver(run.spark.sql(run.options.statement))
 
 
 @command("analysis", "bronze", "output", "checkpoint", "window", "trigger")
 def stream(run: Run) -> None:
     """Stream Bronze into one of the live analyses."""
-    runner.run(ANALYSIS_STREAMS[run.options.name](run, run.table("bronze").read_stream()))
+    with recording_progress(run.spark, run.options.checkpoint):
+        runner.run(ANALYSIS_STREAMS[run.options.name](run, run.table("bronze").read_stream()))
 
 
 @command("bronze", "silver", "window", "handover")
 def rebuild(run: Run) -> None:
-    """Replace Silver by the windows of all of Bronze."""
+    """Replace Silver by the windows of all of Bronze, except those that its stream still holds open."""
     rebuild_silver(run.table("bronze").read(), run.table("silver"), run.rules(), run.options.before)
 
 
@@ -242,7 +263,7 @@ def rebuild(run: Run) -> None:
 def audit(run: Run) -> None:
     """Print, per day, the sales and revenue that Bronze has and Silver lacks."""
     days = reconcile(run.table("bronze").read(), run.table("silver").read(), run.rules())
-    days.orderBy("sale_date").show(PRINTED_ROWS, truncate=False)
+    days.orderBy("sale_date").show(ALL_ROWS, truncate=False)
 
 
 @command("bronze", "silver", "days", "window")
@@ -283,7 +304,7 @@ def update_directory(run: Run) -> None:
     """Bring a table of clients up to date from Bronze; it starts as the data folder's directory."""
     directory = run.table("output")
     if not directory.exists():
-        directory.overwrite(run.data().clients())
+        directory.create_from(run.data().clients())
     upsert_directory(run.table("bronze").read(), directory).groupBy("merge_action").count().show()
 
 
@@ -294,10 +315,25 @@ def compact(run: Run) -> None:
 
 
 @command("table")
-def retired(run: Run) -> None:
-    """List the folders of a Parquet table that only its earlier versions use."""
-    for folder in VersionedTable(run.spark, run.options.table).retired_folders().toLocalIterator():
-        print(folder.path)
+def retire(run: Run) -> None:
+    """Move the files that a Parquet table no longer uses to a folder beside it, and print that folder."""
+    print(ParquetTable(run.spark, run.options.table).set_aside_replaced())
+
+
+@command("bronze", "silver", "ids", "window")
+def erase(run: Run) -> None:
+    """Erase the identity of some clients from Bronze and Silver, keeping their sales."""
+    ids = run.spark.read.parquet(literal_pattern(run.options.ids))
+    erasure = erase_clients(ids, run.table("bronze"), run.table("silver"), run.rules())
+    print(f"{erasure.windows.count()} windows made anonymous")
+    for folder in erasure.former_files:
+        print(f"To finish the erasure, remove {folder}")
+
+
+@command("bronze", "silver", "window", "result")
+def lineage(run: Run) -> None:
+    """Trace each message of a traceable Bronze to the Silver row that counts it, or say why none does."""
+    run.deliver(message_lineage(run.table("bronze").read(), run.table("silver").read(), run.rules()))
 
 
 @command("query", "data", "result")

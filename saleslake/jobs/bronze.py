@@ -11,12 +11,12 @@ from saleslake.operators.bronze import bronze_rows, dated_before, enrich_bronze,
 from saleslake.operators.joins import same_values
 from saleslake.operators.messages import parse_sales
 from saleslake.schemas import BRONZE_PARTITION, EXTENDED_PAYLOAD
-from saleslake.sources.tables import Delivery, TransactionalTable
+from saleslake.sources.tables import Delivery, MutableTable
 
 
 def append_with_new_fields(
     messages: DataFrame,
-    bronze: TransactionalTable,
+    bronze: MutableTable,
     payload: StructType = EXTENDED_PAYLOAD,
     delivery: Delivery | None = None,
 ) -> None:
@@ -24,14 +24,14 @@ def append_with_new_fields(
     bronze.append(bronze_rows(messages, payload), delivery, add_columns=True)
 
 
-def merge_new_sales(messages: DataFrame, bronze: TransactionalTable) -> DataFrame:
+def merge_new_sales(messages: DataFrame, bronze: MutableTable) -> DataFrame:
     """Insert each sale of ``messages`` that Bronze lacks, once, and return the inserted rows as stored."""
     ingested_at = datetime.now(UTC)
     bronze.append(enrich_bronze(unseen_sales(parse_sales(messages), bronze.read()), ingested_at))
     return bronze.read().where(F.col("date_ingestion") == ingested_at)
 
 
-def archive_expired(bronze: TransactionalTable, archive: TransactionalTable, limit: date) -> None:
+def archive_expired(bronze: MutableTable, archive: MutableTable, limit: date) -> None:
     """Move the rows dated before ``limit`` from Bronze to the archive.
 
     They are copied first and deleted second, so none is ever lost. A run that follows a failure between the two

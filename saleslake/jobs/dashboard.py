@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from saleslake.operators.bronze import bronze_as_of
 from saleslake.operators.gold import gold_reports
 from saleslake.operators.reports import dashboard_reports
-from saleslake.sources.tables import Table, TransactionalTable
+from saleslake.sources.tables import Table
 
 BRONZE_VIEW = "ventes_bronze"
 SILVER_VIEW = "ventes_silver"
@@ -20,22 +20,18 @@ def register_bronze(bronze: Table, as_of: datetime | None = None) -> DataFrame:
     return snapshot
 
 
-def register_silver(silver: TransactionalTable, version: int | None = None) -> DataFrame:
-    """Offer a version of Silver, by default the latest, to SQL as ``ventes_silver``, and return its rows."""
-    snapshot = silver.read(version)
+def register_silver(silver: Table) -> DataFrame:
+    """Offer Silver as it is now to SQL as ``ventes_silver``, and return its rows."""
+    snapshot = silver.read()
     snapshot.createOrReplaceTempView(SILVER_VIEW)
     return snapshot
 
 
-def refresh_dashboard(
-    silver: TransactionalTable, now: datetime | None = None, version: int | None = None
-) -> dict[str, DataFrame]:
-    """The five reports by name. All read the same version of Silver, whatever is committed while they run."""
-    return dashboard_reports(register_silver(silver, version), now)
+def refresh_dashboard(silver: Table, now: datetime | None = None) -> dict[str, DataFrame]:
+    """The five reports by name. All read the same files of Silver, whatever is committed while they run."""
+    return dashboard_reports(register_silver(silver), now)
 
 
-def refresh_from_gold(
-    gold: TransactionalTable, now: datetime | None = None, version: int | None = None
-) -> dict[str, DataFrame]:
-    """The same five reports from one version of Gold, without reading Silver."""
-    return gold_reports(gold.read(version), now)
+def refresh_from_gold(gold: Table, now: datetime | None = None) -> dict[str, DataFrame]:
+    """The same five reports from one snapshot of Gold, without reading Silver."""
+    return gold_reports(gold.read(), now)

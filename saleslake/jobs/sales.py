@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from saleslake.operators.directory import directory_changes, refreshed_directory
 from saleslake.operators.messages import denormalise_sales, encode_sales
-from saleslake.sources.tables import TransactionalTable
+from saleslake.session import materialize
+from saleslake.sources.tables import MutableTable
 from saleslake.sources.topics import Topic
 
 
@@ -13,8 +14,8 @@ def publish_sales(entered: DataFrame, clients: DataFrame, products: DataFrame, t
     topic.publish(encode_sales(denormalise_sales(entered, clients, products)))
 
 
-def upsert_directory(bronze: DataFrame, directory: TransactionalTable) -> DataFrame:
+def upsert_directory(bronze: DataFrame, directory: MutableTable) -> DataFrame:
     """Update and extend the client directory from sales in one commit; return it with what happened to each row."""
-    before = directory.read()
+    before = materialize(directory.read())
     directory.rewrite(None, lambda clients: refreshed_directory(clients, bronze))
     return directory_changes(before, directory.read())

@@ -10,22 +10,23 @@ from time import sleep
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saleslake import schemas
 from saleslake.functions.times import SECOND
 from saleslake.operators.quality import bronze_status
 from saleslake.session import materialize
-from saleslake.sources.tables import Table, TableError, TransactionalTable
+from saleslake.sources.tables import MutableTable, Table, TableError
 
 logger = logging.getLogger(__name__)
 
 
-def create_bronze(bronze: TransactionalTable, *, replace: bool = False) -> None:
-    """Create Bronze empty, partitioned by day."""
-    bronze.create(schemas.BRONZE, schemas.BRONZE_PARTITION, replace=replace)
+def create_bronze(bronze: MutableTable, *, replace: bool = False, traceable: bool = False) -> None:
+    """Create Bronze empty, partitioned by day; if ``traceable``, with columns for each message's place in the topic."""
+    bronze.create(schemas.TRACEABLE_BRONZE if traceable else schemas.BRONZE, schemas.BRONZE_PARTITION, replace=replace)
 
 
-def create_silver(silver: TransactionalTable, *, replace: bool = False, mergeable: bool = False) -> None:
+def create_silver(silver: MutableTable, *, replace: bool = False, mergeable: bool = False) -> None:
     """Create Silver empty: unpartitioned or, if ``mergeable``, in the layout that late sales can be merged into."""
     if mergeable:
         silver.create(schemas.MERGEABLE_SILVER, schemas.MERGEABLE_SILVER_PARTITION, replace=replace)
@@ -34,22 +35,27 @@ def create_silver(silver: TransactionalTable, *, replace: bool = False, mergeabl
 
 
 def create_tables(
-    bronze: TransactionalTable, silver: TransactionalTable, *, replace: bool = False, mergeable: bool = False
+    bronze: MutableTable,
+    silver: MutableTable,
+    *,
+    replace: bool = False,
+    mergeable: bool = False,
+    traceable: bool = False,
 ) -> None:
     """Create both tables, so that streams and dashboards can start in any order.
 
-    A table that exists is an error, unless ``replace`` says to empty it. Its earlier versions stay readable.
+    A table that exists is an error, unless ``replace`` says to empty it. Its files are not deleted.
     """
-    create_bronze(bronze, replace=replace)
+    create_bronze(bronze, replace=replace, traceable=traceable)
     create_silver(silver, replace=replace, mergeable=mergeable)
 
 
 def require_bronze(bronze: Table) -> None:
-    """Raise ``TableError`` unless ``bronze`` is empty or yields a Bronze row. Reads no more than that one row."""
+    """Raise ``TableError`` unless ``bronze`` is a Bronze table, empty or not. One column of every file is read."""
     with _reading(bronze):
-        first = bronze.read().select(schemas.BRONZE.names).first()
-    if first is not None and first.date_ingestion is None:
-        raise TableError(f"The rows at {bronze.path} have no ingestion time, so this is not a Bronze table.")
+        rows, ingested = bronze.read().select(schemas.BRONZE.names).agg(F.count("*"), F.count("date_ingestion")).first()
+    if ingested < rows:
+        raise TableError(f"Rows at {bronze.path} have no ingestion time, so this is not a Bronze table.")
 
 
 def await_bronze(bronze: Table, patience: timedelta, pause: timedelta = 5 * SECOND) -> None:

@@ -1,4 +1,8 @@
-"""Repairs to a stored Silver table: a full rebuild, a backfill of some days, or a merge of late sales."""
+"""Repairs to a stored Silver table: a full rebuild, a backfill of some days, or a merge of late sales.
+
+If a stream writes the table, a repair keeps to the windows that the stream has closed. The others are still in the
+stream's state, and would be in the table twice once it closes them.
+"""
 
 from datetime import date, datetime
 
@@ -7,31 +11,29 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.times import DAY, midnight, sql_instant
 from saleslake.operators.silver import DEFAULT_RULES, WindowRules, merge_windows, silver_aggregate
-from saleslake.schemas import MERGEABLE_SILVER, MERGEABLE_SILVER_PARTITION, SILVER
+from saleslake.schemas import MERGEABLE_SILVER, MERGEABLE_SILVER_PARTITION
 from saleslake.session import materialize
-from saleslake.sources.tables import Delivery, TableError, TransactionalTable, on_dates_of
+from saleslake.sources.conditions import among_values_of
+from saleslake.sources.tables import Delivery, MutableTable, TableError
 
 
 def rebuild_silver(
-    bronze: DataFrame, silver: TransactionalTable, rules: WindowRules = DEFAULT_RULES, before: datetime | None = None
+    bronze: DataFrame, silver: MutableTable, rules: WindowRules = DEFAULT_RULES, before: datetime | None = None
 ) -> None:
-    """Replace all of Silver by the windows of ``bronze``, late sales and still open windows included.
+    """Replace Silver by the windows of ``bronze``, late sales included, creating the table if need be.
 
     Windows that start at ``before`` or later are left to a stream started with that moment as its ``since``.
     An existing table keeps its layout. Readers see the old rows until the new ones are complete.
     """
-    schema, partition_by = (silver.schema, silver.partition_by) if silver.exists() else (SILVER, None)
-    windows = silver_aggregate(bronze, rules, schema)
-    if before:
-        windows = windows.where(F.col("window_start") < before)
-    if not partition_by:
-        # In time order, the files' statistics let a report on the last day skip nearly all pages.
-        windows = windows.sortWithinPartitions("window_start")
-    silver.overwrite(windows, partition_by)
+    chosen = f"window_start < {sql_instant(before)}" if before else "true"
+    if silver.exists():
+        recompute_windows(bronze, silver, chosen, rules)
+    else:
+        silver.create_from(_in_time_order(silver_aggregate(bronze, rules).where(chosen)))
 
 
 def backfill_silver(
-    bronze: DataFrame, silver: TransactionalTable, first_day: date, last_day: date, rules: WindowRules = DEFAULT_RULES
+    bronze: DataFrame, silver: MutableTable, first_day: date, last_day: date, rules: WindowRules = DEFAULT_RULES
 ) -> None:
     """Recompute the windows that start from ``first_day`` through ``last_day``, leaving all others as they are."""
     start, end = midnight(first_day), midnight(last_day + DAY)
@@ -39,15 +41,32 @@ def backfill_silver(
     if silver.partition_by == MERGEABLE_SILVER_PARTITION:
         chosen = f"{MERGEABLE_SILVER_PARTITION} BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
     sales = bronze.where((F.col("timestamp_event") >= start) & (F.col("timestamp_event") < end + rules.length))
-    silver.rewrite(chosen, lambda stale: silver_aggregate(sales, rules, stale.schema).where(chosen))
+    recompute_windows(sales, silver, chosen, rules)
+
+
+def recompute_windows(sales: DataFrame, silver: MutableTable, chosen: str, rules: WindowRules = DEFAULT_RULES) -> None:
+    """Replace the windows that meet the SQL condition ``chosen`` by those of ``sales``, in one commit."""
+    if closed := silver.stream_watermark():
+        chosen = f"({chosen}) AND window_end <= {sql_instant(closed)}"
+    silver.rewrite(chosen, lambda stale: _in_time_order(silver_aggregate(sales, rules, stale.schema).where(chosen)))
 
 
 def upsert_silver(
-    sales: DataFrame, silver: TransactionalTable, delivery: Delivery, rules: WindowRules = DEFAULT_RULES
+    sales: DataFrame, silver: MutableTable, delivery: Delivery, rules: WindowRules = DEFAULT_RULES
 ) -> None:
-    """Merge ``sales``, however late, into a mergeable Silver in one commit, unless ``delivery`` is already in it."""
+    """Merge ``sales``, however late, into a mergeable Silver in one commit, unless ``delivery`` is already in it.
+
+    A delivery with a sale for a window that the table's stream has not closed is refused as a whole.
+    """
     if silver.schema.names != MERGEABLE_SILVER.names:
         raise TableError(f"{silver.path} is not a mergeable Silver table. Create it as one and rebuild it.")
     incoming = materialize(silver_aggregate(sales, rules, MERGEABLE_SILVER))
-    if days := on_dates_of(incoming, MERGEABLE_SILVER_PARTITION):
-        silver.rewrite(days, lambda stored: merge_windows(stored, incoming, delivery.label, rules), delivery)
+    if (closed := silver.stream_watermark()) and not incoming.where(F.col("window_end") > closed).isEmpty():
+        raise TableError(f"The stream of {silver.path} has not closed the windows after {closed}. Ingest their sales.")
+    days = among_values_of(incoming, MERGEABLE_SILVER_PARTITION)
+    silver.rewrite(days, lambda stored: merge_windows(stored, incoming, delivery.label, rules), delivery)
+
+
+def _in_time_order(windows: DataFrame) -> DataFrame:
+    """In time order, the files' statistics let a report on the last day skip nearly all pages."""
+    return windows.sortWithinPartitions("window_start")

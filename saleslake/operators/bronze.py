@@ -1,5 +1,6 @@
 """Bronze rows: how they are made from payloads, selected by time and told apart from their copies."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,25 +15,28 @@ from saleslake.session import materialize
 
 
 def enrich_bronze(sales: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """Add to payloads their event time, their ingestion time (by default that of the batch) and their day key.
-
-    ``jour`` is the start of the timestamp text, date or not. It is null where that could not name a partition
-    folder, so that no message can stop ingestion or hide from readers.
-    """
-    day = F.substring("timestamp", 1, 10)
-    names_a_folder = ~day.isin("", "._COPYING_") & ~day.contains("\0")
+    """Add to payloads their event time, their ingestion time (by default that of the batch) and their day key."""
     return sales.withColumns(
         {
             "timestamp_event": parse_instant(F.col("timestamp")),
             "date_ingestion": F.lit(ingested_at) if ingested_at else F.current_timestamp(),
-            "jour": F.when(names_a_folder, day),
+            "jour": day_key(),
         }
     )
 
 
-def bronze_rows(messages: DataFrame, payload: StructType = PAYLOAD) -> DataFrame:
+def day_key() -> Column:
+    """The start of a payload's timestamp text, date or not.
+
+    It is null where that could not name a partition folder, so that no message can stop ingestion or hide from readers.
+    """
+    day = F.substring("timestamp", 1, 10)
+    return F.when(~day.isin("", "._COPYING_") & ~day.contains("\0"), day)
+
+
+def bronze_rows(messages: DataFrame, payload: StructType = PAYLOAD, kept: Sequence[str] = ()) -> DataFrame:
     """One Bronze row per message, from a batch or a stream. Nothing is filtered or deduplicated."""
-    return enrich_bronze(parse_sales(messages, payload))
+    return enrich_bronze(parse_sales(messages, payload, kept))
 
 
 def timed_sales(bronze: DataFrame, *required: str) -> DataFrame:
@@ -100,9 +104,13 @@ def deduplicate_sales(bronze: DataFrame) -> DataFrame:
 
 
 def unseen_sales(incoming: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Each distinct payload of ``incoming`` that ``bronze`` does not hold, except the one that is all null."""
+    """Each distinct payload of ``incoming`` that ``bronze`` does not hold, except the one that is all null.
+
+    Equal payloads have the same day key, so only the partitions of the incoming days are read.
+    """
     candidates = materialize(with_payload(incoming.select(PAYLOAD.names)))
-    stored = bronze.select(PAYLOAD.names)
+    days = [day for (day,) in candidates.select(day_key().alias("jour")).dropna().distinct().collect()]
+    stored = bronze.where(F.col("jour").isin(days) | F.isnull("jour")).select(PAYLOAD.names)
     times = candidates.select(F.col("timestamp").alias("candidate_time")).distinct()
     if fits_broadcast(times):
         # History from other seconds cannot match and so need not be shuffled.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from saleslake.functions.money import HIGH_VALUE, round_to_cents, sum_in_cents, sum_or_zero
 from saleslake.functions.times import DAY, HOUR, period_start
 from saleslake.operators.ordering import first_rows
+from saleslake.schemas import GOLD_TOTALS
+from saleslake.session import materialize
 
 DASHBOARD_COLUMNS = [
     "report",
@@ -109,9 +111,9 @@ def _overall(totals: DataFrame) -> DataFrame:
     )
 
 
-def segment_totals(silver: DataFrame) -> DataFrame:
-    """Windows, loyal windows, sales and revenue for every pair of country and segment."""
-    return silver.groupBy("pays", "segment").agg(
+def segment_totals(silver: DataFrame, *periods: Column) -> DataFrame:
+    """Windows, loyal windows, sales and revenue for every pair of country and segment, in each of any ``periods``."""
+    return silver.groupBy(*periods, "pays", "segment").agg(
         F.count("*").alias("nb_fenetres"),
         F.count_if("est_client_fidele").alias("nb_fenetres_fideles"),
         F.sum("nb_achats").alias("total_ventes"),
@@ -120,9 +122,14 @@ def segment_totals(silver: DataFrame) -> DataFrame:
 
 
 def dashboard_reports(silver: DataFrame, now: datetime | None = None) -> dict[str, DataFrame]:
-    """All five reports by name, each with its rows' places in ``row_no``."""
-    totals = with_counters(silver)
-    return reports_from_totals(by_segment=totals, by_window=totals, by_client=totals, now=now)
+    """All five reports by name, each with its rows' places in ``row_no``.
+
+    Three of them need only the totals per country and segment. Those are computed now, once, so that a refresh scans
+    Silver three times in all.
+    """
+    sums = (F.sum(name).alias(name) for name in GOLD_TOTALS.names)
+    by_segment = materialize(with_counters(silver).groupBy("pays", "segment").agg(*sums))
+    return reports_from_totals(by_segment=by_segment, by_window=silver, by_client=silver, now=now)
 
 
 def reports_from_totals(

@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 from saleslake.functions.money import sum_in_cents, sum_or_zero
 from saleslake.functions.times import MINUTE, interval_text, period_start, utc_date
 from saleslake.operators.bronze import timed_sales
+from saleslake.operators.joins import fits_broadcast
 from saleslake.schemas import SILVER
+from saleslake.session import materialize
+from saleslake.sources.conditions import near_times_of
 
 CLIENT_KEY = ["client_id", "client_nom", "pays", "segment"]
 WINDOW_KEY = ["window_start", "window_end", *CLIENT_KEY]
@@ -109,6 +112,20 @@ def merge_windows(
     return as_silver(totals, rules, stored.schema)
 
 
+def combine_windows(silver: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """Merge the rows of ``silver``, in either layout, that have the same window and client fields.
+
+    The standard layout does not say how many amounts are behind a mean. That follows from the total, except where the
+    total is zero; all sales of such a row are taken to have had an amount.
+    """
+    amounts = F.round(F.try_divide("total_depense", "panier_moyen")).cast("bigint")
+    derived = F.when(F.isnull("panier_moyen"), 0).otherwise(F.coalesce(amounts, "nb_achats"))
+    counted = silver if "nb_montants" in silver.columns else silver.withColumn("nb_montants", derived)
+    labels = [F.max(name).alias(name) for name in ("inserted_by", "changed_by") if name in silver.columns]
+    totals = counted.groupBy(WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in ADDITIVE), *labels)
+    return as_silver(totals, rules, silver.schema)
+
+
 def with_merge_action(silver: DataFrame, delivery: str) -> DataFrame:
     """The standard columns of a mergeable Silver, and what ``delivery``, the latest one merged, did to each row."""
     action = F.when(F.col("inserted_by") == delivery, "inserted").when(F.col("changed_by") == delivery, "updated")
@@ -139,9 +156,15 @@ def window_changes(bronze: DataFrame, cutoff: datetime, rules: WindowRules = DEF
     """The Silver rows that sales ingested after ``cutoff`` add or revise, with their old and new figures.
 
     Both versions come out of one aggregation. ``restates_history`` marks windows that should have been final by then.
+    Only the hours that the new sales fall in are read, and only their windows are shuffled.
     """
     is_old = F.col("date_ingestion") <= cutoff
-    versions = bronze.groupBy(rules.window(), *CLIENT_KEY).agg(
+    touched = materialize(bronze.where(~is_old).select(rules.window()["start"].alias("touched")).distinct())
+    nearby = bronze.where(near_times_of(touched, "touched", "timestamp_event", rules.length))
+    sales = nearby.withColumn("window", rules.window())
+    if fits_broadcast(touched):
+        sales = sales.join(F.broadcast(touched), F.col("window.start") == F.col("touched"), "semi")
+    versions = sales.groupBy("window", *CLIENT_KEY).agg(
         F.sum(F.when(is_old, 1)).alias("nb_achats_old"),
         F.count("*").alias("nb_achats_new"),
         F.sum(F.when(is_old, F.col("montant"))).alias("total_depense_old"),

@@ -11,9 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import sum_or_zero
-from saleslake.functions.times import DAY, HOUR, MINUTE, micros, period_number, period_start, shifted, utc_date
+from saleslake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    fetch_instant,
+    micros,
+    period_number,
+    period_start,
+    shifted,
+    utc_date,
+)
 from saleslake.operators.bronze import timed_sales
-from saleslake.operators.joins import broadcast_if_small, lookup
+from saleslake.operators.joins import broadcast_if_small, lookup, same_values
 from saleslake.operators.ordering import accumulate_before, with_previous
 from saleslake.operators.silver import CLIENT_KEY, DEFAULT_RULES, WindowRules
 from saleslake.session import materialize
@@ -207,6 +217,31 @@ def closing_delay(bronze: DataFrame, rules: WindowRules = DEFAULT_RULES) -> Data
     )
 
 
+def message_lineage(bronze: DataFrame, silver: DataFrame, rules: WindowRules = DEFAULT_RULES) -> DataFrame:
+    """The ``fate`` of each message in a traceable ``bronze``, with the row of ``silver`` that counts it, if any.
+
+    A message has "no_event_time", came too "late" for its window, is in a window that is still "open", or is "counted".
+    This holds for back-to-back windows of a stream that took Bronze batch by batch. One that should be counted but has
+    no row in ``silver`` is "missing".
+    """
+    latest = F.lit(fetch_instant(bronze, F.max("timestamp_event"))).cast("timestamp")
+    fate = (
+        F.when(F.isnull("timestamp_event"), "no_event_time")
+        .when(_is_dropped("high_water", rules), "late")
+        .when(~_is_dropped("latest", rules), "open")
+    )
+    messages = _with_earlier_maxima(bronze, high_water=F.col("timestamp_event")).withColumn("latest", latest)
+    judged = messages.withColumns({"fate": fate, "window_start": period_start("timestamp_event", rules.length)})
+    position, figures = ["msg_partition", "msg_offset"], [*CLIENT_KEY, "nb_achats", "total_depense"]
+
+    holds_it = same_values("due", "silver", ["window_start", *CLIENT_KEY])
+    traced = judged.where(F.isnull("fate")).alias("due").join(silver.alias("silver"), holds_it, "left")
+    found = F.when(F.isnull("nb_achats"), "missing").otherwise("counted").alias("fate")
+    counted = traced.select(*position, found, "due.window_start", *(f"silver.{name}" for name in figures))
+    others = judged.where(F.isnotnull("fate")).select(*position, "fate", "window_start")
+    return counted.unionByName(others, allowMissingColumns=True)
+
+
 def _with_earlier_maxima(bronze: DataFrame, **values: Column) -> DataFrame:
     """Add to each row, under the given names, the greatest of ``values`` over all strictly earlier batches."""
     batches = bronze.groupBy("date_ingestion").agg(*(F.max(values[name]).alias(f"own_{name}") for name in values))

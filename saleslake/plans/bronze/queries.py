@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.times import DAY, period_number
 from saleslake.jobs.bronze import append_with_new_fields, archive_expired, merge_new_sales
+from saleslake.jobs.setup import create_bronze
 from saleslake.operators.bronze import daily_totals_as_of, deduplicate_sales, latest_ingestion, retention_date
 from saleslake.operators.directory import fill_attributes
 from saleslake.operators.joins import same_values
 from saleslake.plans.workspace import Workspace
 from saleslake.schemas import BRONZE_PARTITION
+from saleslake.session import materialize
 from saleslake.sources.dataset import SalesDataset
 
 RETENTION = 28 * DAY
@@ -62,8 +64,9 @@ def bronze_fill_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Bronze in the small files that daily loads leave, compact it, and count each partition's rows and files."""
     bronze = Workspace(spark).table("bronze")
-    bronze.overwrite(_as_daily_loads(SalesDataset(spark, data_dir).bronze()), BRONZE_PARTITION, balance=False)
-    before = bronze.files()
+    create_bronze(bronze)
+    bronze.append(_as_daily_loads(SalesDataset(spark, data_dir).bronze()), balance=False)
+    before = materialize(bronze.files())
     bronze.compact()
     files = (
         before.withColumn("is_old", F.lit(True))

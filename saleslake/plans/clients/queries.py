@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslake.jobs.erasure import erase_clients
 from saleslake.jobs.sales import upsert_directory
+from saleslake.jobs.setup import create_silver
+from saleslake.jobs.silver import rebuild_silver
 from saleslake.models.outlook import repeat_purchase_probabilities, spend_forecast, start_of_last_horizon
 from saleslake.models.segments import behaviour_clusters, proposed_segments
 from saleslake.operators import clients, sketches
 from saleslake.operators.bronze import latest_ingestion
 from saleslake.operators.graphs import identity_groups
 from saleslake.operators.history import attribute_history
+from saleslake.operators.joins import same_values
+from saleslake.operators.silver import WINDOW_KEY
 from saleslake.plans.workspace import Workspace
+from saleslake.schemas import SILVER
 from saleslake.sources.dataset import SalesDataset
-from saleslake.streaming.follow_ups import current_follow_ups, start_follow_ups
+from saleslake.streaming.follow_ups import start_follow_ups
 from saleslake.streaming.live import ONE_TIME_BUYER, start_one_time_buyers
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run
 from saleslake.streaming.windows import purchase_sessions
@@ -20,10 +26,23 @@ from saleslake.streaming.windows import purchase_sessions
 def client_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the client directory up to date from the attributes that sales carry, adding the buyers it lacks."""
     data, directory = SalesDataset(spark, data_dir), Workspace(spark).table("clients")
-    directory.overwrite(data.clients())
+    directory.create_from(data.clients())
     return upsert_directory(data.bronze(), directory)
 
 
+def client_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase from Bronze and Silver the buyers whom the directory does not list, and count their sales per window."""
+    data, work = SalesDataset(spark, data_dir), Workspace(spark)
+    bronze, silver = work.bronze(data.bronze()), work.table("silver")
+    create_silver(silver, mergeable=True)
+    rebuild_silver(data.bronze(), silver)
+    unlisted = data.bronze().select("client_id").distinct().subtract(data.clients().select("id"))
+    erased = erase_clients(unlisted, bronze, silver).windows.alias("erased")
+    windows = silver.read().select(SILVER.names).alias("silver")
+    counted = windows.join(erased, same_values("silver", "erased", WINDOW_KEY), "left")
+    return counted.selectExpr("silver.*", "coalesce(nb_erased, 0) AS nb_erased")
+
+
 def client_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the periods during which each client had a given country and segment."""
     return Workspace(spark).stored("history", attribute_history(SalesDataset(spark, data_dir).bronze()))
@@ -90,7 +109,7 @@ def follow_up_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, work = SalesDataset(spark, data_dir).bronze_table().read_stream(), Workspace(spark)
     matches = work.table("matches")
     run(start_follow_ups(sales, work.table("moments"), matches, work.checkpoint, UNTIL_CAUGHT_UP))
-    return current_follow_ups(matches.read())
+    return matches.read()
 
 
 def client_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 from functools import reduce
-from itertools import pairwise
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.functions.times import DAY, EPOCH, SECOND, fetch_instant
+from saleslake.functions.times import DAY, EPOCH, SECOND, fetch_instant, utc_date
 from saleslake.jobs.dashboard import refresh_dashboard, refresh_from_gold
 from saleslake.jobs.silver import rebuild_silver
 from saleslake.operators import reports
@@ -83,29 +83,51 @@ def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_totals(chain.silver.read())
 
 
+def chain_from_topic_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the chain into service on stored history, from the topic's end, and total Silver after a stop and restart.
+
+    Of the topic's messages, those older than six days are there at the first start and so are skipped. Those of the
+    next three days arrive while the chain runs, and the rest while it is stopped.
+    """
+    data, work = SalesDataset(spark, data_dir), Workspace(spark)
+    messages, received = data.topic().read(), F.col("msg_time")
+    closing = fetch_instant(messages, F.max(received)) or EPOCH
+    started, stopped = closing - 6 * DAY, closing - 3 * DAY
+    chain = Chain(work.topic(), work.bronze(data.bronze()), work.table("silver"), work.checkpoint, from_end=True)
+
+    chain.topic.publish(messages.where(received <= started))
+    with chain.running() as streams:
+        drain(*streams)
+        chain.topic.publish(messages.where((received > started) & (received <= stopped)))
+        drain(*streams)
+    chain.topic.publish(messages.where(received > stopped))
+    # The second of these restarts finds nothing new, and so must add nothing.
+    for _ in range(2):
+        chain.catch_up()
+    return reports.segment_totals(chain.silver.read(), utc_date("window_start").alias("sale_date"))
+
+
 def dashboard_during_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep refreshing the dashboard while both streams write, and return the rows of every refresh.
 
-    The topic is replayed in three parts, and a refresh runs while the streams work on each. It shows exactly the
-    commit named by ``silver_version``, however many follow before it ends. A last refresh shows everything.
+    The topic is replayed in three parts. Each refresh has begun when the next part is published, and ends only after
+    both streams have committed it; ``nb_committed_meanwhile`` counts those windows. The refresh shows none of them,
+    because it reads the files that Spark's sink had committed when it began. A last refresh shows everything.
     """
     messages, work = SalesDataset(spark, data_dir).topic().read(), Workspace(spark)
     chain = Chain(work.topic(), work.table("bronze"), work.table("silver"), work.checkpoint)
     received = F.col("msg_time")
     opening, closing = (fetch_instant(messages, bound(received)) or EPOCH for bound in (F.min, F.max))
-    refreshes = []
-
-    def refresh(now: datetime) -> None:
-        version = chain.silver.version
-        rows = reports.stack_reports(refresh_dashboard(chain.silver, now, version))
-        labels = F.lit(len(refreshes) + 1).alias("refresh_no"), F.lit(version).alias("silver_version")
-        refreshes.append(materialize(rows.select(*labels, "*")))
+    cuts = [opening + (closing + SECOND - opening) * part // REPLAY_PARTS for part in range(REPLAY_PARTS + 1)]
 
-    cuts = [opening + (closing + SECOND - opening) * part / REPLAY_PARTS for part in range(REPLAY_PARTS + 1)]
+    refreshes, stored = [], [0]
     with chain.running() as streams:
-        for start, end in pairwise(cuts):
-            chain.topic.publish(messages.where((received >= start) & (received < end)))
-            refresh(start)
-            drain(*streams)
-        refresh(closing)
+        for number, (now, next_cut) in enumerate(zip_longest(cuts, cuts[1:]), 1):
+            begun = reports.stack_reports(refresh_dashboard(chain.silver, now))
+            if next_cut:
+                chain.topic.publish(messages.where((received >= now) & (received < next_cut)))
+                drain(*streams)
+            stored.append(chain.silver.read().count())
+            meanwhile = F.lit(stored[-1] - stored[-2]).cast("bigint").alias("nb_committed_meanwhile")
+            refreshes.append(materialize(begun.select(F.lit(number).alias("refresh_no"), meanwhile, "*")))
     return reduce(DataFrame.unionByName, refreshes)

@@ -103,5 +103,6 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into accepted sales and a quarantine, and list the rejected messages with the reason."""
     work = Workspace(spark)
     accepted, quarantine = work.table("accepted"), work.table("quarantine")
-    run(start_quarantine(SalesDataset(spark, data_dir).topic(), accepted, quarantine, work.checkpoint, UNTIL_CAUGHT_UP))
+    topic = SalesDataset(spark, data_dir).topic()
+    run(*start_quarantine(topic, accepted, quarantine, work.checkpoint, UNTIL_CAUGHT_UP))
     return quarantine.read().withColumn("nb_bytes", F.octet_length("value")).drop("value")

@@ -1,12 +1,16 @@
 """Queries that watch the quality and timeliness of messages and of Bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from saleslake.functions.times import DAY, EPOCH, fetch_instant
+from saleslake.jobs.setup import create_bronze
 from saleslake.models.outliers import unusual_sales
 from saleslake.operators import quality, timeliness
 from saleslake.operators.directory import attribute_mismatches
 from saleslake.plans.workspace import Workspace
 from saleslake.sources.dataset import SalesDataset
+from saleslake.streaming.chain import Chain
 from saleslake.streaming.live import price_violations
 
 
@@ -80,3 +84,15 @@ def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_closing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per hour how long windows waited to be written, which is how far the dashboard trailed the shops."""
     return timeliness.closing_delay(SalesDataset(spark, data_dir).bronze())
+
+
+def message_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain on the topic, its last three days second, and trace each message to its Silver row."""
+    messages, work = SalesDataset(spark, data_dir).topic().read(), Workspace(spark)
+    chain = Chain(work.topic(), work.table("bronze"), work.table("silver"), work.checkpoint)
+    create_bronze(chain.bronze, traceable=True)
+    comes_first = F.col("msg_time") <= (fetch_instant(messages, F.max("msg_time")) or EPOCH) - 3 * DAY
+    for delivery in (comes_first, ~comes_first):
+        chain.topic.publish(messages.where(delivery))
+        chain.catch_up()
+    return work.stored("lineage", timeliness.message_lineage(chain.bronze.read(), chain.silver.read()))

@@ -2,22 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.times import DAY, EPOCH, HOUR, fetch_instant, midnight
 from saleslake.jobs.setup import create_silver
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.bronze import bronze_rows, latest_ingestion
-from saleslake.operators.silver import WindowRules, reconcile, silver_aggregate, window_changes, with_merge_action
+from saleslake.operators.joins import same_values
+from saleslake.operators.silver import (
+    WINDOW_KEY,
+    WindowRules,
+    reconcile,
+    silver_aggregate,
+    window_changes,
+    with_merge_action,
+)
 from saleslake.plans.workspace import Workspace
 from saleslake.schemas import BRONZE, SILVER
 from saleslake.sources.dataset import SalesDataset
 from saleslake.sources.tables import Delivery
-from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, stream_metrics
+from saleslake.streaming.progress import recording_progress, stream_metrics
+from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run
 from saleslake.streaming.windows import deduplicated_windows, start_silver
 
 # How long the Silver stream stays stopped in the restart rehearsal.
 DOWNTIME = 180 * HOUR
+# How long after the stop Silver is repaired in the repair rehearsal.
+TIME_TO_REPAIR = 24 * HOUR
 
 
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,37 +44,60 @@ def silver_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Windows that were open at the stop are completed; sales for windows that had closed are dropped.
     """
-    silver, _ = _stream_with_a_stop(spark, SalesDataset(spark, data_dir).bronze())
-    return silver
+    return _stream_with_a_stop(Workspace(spark), SalesDataset(spark, data_dir).bronze())
 
 
 def silver_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What Spark reports for each batch of the restart rehearsal: rows read, watermark, windows updated or closed."""
-    _, (first, second) = _stream_with_a_stop(spark, SalesDataset(spark, data_dir).bronze())
-    return stream_metrics(spark, first).unionByName(stream_metrics(spark, second))
+    """The stored report of each batch of the restart rehearsal: rows read, watermark, windows updated or closed."""
+    work = Workspace(spark)
+    with recording_progress(spark, work.checkpoint):
+        _stream_with_a_stop(work, SalesDataset(spark, data_dir).bronze())
+    return stream_metrics(spark, work.checkpoint)
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the Silver table that the restart rehearsal leaves against Bronze, to find the days to backfill."""
     history = SalesDataset(spark, data_dir).bronze()
-    silver, _ = _stream_with_a_stop(spark, history)
-    return reconcile(history, silver)
+    return reconcile(history, _stream_with_a_stop(Workspace(spark), history))
 
 
-def _stream_with_a_stop(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, list[StreamingQuery]]:
-    """Stream ``history`` into Silver in two runs, and return Silver and the two stopped streams."""
-    work = Workspace(spark)
+def _stream_with_a_stop(work: Workspace, history: DataFrame) -> DataFrame:
+    """Stream ``history`` into Silver in two runs, and return Silver."""
     bronze, silver = work.table("bronze"), work.table("silver")
     bronze.create(BRONZE)
     create_silver(silver)
     before_stop = F.col("date_ingestion") <= latest_ingestion(history) - DOWNTIME
-    runs = []
     for arrival in (before_stop, ~before_stop):
         bronze.append(history.where(arrival))
-        runs.append(run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP)))
+        run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP))
     # One more restart finds nothing new, and so must add nothing.
     run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP))
-    return silver.read(), runs
+    return silver.read()
+
+
+def silver_repair_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the Silver stream, rebuild its closed windows a day later, resume it, and say where each window is from."""
+    history, work = SalesDataset(spark, data_dir).bronze(), Workspace(spark)
+    bronze, silver = work.table("bronze"), work.table("silver")
+    ingested, stopped = F.col("date_ingestion"), latest_ingestion(history) - DOWNTIME
+    bronze.create_from(history.where(ingested <= stopped))
+    create_silver(silver)
+    run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP))
+    first, closed = silver.read().alias("first"), silver.stream_watermark()
+
+    bronze.append(history.where((ingested > stopped) & (ingested <= stopped + TIME_TO_REPAIR)))
+    rebuild_silver(bronze.read(), silver)
+    bronze.append(history.where(ingested > stopped + TIME_TO_REPAIR))
+    run(start_silver(bronze, silver, work.checkpoint, UNTIL_CAUGHT_UP))
+
+    origin = (
+        F.when(F.col("final.window_end") > closed, "run_two")
+        .when(F.isnull("first.nb_achats"), "inserted")
+        .when(F.col("final.nb_achats") > F.col("first.nb_achats"), "updated")
+        .otherwise("run_one")
+    )
+    both = silver.read().alias("final").join(first, same_values("final", "first", WINDOW_KEY), "left")
+    return both.select("final.*", origin.alias("origin"))
 
 
 def silver_backlog_handover(spark: SparkSession, data_dir: str) -> DataFrame:

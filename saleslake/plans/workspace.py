@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.schemas import BRONZE_PARTITION
 from saleslake.session import scratch_folder
+from saleslake.sources.parquet import ParquetTable
 from saleslake.sources.tables import FileTable
 from saleslake.sources.topics import ParquetTopic
-from saleslake.sources.versioned import VersionedTable
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, start_appending
 
 
@@ -21,14 +21,14 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str) -> ParquetTable:
         """A table that does not exist yet."""
-        return VersionedTable(self.spark, self.path(name))
+        return ParquetTable(self.spark, self.path(name))
 
-    def bronze(self, rows: DataFrame) -> VersionedTable:
+    def bronze(self, rows: DataFrame) -> ParquetTable:
         """A Bronze table that holds ``rows``."""
         table = self.table("bronze")
-        table.overwrite(rows, BRONZE_PARTITION)
+        table.create_from(rows, BRONZE_PARTITION)
         return table
 
     def topic(self) -> ParquetTopic:

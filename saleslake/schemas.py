@@ -42,6 +42,8 @@ MESSAGE = layout(msg_partition=LongType(), msg_offset=LongType(), msg_time=Times
 
 BRONZE = layout(PAYLOAD, timestamp_event=TimestampType(), date_ingestion=TimestampType(), jour=StringType())
 BRONZE_PARTITION = "jour"
+# Bronze for teams that must trace reported figures back to single messages.
+TRACEABLE_BRONZE = layout(BRONZE, msg_partition=LongType(), msg_offset=LongType())
 
 SILVER = layout(
     window_start=TimestampType(),

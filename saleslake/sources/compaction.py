@@ -2,44 +2,43 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.operators.joins import broadcast_if_small
 from saleslake.session import materialize
 
 
-def folders_to_compact(files: DataFrame, target_bytes: int) -> DataFrame:
-    """One row per folder of ``files``, with the number of files its partition should be merged into.
+def files_to_compact(files: DataFrame, target_bytes: int, all_or_none: Column) -> DataFrame:
+    """Those of ``files`` that should be merged, each with the ``nb_files_wanted`` for its partition's share of them.
 
-    That is null for a folder to leave alone. A large folder of well-filled files is one, so a few late rows never
-    cause a whole day to be rewritten.
+    Well-filled files of a large partition are left alone, so a few late rows never cause a whole day to be rewritten.
+    The files for which ``all_or_none`` holds are all included as soon as anything is worth merging.
     """
-    folders = files.groupBy("partition_value", "folder").agg(
-        F.count("*").alias("nb_files"), F.sum("size").alias("size")
-    )
-    untidy = F.col("size") < F.greatest(F.col("nb_files") / 2, F.lit(1)) * target_bytes
-    siblings = Window.partitionBy("partition_value", untidy)
+    fits_one_file = F.sum("size").over(Window.partitionBy("partition_value")) <= target_bytes
+    untidy = files.withColumn("untidy", all_or_none | fits_one_file | (F.col("size") < target_bytes / 2))
+    siblings = Window.partitionBy("partition_value")
     wanted = F.ceil(F.sum("size").over(siblings) / target_bytes)
-    worth_it = untidy & (wanted < F.sum("nb_files").over(siblings))
-    return materialize(folders.withColumn("nb_files_wanted", F.when(worth_it, wanted)))
+    judged = {"nb_files_wanted": wanted, "worth_it": wanted < F.count("*").over(siblings)}
+    candidates = materialize(untidy.where("untidy").withColumns(judged))
+    worth_it = candidates.where("worth_it")
+    return worth_it if worth_it.isEmpty() else candidates.where(F.col("worth_it") | all_or_none)
 
 
-def spread_over_files(rows: DataFrame, folders: DataFrame, partition_by: str | None, target_bytes: int) -> DataFrame:
-    """Shuffle ``rows`` so that each partition goes to exactly as many tasks as it should have files.
+def spread_over_files(rows: DataFrame, files: DataFrame, partition_by: str | None, target_bytes: int) -> DataFrame:
+    """Shuffle ``rows`` so that each partition goes to exactly as many tasks as ``files`` says it should have files.
 
-    A row's task follows from its ``file_path`` and ``row_index``. That spreads equal rows as well as different ones,
-    and a task that is run again sends every row where it went before.
+    A row's task follows from its place in its ``_file``. That spreads equal rows as well as different ones, and a task
+    that is run again sends every row where it went before.
     """
-    merged = folders.where(F.isnotnull("nb_files_wanted"))
-    size, most = merged.agg(F.sum("size"), F.max("nb_files_wanted")).first()
+    size, most = files.agg(F.sum("size"), F.max("nb_files_wanted")).first()
     tasks = max(math.ceil(size / target_bytes), rows.sparkSession.sparkContext.defaultParallelism)
     partition = (F.col(partition_by) if partition_by else F.lit(None)).cast("string")
     task = F.hash(partition).cast("bigint")
     if most > 1:
         wanted = F.lit(most)
         if partition_by:
-            partitions = broadcast_if_small(merged.select("partition_value", "nb_files_wanted").distinct())
+            partitions = broadcast_if_small(files.select("partition_value", "nb_files_wanted").distinct())
             rows, wanted = rows.join(partitions, partition.eqNullSafe(F.col("partition_value"))), "nb_files_wanted"
-        task += F.pmod(F.xxhash64("file_path", "row_index"), wanted)
+        task += F.pmod(F.xxhash64("_file"), wanted)
     return rows.repartitionById(tasks, F.pmod(task, tasks).cast("int"))

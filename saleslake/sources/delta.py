@@ -2,22 +2,30 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from saleslake.session import default_settings
-from saleslake.sources.tables import TARGET_FILE_BYTES, Delivery, TransactionalTable, empty_frame
+from saleslake.sources.tables import TARGET_FILE_BYTES, Delivery, MutableTable, empty_frame
 
 # Settings that the connector needs when the session is built.
 SESSION_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
 }
+# The commits, after the first, that change or remove rows.
+_REPLACING = (
+    "version > 0 AND (operation IN ('UPDATE', 'DELETE', 'MERGE', 'RESTORE') OR operationParameters.mode = 'Overwrite')"
+)
 
 
-class DeltaTable(TransactionalTable):
-    """A Delta table at a path."""
+class DeltaTable(MutableTable):
+    """A Delta table at a path. With a ``version``, reading gives that earlier state of it."""
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        super().__init__(spark, path)
+        self._version = version
 
     def exists(self) -> bool:
         return (self.location / "_delta_log").exists()
@@ -28,27 +36,28 @@ class DeltaTable(TransactionalTable):
         return columns[0] if columns else None
 
     @property
-    def version(self) -> int:
-        return self.spark.sql(f"DESCRIBE HISTORY {self._identifier} LIMIT 1").first()["version"]
+    def revision(self) -> str:
+        latest = self.spark.sql(f"DESCRIBE HISTORY {self._identifier}").where(_REPLACING).first()
+        return str(latest["version"]) if latest else ""
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         self.require()
-        pinned = self.version if version is None else version
+        pinned = self._version
+        if pinned is None:
+            pinned = self.spark.sql(f"DESCRIBE HISTORY {self._identifier} LIMIT 1").first()["version"]
         return self.spark.read.format("delta").option("versionAsOf", pinned).load(self.path)
 
     def read_stream(self) -> DataFrame:
         self.require()
         return self.spark.readStream.format("delta").option("skipChangeCommits", True).load(self.path)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        self.require()
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format("delta").option("path", self.path)
 
-    def _create(self, schema: StructType, partition_by: str | None) -> None:
-        self.overwrite(empty_frame(self.spark, schema), partition_by)
-
-    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        _writer(rows).save(self.path, mode="overwrite", partitionBy=partition_by, overwriteSchema=True)
+    def _create(self, schema: StructType, partition_by: str | None, rows: DataFrame | None) -> None:
+        content = empty_frame(self.spark, schema) if rows is None else rows
+        _writer(content).save(self.path, mode="overwrite", partitionBy=partition_by, overwriteSchema=True)
+        self._stream_file.write_text("")
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None, *, add_columns: bool = False) -> None:
         self.require()

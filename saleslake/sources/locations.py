@@ -2,8 +2,10 @@
 
 import re
 import uuid
+from contextlib import suppress
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,16 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this one."""
+        return Location(self.spark, self._files.makeQualified(self._handle).getParent().toString())
+
+    @property
+    def absolute_path(self) -> str:
+        """The path with its file system, the same from any working folder."""
+        return self._files.makeQualified(self._handle).toString()
+
     @property
     def uri(self) -> str:
         """The full, percent-encoded address, in the form in which Spark reports the files that it reads."""
@@ -54,9 +66,33 @@ class Location:
         """Create this folder and those above it, unless they exist."""
         self._files.mkdirs(self._handle)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._handle)
+    def glob(self, pattern: str, written_until: int | None = None) -> list[str]:
+        """The paths inside this folder that match ``pattern``; if given, only those written by that microsecond."""
+        folder = self.absolute_path
+        found = self._files.globStatus(Location(self.spark, f"{literal_pattern(folder)}/{pattern}")._handle) or []
+        return [
+            entry.getPath().toString().removeprefix(f"{folder}/")
+            for entry in found
+            if written_until is None or entry.getModificationTime() * 1000 <= written_until
+        ]
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder the unused name ``target``, unless it is gone already."""
+        self._files.mkdirs(target._handle.getParent())
+        with suppress(Py4JJavaError):
+            if self._files.rename(self._handle, target._handle):
+                return
+        if self.exists():
+            raise OSError(f"Could not rename {self.path} to {target.path}.")
+
+    def read_text(self) -> str | None:
+        """The content of a small UTF-8 file; None if there is no such file."""
+        try:
+            stream = self._files.open(self._handle)
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return None
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -78,8 +114,7 @@ class Location:
         """What to give ``readStream``, which takes a single file only in the form of a pattern."""
         if not self._files.isFile(self._handle):
             return literal_pattern(self.path)
-        parent = self._files.makeQualified(self._handle).getParent().toString()
-        return f"{literal_pattern(parent)}/{{{literal_pattern(self.name)}}}"
+        return f"{literal_pattern(self.parent.path)}/{{{literal_pattern(self.name)}}}"
 
 
 class Draft(Location):
@@ -87,6 +122,7 @@ class Draft(Location):
 
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/_draft-{uuid.uuid4().hex}")
+        self._published: Location | None = None
 
     def __enter__(self) -> "Draft":
         self.make_folder()
@@ -112,4 +148,9 @@ class Draft(Location):
         if nested.exists():
             self.path, self._handle = nested.path, nested._handle
             return False
+        self._published = target
         return True
+
+    def withdraw(self) -> None:
+        """Make the published folder a draft again, once everything of use has been moved out of it."""
+        self.path, self._handle = self._published.path, self._published._handle

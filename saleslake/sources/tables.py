@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,15 @@ from pyspark.sql.types import StructType
 
 from saleslake.schemas import layout
 from saleslake.session import default_settings
+from saleslake.sources.checkpoints import Checkpoint
 from saleslake.sources.locations import Location, literal_pattern
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Spark's default encoding of timestamps has no statistics, so time filters could not skip any file.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# By default a stream passes over, in silence, any file that is dated a week before the newest one it has seen.
+FILE_STREAM_OPTIONS = {"maxFileAge": "3650000d"}
 
 
 class TableError(RuntimeError):
@@ -72,45 +76,78 @@ class Table(ABC):
         """The rows added so far, and those added from now on."""
 
     @abstractmethod
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends each micro-batch of ``stream`` exactly once."""
+    def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that appends each micro-batch of ``stream``, which keeps ``checkpoint``, exactly once."""
 
 
-class TransactionalTable(Table):
-    """A table in which every change is one commit: readers see all of it or none of it."""
+class MutableTable(Table):
+    """A table that batch jobs can change as well. Readers see all of a change or none of it."""
 
     def create(self, schema: StructType, partition_by: str | None = None, *, replace: bool = False) -> None:
         """Make the table empty and typed. Earlier content is given up only if ``replace`` says so."""
-        if self.exists() and not replace:
-            raise TableError(f"A table already exists at {self.path}.")
-        self._create(schema, partition_by)
+        if not replace:
+            self._require_absent()
+        self._create(schema, partition_by, rows=None)
+
+    def create_from(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make a new table that holds ``rows``."""
+        self._require_absent()
+        self._create(rows.schema, partition_by, rows)
 
     def ensure(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table unless it exists."""
         if not self.exists():
-            self._create(schema, partition_by)
+            self._create(schema, partition_by, rows=None)
 
-    @abstractmethod
-    def _create(self, schema: StructType, partition_by: str | None) -> None:
-        """Commit a version without rows."""
+    def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A table and a checkpoint belong together: a sink would take another stream's batches for repeats."""
+        self.require()
+        own, known = Checkpoint(self.spark, checkpoint), self._stream_file.read_text()
+        if not known and not own.has_begun():
+            self._stream_file.write_text(own.absolute_path)
+        elif known != own.absolute_path:
+            needed = f"the checkpoint {known}" if known else "a new checkpoint"
+            raise TableError(f"A stream into {self.path} must use {needed}.")
+        return self._sink(stream)
+
+    def stream_watermark(self) -> datetime | None:
+        """Up to when the stream that writes the table has closed its windows; None if there is no such stream."""
+        known = self._stream_file.read_text()
+        checkpoint = known and Checkpoint(self.spark, known)
+        return checkpoint.watermark() if checkpoint and checkpoint.exists() else None
+
+    def set_aside_replaced(self) -> str | None:
+        """Move the files that are no longer part of the table to a folder beside it, for its owner to remove.
+
+        Returns that folder, or None if the table's format has its own way to be rid of them.
+        """
+        return None
 
     @property
+    def _stream_file(self) -> Location:
+        return self.location / "_stream"
+
+    def _require_absent(self) -> None:
+        if self.exists():
+            raise TableError(f"A table already exists at {self.path}.")
+
     @abstractmethod
-    def partition_by(self) -> str | None:
-        """The partition column, if there is one."""
+    def _create(self, schema: StructType, partition_by: str | None, rows: DataFrame | None) -> None:
+        """Start the table afresh, without a stream."""
 
-    @property
     @abstractmethod
-    def version(self) -> int:
-        """The number of the latest commit."""
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
+        """The format's own streaming writer."""
 
+    @property
     @abstractmethod
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the given version, by default the latest."""
+    def partition_by(self) -> str | None:
+        """The partition column, if there is one."""
 
+    @property
     @abstractmethod
-    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole table, creating it if need be."""
+    def revision(self) -> str:
+        """Empty while rows have only ever been added, and different after each time that some were replaced."""
 
     @abstractmethod
     def append(self, rows: DataFrame, delivery: Delivery | None = None, *, add_columns: bool = False) -> None:
@@ -153,19 +190,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
-def on_dates_of(rows: DataFrame, column: str) -> str | None:
-    """The SQL condition that ``column`` is one of the dates it takes in ``rows``; None if there are no rows."""
-    days = sorted(day for (day,) in rows.select(F.col(column).cast("string")).distinct().collect())
-    return f"{column} IN ({', '.join(f'DATE {day!r}' for day in days)})" if days else None
-
+def balanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """``rows`` dealt out so that a small partition is written as one file, and a large one by many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, *, balance: bool = True) -> None:
-    """Write ``rows`` to a folder that does not exist yet.
 
-    With ``balance``, a small partition is gathered into one file and a large one is split over many tasks.
-    """
-    if partition_by and balance:
-        rows = rows.hint("rebalance", partition_by)
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` to a folder that does not exist yet."""
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
         rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
 
@@ -181,7 +212,7 @@ class FileTable(Table):
     @classmethod
     def store(cls, rows: DataFrame, path: str, partition_by: str | None = None) -> "FileTable":
         """Write ``rows`` as a new table."""
-        write_parquet(rows, path, partition_by)
+        write_parquet(balanced(rows, partition_by), path, partition_by)
         return cls(rows.sparkSession, path, rows.schema, partition_by)
 
     @property
@@ -198,8 +229,9 @@ class FileTable(Table):
 
     def read_stream(self) -> DataFrame:
         self.require()
-        return self.spark.readStream.schema(self.schema).parquet(self.location.stream_path()).select(self.schema.names)
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS).schema(self.schema)
+        return reader.parquet(self.location.stream_path()).select(self.schema.names)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
+    def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         writer = stream.select(self.schema.names).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer

@@ -2,14 +2,16 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from saleslake.schemas import MESSAGE
+from saleslake.sources.checkpoints import Checkpoint
 from saleslake.sources.locations import Draft, Location, literal_pattern
-from saleslake.sources.tables import write_parquet
+from saleslake.sources.tables import FILE_STREAM_OPTIONS, write_parquet
 
 
 class Topic(ABC):
@@ -24,8 +26,11 @@ class Topic(ABC):
         """The messages that the topic holds now, then those that arrive."""
 
     @abstractmethod
-    def read_stream_from_end(self, checkpoint: str) -> DataFrame:
-        """The messages that arrive after the first start of the stream that keeps ``checkpoint``."""
+    def read_stream_from_end(self, checkpoint: str, catch_up: Callable[[DataFrame], object]) -> DataFrame:
+        """The messages that arrive after the first start of the stream that keeps ``checkpoint``.
+
+        A source that cannot start at its end calls ``catch_up``, which must run that stream on the messages given.
+        """
 
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
@@ -46,7 +51,7 @@ class KafkaTopic(Topic):
     def read_stream(self) -> DataFrame:
         return self._load(self.spark.readStream, "earliest")
 
-    def read_stream_from_end(self, checkpoint: str) -> DataFrame:
+    def read_stream_from_end(self, checkpoint: str, catch_up: Callable[[DataFrame], object]) -> DataFrame:
         return self._load(self.spark.readStream, "latest")
 
     def publish(self, messages: DataFrame) -> None:
@@ -77,7 +82,7 @@ class FolderTopic(Topic):
     def __init__(self, spark: SparkSession, path: str, options: dict[str, str] | None = None):
         self.spark = spark
         self.location = Location(spark, path)
-        self.options = {"recursiveFileLookup": "true", **(options or {})}
+        self.options = {"recursiveFileLookup": "true", **FILE_STREAM_OPTIONS, **(options or {})}
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read.options(**self.options), literal_pattern(self.location.path))
@@ -85,14 +90,13 @@ class FolderTopic(Topic):
     def read_stream(self) -> DataFrame:
         return self._load(self.spark.readStream.options(**self.options), self.location.stream_path())
 
-    def read_stream_from_end(self, checkpoint: str) -> DataFrame:
+    def read_stream_from_end(self, checkpoint: str, catch_up: Callable[[DataFrame], object]) -> DataFrame:
         """On a first start, record the files already there as consumed, without reading them."""
-        folder = Location(self.spark, checkpoint)
+        folder = Checkpoint(self.spark, checkpoint)
         begun, finished = folder / "skip-begun", folder / "skip-finished"
-        if not finished.exists() and (begun.exists() or not (folder / "offsets").exists()):
+        if not finished.exists() and (begun.exists() or not folder.has_begun()):
             begun.make_folder()
-            skip = self.read_stream().limit(0).writeStream.format("noop").option("checkpointLocation", checkpoint)
-            skip.trigger(availableNow=True).start().awaitTermination()
+            catch_up(self.read_stream().limit(0))
             finished.make_folder()
         return self.read_stream()
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.operators.silver import DEFAULT_RULES, WindowRules
 from saleslake.schemas import BRONZE, BRONZE_PARTITION, SILVER
-from saleslake.sources.tables import TransactionalTable
+from saleslake.sources.tables import MutableTable
 from saleslake.sources.topics import Topic
 from saleslake.streaming.ingest import start_bronze
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, UNTIL_STOPPED, Trigger, run
@@ -17,13 +17,22 @@ from saleslake.streaming.windows import start_silver
 
 @dataclass(frozen=True)
 class Chain:
-    """Creates the tables that are missing and runs each stream on its own checkpoint under ``checkpoints``."""
+    """Creates the tables that are missing and runs each stream on its own checkpoint under ``checkpoints``.
+
+    With ``from_end``, the very first start skips the messages that are already on the topic.
+    """
 
     topic: Topic
-    bronze: TransactionalTable
-    silver: TransactionalTable
+    bronze: MutableTable
+    silver: MutableTable
     checkpoints: str
     rules: WindowRules = DEFAULT_RULES
+    from_end: bool = False
+
+    @property
+    def silver_checkpoint(self) -> str:
+        """Where the second stream keeps its progress and its open windows."""
+        return f"{self.checkpoints}/silver"
 
     def catch_up(self) -> None:
         """Ingest what is on the topic, then bring Silver up to date, then return."""
@@ -43,7 +52,7 @@ class Chain:
     def _start_bronze(self, trigger: Trigger) -> StreamingQuery:
         self.bronze.ensure(BRONZE, BRONZE_PARTITION)
         self.silver.ensure(SILVER)
-        return start_bronze(self.topic, self.bronze, f"{self.checkpoints}/bronze", trigger)
+        return start_bronze(self.topic, self.bronze, f"{self.checkpoints}/bronze", trigger, from_end=self.from_end)
 
     def _start_silver(self, trigger: Trigger) -> StreamingQuery:
-        return start_silver(self.bronze, self.silver, f"{self.checkpoints}/silver", trigger, self.rules)
+        return start_silver(self.bronze, self.silver, self.silver_checkpoint, trigger, self.rules)

@@ -17,7 +17,8 @@ from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import fits_broadcast
 from saleslake.schemas import layout
 from saleslake.session import cached
-from saleslake.sources.tables import Delivery, TransactionalTable, on_dates_of
+from saleslake.sources.conditions import among_values_of, near_times_of
+from saleslake.sources.tables import Delivery, MutableTable
 from saleslake.streaming.runner import UNTIL_STOPPED, Trigger, start_batches
 
 MOMENTS = layout(
@@ -29,6 +30,7 @@ MOMENTS = layout(
     batch=LongType(),
     day=DateType(),
 )
+TRIGGER = ["client_id", "trigger_time"]
 MATCHES = layout(
     client_id=LongType(),
     trigger_time=TimestampType(),
@@ -40,8 +42,8 @@ MATCHES = layout(
 
 def start_follow_ups(
     sales: DataFrame,
-    moments: TransactionalTable,
-    matches: TransactionalTable,
+    moments: MutableTable,
+    matches: MutableTable,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
     threshold: float = HIGH_VALUE,
@@ -49,8 +51,8 @@ def start_follow_ups(
 ) -> StreamingQuery:
     """Match each purchase above ``threshold`` with its client's sales up to ``within`` later, in any arrival order.
 
-    ``moments`` remembers what each client bought when. Every batch appends to ``matches`` new figures for the
-    triggers that it changes; ``current_follow_ups`` picks the latest. Neither table is ever rewritten.
+    ``moments`` remembers what each client bought when. ``matches`` has one row per trigger. A batch reads both only
+    around the hours of its own sales, and replaces the rows of the triggers that it changes.
     """
     moments.ensure(MOMENTS, "day")
     matches.ensure(MATCHES)
@@ -65,27 +67,22 @@ def start_follow_ups(
             labels = {"batch": F.lit(delivery.number).cast("bigint"), "day": utc_date("at")}
             moments.append(arrived.withColumns(labels), delivery)
             nearby = _slots_near(arrived, moments.read(), within)
-            matches.append(_follow_ups(nearby, changed_by=delivery.number), delivery)
+            with cached(_follow_ups(nearby, changed_by=delivery.number)) as changed:
+                hours = near_times_of(changed, "trigger_time", "trigger_time")
+                matches.rewrite(hours, lambda old: old.join(changed, TRIGGER, "anti").unionByName(changed), delivery)
 
     needed = timed_sales(sales, "client_id").select("client_id", F.col("timestamp_event").alias("at"), "montant")
     return start_batches(needed, match, checkpoint, trigger)
 
 
-def current_follow_ups(matches: DataFrame) -> DataFrame:
-    """The latest figures of each trigger. Follow-ups are only ever added, so the latest row has the most."""
-    return matches.groupBy("client_id", "trigger_time").agg(
-        *(F.max_by(name, "nb_follow_ups").alias(name) for name in MATCHES.names[2:])
-    )
-
-
 def _slots_near(arrived: DataFrame, moments: DataFrame, within: timedelta) -> DataFrame:
     """``moments`` in slots: at least the whole of every slot that holds one of those just ``arrived``.
 
-    A small batch picks out just these slots, so the history is not shuffled. A large one takes their whole days.
+    A small batch picks out just these slots, so the history is not shuffled. A large one takes their whole hours.
     """
     reach = F.sequence(utc_date(shifted("at", -2 * within)), utc_date(shifted("at", 2 * within)))
-    days = on_dates_of(arrived.select(F.explode(reach).alias("day")), "day")
-    slotted = _in_slots(moments.where(days or "false"), within)
+    days = among_values_of(arrived.select(F.explode(reach).alias("day")), "day")
+    slotted = _in_slots(moments.where(days).where(near_times_of(arrived, "at", "at", 2 * within)), within)
     affected = _in_slots(arrived, within).select("client_id", "slot")
     return slotted.join(F.broadcast(affected), affected.columns, "semi") if fits_broadcast(affected) else slotted
 
@@ -114,6 +111,8 @@ def _follow_ups(slotted: DataFrame, changed_by: int) -> DataFrame:
         .where(F.col("is_trigger") | is_next)
         .withColumns(in_next_slot)
         .where(~is_next & (F.greatest("batch", "own_batch", "next_batch") == changed_by))
+        # A moment has a row for each batch that brought a sale of it, and all of them get the same figures.
+        .dropDuplicates(["client_id", "slot", "at"])
     )
 
     def total(name: str) -> Column:

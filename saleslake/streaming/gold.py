@@ -5,37 +5,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.operators.gold import merge_totals, roll_up
 from saleslake.schemas import GOLD, GOLD_PARTITION
-from saleslake.sources.tables import Delivery, Table, TableError, TransactionalTable
+from saleslake.sources.locations import Location
+from saleslake.sources.tables import Delivery, MutableTable, TableError
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, UNTIL_STOPPED, Trigger, run, start_batches
 
 
 def start_gold(
-    silver: Table, gold: TransactionalTable, checkpoint: str, trigger: Trigger = UNTIL_STOPPED, merge_every: int = 100
+    silver: MutableTable, gold: MutableTable, checkpoint: str, trigger: Trigger = UNTIL_STOPPED, merge_every: int = 100
 ) -> StreamingQuery:
     """Add the windows appended to Silver to the totals in Gold, creating that table if need be.
 
     A batch is one commit, so the five reports always agree with each other. Most batches only append their own
     totals; one in ``merge_every`` also merges what has piled up.
+
+    A stream cannot follow a repair of Silver. After one it stops, and refuses to start until ``recount_gold`` has run.
     """
-    sales_windows = silver.read_stream()
-    gold.ensure(GOLD, GOLD_PARTITION)
+    counted = _counted_revision(silver, checkpoint).read_text() or ""
+
+    def require_unrepaired() -> None:
+        if silver.revision != counted:
+            raise TableError(f"{silver.path} was repaired or replaced. Recount Gold before it is streamed again.")
 
     def add(batch: DataFrame, delivery: Delivery) -> None:
+        require_unrepaired()
         if (delivery.number + 1) % merge_every:
             gold.append(roll_up(batch), delivery)
         else:
             gold.rewrite(None, lambda stored: merge_totals(stored.unionByName(roll_up(batch))), delivery)
 
-    return start_batches(sales_windows, add, checkpoint, trigger)
+    require_unrepaired()
+    gold.ensure(GOLD, GOLD_PARTITION)
+    return start_batches(silver.read_stream(), add, checkpoint, trigger)
 
 
-def recount_gold(silver: TransactionalTable, gold: TransactionalTable, checkpoint: str) -> None:
-    """Make Gold equal Silver again after a rebuild, backfill or upsert, which a stream cannot follow.
+def recount_gold(silver: MutableTable, gold: MutableTable, checkpoint: str) -> None:
+    """Make Gold equal Silver again after a rebuild, backfill or upsert.
 
-    The stream's checkpoint is brought up to date first, so that it later adds no window that is counted here.
+    The stream's checkpoint is moved past all that Silver holds, so that it later adds no window that is counted here.
     """
-    version = silver.version
-    run(start_gold(silver, gold, checkpoint, UNTIL_CAUGHT_UP))
-    if silver.version != version:
+    counted = _counted_revision(silver, checkpoint)
+    revision, windows = silver.revision, silver.read()
+    counted.write_text("unfinished recount")
+    run(start_batches(silver.read_stream(), lambda *_: None, checkpoint, UNTIL_CAUGHT_UP))
+    if set(silver.read().inputFiles()) != set(windows.inputFiles()):
         raise TableError(f"{silver.path} changed meanwhile. Stop the jobs that write it, and recount again.")
-    gold.rewrite(None, lambda _: roll_up(silver.read(version)))
+    gold.ensure(GOLD, GOLD_PARTITION)
+    gold.rewrite(None, lambda _: roll_up(windows))
+    counted.write_text(revision)
+
+
+def _counted_revision(silver: MutableTable, checkpoint: str) -> Location:
+    return Location(silver.spark, checkpoint) / "silver-revision"

@@ -1,5 +1,7 @@
 """Streams that read the topic: everything into Bronze, or good and bad messages into separate tables."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,10 +10,9 @@ from pyspark.sql.types import StringType, StructType
 from saleslake.operators.bronze import bronze_rows, enrich_bronze
 from saleslake.operators.messages import validate_messages
 from saleslake.schemas import BRONZE, BRONZE_PARTITION, MESSAGE, PAYLOAD, layout
-from saleslake.session import cached
-from saleslake.sources.tables import Delivery, Table, TransactionalTable
+from saleslake.sources.tables import MutableTable, Table
 from saleslake.sources.topics import Topic
-from saleslake.streaming.runner import UNTIL_STOPPED, Trigger, start_appending, start_batches
+from saleslake.streaming.runner import UNTIL_CAUGHT_UP, UNTIL_STOPPED, Trigger, run, start_appending
 
 QUARANTINE = layout(MESSAGE, reason=StringType())
 
@@ -21,32 +22,38 @@ def start_bronze(
 ) -> StreamingQuery:
     """Append one Bronze row per message, going on past bad messages and lost offsets.
 
-    The fields read are those that the table has columns for. With ``from_end``, the first start skips what is
-    already on the topic; later starts always resume where the checkpoint left off.
+    The fields read are those that the table has columns for, which may include the message's partition, offset and
+    time. With ``from_end``, the first start skips what is already on the topic; later starts always resume where the
+    checkpoint left off. Nothing is shuffled: each task writes the messages that it reads.
     """
-    derived = set(BRONZE.names) - set(PAYLOAD.names)
-    payload = StructType([column for column in bronze.schema if column.name not in derived])
-    messages = topic.read_stream_from_end(checkpoint) if from_end else topic.read_stream()
-    return start_appending(bronze_rows(messages, payload), bronze, checkpoint, trigger)
+    columns = bronze.schema
+    positions = [name for name in MESSAGE.names if name in columns.names]
+    derived = {*BRONZE.names, *positions} - set(PAYLOAD.names)
+    payload = StructType([column for column in columns if column.name not in derived])
+
+    def start(messages: DataFrame, when: Trigger) -> StreamingQuery:
+        return start_appending(bronze_rows(messages, payload, positions), bronze, checkpoint, when)
+
+    if not from_end:
+        return start(topic.read_stream(), trigger)
+    return start(topic.read_stream_from_end(checkpoint, lambda skipped: run(start(skipped, UNTIL_CAUGHT_UP))), trigger)
 
 
 def start_quarantine(
-    topic: Topic,
-    accepted: TransactionalTable,
-    quarantine: TransactionalTable,
-    checkpoint: str,
-    trigger: Trigger = UNTIL_STOPPED,
-) -> StreamingQuery:
+    topic: Topic, accepted: MutableTable, quarantine: MutableTable, checkpoints: str, trigger: Trigger = UNTIL_STOPPED
+) -> list[StreamingQuery]:
     """Append valid sales to ``accepted``, laid out like Bronze, and other messages, bytes intact, to ``quarantine``.
 
-    Each table remembers the last batch it took, so a failure between the two writes repeats no row.
+    Each table has a stream of its own under ``checkpoints``, so neither repeats a row when the other fails.
     """
     accepted.ensure(BRONZE, BRONZE_PARTITION)
     quarantine.ensure(QUARANTINE)
-
-    def route(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch) as messages:
-            accepted.append(enrich_bronze(messages.where(F.isnull("reason")).select("sale.*")), delivery)
-            quarantine.append(messages.where(F.isnotnull("reason")).select(QUARANTINE.names), delivery)
-
-    return start_batches(validate_messages(topic.read_stream()), route, checkpoint, trigger)
+    messages = validate_messages(topic.read_stream())
+    sales = enrich_bronze(messages.where(F.isnull("reason")).select("sale.*"))
+    rejected = messages.where(F.isnotnull("reason")).select(QUARANTINE.names)
+    with ExitStack() as on_failure:
+        first = start_appending(sales, accepted, f"{checkpoints}/accepted", trigger)
+        on_failure.callback(first.stop)
+        second = start_appending(rejected, quarantine, f"{checkpoints}/rejected", trigger)
+        on_failure.pop_all()
+    return [first, second]

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.money import HIGH_VALUE
-from saleslake.functions.times import utc_date, utc_week
+from saleslake.functions.times import utc_date
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import lookup
 from saleslake.session import cached, shuffle_partitions
-from saleslake.sources.tables import Delivery, Table, TransactionalTable, empty_frame, on_dates_of
+from saleslake.sources.conditions import among_values_of
+from saleslake.sources.tables import Delivery, MutableTable, Table, empty_frame
 from saleslake.streaming.runner import UNTIL_STOPPED, Trigger, start_batches
 
 ONE_TIME_BUYER = ["client_id", "client_nom", "pays", "segment", "timestamp_event", "montant"]
@@ -39,7 +40,7 @@ def price_violations(sales: DataFrame, price_bands: DataFrame) -> DataFrame:
 
 
 def start_category_revenue(
-    sales: DataFrame, catalogue: Table, totals: TransactionalTable, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
+    sales: DataFrame, catalogue: Table, totals: MutableTable, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
 ) -> StreamingQuery:
     """Keep sales and revenue per day and category up to date in ``totals``, however late a sale comes.
 
@@ -80,32 +81,34 @@ def _summed(totals: DataFrame, *finer_keys: str) -> DataFrame:
 
 def start_one_time_buyers(
     sales: DataFrame,
-    buyers: TransactionalTable,
+    buyers: MutableTable,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
     threshold: float = HIGH_VALUE,
+    buckets: int = 32,
 ) -> StreamingQuery:
     """Keep in ``buyers`` the clients whose only sale is above ``threshold``, removing each one that buys again.
 
-    The checkpoint counts every client's sales. The list is partitioned by the week of the sale, and a batch
-    rewrites only the weeks in which somebody joins or leaves.
+    The checkpoint counts every client's sales. The list is partitioned into ``buckets`` by client, a number that must
+    stay the same at every start. A batch reads only its own clients' buckets, and rewrites those that somebody joins
+    or leaves.
     """
     details = F.struct(*ONE_TIME_BUYER[1:])
     clients = (
         timed_sales(sales, "client_id")
         .groupBy("client_id")
         .agg(F.count("*").alias("sales"), F.max(F.when(F.col("montant") > threshold, details)).alias("sale"))
-        .select("client_id", "sales", "sale.*", utc_week("sale.timestamp_event").alias("sale_week"))
+        .select("client_id", "sales", "sale.*", F.pmod(F.hash("client_id"), buckets).alias("bucket"))
     )
-    buyers.ensure(clients.drop("sales").schema, "sale_week")
+    buyers.ensure(clients.drop("sales").schema, "bucket")
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
         # Spark cannot cache a micro-batch that claims a sort order; coalescing drops the claim and moves no row.
         with cached(batch.coalesce(shuffle_partitions(batch.sparkSession))) as changed:
             joining = changed.where(F.col("sales") == 1).drop("sales")
-            leaving = buyers.read().join(changed, "client_id", "semi")
-            if weeks := on_dates_of(joining.unionByName(leaving), "sale_week"):
-                buyers.rewrite(weeks, lambda old: old.join(changed, "client_id", "anti").unionByName(joining), delivery)
+            leaving = buyers.read().where(among_values_of(changed, "bucket")).join(changed, "client_id", "semi")
+            touched = among_values_of(joining.unionByName(leaving), "bucket")
+            buyers.rewrite(touched, lambda old: old.join(changed, "client_id", "anti").unionByName(joining), delivery)
 
     # A client without any high-value sale can neither join the list nor be on it.
     return start_batches(clients.where(F.isnotnull("montant")), update, checkpoint, trigger, "update")

@@ -1,12 +1,10 @@
-"""Starting, awaiting and observing streams."""
+"""Starting and awaiting streams."""
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from saleslake.functions.times import interval_text
@@ -41,11 +39,6 @@ LOCAL_CHECKPOINT_SETTINGS = {
     ),
 }
 
-_PROGRESS = """array<struct<
-    batchId: bigint, numInputRows: bigint, eventTime: struct<watermark: timestamp>,
-    stateOperators: array<struct<numRowsUpdated: bigint, numRowsRemoved: bigint, numRowsDroppedByWatermark: bigint>>
->>"""
-
 
 def every(interval: timedelta) -> Trigger:
     """Run until stopped, one batch per ``interval``. Longer intervals leave fewer and larger files."""
@@ -56,7 +49,7 @@ def start_appending(
     stream: DataFrame, table: Table, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
 ) -> StreamingQuery:
     """Append the rows of ``stream`` to ``table`` as they become final."""
-    return _start(stream.sparkSession, table.sink(stream).outputMode("append"), checkpoint, trigger)
+    return _start(stream.sparkSession, table.sink(stream, checkpoint).outputMode("append"), checkpoint, trigger)
 
 
 def start_batches(
@@ -88,14 +81,14 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigg
 
 
 def run(query: StreamingQuery, *companions: StreamingQuery) -> StreamingQuery:
-    """Wait until one of the streams ends or the wait is interrupted, then stop them all and return the first.
+    """Wait until the streams have ended, one fails or the wait is interrupted; then stop all and return the first.
 
     A stream's failure is raised here. Its checkpoint lets a stopped stream resume.
     """
     streams = [query, *companions]
     try:
         # Short waits, so that Python gets to see an interrupt.
-        while not any(stream.awaitTermination(1) for stream in streams):
+        while not all([stream.awaitTermination(1) for stream in streams]):
             pass
     finally:
         for stream in streams:
@@ -109,30 +102,3 @@ def drain(*queries: StreamingQuery) -> None:
         # The first wait can be ended by a search for input that began before this call; the second cannot.
         query.processAllAvailable()
         query.processAllAvailable()
-
-
-def stream_metrics(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent batch of ``query``: rows read, its watermark, and the windows updated, closed or late.
-
-    Spark counts late input after each task has summed it, so ``nb_dropped_late`` counts partial windows, not sales.
-    """
-    recent = json.dumps([json.loads(progress.json) for progress in query.recentProgress])
-    totals = {
-        "nb_updated": "numRowsUpdated",
-        "nb_closed": "numRowsRemoved",
-        "nb_dropped_late": "numRowsDroppedByWatermark",
-    }
-
-    def over_operators(field: str) -> Column:
-        return F.aggregate(f"stateOperators.{field}", F.lit(0).cast("bigint"), lambda total, count: total + count)
-
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.inline(F.from_json(F.lit(recent), _PROGRESS)))
-        .select(
-            F.col("batchId").alias("batch_id"),
-            F.col("numInputRows").alias("nb_rows_read"),
-            "eventTime.watermark",
-            *(over_operators(field).alias(name) for name, field in totals.items()),
-        )
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from saleslake.operators.joins import BROADCAST_LIMIT_SETTING
 from saleslake.operators.ordering import BUSY_KEY_SETTING
 from saleslake.session import build_session, forced_settings
-from saleslake.sources.versioned import VersionedTable
+from saleslake.sources.parquet import ParquetTable
 from tests.awkward import awkward_rows, write_dataset
 
 
@@ -50,9 +50,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> Callable[[str], VersionedTable]:
+def table(spark, tmp_path) -> Callable[[str], ParquetTable]:
     """Gives the table of a name in this test's own folder."""
-    return lambda name: VersionedTable(spark, str(tmp_path / name))
+    return lambda name: ParquetTable(spark, str(tmp_path / name))
 
 
 @pytest.fixture

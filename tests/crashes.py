@@ -3,22 +3,23 @@
 import random
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.sources.versioned import VersionedTable
+from saleslake.sources.parquet import ParquetTable
 from saleslake.streaming.runner import run
 
 
 @contextmanager
-def crash_after(table: VersionedTable, write: str) -> Iterator[None]:
+def crash_after(table: ParquetTable, write: str) -> Iterator[None]:
     """Fail the stream once ``table`` has taken a batch, before the checkpoint has learned of it."""
 
     def write_and_crash(*arguments) -> None:
-        getattr(VersionedTable, write)(table, *arguments)
+        getattr(ParquetTable, write)(table, *arguments)
         raise OSError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -26,6 +27,14 @@ def crash_after(table: VersionedTable, write: str) -> Iterator[None]:
         yield
 
 
+def forget_last_batch(checkpoint: str) -> None:
+    """Leave a test's checkpoint as a crash does that comes after the sink's commit and before the stream's own."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink()
+
+
 def in_random_parts(rows: DataFrame, parts: int) -> list[DataFrame]:
     """``rows`` dealt out without regard to time."""
     shuffled = rows.toArrow()
@@ -37,7 +46,7 @@ def feed_with_a_crash(
     parts: list[DataFrame],
     add: Callable[[DataFrame], None],
     start: Callable[[], StreamingQuery],
-    output: VersionedTable,
+    output: ParquetTable,
     write: str,
 ) -> None:
     """Stream the parts one by one, restarting in between. The second is first tried with a crash after its write."""

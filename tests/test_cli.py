@@ -3,13 +3,14 @@
 import shlex
 from collections.abc import Callable
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from saleslake import commands
 from saleslake.cli import duration, instant, main
 from saleslake.schemas import PAYLOAD
-from tests.builders import at
+from tests.builders import at, bronze_of, sale
 from tests.compare import assert_same, sql_result, tuples, values
 
 
@@ -42,7 +43,8 @@ def test_from_entered_sales_to_the_dashboard(saleslake, table, awkward_dir):
     assert_same(table("bronze").read().select(PAYLOAD.names), sql_result("published_fields", awkward_dir))
     assert "nb_partitions      | 1" in saleslake("status --bronze @bronze")
 
-    assert "nb_closed" in saleslake("silver --bronze @bronze --silver @silver --checkpoint @windows --window 1h --once")
+    saleslake("silver --bronze @bronze --silver @silver --checkpoint @windows --window 1h --once")
+    assert "only showing top 1 row" in saleslake("progress --checkpoint @windows --rows 1")
     bounds = tuples(table("silver").read(), "window_start", "window_end")
     assert {end - start for start, end in bounds} == {timedelta(hours=1)}
     printed = saleslake("dashboard --silver @silver --now 2025-03-09T12:00")
@@ -51,7 +53,7 @@ def test_from_entered_sales_to_the_dashboard(saleslake, table, awkward_dir):
     saleslake("gold --silver @silver --gold @gold --checkpoint @totals --once")
     saleslake("gold --silver @silver --gold @gold --checkpoint @totals --recount")
     assert f"|1     |{len(bounds)} " in saleslake("dashboard --gold @gold").partition("global_stats")[2]
-    assert "|0       |" in saleslake("sql 'SELECT count(*) FROM ventes_silver' --silver @silver --version 0")
+    assert f"|{len(bounds)} " in saleslake("sql 'SELECT count(*) FROM ventes_silver' --silver @silver")
 
 
 def test_maintaining_stored_tables(saleslake, table, awkward_dir):
@@ -74,14 +76,21 @@ def test_maintaining_stored_tables(saleslake, table, awkward_dir):
     saleslake("archive --bronze @bronze --output @archive --before 2025-02-10")
     saleslake("compact --table @bronze")
     assert 0 < table("archive").read().count() == rows - table("bronze").read().count()
-    assert "jour=2000-01-01" in saleslake("retired --table @bronze")
+    assert list(Path(saleslake("retire --table @bronze").strip()).rglob("jour=2000-01-01"))
+    saleslake("sql 'SELECT 1L AS client_id' --output @ids")
+    assert "To finish the erasure" in saleslake("erase --bronze @bronze --silver @silver --ids @ids")
+    assert 1 not in values(table("bronze").read(), "client_id") + values(table("silver").read(), "client_id")
     assert "inserted" in saleslake("update-directory --bronze @bronze --data @data --output @clients")
     assert "|0       |" in saleslake("sql 'SELECT count(*) FROM ventes_bronze' --bronze @bronze --as-of 2020-01-01")
 
 
 def test_the_chain_and_the_quarantine(saleslake, table, awkward_dir):
     topic = f"--topic {awkward_dir}/ventes_topic.parquet --topic-format parquet"
-    saleslake(f"chain {topic} --bronze @bronze --silver @silver --checkpoint @chain --once")
+    saleslake(f"chain {topic} --bronze @skipped --silver @unused --checkpoint @late --once")
+    assert table("skipped").read().isEmpty()
+    saleslake("create-tables --bronze @bronze --silver @silver --traceable")
+    saleslake(f"chain {topic} --bronze @bronze --silver @silver --checkpoint @chain --start earliest --once")
+    assert "counted" in saleslake("lineage --bronze @bronze --silver @silver")
     assert table("silver").read().count() == sum(values(sql_result("topic_to_dashboard", awkward_dir), "nb_fenetres"))
     saleslake(f"quarantine {topic} --bronze @accepted --output @rejected --checkpoint @quarantine --once")
     assert table("accepted").read().count() + table("rejected").read().count() == table("bronze").read().count()
@@ -89,7 +98,7 @@ def test_the_chain_and_the_quarantine(saleslake, table, awkward_dir):
 
 @pytest.mark.parametrize("analysis", commands.ANALYSIS_STREAMS)
 def test_each_live_analysis_writes_its_table(spark, saleslake, table, awkward_dir, analysis):
-    table("bronze").overwrite(spark.read.parquet(f"{awkward_dir}/ventes_bronze.parquet"))
+    table("bronze").create_from(spark.read.parquet(f"{awkward_dir}/ventes_bronze.parquet"))
     saleslake(f"stream {analysis} --bronze @bronze --data @data --output @output --checkpoint @checkpoint --once")
     assert not table("output").read().isEmpty()
 
@@ -100,8 +109,16 @@ def test_a_query_is_printed_or_written_whole(spark, saleslake, tmp_path, awkward
     assert_same(spark.read.parquet(str(tmp_path / "result")), sql_result("top_revenue", awkward_dir))
 
 
+def test_reports_are_printed_whole_however_long(spark, saleslake, table):
+    table("bronze").create_from(bronze_of(spark, *(sale(at("10:00") + timedelta(days=day)) for day in range(2500))))
+    saleslake("rebuild --bronze @bronze --silver @silver")
+    assert saleslake("dashboard --silver @silver --now 2025-03-03").count(" 10:00:00|") == 2500
+    assert saleslake("audit --bronze @bronze --silver @silver").count("complete") == 2500
+
+
 def test_mistakes_are_reported_without_a_traceback(saleslake):
     assert "no table at" in saleslake("dashboard --silver @absent", status=1)
+    assert "Only Delta" in saleslake("dashboard --silver @absent --version 0", status=1)
     assert "needs --silver" in saleslake("dashboard", status=1)
     assert "no table at" in saleslake("silver --bronze @absent --silver @s --checkpoint @c --wait 0s", status=1)
     assert "needs --kafka-servers" in saleslake("replay --topic ventes --topic-format kafka --bronze @b", status=1)

@@ -1,13 +1,15 @@
 """Topics, and what is asked of the Kafka and Delta connectors, which these tests replace by stand-ins."""
 
-from unittest.mock import MagicMock, Mock
+from unittest.mock import MagicMock, Mock, call
 
 import pytest
 
-from saleslake.schemas import MESSAGE
+from saleslake.jobs.setup import create_bronze
+from saleslake.schemas import BRONZE, MESSAGE
 from saleslake.sources.delta import DeltaTable
 from saleslake.sources.tables import Delivery, TableError
 from saleslake.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic
+from saleslake.streaming.runner import UNTIL_CAUGHT_UP, start_appending
 from tests.builders import at, message, messages_of
 from tests.compare import in_order, values
 
@@ -36,7 +38,7 @@ def kafka_session(spark) -> Mock:
 
 def test_kafka_is_read_from_its_end_and_past_lost_offsets(kafka_session):
     topic = KafkaTopic(kafka_session, "broker:9092", "ventes", {"maxOffsetsPerTrigger": "1000"})
-    assert in_order(topic.read_stream_from_end("unused"), *MESSAGE.names) == [(2, 40, at("12:00"), b"{}")]
+    assert in_order(topic.read_stream_from_end("unused", Mock()), *MESSAGE.names) == [(2, 40, at("12:00"), b"{}")]
     assert kafka_session.readStream.load.call_args.kwargs == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker:9092",
@@ -59,11 +61,11 @@ def test_kafka_is_sent_only_the_values(kafka_session):
 
 
 @pytest.fixture
-def delta(spark, tmp_path) -> DeltaTable:
+def delta(spark, tmp_path, request) -> DeltaTable:
     """A Delta table at version 4, on a session that only records what is asked of it."""
     (tmp_path / "_delta_log").mkdir()
-    table = DeltaTable(spark, str(tmp_path))
-    table.spark = MagicMock(**{"sql.return_value.first.return_value": {"version": 4}})
+    table = DeltaTable(spark, str(tmp_path), getattr(request, "param", None))
+    table.spark = MagicMock(_jvm=spark._jvm, _jsc=spark._jsc, **{"sql.return_value.first.return_value": {"version": 4}})
     return table
 
 
@@ -72,12 +74,43 @@ def test_a_folder_without_a_log_is_no_delta_table(spark, tmp_path):
         DeltaTable(spark, str(tmp_path)).read()
 
 
-@pytest.mark.parametrize(("asked", "pinned"), [(None, 4), (0, 0)])
-def test_delta_reads_are_pinned_to_a_version(delta, asked, pinned):
-    delta.read(asked)
+@pytest.mark.parametrize(("delta", "pinned"), [(None, 4), (0, 0)], indirect=["delta"])
+def test_delta_reads_are_pinned_to_a_version(delta, pinned):
+    delta.read()
     delta.spark.read.format("delta").option.assert_called_once_with("versionAsOf", pinned)
 
 
+def test_a_delta_stream_reads_the_table_and_passes_over_its_repairs(delta):
+    delta.read_stream()
+    expected = call.format("delta").option("skipChangeCommits", True).load(delta.path)
+    assert delta.spark.readStream.mock_calls == expected.call_list()
+
+
+def test_a_stream_is_appended_to_delta_with_its_checkpoint(spark, delta, checkpoint):
+    stream = Mock(sparkSession=spark)
+    start_appending(stream, delta, checkpoint, UNTIL_CAUGHT_UP)
+    writer = call.format("delta").option("path", delta.path).outputMode("append")
+    expected = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    assert stream.writeStream.mock_calls == expected.call_list()
+
+
+def test_an_empty_delta_bronze_is_typed_and_partitioned_by_day(delta):
+    create_bronze(delta, replace=True)
+    empty = call.schema(BRONZE).parquet().limit(0)
+    expected = empty.write.format("delta").save(delta.path, mode="overwrite", partitionBy="jour", overwriteSchema=True)
+    assert delta.spark.read.mock_calls == expected.call_list()
+
+
+@pytest.mark.parametrize(("commits", "revision"), [(3, ""), (5, "3")])
+def test_only_commits_that_replace_rows_change_the_revision_of_a_delta_table(spark, delta, commits, revision):
+    operations = ["WRITE", "STREAMING UPDATE", "OPTIMIZE", "WRITE", "WRITE"]
+    modes = ["Overwrite", None, None, "Overwrite", "Append"]
+    history = [(version, operations[version], {"mode": modes[version]}) for version in range(commits)]
+    columns = "version bigint, operation string, operationParameters map<string, string>"
+    delta.spark.sql.return_value = spark.createDataFrame(history[::-1], columns)
+    assert delta.revision == revision
+
+
 def test_delta_is_told_the_delivery_and_the_rows_to_replace(delta):
     rows = Mock()
     delta.rewrite("jour = 'x'", lambda _: rows, Delivery("shop", 3))

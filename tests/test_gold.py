@@ -13,8 +13,8 @@ from saleslake.operators.gold import roll_up
 from saleslake.operators.reports import stack_reports
 from saleslake.operators.silver import silver_aggregate
 from saleslake.sources.dataset import SalesDataset
+from saleslake.sources.parquet import ParquetTable
 from saleslake.sources.tables import TableError
-from saleslake.sources.versioned import VersionedTable
 from saleslake.streaming.gold import recount_gold, start_gold
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run
 from tests.builders import bronze_of, sale
@@ -23,7 +23,7 @@ from tests.crashes import feed_with_a_crash, in_random_parts
 
 
 @pytest.fixture
-def silver(table) -> VersionedTable:
+def silver(table) -> ParquetTable:
     created = table("silver")
     create_silver(created)
     return created
@@ -56,6 +56,8 @@ def test_a_recount_follows_repairs_and_the_stream_goes_on_from_there(spark, silv
     run(start_gold(silver, gold, checkpoint, UNTIL_CAUGHT_UP))
     rebuild_silver(bronze_of(spark, sale(), sale("2025-03-01 10:00")), silver)
     backfill_silver(bronze_of(spark, *[sale()] * 3), silver, date(2025, 3, 3), date(2025, 3, 3))
+    with pytest.raises(TableError, match="Recount Gold"):
+        start_gold(silver, gold, checkpoint, UNTIL_CAUGHT_UP)
     recount_gold(silver, gold, checkpoint)
 
     silver.append(silver_aggregate(bronze_of(spark, sale("11:00:00"))))
@@ -66,6 +68,8 @@ def test_a_recount_follows_repairs_and_the_stream_goes_on_from_there(spark, silv
 def test_a_recount_refuses_a_silver_that_is_being_written(spark, silver, table, checkpoint, monkeypatch):
     gold, window = table("gold"), silver_aggregate(bronze_of(spark, sale()))
     silver.append(window)
-    monkeypatch.setattr(gold, "append", lambda *_: silver.append(window))
+    monkeypatch.setattr("saleslake.streaming.gold.run", lambda query: run(query) and silver.append(window))
     with pytest.raises(TableError, match="changed meanwhile"):
         recount_gold(silver, gold, checkpoint)
+    with pytest.raises(TableError, match="Recount Gold"):
+        start_gold(silver, gold, checkpoint, UNTIL_CAUGHT_UP)

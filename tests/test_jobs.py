@@ -1,6 +1,8 @@
 """Batch jobs on stored tables: what they change, what they leave alone, and that they can be run again."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,6 +10,7 @@ from saleslake.functions.times import HOUR, SECOND
 from saleslake.jobs import setup
 from saleslake.jobs.bronze import append_with_new_fields, archive_expired, merge_new_sales
 from saleslake.jobs.dashboard import refresh_dashboard, register_bronze
+from saleslake.jobs.erasure import erase_clients
 from saleslake.jobs.sales import upsert_directory
 from saleslake.jobs.setup import await_bronze, bronze_readiness, create_silver, create_tables, require_bronze
 from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
@@ -15,8 +18,8 @@ from saleslake.operators.directory import fill_attributes
 from saleslake.operators.silver import WindowRules, reconcile, silver_aggregate, with_merge_action
 from saleslake.schemas import BRONZE, CLIENT, SILVER
 from saleslake.sources.dataset import SalesDataset
+from saleslake.sources.parquet import ParquetTable
 from saleslake.sources.tables import Delivery, FileTable, TableError
-from saleslake.sources.versioned import VersionedTable
 from tests.builders import at, bronze_of, frame, message, messages_of, sale
 from tests.compare import assert_same, in_order, tuples, values
 
@@ -25,9 +28,9 @@ from tests.compare import assert_same, in_order, tuples, values
 def stored_bronze(spark, table):
     """Gives a Bronze table that holds these rows."""
 
-    def holding(*rows: dict) -> VersionedTable:
+    def holding(*rows: dict) -> ParquetTable:
         bronze = table("bronze")
-        bronze.overwrite(bronze_of(spark, *rows), "jour")
+        bronze.create_from(bronze_of(spark, *rows), "jour")
         return bronze
 
     return holding
@@ -58,6 +61,14 @@ def test_a_missing_damaged_or_foreign_bronze_is_a_clear_error(spark, tmp_path, t
         check(table("silver"))
 
 
+def test_one_damaged_file_among_good_ones_fails_the_check(stored_bronze):
+    bronze = stored_bronze(*[sale()] * 50, sale("2025-03-09 10:00"))
+    last = max(Path(bronze.path).rglob("part-*"))
+    last.write_text("made-up bytes that are not Parquet")
+    with pytest.raises(TableError, match="cannot be read as Bronze"):
+        require_bronze(bronze)
+
+
 def test_waiting_for_bronze_ends_when_it_appears_or_patience_does(table, monkeypatch):
     bronze, pauses = table("bronze"), []
     monkeypatch.setattr(setup, "sleep", pauses.append)
@@ -95,7 +106,7 @@ def test_archiving_survives_a_crash_between_copying_and_deleting(spark, stored_b
     bronze, archive = stored_bronze(*expired, *current), table("archive")
 
     def copy_and_crash(*arguments, **options) -> None:
-        VersionedTable.append(archive, *arguments, **options)
+        ParquetTable.append(archive, *arguments, **options)
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
@@ -156,7 +167,7 @@ def test_upserts_add_up_to_a_rebuild_and_take_each_delivery_once(spark, table):
     assert_same(merged.drop("merge_action"), silver_aggregate(bronze_of(spark, *history, *late)))
     actions = [action for _, action in tuples(merged, "window_start", "merge_action")]
     assert actions == ["unchanged", "updated", "inserted"]
-    assert silver.version == 2 and untouched < set(silver.read().inputFiles())
+    assert untouched < set(silver.read().inputFiles())
 
 
 def test_an_upsert_needs_the_mergeable_layout(spark, table):
@@ -167,17 +178,34 @@ def test_an_upsert_needs_the_mergeable_layout(spark, table):
 
 def test_the_directory_changes_in_one_commit_and_then_no_more(spark, table):
     directory = table("clients")
-    directory.overwrite(frame(spark, CLIENT, [{"id": 1, "nom": "Ana", "segment": "Pro"}, {"id": 2, "nom": "Bo"}]))
+    directory.create_from(frame(spark, CLIENT, [{"id": 1, "nom": "Ana", "segment": "Pro"}, {"id": 2, "nom": "Bo"}]))
     sales = bronze_of(spark, sale(client_nom=" ", segment=None), sale(client_id=3), sale(client_id=4, client_nom=None))
     assert tuples(upsert_directory(sales, directory)) == [
         (1, "Ana", "Nord", "Pro", "updated"),
         (2, "Bo", None, None, "unchanged"),
         (3, "Ana Roux", "Nord", "Pro", "inserted"),
     ]
-    assert directory.version == 1
     assert values(upsert_directory(sales, directory), "merge_action") == ["unchanged"] * 3
 
 
+def test_an_erasure_survives_a_crash_and_leaves_no_identity_in_any_file(spark, stored_bronze, table, monkeypatch):
+    secret, nobody = {"client_id": 7, "client_nom": "Secret"}, {"client_id": None, "client_nom": None}
+    others = [sale(montant=None, **nobody), sale(client_id=8), sale("2025-03-01 09:00")]
+    bronze, silver = stored_bronze(sale(**secret), sale(None, **secret), *others), table("silver")
+    rebuild_silver(bronze.read(), silver)
+    ids = spark.createDataFrame([(7,), (7,), (99,), (None,)], "client_id bigint")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(silver, "rewrite", Mock(side_effect=OSError("made-up crash")))
+        erase_clients(ids, bronze, silver)
+    for erased in ([1], []):
+        assert values(erase_clients(ids, bronze, silver).windows, "nb_erased") == erased
+        assert_same(bronze.read(), bronze_of(spark, sale(**nobody), sale(None, **nobody), *others))
+        assert_same(silver.read(), silver_aggregate(bronze.read()))
+    every_file = [str(file) for stored in (bronze, silver) for file in Path(stored.path).rglob("part-*")]
+    assert "Secret" not in values(spark.read.schema("client_nom string").parquet(*every_file), "client_nom")
+
+
 def test_repairing_repaired_rows_fills_nothing(spark, awkward_dir):
     data = SalesDataset(spark, awkward_dir)
     repaired = fill_attributes(data.bronze(), data.clients(), data.products())
@@ -198,7 +226,6 @@ def test_all_reports_and_the_sql_view_keep_the_snapshot_of_their_refresh(spark,
     assert values(reports["loyalty_rate"], "nb_fenetres") == values(reports["global_stats"], "nb_fenetres") == [1]
     assert tuples(spark.sql("SELECT pays, SUM(total_depense) FROM ventes_silver GROUP BY pays")) == [("Nord", 900.0)]
     assert values(refresh_dashboard(silver)["global_stats"], "ca_total") == [1800.0]
-    assert values(refresh_dashboard(silver, version=0)["global_stats"], "ca_total") == [900.0]
 
 
 def test_bronze_as_of_a_moment_holds_whole_rows_ingested_by_then(spark, stored_bronze):

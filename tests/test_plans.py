@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from saleslake.operators import baskets, clients, quality, reports, revenue
-from saleslake.operators.bronze import bronze_as_of, bronze_rows, deduplicate_sales, timed_sales
+from saleslake.operators.bronze import bronze_as_of, bronze_rows, deduplicate_sales, timed_sales, unseen_sales
 from saleslake.operators.messages import denormalise_sales
-from saleslake.operators.silver import silver_aggregate
+from saleslake.operators.silver import silver_aggregate, window_changes
 from saleslake.plans.catalog import named_queries
 from saleslake.sources.dataset import SalesDataset
 from tests.builders import at, bronze_of, sale
@@ -55,13 +55,28 @@ def test_a_query_reads_only_the_columns_it_needs(spark, awkward_dir, name, colum
 def test_time_filters_reach_the_files(spark, awkward_dir, table):
     assert "GreaterThanOrEqual(timestamp_event" in plan(QUERIES["revenue_trend"](spark, awkward_dir))
     bronze, silver = table("bronze"), table("silver")
-    bronze.overwrite(bronze_of(spark, sale()), "jour")
-    silver.overwrite(silver_aggregate(bronze.read()))
+    bronze.create_from(bronze_of(spark, sale()), "jour")
+    silver.create_from(silver_aggregate(bronze.read()))
     assert "LessThanOrEqual(date_ingestion" in plan(bronze_as_of(bronze.read(), at("10:00")))
     assert "GreaterThanOrEqual(window_start" in plan(reports.revenue_trend(silver.read()))
     assert re.search(r"PartitionFilters: .*jour", plan(bronze.read().where("jour = '2025-03-03'")))
 
 
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_a_replay_and_a_list_of_changes_read_only_the_days_that_they_touch(spark, table, request, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("nothing_fits_a_broadcast")
+    bronze = table("bronze")
+    bronze.create_from(bronze_of(spark, sale(), sale("2025-01-01 10:00")), "jour")
+    replayed = unseen_sales(bronze_of(spark, sale()), bronze.read())
+    assert re.search(r"PartitionFilters: .*jour\S* = 2025-03-03", plan(replayed))
+    assert "GreaterThanOrEqual(timestamp_event,2025-03-03" in plan(window_changes(bronze.read(), at("09:00")))
+
+
+def test_a_refresh_scans_silver_twice_after_its_shared_totals(spark, awkward_dir):
+    assert plan(QUERIES["dashboard_refresh"](spark, awkward_dir)).count("ReadSchema") == 2
+
+
 def test_a_message_is_parsed_once_in_the_jvm_without_a_shuffle(data):
     sales = timed_sales(bronze_rows(data.topic().read()), "client_id")
     assert plan(sales).count("from_json") == 1

@@ -1,6 +1,7 @@
 """Every ready-made query against SQL that states its result independently."""
 
 import json
+from itertools import accumulate
 
 import pytest
 
@@ -23,6 +24,8 @@ WITH_LOOKUPS = [
     "silver_late_metrics",
     "client_identity_groups",
     "follow_up_purchases_stream",
+    "silver_version_changes",
+    "client_erasure",
 ]
 
 
@@ -99,15 +102,15 @@ def test_stream_progress_accounts_for_every_row_and_window(spark, awkward_dir):
     assert [(batches["watermark"][-1].as_py(),)] == tuples(sql_result("final_watermark", awkward_dir))
 
 
-def test_each_refresh_during_writes_shows_whole_commits(spark, sample_dir):
-    rows = as_table(QUERIES["dashboard_during_writes"](spark, sample_dir)).to_pandas()
-    by_report = rows.groupby(["report", "refresh_no"])["nb_fenetres"].sum()
-    windows = by_report["global_stats"]
-    assert list(windows.index) == [1, 2, 3, 4]
-    assert windows.is_monotonic_increasing and windows.iloc[0] < windows.iloc[-1]
-    assert by_report["loyalty_rate"].reindex(windows.index, fill_value=0).equals(windows)
-    assert rows.groupby("refresh_no")["silver_version"].nunique().eq(1).all()
+def test_each_refresh_during_writes_shows_exactly_the_commits_before_it(spark, sample_dir):
+    rows = QUERIES["dashboard_during_writes"](spark, sample_dir)
+    overall = rows.where("report = 'global_stats'")
+    expected = sql_result("totals_at_each_refresh", sample_dir)
+    assert_same(overall.select(expected.column_names), expected)
 
-    # Sales that come a whole part of the replay late find their window closed, so a few may be missing.
-    complete = sum(values(sql_result("topic_to_dashboard", sample_dir), "nb_fenetres"))
-    assert 0.95 * complete < windows.iloc[-1] <= complete
+    _, shown, meanwhile = zip(*tuples(overall, "refresh_no", "nb_fenetres", "nb_committed_meanwhile"))
+    assert min(meanwhile[:-1]) > 0 and list(accumulate(meanwhile)) == [*shown[1:], shown[-1]]
+    by_segment = rows.where("report = 'loyalty_rate'").groupBy("refresh_no").sum("nb_fenetres")
+    assert tuples(by_segment) == list(enumerate(shown, 1))[1:]
+    # These two reports are computed after the first part was committed, from a snapshot taken before.
+    assert rows.where("refresh_no = 1 AND report IN ('revenue_trend', 'one_time_high_value')").isEmpty()

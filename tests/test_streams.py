@@ -1,6 +1,9 @@
 """Streams across batches, stops, restarts and crashes."""
 
+import os
+import time
 from collections.abc import Callable
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,32 +12,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.times import MINUTE
 from saleslake.jobs.setup import create_bronze, create_silver
-from saleslake.jobs.silver import rebuild_silver
+from saleslake.jobs.silver import backfill_silver, rebuild_silver, upsert_silver
 from saleslake.operators.bronze import bronze_rows
 from saleslake.operators.silver import WindowRules, silver_aggregate
 from saleslake.schemas import BRONZE, EXTENDED_PAYLOAD, PRICE_BAND, layout
 from saleslake.sources.dataset import SalesDataset
-from saleslake.sources.tables import FileTable, TableError
+from saleslake.sources.parquet import ParquetTable
+from saleslake.sources.tables import Delivery, FileTable, TableError
 from saleslake.sources.topics import JsonLinesTopic, ParquetTopic
-from saleslake.sources.versioned import VersionedTable
 from saleslake.streaming import live, windows
-from saleslake.streaming.follow_ups import current_follow_ups, start_follow_ups
+from saleslake.streaming.follow_ups import start_follow_ups
 from saleslake.streaming.ingest import start_bronze, start_quarantine
-from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, start_appending, stream_metrics
+from saleslake.streaming.progress import recording_progress, stream_metrics
+from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, start_appending
 from tests.builders import at, bronze_of, frame, message, messages_of, sale
 from tests.compare import assert_same, sql_result, tuples, values
-from tests.crashes import crash_after, feed_with_a_crash, in_random_parts
+from tests.crashes import feed_with_a_crash, forget_last_batch, in_random_parts
 
 
 @pytest.fixture
-def bronze(table) -> VersionedTable:
+def bronze(table) -> ParquetTable:
     created = table("bronze")
     create_bronze(created)
     return created
 
 
 @pytest.fixture
-def silver(table) -> VersionedTable:
+def silver(table) -> ParquetTable:
     created = table("silver")
     create_silver(created)
     return created
@@ -63,18 +67,19 @@ def stream_into_table(spark, bronze, table, checkpoint) -> Callable[..., DataFra
 
 def test_windows_close_once_and_late_sales_are_judged_by_their_window(spark, bronze, silver, checkpoint):
     steps = [
-        # Arriving sales, the number of them dropped, and then the closed windows with their numbers of sales.
+        # Arriving sales, the number dropped so far, and then the closed windows with their numbers of sales.
         (["10:00:05", "10:00:40", "10:10:59"], 0, {}),
         (["10:11:30", "10:00:50"], 0, {"10:00": 3}),
         (["10:00:59", "10:01:10"], 1, {"10:00": 3}),
-        (["10:22:00"], 0, {"10:00": 3, "10:01": 1, "10:10": 1, "10:11": 1}),
-        ([], 0, {"10:00": 3, "10:01": 1, "10:10": 1, "10:11": 1}),
+        (["10:22:00"], 1, {"10:00": 3, "10:01": 1, "10:10": 1, "10:11": 1}),
+        ([], 1, {"10:00": 3, "10:01": 1, "10:10": 1, "10:11": 1}),
     ]
     for times, dropped, closed in steps:
         bronze.append(bronze_of(spark, *map(sale, times)))
-        query = run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP))
+        with recording_progress(spark, checkpoint):
+            run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP))
         assert tuples(silver.read(), "window_start", "nb_achats") == [(at(start), n) for start, n in closed.items()]
-        assert sum(values(stream_metrics(spark, query), "nb_dropped_late")) == dropped
+        assert sum(values(stream_metrics(spark, checkpoint), "nb_dropped_late")) == dropped
 
 
 def test_window_length_lateness_and_loyalty_are_parameters(spark, bronze, silver, checkpoint):
@@ -114,9 +119,9 @@ def test_silver_does_not_start_without_bronze(table, silver, checkpoint):
 
 def test_silver_repeats_and_loses_no_window_after_a_crash(spark, bronze, silver, checkpoint):
     bronze.append(bronze_of(spark, *map(sale, ["10:00:05", "10:00:06", "10:20:00"])))
-    for _ in ("the batch that opens the windows", "the batch that closes one"):
-        with crash_after(silver, "append"):
-            run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP))
+    for _ in range(2):
+        run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP))
+        forget_last_batch(checkpoint)
     bronze.append(bronze_of(spark, sale("10:20:30"), sale("11:00:00")))
     run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP))
     assert tuples(silver.read(), "window_start", "nb_achats") == [(at("10:00"), 2), (at("10:20"), 2)]
@@ -134,8 +139,8 @@ def test_only_the_first_start_skips_to_the_end_of_the_topic(spark, tmp_path, bro
 
 def test_ingestion_repeats_no_message_after_a_crash(spark, topic, bronze, checkpoint):
     topic.publish(messages_of(spark, message(vente_id=1), b"made-up noise"))
-    with crash_after(bronze, "append"):
-        run(start_bronze(topic, bronze, checkpoint, UNTIL_CAUGHT_UP))
+    run(start_bronze(topic, bronze, checkpoint, UNTIL_CAUGHT_UP))
+    forget_last_batch(checkpoint)
     topic.publish(messages_of(spark, message(vente_id=2)))
     run(start_bronze(topic, bronze, checkpoint, UNTIL_CAUGHT_UP))
     assert values(bronze.read(), "vente_id") == [1, 2, None]
@@ -163,9 +168,9 @@ def test_ingestion_reads_the_fields_that_bronze_has_gained(spark, topic, bronze,
 def test_each_message_ends_in_one_table_despite_a_crash_between_the_two(spark, topic, table, checkpoint):
     accepted, quarantine, noise = table("accepted"), table("quarantine"), b"\xff made-up noise"
     topic.publish(messages_of(spark, message(), message(), noise, None, message(quantite=9)))
-    with crash_after(accepted, "append"):
-        run(start_quarantine(topic, accepted, quarantine, checkpoint, UNTIL_CAUGHT_UP))
-    run(start_quarantine(topic, accepted, quarantine, checkpoint, UNTIL_CAUGHT_UP))
+    run(*start_quarantine(topic, accepted, quarantine, checkpoint, UNTIL_CAUGHT_UP))
+    forget_last_batch(f"{checkpoint}/accepted")
+    run(*start_quarantine(topic, accepted, quarantine, checkpoint, UNTIL_CAUGHT_UP))
     assert values(accepted.read(), "timestamp_event") == [at("10:00:05")] * 2
     assert tuples(quarantine.read(), "msg_offset", "reason", "value") == [
         (2, "not_json_object", noise),
@@ -261,18 +266,71 @@ def test_follow_ups_depend_on_neither_batches_nor_crashes(spark, awkward_dir, ta
     def start() -> StreamingQuery:
         return start_follow_ups(sales.read_stream(), table("moments"), matches, checkpoint, UNTIL_CAUGHT_UP)
 
-    feed_with_a_crash(in_random_parts(history, 3), sales.append, start, matches, "append")
-    assert_same(current_follow_ups(matches.read()), sql_result("follow_up_purchases_stream", awkward_dir))
+    feed_with_a_crash(in_random_parts(history, 3), sales.append, start, matches, "rewrite")
+    assert_same(matches.read(), sql_result("follow_up_purchases_stream", awkward_dir))
 
 
-def test_a_batch_restates_only_the_triggers_that_it_changes(spark, bronze, table, checkpoint, nothing_fits_a_broadcast):
+def test_a_batch_replaces_the_triggers_that_it_changes_and_reads_no_others(
+    spark, bronze, table, checkpoint, nothing_fits_a_broadcast
+):
     moments, matches = table("moments"), table("matches")
-    first = [sale("10:00:00", montant=900.0), sale("10:01:00"), sale("23:55:00", montant=900.0), sale("23:56:00")]
-    for arriving in (first, [sale("2025-03-04 00:05:00"), sale("10:10:01")]):
-        bronze.append(bronze_of(spark, *arriving))
+
+    def arrive(*sales: dict) -> None:
+        bronze.append(bronze_of(spark, *sales))
         run(start_follow_ups(bronze.read_stream(), moments, matches, checkpoint, UNTIL_CAUGHT_UP))
-    stated = tuples(matches.read(), "trigger_time", "nb_follow_ups")
-    assert stated == [(at("10:00"), 1), (at("23:55"), 1), (at("23:55"), 2)]
+
+    arrive(sale("10:00:00", montant=900.0), sale("10:01:00"))
+    (morning,) = values(matches.read().select(F.input_file_name().alias("file")), "file")
+    # Were the morning's sales read again, they would now look as if the next batch had brought them.
+    moments.rewrite(None, lambda stored: stored.union(stored).withColumn("batch", F.lit(1).cast("bigint")))
+    arrive(sale("23:55:00", montant=900.0), sale("23:56:00"))
+    arrive(sale("2025-03-04 00:05:00"), sale("10:10:01"))
+    assert tuples(matches.read(), "trigger_time", "nb_follow_ups") == [(at("10:00"), 1), (at("23:55"), 2)]
+    assert morning in matches.read().inputFiles()
+
+
+@pytest.mark.parametrize("repair", ["rebuild", "backfill", "upsert"])
+def test_a_repair_between_two_runs_leaves_each_window_once(spark, bronze, table, checkpoint, repair):
+    silver, late = table("silver"), bronze_of(spark, sale("10:00:30"), sale("10:05:00"))
+    create_silver(silver, mergeable=repair != "rebuild")
+    bronze.append(bronze_of(spark, sale("10:00:05"), sale("10:20:00")))
+    run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP))
+
+    bronze.append(late)
+    if repair == "rebuild":
+        rebuild_silver(bronze.read(), silver)
+    elif repair == "backfill":
+        backfill_silver(bronze.read(), silver, date(2025, 3, 3), date(2025, 3, 3))
+    else:
+        with pytest.raises(TableError, match="has not closed"):
+            upsert_silver(bronze_of(spark, sale("10:20:30")), silver, Delivery("shop", 1))
+        upsert_silver(late, silver, Delivery("shop", 1))
+
+    bronze.append(bronze_of(spark, sale("11:00:00")))
+    run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP))
+    assert tuples(silver.read(), "window_start", "nb_achats") == [(at("10:00"), 2), (at("10:05"), 1), (at("10:20"), 1)]
+
+
+def test_a_message_file_dated_a_month_back_is_ingested_without_a_shuffle(spark, tmp_path, bronze, checkpoint, capsys):
+    (folder := tmp_path / "topic").mkdir()
+    for number, days_back in enumerate([0, 0, 30]):
+        (folder / f"{number}.jsonl").write_bytes(message(vente_id=number))
+        os.utime(folder / f"{number}.jsonl", (0, time.time() - days_back * 86400))
+        query = run(start_bronze(JsonLinesTopic(spark, str(folder)), bronze, checkpoint, UNTIL_CAUGHT_UP))
+    assert values(spark.read.parquet(bronze.path), "vente_id") == [0, 1, 2]
+    query.explain()
+    assert "from_json" in (plan := capsys.readouterr().out) and "Exchange" not in plan
+
+
+def test_every_batch_is_recorded_although_spark_keeps_only_the_last(spark, tmp_path, bronze, checkpoint, configure):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    topic = JsonLinesTopic(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
+    assert stream_metrics(spark, checkpoint).isEmpty()
+    for _ in ("first run", "second run"):
+        topic.publish(spark.range(4, numPartitions=4).select(F.lit(message()).alias("value")))
+        with recording_progress(spark, checkpoint):
+            run(start_bronze(topic, bronze, checkpoint, UNTIL_CAUGHT_UP))
+    assert tuples(stream_metrics(spark, checkpoint), "batch_id", "nb_rows_read") == [(batch, 1) for batch in range(8)]
 
 
 def test_state_is_spread_over_the_cores_unless_the_session_decides(spark, bronze, silver, checkpoint, configure):
@@ -280,6 +338,7 @@ def test_state_is_spread_over_the_cores_unless_the_session_decides(spark, bronze
     configure({"spark.sql.shuffle.partitions": "2"})
     chosen = run(windows.start_silver(bronze, silver, f"{checkpoint}/chosen", UNTIL_CAUGHT_UP))
     spark.conf.unset("spark.sql.shuffle.partitions")
+    create_silver(silver, replace=True)
     left_open = run(windows.start_silver(bronze, silver, f"{checkpoint}/open", UNTIL_CAUGHT_UP))
     assert [query.lastProgress.stateOperators[0].numShufflePartitions for query in (chosen, left_open)] == [2, 8]
     assert spark.conf.get("spark.sql.shuffle.partitions", None) is None

@@ -1,7 +1,6 @@
-"""Versioned Parquet tables: whole commits, earlier versions, partial rewrites and compaction."""
+"""Parquet tables: whole changes, partial rewrites, compaction, and batch jobs beside a stream."""
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,8 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.sources.conditions import MAX_RANGES, near_times_of
+from saleslake.sources.locations import Location
+from saleslake.sources.parquet import ParquetTable
 from saleslake.sources.tables import Delivery, FileTable, TableError
-from saleslake.sources.versioned import VersionedTable
 from saleslake.streaming.runner import UNTIL_CAUGHT_UP, run, start_appending
 from tests.compare import tuples, values
 
@@ -31,15 +32,28 @@ def rows(spark):
 
 
 @pytest.fixture
-def days(table, rows) -> VersionedTable:
+def days(table, rows) -> ParquetTable:
     """A table partitioned by day that holds the ids 1 to 4."""
     stored = table("days")
-    stored.overwrite(rows(1, 2, 3, 4), "day")
+    stored.create_from(rows(1, 2, 3, 4), "day")
     return stored
 
 
-def ids(table: VersionedTable, version: int | None = None) -> list[int]:
-    return values(table.read(version), "id")
+@pytest.fixture
+def stream_into(table, rows, tmp_path):
+    """Adds the rows with these ids to a table through its stream."""
+    source = table("source")
+    source.create(rows().schema)
+
+    def add(target: ParquetTable, *numbers: int, checkpoint: str = "writer") -> None:
+        source.append(rows(*numbers))
+        run(start_appending(source.read_stream(), target, str(tmp_path / checkpoint), UNTIL_CAUGHT_UP))
+
+    return add
+
+
+def ids(table: ParquetTable) -> list[int]:
+    return values(table.read(), "id")
 
 
 def test_a_missing_table_says_so(table):
@@ -62,32 +76,56 @@ def test_only_an_explicit_replace_gives_up_content(days):
     days.ensure(days.schema)
     assert ids(days) == [1, 2, 3, 4]
     days.create(days.schema, replace=True)
-    assert (ids(days), days.partition_by, ids(days, 0)) == ([], None, [1, 2, 3, 4])
+    assert (ids(days), days.partition_by) == ([], None)
+    (former,) = Path(f"{days.path}.replaced").iterdir()
+    assert ids(ParquetTable(days.spark, str(former))) == [1, 2, 3, 4]
 
 
-def test_a_reader_keeps_its_version_whatever_is_committed_later(days, rows):
+def test_a_reader_ignores_later_rows_and_never_gets_part_of_a_rewrite(days, rows, stream_into):
     snapshot = days.read()
     days.append(rows(5))
-    days.rewrite("id < 3", lambda old: old.limit(0))
-    days.compact()
+    stream_into(days, 6)
     assert values(snapshot, "id") == [1, 2, 3, 4]
-    assert [ids(days, version) for version in range(4)] == [[1, 2, 3, 4], [1, 2, 3, 4, 5], [3, 4, 5], [3, 4, 5]]
-    with pytest.raises(TableError, match="no version 4"):
-        days.read(4)
+    days.rewrite("id = 1", lambda old: old.limit(0))
+    with pytest.raises((PySparkException, Py4JJavaError), match="FILE_NOT_EXIST"):
+        values(snapshot, "id")
+
 
+def test_plain_spark_reads_the_streamed_and_the_loaded_rows(spark, days, stream_into):
+    stream_into(days, 5, 6)
+    stream_into(days, 7)
+    assert tuples(spark.read.parquet(days.path)) == [(5, "odd"), (6, "even"), (7, "odd")]
+    assert values(spark.read.parquet(f"{days.path}/_batch/files=current"), "id") == [1, 2, 3, 4]
+    assert ids(days) == [1, 2, 3, 4, 5, 6, 7]
 
-def test_the_latest_version_is_found_at_any_length_of_history(table, rows):
-    history = table("history")
-    for expected in range(18):
-        history.create(rows().schema, replace=True)
-        assert history.version == expected
 
+def test_a_table_takes_no_stream_but_its_own(days, stream_into):
+    stream_into(days, 5)
+    with pytest.raises(TableError, match="must use the checkpoint"):
+        stream_into(days, checkpoint="another")
+    days.create(days.schema, replace=True)
+    with pytest.raises(TableError, match="must use a new checkpoint"):
+        stream_into(days)
 
-def test_appends_do_not_make_the_snapshot_grow(days, rows):
-    for number in range(5):
-        days.append(rows(number), Delivery("stream", number))
-    sizes = [file.stat().st_size for file in sorted(Path(days.path).glob("*/_snapshot.json"))]
-    assert len(set(sizes[1:])) == 1
+
+@pytest.mark.parametrize("renames_done", range(7))
+def test_a_change_that_crashed_after_its_decision_is_completed_by_the_next_reader(days, monkeypatch, renames_done):
+    moves, move_to = iter(range(renames_done)), Location.move_to
+
+    def move_or_crash(source: Location, target: Location) -> None:
+        if next(moves, None) is None:
+            raise OSError("made-up crash")
+        move_to(source, target)
+
+    def scale() -> None:
+        days.rewrite(None, lambda old: old.withColumn("id", F.col("id") * 10), Delivery("shop", 1))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Location, "move_to", move_or_crash)
+        scale()
+    assert ids(days) == [10, 20, 30, 40]
+    scale()
+    assert ids(days) == [10, 20, 30, 40]
 
 
 def test_a_failed_write_changes_nothing_and_leaves_nothing(days, rows):
@@ -95,7 +133,7 @@ def test_a_failed_write_changes_nothing_and_leaves_nothing(days, rows):
     with pytest.raises((PySparkException, Py4JJavaError)):
         days.rewrite(None, lambda _: failing.withColumn("id", F.col("id").cast("bigint")))
     assert ids(days) == [1, 2, 3, 4]
-    assert [entry.name for entry in Path(days.path).iterdir()] == ["table_version=0000000000"]
+    assert [entry.name for entry in Path(days.path, "_batch").iterdir()] == ["files=current"]
 
 
 def test_a_task_that_is_run_again_repeats_no_row(spark, table):
@@ -106,7 +144,7 @@ def test_a_task_that_is_run_again_repeats_no_row(spark, table):
                 raise OSError("made-up loss of an executor")
 
     numbers, stored = spark.range(1000, numPartitions=2), table("numbers")
-    stored.overwrite(numbers.mapInArrow(dies_halfway_at_first, numbers.schema))
+    stored.create_from(numbers.mapInArrow(dies_halfway_at_first, numbers.schema))
     assert ids(stored) == list(range(1000))
 
 
@@ -130,29 +168,32 @@ def test_new_columns_are_added_on_request_without_rewriting_rows(days, rows):
         days.append(rows(7).withColumn("id", F.lit("seven")), add_columns=True)
 
 
-def test_a_rewrite_touches_only_the_folders_with_matching_rows(days, rows):
+def test_a_rewrite_touches_only_the_files_with_matching_rows(days, rows):
     even_files = {file for file in days.read().inputFiles() if "day=even" in file}
     days.rewrite("id = 3", lambda old: old.withColumn("id", F.col("id") + 10))
     assert ids(days) == [1, 2, 4, 13]
     assert even_files < set(days.read().inputFiles())
-    (retired,) = values(days.retired_folders(), "path")
-    assert retired.endswith("day=odd") and Path(retired).is_dir()
+    assert [file.parent.name for file in Path(days.set_aside_replaced()).rglob("part-*")] == ["day=odd"]
+    assert ids(days) == [1, 2, 4, 13]
 
 
 def test_a_rewrite_keeps_rows_for_which_its_condition_is_null(table, rows):
     stored = table("stored")
-    stored.overwrite(rows(1, 2, None))
+    stored.create_from(rows(1, 2, None))
     stored.rewrite("id = 1", lambda old: old.limit(0))
     assert ids(stored) == [2, None]
 
 
-def test_rows_appended_during_a_rewrite_stay(days, rows):
+def test_rows_streamed_during_and_after_a_rewrite_stay(days, stream_into):
     def doubled(old: DataFrame) -> DataFrame:
-        days.append(rows(5))
+        stream_into(days, 7)
         return old.union(old)
 
+    stream_into(days, 5, 6)
     days.rewrite("day = 'odd'", doubled)
-    assert ids(days) == [1, 1, 2, 3, 3, 4, 5]
+    assert len(list(Path(days.set_aside_replaced()).rglob("part-*"))) == 3
+    stream_into(days, 8)
+    assert ids(days) == [1, 1, 2, 3, 3, 4, 5, 5, 6, 7, 8]
 
 
 def test_the_later_of_two_overlapping_rewrites_is_refused(days):
@@ -160,21 +201,15 @@ def test_the_later_of_two_overlapping_rewrites_is_refused(days):
         days.rewrite("id = 1", lambda first: first.limit(0))
         return old
 
-    with pytest.raises(TableError, match="Another job rewrote"):
+    with pytest.raises(TableError, match="Another job changed"):
         days.rewrite(None, overtaken)
     assert ids(days) == [2, 3, 4]
 
 
-def test_concurrent_appends_all_arrive(spark, days, rows):
-    with ThreadPoolExecutor(6) as writers:
-        list(writers.map(lambda number: VersionedTable(spark, days.path).append(rows(number)), range(5, 17)))
-    assert (ids(days), days.version) == (list(range(1, 17)), 12)
-
-
 def test_any_text_can_be_a_partition_value_and_any_folder_a_table(spark, tmp_path):
     odd = spark.createDataFrame(list(enumerate(ODD_DAYS)), "id bigint, day string")
-    stored = VersionedTable(spark, str(tmp_path / "odd [name] 100%+"))
-    stored.overwrite(odd, "day")
+    stored = ParquetTable(spark, str(tmp_path / "odd [name] 100%+"))
+    stored.create_from(odd, "day")
     stored.append(odd)
     stored.rewrite("id % 2 = 0", lambda old: old.distinct())
     stored.compact()
@@ -186,24 +221,37 @@ def test_any_text_can_be_a_partition_value_and_any_folder_a_table(spark, tmp_pat
 def test_compaction_splits_a_large_partition_even_if_its_rows_are_equal(spark, table, partition_by):
     copies = spark.range(24_000, numPartitions=24).select(F.lit(7).alias("id"), F.lit("hot").alias("day"))
     stored = table("copies")
-    stored.overwrite(copies, partition_by, balance=False)
+    stored.create(copies.schema, partition_by)
+    stored.append(copies, balance=False)
     target = sum(values(stored.files(), "size")) // 3 + 1
     stored.compact(target)
     per_file = values(stored.read().groupBy(F.input_file_name()).count(), "count")
     assert len(per_file) == 3 and sum(per_file) == 24_000 and max(per_file) < 9000
 
 
-def test_compaction_of_a_tidy_table_commits_nothing(days):
+def test_compaction_of_a_tidy_table_changes_nothing(days):
+    files = set(days.read().inputFiles())
     days.compact()
-    assert days.version == 0
+    assert set(days.read().inputFiles()) == files
 
 
-def test_a_stream_sees_each_added_row_once_despite_maintenance(spark, days, rows, tmp_path, checkpoint):
+def test_a_stream_sees_each_added_row_once_despite_maintenance(spark, days, rows, stream_into, tmp_path, checkpoint):
     copy = FileTable(spark, str(tmp_path / "copy"), days.schema)
     run(start_appending(days.read_stream(), copy, checkpoint, UNTIL_CAUGHT_UP))
-    days.append(rows(5, 6))
+    days.append(rows(5))
+    stream_into(days, 6, 7)
     days.compact()
+    assert (values(days.files(), "partition_value"), days.revision) == (["even", "odd"], "")
     days.rewrite("id = 1", lambda old: old)
-    days.append(rows(7))
+    days.append(rows(8))
+    stream_into(days, 9)
     run(start_appending(days.read_stream(), copy, checkpoint, UNTIL_CAUGHT_UP))
-    assert values(copy.read(), "id") == [1, 2, 3, 4, 5, 6, 7]
+    assert tuples(copy.read()) == tuples(days.read()) == tuples(rows(*range(1, 10)))
+
+
+def test_a_time_condition_covers_scattered_hours_with_few_ranges(spark):
+    hours = spark.range(5000).select(F.timestamp_seconds(F.col("id") * 3600).alias("at"))
+    wanted = hours.where("sqrt(id) = floor(sqrt(id))")
+    condition = near_times_of(wanted, "at", "at")
+    assert condition.count(" OR ") == MAX_RANGES - 1 and near_times_of(hours.limit(0), "at", "at") == "false"
+    assert wanted.where(condition).count() == 71 and hours.where(condition).count() < 1600
