@@ -15,6 +15,8 @@ from saleslake.llm.arrays import GOLDEN, keyed_hash, offsets_of, owners_of, rang
 
 # Keeps the first 0 to 8 bytes of a little-endian number.
 BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Far more than any language writes without a break. It bounds the steps that work letter by letter.
+LONGEST_WORD_BYTES = 2048
 
 
 def valid_text() -> Column:
@@ -43,7 +45,7 @@ def character_numbers(content: np.ndarray) -> np.ndarray:
 class Words:
     """All words of some texts in reading order, with ``counts`` of them in each text. A null text has none."""
 
-    def __init__(self, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]):
+    def __init__(self, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray], longest: int | None = None):
         self._content, self._text_offsets = utf8_bytes(texts)
         self._inside = in_word(self._content)
         continues = np.zeros(len(self._content) + 1, bool)
@@ -51,6 +53,8 @@ class Words:
         continues[self._text_offsets] = False
         self._starts = np.flatnonzero(self._inside & ~continues[:-1])
         self._lengths = np.flatnonzero(self._inside & ~continues[1:]) + 1 - self._starts
+        if longest and self._lengths.max(initial=0) > longest:
+            self._divide(longest)
         self.offsets = np.searchsorted(self._starts, self._text_offsets)
         self.counts = np.diff(self.offsets)
 
@@ -61,8 +65,8 @@ class Words:
 
     @classmethod
     def of_letters(cls, texts: pa.Array) -> "Words":
-        """Runs of letters and their marks, in lower case."""
-        return cls(pc.utf8_lower(texts), _is_in_letter)
+        """Runs of letters and their marks, in lower case. A run of thousands of letters counts as several words."""
+        return cls(pc.utf8_lower(texts), _is_in_letter, LONGEST_WORD_BYTES)
 
     def __len__(self) -> int:
         return len(self._starts)
@@ -100,6 +104,15 @@ class Words:
         np.add.at(hashes, words, hash_blocks(self._starts[words] + skipped, lengths[words] - skipped))
         return hashes
 
+    def _divide(self, size: int) -> None:
+        """Divide words, between characters, into parts of about ``size`` bytes. The last part takes the remainder."""
+        parts, ends = np.maximum(self._lengths // size, 1), self._starts + self._lengths
+        starts = np.repeat(self._starts, parts) + size * ranges(0, parts)
+        while (within_character := (self._content[starts] & 0xC0) == 0x80).any():
+            starts -= within_character
+        next_starts = np.append(starts[1:], len(self._content))
+        self._starts, self._lengths = starts, np.minimum(next_starts, np.repeat(ends, parts)) - starts
+
 
 class PassageHashes:
     """Hashes any passage of consecutive words in constant time, from running sums of a polynomial hash."""

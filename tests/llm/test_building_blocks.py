@@ -41,6 +41,13 @@ def test_words_of_letters_leave_out_digits_and_symbols():
     assert Words.of_letters(pa.array(texts)).strings().to_pylist() == expected
 
 
+def test_an_endless_run_of_letters_is_divided_without_losing_any():
+    run = "a" + "語é" * 5000
+    found = Words.of_letters(pa.array([f"one {run}", "two"]))
+    first, *parts, last = found.strings().to_pylist()
+    assert (first, "".join(parts), last, found.counts.tolist()) == ("one", run, "two", [13, 1])
+
+
 def test_long_words_differ_by_any_one_byte_and_by_order():
     variants = ["a" * place + "b" + "a" * (39 - place) for place in range(40)] + ["a" * size for size in range(1, 41)]
     assert len(set(Words.between_spaces(pa.array([" ".join(variants), "a\x00"])).hashes())) == 81

@@ -52,7 +52,8 @@ def test_odd_rows_in_learning_and_in_predicting(spark):
     model = LanguageModel.fit(documents_of(spark, [(1, ENGLISH * 200, "en"), (2, GERMAN * 200, "de"), *odd] * 2))
     assert model.languages == ["de", "en"] and np.exp(model.log_chances).sum(axis=0) == pytest.approx(1)
 
-    texts = [None, "", "12 !?", "́", "THE GARDEN!!", "die Kinder", GERMAN * 30_000, "qxjy" * 7000, "Привет, мир"]
+    texts = [None, "", "12 !?", "́", "THE GARDEN!!", "die Kinder", GERMAN * 30_000]
+    texts += ["qxjyz" * 400_000, "Привет, мир! " * 9]
     documents = with_clashing(documents_of(spark, enumerate(texts)), "score", "computed")
     _, languages, scores = zip(*tuples(model.identify(documents), "doc_id", "lang_pred", "score"))
     assert languages[:7] == ("und",) * 4 + ("en", "de", "de") and set(languages[7:]) <= set(model.languages)
