@@ -1,4 +1,4 @@
-"""WARC 1.1 files in which each record is a gzip member of its own, as crawlers write them.
+"""WARC files, either plain or with each record as a gzip member of its own, as crawlers write them.
 
 Tasks stream the files through Arrow's file systems, so an archive never has to fit in memory. The folder must be one
 that every executor reaches: a shared mount, HDFS, S3 or GCS.
@@ -26,10 +26,10 @@ from saleslake.llm.tasks import Columns, map_partitions
 from saleslake.session import write_out
 from saleslake.sources.locations import Location, literal_pattern
 
-SUFFIX = ".warc.gz"
 # The bytes with which every gzip member starts, and zlib's name for that format.
 GZIP_MAGIC, GZIP_FORMAT = b"\x1f\x8b\x08", 31
-BLANK_LINE = b"\r\n\r\n"
+# The bytes with which every record starts, and those that end both its header and its content.
+RECORD_MAGIC, BLANK_LINE = b"WARC/", b"\r\n\r\n"
 BUFFER_BYTES, READ_BYTES, HEADER_BYTES = 1 << 22, 1 << 12, 1 << 16
 RECORDS_PER_BATCH = 512
 RECORD = "archive string, offset long, length long, digest binary, readable boolean, url string, content binary"
@@ -73,7 +73,7 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
     ``digest`` of these stored bytes. If it is a ``readable`` record, it has its ``url`` and, on request, its
     ``content``. After damage, reading goes on at the next whole record. An empty file has no rows.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True)
     read = partial(_read_archives, folder=Location(spark, folder).uri, with_content=with_content)
     return map_partitions(listing.load(literal_pattern(folder)).select("_metadata.file_path"), read, RECORD)
 
@@ -90,7 +90,7 @@ def _write_archives(
     pages = (page for batch in batches for page in zip(*batch.to_pydict().values()))
     members = (zlib.compress(_record(*page, date), compression, GZIP_FORMAT) for page in pages)
     for number, first in zip(count(), members):
-        name = f"pages-{TaskContext.get().partitionId():05d}-{number:03d}{SUFFIX}"
+        name = f"pages-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz"
         draft, records, size = f"{path}/.{uuid.uuid4().hex}", 0, 0
         with files.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as archive:
             for member in chain([first], members):
@@ -128,43 +128,59 @@ def _read_archives(batches: Iterator[pa.RecordBatch], folder: str, with_content:
 
 
 def _scan(archive: BinaryIO, name: str, with_content: bool) -> Iterator[Record]:
+    record_at, magic = (_packed_record, GZIP_MAGIC) if name.endswith(".gz") else (_plain_record, RECORD_MAGIC)
     offset, size = 0, archive.seek(0, io.SEEK_END)
     while offset < size:
-        if unpacked := _unpack(archive, offset, with_content):
-            end, record = unpacked
+        if whole := record_at(archive, offset, size, with_content):
+            end, record = whole
             header, _, block = record.partition(BLANK_LINE)
-            target = re.search(rb"^WARC-Target-URI:[ \t]*<?([^\r>]*)", header, re.IGNORECASE | re.MULTILINE)
-            url, content = target and target[1].decode(errors="replace"), block.removesuffix(BLANK_LINE)
-            found = (True, url, content if with_content else None)
+            found = (True, _field(header, "WARC-Target-URI"), block.removesuffix(BLANK_LINE) if with_content else None)
         else:
-            end = next((start for start in _member_starts(archive, offset + 1) if _unpack(archive, start, False)), size)
-            found = (False,)
+            starts = _places_of(magic, archive, offset + 1, size)
+            end, found = next((start for start in starts if record_at(archive, start, size, False)), size), (False,)
         yield Record(name, offset, end - offset, _digest(archive, offset, end), *found)
         offset = end
 
 
-def _unpack(archive: BinaryIO, offset: int, whole: bool) -> tuple[int, bytes] | None:
-    """The end of the member at ``offset`` and its record, or only the record's beginning; None if it is damaged."""
+def _packed_record(archive: BinaryIO, offset: int, size: int, with_content: bool) -> tuple[int, bytes] | None:
+    """The end of the gzip member at ``offset`` and its record, or at least its header; None if it is damaged."""
     archive.seek(offset)
     member, record = zlib.decompressobj(GZIP_FORMAT), bytearray()
-    while not member.eof and (packed := archive.read(READ_BYTES)):
+    while not member.eof and archive.tell() < size:
         try:
-            unpacked = member.decompress(packed)
+            unpacked = member.decompress(archive.read(READ_BYTES))
         except zlib.error:
             return None
-        if whole or len(record) < HEADER_BYTES:
+        if with_content or len(record) < HEADER_BYTES:
             record += unpacked
-    is_record = member.eof and record.startswith(b"WARC/")
+    is_record = member.eof and record.startswith(RECORD_MAGIC)
     return (archive.tell() - len(member.unused_data), bytes(record)) if is_record else None
 
 
-def _member_starts(archive: BinaryIO, offset: int) -> Iterator[int]:
-    """The places from ``offset`` on that look like the start of a gzip member."""
-    for start in count(offset, READ_BYTES):
-        archive.seek(start)
-        if not (window := archive.read(READ_BYTES + len(GZIP_MAGIC) - 1)):
-            return
-        yield from (start + magic.start() for magic in re.finditer(GZIP_MAGIC, window))
+def _plain_record(archive: BinaryIO, offset: int, size: int, with_content: bool) -> tuple[int, bytes] | None:
+    """The same for a record that is not compressed. Only its framing can show damage."""
+    archive.seek(offset)
+    header, ended, _ = archive.read(HEADER_BYTES).partition(BLANK_LINE)
+    length = _field(header, "Content-Length") or ""
+    if not (ended and header.startswith(RECORD_MAGIC) and length.isdecimal()):
+        return None
+    end = offset + len(header) + int(length) + 2 * len(BLANK_LINE)
+    archive.seek(min(end - len(BLANK_LINE), size))
+    if archive.read(len(BLANK_LINE)) != BLANK_LINE:
+        return None
+    archive.seek(offset)
+    return end, archive.read(end - offset) if with_content else header
+
+
+def _field(header: bytes, name: str) -> str | None:
+    line = re.search(rf"^{name}:(.*)$", header.decode(errors="replace"), re.IGNORECASE | re.MULTILINE)
+    return line and line[1].strip(" \t\r<>")
+
+
+def _places_of(magic: bytes, archive: BinaryIO, start: int, end: int) -> Iterator[int]:
+    for offset in range(start, end, READ_BYTES):
+        archive.seek(offset)
+        yield from (offset + found.start() for found in re.finditer(magic, archive.read(READ_BYTES + len(magic) - 1)))
 
 
 def _digest(archive: BinaryIO, start: int, end: int) -> bytes:

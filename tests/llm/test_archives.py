@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 import shutil
 from pathlib import Path
 
@@ -110,6 +111,22 @@ def test_of_two_replicas_the_readable_one_is_right_and_else_the_first(spark, rep
     assert tuples(audit, *FINDING) == [("a", "unreadable", offsets[3], "b"), ("b", "altered", offsets[50], "a")]
 
 
+def test_plain_archives_are_read_and_audited_too(spark, original, tmp_path):
+    plain = gzip.decompress(first_archive(str(original)).read_bytes())
+    starts = [found.start() for found in re.finditer(b"WARC/1.1", plain)]
+    damaged = bytearray(plain[:-9])
+    damaged[starts[5] - 10], damaged[starts[20]] = ord("#"), ord("#")
+    for name, content in (("a", plain), ("b", damaged)):
+        (tmp_path / name / "nested").mkdir(parents=True)
+        (tmp_path / name / "nested" / "crawl.warc").write_bytes(content)
+
+    packed = read_warc(spark, str(original)).where("archive LIKE '%-000.warc.gz'")
+    assert tuples(read_warc(spark, str(tmp_path / "a")), "url", "content") == tuples(packed, "url", "content")
+    audit = audit_replicas(spark, {name: str(tmp_path / name) for name in "ab"})
+    found = [("altered", starts[4]), ("unreadable", starts[20]), ("unreadable", starts[-1])]
+    assert tuples(audit, "archive", "finding", "offset") == [("nested/crawl.warc", *one) for one in found]
+
+
 def test_every_record_of_a_lost_file_is_missing(spark, replicas, offsets):
     first_archive(replicas["a"]).unlink()
     audit = audit_replicas(spark, replicas).where("finding != 'intact'")
