@@ -1,9 +1,12 @@
 """From raw documents to training ids: identify, deduplicate, cut repeats, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, extra ones included. Texts of any length are processed whole, and an empty
+table gives an empty one. Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from saleslake.llm.pieces import encode_pieces
 from saleslake.llm.queries import TRAINING_DROPOUT, read_table
 from saleslake.llm.rows import keeping_columns
 from saleslake.llm.substrings import remove_repeats
-from saleslake.session import write_out
+from saleslake.session import build_session, write_out
 from saleslake.sources.scratch import Scratch
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -24,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop the documents that are not clearly in one of them.
 
     That includes texts that are null or have no letter. A kept document without a ``lang`` gets the predicted one.
+    Repeated rows are each judged, and a tie between two languages is not clear enough.
     """
     model = LanguageModel.fit(docs)
 
@@ -35,12 +39,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Of repeated rows one stays. Documents without words or without an id resemble nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 50 or more words that an earlier document has. A document that was nothing else goes."""
+    """Cut out the passages of 50 or more words that an earlier document has. A document that was nothing else goes.
+
+    Null and empty texts, and rows without an id, pass unchanged. Rows that share an id take nothing from each other.
+    """
 
     def cut(rows: DataFrame) -> DataFrame:
         remaining = remove_repeats(rows).where("n_removed = 0 OR n_removed < n_words")
@@ -51,12 +61,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many tokens as there are, in training order: fewer from large sources, and small ones more than once."""
+    """Draw as many tokens as there are: fewer from large sources, and small ones more than once, evenly interleaved.
+
+    Null and empty texts are not drawn, repeated rows count once, and null sources count as one source.
+    """
     return mix_documents(docs)
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``piece_ids`` under merge-dropout; ``lossless`` confirms that they decode to it."""
+    """Replace each text by its ``piece_ids`` under merge-dropout; ``lossless`` confirms that they decode to it.
+
+    These two replace columns of the same names. A null text gives null, and repeated rows get equal ids.
+    """
     return encode_pieces(docs, TRAINING_DROPOUT, verify=True).drop("text")
 
 
@@ -69,11 +85,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each one's result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each one's result is written as Parquet and read by the next.
+
+    The last is kept in ``output``, by default a new folder under ``spark.checkpoint.dir``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with Scratch(spark) as scratch:
         for stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
-        return write_out(last(spark, docs, sf_dir))
+        return write_out(last(spark, docs, sf_dir), output)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Prepare the documents of a data folder for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data, options.output)

@@ -1,4 +1,6 @@
 """Preparing text corpora for training language models: identify, score, deduplicate, mix, encode and audit them.
 
-Nothing else in the library depends on this package.
+Nothing else in the library depends on this package. Every operator takes texts whole, however long they are, and gives
+no rows for an empty table. Extra columns may have any name. What becomes of nulls, ties and repeated rows differs, and
+is stated by each operator.
 """

@@ -73,6 +73,7 @@ class LanguageModel:
         ``lang_pred`` is the most probable language, the first by name among equals. ``score`` is its probability
         against the other languages and against none of them, so it is near 0 for a language that was never learned.
         A text that is null or has no letter gets "und" and 0, and so does every text if nothing was learned.
+        Texts may have any length, repeated rows are each judged, and an empty table stays empty.
         """
         schema = "lang_pred string, score double"
         return with_computed(documents, self._predict, schema, slice_bytes=TEXT_SLICE_BYTES, text=valid_text())

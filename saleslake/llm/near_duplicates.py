@@ -131,7 +131,8 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
     Texts that are linked through a chain of near duplicates form a group, named after its smallest id. A text that is
     null or has no words resembles nothing, and so does a row without an id; each is kept, as its own group. Rows that
-    share an id are each judged on their own text. Other columns are ignored.
+    share an id are each judged on their own whole text, however long. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _grouped(documents, similarity).drop("row_key")
 

@@ -48,8 +48,9 @@ def encode_pieces(
     that a literal "▁" is spelt in bytes so that it does not come back as a space. Rows with the same ``doc_id``, text
     and ``seed`` get the same ids; pass a column such as the epoch to vary them. A null id counts as one more id.
 
-    A null text gives null, and an empty one no ids. With ``verify`` the ids are decoded again, and ``lossless`` says
-    whether that gave the text back. ``model`` is a BPE model with byte fallback that does not normalise text.
+    A null text gives null, an empty one no ids, and an empty table no rows. No text is too long. With ``verify`` the
+    ids are decoded again, and ``lossless`` says whether that gave the text back. ``model`` is a BPE model with byte
+    fallback that does not normalise text.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout must be from 0 to 1.")

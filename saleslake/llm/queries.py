@@ -1,5 +1,7 @@
 """Ready-made queries over a folder that holds the tables ``documents``, ``embeddings`` and ``labels``."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_pattern(f"{str(sf_dir).rstrip('/')}/{name}.parquet"))
 
 
+def expected_sql(name: str) -> str:
+    """DuckDB SQL that computes the query ``name`` by brute force, from views of the tables."""
+    return (resources.files(__package__) / f"{name}.sql").read_text("utf-8")
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
     vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))

@@ -40,7 +40,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, **search: int) ->
 
     ``text`` loses the repeated words, with the white space after them, and keeps its layout otherwise. ``n_words`` and
     ``n_removed`` count the words before the cut and those removed; they replace columns of these names. Every row is
-    returned, a null text as null with no words. See ``maximal_repeats`` for the rules and for the ``search`` options.
+    returned with its other columns, a null text as null with no words, and an empty table stays empty. Texts may have
+    any length. See ``maximal_repeats`` for the rules on ids and repeated rows, and for the ``search`` options.
     """
     found = maximal_repeats(documents, min_words, **search)
     doc_id, row_hash, spans = (unused_name(documents, name) for name in ("cut_id", "row_hash", "spans"))

@@ -47,7 +47,8 @@ def attribute_tokens(
 
     Sections may overlap or leave gaps, and are clipped to the text. A null text is empty, and so is a section of null
     or negative length. A document without sections gets one row that has only its id and its total. Repeated rows are
-    each counted, and other columns are ignored. ``tokenizer`` is a file of byte-level BPE ranks.
+    each counted, whole however long, other columns are ignored, and an empty table gives no rows. ``tokenizer`` is a
+    file of byte-level BPE ranks.
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"The rule must be one of {', '.join(BOUNDARY_RULES)}.")

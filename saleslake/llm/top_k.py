@@ -35,6 +35,7 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = 5, block_si
     rows with the query's own id are passed over. A null id, vector or component keeps a row out of the search. Shorter
     vectors count as padded with zeros. A repeated row takes a rank for each copy, and a repeated query is answered
     once. Scores are exact, except that those beyond 64 bits are given as the largest or smallest such number.
+    Without queries or without rows, the result is empty.
 
     A task holds about ``block_size`` rows and as many queries.
     """

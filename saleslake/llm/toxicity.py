@@ -75,7 +75,8 @@ class SeverityModel:
 
         ``grade_chances`` lists the chance of each grade, ``expected_severity`` is their mean and ``grade`` their
         median. ``toxic_chance`` is that of a grade above 0, and ``toxic`` says whether it is over a half. A null or
-        empty text is judged like any other without a toxic word.
+        empty text is judged like any other without a toxic word. Texts may have any length, repeated rows are each
+        judged, and an empty table stays empty.
         """
         return with_computed(documents, partial(self._judge, _numbered(self.features)), SCORES, text=valid_text())
 

@@ -55,6 +55,7 @@ def write_warc(
     The list has each ``archive`` with its number of ``records`` and ``bytes``. Every task writes its own archives, of
     about ``archive_bytes`` at most, under hidden names that it changes when they are whole; a retry replaces them.
     Each row gives a record: a null page has no content, and one without a URL is filed under "about:blank".
+    Repeated rows give equal records, other columns are ignored, and an empty table gives an empty folder.
     """
     target = Location(pages.sparkSession, folder)
     if target.exists():

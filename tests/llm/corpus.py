@@ -2,7 +2,6 @@
 
 import random
 from collections.abc import Iterable
-from importlib import resources
 from pathlib import Path
 
 import duckdb
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saleslake.llm.queries import expected_sql
 from tests.builders import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -70,4 +70,4 @@ def sql_result(name: str, table: str, folder: str | Path) -> pa.Table:
     path = Path(folder, f"{table}.parquet")
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.sql(resources.read_text("saleslake.llm", f"{name}.sql")).to_arrow_table()
+        return database.sql(expected_sql(name)).to_arrow_table()
