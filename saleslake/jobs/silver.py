@@ -8,10 +8,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saleslake.functions.times import DAY, midnight, sql_instant
 from saleslake.operators.silver import DEFAULT_RULES, WindowRules, merge_windows, silver_aggregate
-from saleslake.schemas import MERGEABLE_SILVER, MERGEABLE_SILVER_PARTITION
+from saleslake.schemas import MERGEABLE_SILVER, MERGEABLE_SILVER_PARTITION, SILVER
 from saleslake.session import materialize
 from saleslake.sources.conditions import among_values_of
 from saleslake.sources.tables import Delivery, MutableTable, TableError
@@ -26,10 +27,12 @@ def rebuild_silver(
     An existing table keeps its layout. Readers see the old rows until the new ones are complete.
     """
     chosen = f"window_start < {sql_instant(before)}" if before else "true"
-    if silver.exists():
-        recompute_windows(bronze, silver, chosen, rules)
+    if not silver.exists():
+        silver.create_from(_windows(bronze, rules, SILVER, chosen))
+    elif silver.stream_watermark():
+        _recompute(bronze, silver, chosen, rules)
     else:
-        silver.create_from(_in_time_order(silver_aggregate(bronze, rules).where(chosen)))
+        silver.rewrite(None, lambda stale: _windows(bronze, rules, stale.schema, chosen))
 
 
 def backfill_silver(
@@ -41,14 +44,7 @@ def backfill_silver(
     if silver.partition_by == MERGEABLE_SILVER_PARTITION:
         chosen = f"{MERGEABLE_SILVER_PARTITION} BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
     sales = bronze.where((F.col("timestamp_event") >= start) & (F.col("timestamp_event") < end + rules.length))
-    recompute_windows(sales, silver, chosen, rules)
-
-
-def recompute_windows(sales: DataFrame, silver: MutableTable, chosen: str, rules: WindowRules = DEFAULT_RULES) -> None:
-    """Replace the windows that meet the SQL condition ``chosen`` by those of ``sales``, in one commit."""
-    if closed := silver.stream_watermark():
-        chosen = f"({chosen}) AND window_end <= {sql_instant(closed)}"
-    silver.rewrite(chosen, lambda stale: _in_time_order(silver_aggregate(sales, rules, stale.schema).where(chosen)))
+    _recompute(sales, silver, chosen, rules)
 
 
 def upsert_silver(
@@ -67,6 +63,13 @@ def upsert_silver(
     silver.rewrite(days, lambda stored: merge_windows(stored, incoming, delivery.label, rules), delivery)
 
 
-def _in_time_order(windows: DataFrame) -> DataFrame:
-    """In time order, the files' statistics let a report on the last day skip nearly all pages."""
-    return windows.sortWithinPartitions("window_start")
+def _recompute(sales: DataFrame, silver: MutableTable, chosen: str, rules: WindowRules) -> None:
+    """Replace the windows that meet the SQL condition ``chosen``, and that no stream holds open, in one commit."""
+    if closed := silver.stream_watermark():
+        chosen = f"({chosen}) AND window_end <= {sql_instant(closed)}"
+    silver.rewrite(chosen, lambda stale: _windows(sales, rules, stale.schema, chosen))
+
+
+def _windows(sales: DataFrame, rules: WindowRules, schema: StructType, chosen: str) -> DataFrame:
+    """The ``chosen`` windows in time order, in which the files' statistics let a report skip nearly all pages."""
+    return silver_aggregate(sales, rules, schema).where(chosen).sortWithinPartitions("window_start")

@@ -134,12 +134,12 @@ class ParquetTable(MutableTable):
     def rewrite(
         self, where: str | None, change: Callable[[DataFrame], DataFrame], delivery: Delivery | None = None
     ) -> None:
-        """Only files that hold a matching row are written anew; of the stream's files, either all or none."""
+        """Only files that hold a matching row are written anew, and with one of the stream's also its earlier ones."""
         note, stored = self._settled(self._rows)
         if note.has(delivery):
             return
         matches = F.expr(where or "true")
-        touched, absorbed_until = self._touched(note, stored.where(matches).select("_file.*"), stored.select("_file.*"))
+        touched, absorbed_until = self._touched(note, stored.where(matches).select("_file.*"))
         old = self._rows(note, touched, absorbed_until).drop("_file")
         # Rows that stay as they were get files of their own, which the next change to the others need not touch.
         parts = conform(change(old.where(matches)), note.schema), old.where(~matches.eqNullSafe(True))
@@ -151,7 +151,7 @@ class ParquetTable(MutableTable):
         note, files = self._settled(self._files)
         untidy = files_to_compact(files, target_bytes, all_or_none=_in_sink())
         if not untidy.isEmpty():
-            touched, absorbed_until = self._touched(note, untidy, files)
+            touched, absorbed_until = self._touched(note, untidy)
             rows = self._rows(note, touched, absorbed_until)
             spread = spread_over_files(rows, untidy, note.partition_by, target_bytes).select(note.schema.names)
             self._publish(note, note.after(None, absorbed_until=absorbed_until), spread, _REWRITTEN, touched)
@@ -243,12 +243,12 @@ class ParquetTable(MutableTable):
             committed = committed.where(_written() <= streamed_until)
         return found.unionByName(committed.select(columns))
 
-    def _touched(self, note: _Note, chosen: DataFrame, everything: DataFrame) -> tuple[list[str], int]:
-        """The batch files among the ``chosen``, and up to when the stream's files are rewritten along with them."""
+    def _touched(self, note: _Note, files: DataFrame) -> tuple[list[str], int]:
+        """The names of the batch jobs' ones among ``files``, and when the last of the stream's was written."""
         name = F.when(~_in_sink(), F.substring_index("file_path", f"/{_CURRENT}/", -1))
-        names = {found for (found,) in chosen.select("file_path").distinct().select(name).collect()}
-        latest = everything.where(_in_sink()).agg(F.max("written"))
-        return sorted(map(unquote, names - {None})), latest.first()[0] if None in names else note.absorbed_until
+        written = dict(files.select("file_path", "written").distinct().groupBy(name).max("written").collect())
+        absorbed_until = written.pop(None, note.absorbed_until)
+        return sorted(map(unquote, written)), absorbed_until
 
     def _publish(self, before: _Note, after: _Note, rows: DataFrame, origin: str, replaced: list[str]) -> None:
         """Put ``rows`` and the note ``after`` in place of the ``replaced`` files and the note ``before``."""

@@ -20,11 +20,14 @@ def start_gold(
 
     A stream cannot follow a repair of Silver. After one it stops, and refuses to start until ``recount_gold`` has run.
     """
-    counted = _counted_revision(silver, checkpoint).read_text() or ""
+    gold.ensure(GOLD, GOLD_PARTITION)
+    counted = _counted_revision(silver, checkpoint)
+    if not counted.exists() and gold.read().isEmpty():
+        counted.write_text("")
 
     def require_unrepaired() -> None:
-        if silver.revision != counted:
-            raise TableError(f"{silver.path} was repaired or replaced. Recount Gold before it is streamed again.")
+        if silver.revision != counted.read_text():
+            raise TableError(f"{silver.path} was repaired, or the checkpoint is not Gold's own. Recount Gold first.")
 
     def add(batch: DataFrame, delivery: Delivery) -> None:
         require_unrepaired()
@@ -34,7 +37,6 @@ def start_gold(
             gold.rewrite(None, lambda stored: merge_totals(stored.unionByName(roll_up(batch))), delivery)
 
     require_unrepaired()
-    gold.ensure(GOLD, GOLD_PARTITION)
     return start_batches(silver.read_stream(), add, checkpoint, trigger)
 
 

@@ -19,7 +19,8 @@ from saleslake.operators.silver import (
     with_bounds,
 )
 from saleslake.schemas import PAYLOAD
-from saleslake.sources.tables import Table
+from saleslake.sources.checkpoints import Checkpoint
+from saleslake.sources.tables import Table, TableError
 from saleslake.streaming.runner import UNTIL_STOPPED, Trigger, start_appending
 
 SLIDING_RULES = WindowRules(length=15 * MINUTE, slide=5 * MINUTE)
@@ -45,15 +46,18 @@ def start_silver(
     The checkpoint holds the watermark and the open windows. Bronze must be readable, or the stream does not start.
 
     Windows that start before ``since`` are left to ``rebuild_silver``, so that a large backlog never passes through
-    the stream's state. Give the same moment at every start.
+    the stream's state. Give the same moment at every start. A first start is refused if Silver has later ones.
     """
+
+    def own(rows: DataFrame, instant: str) -> DataFrame:
+        return rows.where(F.col(instant) >= since) if since else rows
+
     require_bronze(bronze)
-    sales = bronze.read_stream()
-    if since:
-        sales = sales.where(F.col("timestamp_event") >= since)
-    windows = silver_aggregate(watermarked(sales, rules), rules, silver.schema)
-    if since:
-        windows = windows.where(F.col("window_start") >= since)
+    is_first_start = not Checkpoint(silver.spark, checkpoint).has_begun()
+    if is_first_start and silver.exists() and not own(silver.read(), "window_start").isEmpty():
+        raise TableError(f"{silver.path} already has windows that a new stream would write again.")
+    sales = own(bronze.read_stream(), "timestamp_event")
+    windows = own(silver_aggregate(watermarked(sales, rules), rules, silver.schema), "window_start")
     return start_appending(windows, silver, checkpoint, trigger)
 
 

@@ -65,6 +65,13 @@ def test_a_recount_follows_repairs_and_the_stream_goes_on_from_there(spark, silv
     assert tuples(refresh_from_gold(gold)["global_stats"], "nb_fenetres", "total_ventes") == [(3, 5)]
 
 
+def test_a_new_checkpoint_cannot_add_to_existing_totals(spark, silver, table, checkpoint):
+    silver.append(silver_aggregate(bronze_of(spark, sale())))
+    run(start_gold(silver, table("gold"), f"{checkpoint}/first", UNTIL_CAUGHT_UP))
+    with pytest.raises(TableError, match="Recount Gold"):
+        start_gold(silver, table("gold"), f"{checkpoint}/second", UNTIL_CAUGHT_UP)
+
+
 def test_a_recount_refuses_a_silver_that_is_being_written(spark, silver, table, checkpoint, monkeypatch):
     gold, window = table("gold"), silver_aggregate(bronze_of(spark, sale()))
     silver.append(window)

@@ -105,6 +105,9 @@ def test_a_sale_from_the_future_closes_every_window_unless_it_is_passed_over(
 def test_a_stream_takes_over_from_a_rebuild_without_a_gap_or_an_overlap(spark, bronze, silver, checkpoint, rules):
     handover = at("10:01:30")
     bronze.append(bronze_of(spark, *map(sale, ["09:00:00", "10:01:10", "10:01:50", "10:02:00", "10:04:00"])))
+    rebuild_silver(bronze.read(), silver, rules)
+    with pytest.raises(TableError, match="would write again"):
+        windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP, rules, since=handover)
     rebuild_silver(bronze.read(), silver, rules, before=handover)
     run(windows.start_silver(bronze, silver, checkpoint, UNTIL_CAUGHT_UP, rules, since=handover))
     bronze.append(bronze_of(spark, sale("10:04:30"), sale("12:00:00")))
