@@ -2,11 +2,11 @@
 
 import base64
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 
@@ -16,11 +16,11 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 # SentencePiece writes a space as this character.
 SPACE_MARK = "▁"
-# How GPT-2's byte-level BPE splits a text before merging. White space at the very end is taken without backtracking.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
-# The pattern splits before the last white space of a run, but overflows its stack on the way through a very long one.
-LONG_RUN = 100_000
-WHITE_RUN = regex.compile(r"\p{White_Space}{2,}")
+# How GPT-2's byte-level BPE splits a text before merging. It also splits a run of white space before its last
+# character; that is done beforehand, because a look-ahead would put the whole pattern on a slower, backtracking engine.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+# Python, unlike Unicode, takes four control characters for white space.
+WHITE_RUN = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
 
 
 def read_tokenizer(file: str) -> bytes:
@@ -58,8 +58,7 @@ class ByteTokenizer:
     def token_sizes(self, text: str | None) -> np.ndarray:
         """The number of bytes in each token of the whole ``text``. A null has no tokens."""
         text = text or ""
-        runs = WHITE_RUN.finditer(text) if len(text) > LONG_RUN else []
-        cuts = [run.end() - 1 for run in runs if len(run[0]) > LONG_RUN and run.end() < len(text)]
+        cuts = [run.end() - 1 for run in WHITE_RUN.finditer(text) if run.end() < len(text)]
         parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)]))
         tokens = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
         return self._sizes.take(np.concatenate(tokens))

@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from saleslake.llm.queries import section_token_counts
 from saleslake.llm.token_counts import BOUNDARY_RULES, attribute_tokens, joined_fields, prose_sections, with_token_count
-from saleslake.llm.vocabulary import read_tokenizer
+from saleslake.llm.vocabulary import BYTE_RANKS, byte_tokenizer, read_tokenizer
 from tests.compare import in_order, tuples
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, rows_of, with_clashing
 
@@ -43,6 +45,13 @@ def test_overlapping_sections_get_what_the_rule_gives_token_by_token(spark, toke
     assert tuples(attribute_tokens(rows_of(spark, OUTLINED, rows), F.col("outline"), rule)) == expected
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.text("as1'. \n\t\x1c\x85\xa0\u2003") | st.text(st.characters(codec="utf-8", max_codepoint=0x2FF)))
+def test_any_white_space_is_split_as_the_vocabulary_expects(tokenizer, text):
+    sizes = byte_tokenizer(read_tokenizer(BYTE_RANKS)).token_sizes(text)
+    assert sizes.tolist() == list(map(len, tokenizer.encode(text).tokens))
+
+
 def test_a_token_that_spans_two_fields_is_counted_once(spark):
     fields = {"stem": F.lit("inter"), "gap": F.lit(None), "rest": F.lit("national")}
     text, sections = joined_fields(fields, separator="")
