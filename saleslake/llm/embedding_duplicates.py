@@ -21,6 +21,8 @@ from saleslake.llm.vectors import is_finite
 from saleslake.session import write_out
 from saleslake.sources.scratch import Scratch
 
+# Rows are matched with their outcome by a 128-bit hash, so that vectors are neither shuffled nor sorted for it.
+FINGERPRINT = ["first_half", "second_half"]
 PROBE = "node long, key long, table short, host boolean"
 LINKS = "node long, links long, joined_to long"
 
@@ -42,17 +44,19 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither does
     a row without an id. Shorter vectors count as padded with zeros. Repeated rows count as links of each other. Other
-    columns are ignored. A task compares about ``block_size`` vectors with as many others at a time.
+    columns are ignored, and an empty table gives no rows.
+
+    A task compares about ``block_size`` vectors with as many others at a time.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must be above 0 and at most 1, and the recall between 0 and 1.")
-    has_direction = is_finite("embedding") & F.exists("embedding", lambda component: component != 0)
-    vector = F.when(F.isnotnull("vec_id") & has_direction, F.col("embedding"))
-    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    usable = rows.where(F.isnotnull("vector"))
+    has_direction = is_finite("vector") & F.exists("vector", lambda component: component != 0)
+    halves = (F.xxhash64(F.lit(name), "embedding").alias(name) for name in FINGERPRINT)
+    rows = embeddings.select(F.col("vec_id").cast("long"), *halves, F.col("embedding").alias("vector"))
 
     with Scratch(embeddings.sparkSession) as scratch:
-        nodes = distinct_nodes(usable, "vec_id", ["vector"], scratch)
+        usable = rows.where(F.isnotnull("vec_id") & has_direction)
+        nodes = distinct_nodes(usable, "vec_id", [*FINGERPRINT, "vector"], scratch)
         count, dimensions = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
         hashing = CrossPolytopeHash.sized_for(count, dimensions or 1, min_cosine, recall, probes, seed)
         found = scratch.store(_Linker(hashing, min_cosine).links(nodes, block_size, scratch))
@@ -60,13 +64,16 @@ def embedding_groups(
         groups = linked_groups(nodes, scratch.store(found.select("node", "joined_to").distinct()), scratch)
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         outcomes = nodes.join(degrees.join(groups, "node"), "node", "left").select(
-            "vector",
+            *FINGERPRINT,
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("group_id", "first_id").alias("component_id"),
         )
-        alone = rows.where(F.isnull("vector")).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-        placed = usable.join(scratch.store(outcomes), "vector").drop("vector").unionByName(alone)
-        return write_out(placed.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+        placed = rows.drop("vector").join(scratch.store(outcomes.where("n_links > 0")), FINGERPRINT, "left")
+        is_linked = F.isnotnull("vec_id") & F.isnotnull("n_links")
+        component_id = F.when(is_linked, F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id")
+        n_links = F.when(is_linked, F.col("n_links")).otherwise(0).alias("n_links")
+        kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
+        return write_out(placed.select("vec_id", n_links, component_id).withColumn("kept", kept))
 
 
 @dataclass(frozen=True)
