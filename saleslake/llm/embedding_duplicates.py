@@ -2,7 +2,7 @@
 
 A vector is a guest in every bucket that it probes, and a host in its own. Buckets are verified tile by tile with
 matrix products. A tile reports how many links each vector has and just enough of them to connect it, so a dense
-cluster is never written out pair by pair.
+cluster is never written out pair by pair. The core of a crowded bucket is not even multiplied out; see ``cores``.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.arrays import padded
+from saleslake.llm.cores import NO_CORE, Cores
 from saleslake.llm.cross_polytope import CrossPolytopeHash, probe_finds, unit_length
 from saleslake.llm.groups import distinct_nodes, linked_groups
 from saleslake.llm.tasks import Columns, map_slices
@@ -23,7 +24,9 @@ from saleslake.sources.scratch import Scratch
 
 # Rows are matched with their outcome by a 128-bit hash, so that vectors are neither shuffled nor sorted for it.
 FINGERPRINT = ["first_half", "second_half"]
-PROBE = "node long, key long, table short, host boolean"
+SEAT = "node long, key long, table short, guest boolean, host boolean"
+# In place of a table's number, marks a seat at a core.
+AT_CORE = -1
 LINKS = "node long, links long, joined_to long"
 
 
@@ -59,7 +62,8 @@ def embedding_groups(
         nodes = distinct_nodes(usable, "vec_id", [*FINGERPRINT, "vector"], scratch)
         count, dimensions = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
         hashing = CrossPolytopeHash.sized_for(count, dimensions or 1, min_cosine, recall, probes, seed)
-        found = scratch.store(_Linker(hashing, min_cosine).links(nodes, block_size, scratch))
+        cores = Cores.find(nodes, count, hashing, min_cosine, crowd=block_size)
+        found = scratch.store(_Linker(hashing, cores, min_cosine).links(nodes, block_size, scratch))
 
         groups = linked_groups(nodes, scratch.store(found.select("node", "joined_to").distinct()), scratch)
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -79,6 +83,7 @@ def embedding_groups(
 @dataclass(frozen=True)
 class _Linker:
     hashing: CrossPolytopeHash
+    cores: Cores
     min_cosine: float
 
     def links(self, nodes: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
@@ -86,15 +91,28 @@ class _Linker:
 
         Probes travel without their vectors, which are fetched only for the few buckets where two nodes meet.
         """
-        probes = map_slices(nodes.select("node", "vector"), self._probe, PROBE).withColumn("guest", F.lit(True))
-        seated = with_blocks(scratch.store(probes), scratch, block_size)
-        with_vectors = seated.join(nodes.select("node", "copies", "vector"), "node")
-        return compare_in_tiles(with_vectors, self._verify, LINKS, rows_per_call=512)
-
-    def _probe(self, nodes: pa.RecordBatch) -> Columns:
-        keys = self.hashing.buckets(self._units(nodes))
-        row, table, place = np.indices(keys.shape).reshape(3, -1)
-        return {"node": nodes["node"].take(row), "key": keys.ravel(), "table": table, "host": place == 0}
+        seats = scratch.store(map_slices(nodes.select("node", "vector"), self._seat, SEAT))
+        with_vectors = with_blocks(seats, scratch, block_size).join(nodes.select("node", "copies", "vector"), "node")
+        verified = compare_in_tiles(with_vectors, self._verify, LINKS, rows_per_call=512)
+
+        members = seats.where((F.col("table") == AT_CORE) & F.col("host")).join(nodes, "node")
+        totals = members.groupBy("key").agg(F.sum("copies").alias("total"), F.min("node").alias("joined_to"))
+        implied = members.join(scratch.store(totals), "key").selectExpr("node", "total - copies AS links", "joined_to")
+        return verified.unionByName(implied)
+
+    def _seat(self, nodes: pa.RecordBatch) -> Columns:
+        """Members of a core are its hosts, and its neighbours its guests. All but the members probe the buckets."""
+        units = self._units(nodes)
+        (core, visits), buckets = self.cores.place(units), self.hashing.buckets(units)
+        prober, table, place = np.nonzero(np.broadcast_to((core == NO_CORE)[:, None, None], buckets.shape))
+        member, (visitor, visited) = np.flatnonzero(core != NO_CORE), np.nonzero(visits)
+        kinds = (
+            np.broadcast_arrays(prober, buckets[prober, table, place], table, True, place == 0),
+            np.broadcast_arrays(member, core[member], AT_CORE, False, True),
+            np.broadcast_arrays(visitor, visited, AT_CORE, True, False),
+        )
+        row, key, table, guest, host = map(np.concatenate, zip(*kinds))
+        return {"node": nodes["node"].take(row), "key": key, "table": table, "guest": guest, "host": host}
 
     def _verify(self, guests: pa.RecordBatch, hosts: pa.RecordBatch, meet: np.ndarray) -> Columns:
         seats = pa.concat_batches([guests, hosts])
@@ -124,9 +142,9 @@ def _met_first(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that meet in no earlier table than this one, so that every link is counted in exactly one tile.
 
-    Where each probes the other's bucket, the visit of the smaller node counts.
+    Where each probes the other's bucket, the visit of the smaller node counts. Pairs at a core meet only there.
     """
-    counts = (guest < host) | ~probe_finds(buckets[host, table], buckets[guest, table])
+    counts = (table == AT_CORE) | (guest < host) | ~probe_finds(buckets[host, table], buckets[guest, table])
     for earlier in range(table.max()):
         guest, host, table = guest[counts], host[counts], table[counts]
         one, other = buckets[guest, earlier], buckets[host, earlier]

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake.llm.cross_polytope import CrossPolytopeHash, hadamard, probe_finds, unit_length
 from saleslake.llm.embedding_duplicates import embedding_groups
@@ -93,6 +94,25 @@ def test_links_are_counted_once_however_buckets_are_tiled(spark, planted_dir):
     assert_same(groups, sql_result("embedding_duplicates", "embeddings", planted_dir))
 
 
+def test_neighbouring_cores_and_their_fringes_lose_no_link(spark, tmp_path):
+    chance = np.random.default_rng(8)
+    centre = unit_length(chance.standard_normal((1, 64)))
+    centres = np.vstack([centre, at_cosine(centre, 0.96, chance), at_cosine(centre, 0.9, chance)])
+    vectors = np.vstack([at_cosine(centres, cosine, chance) for cosine in 1 - chance.exponential(0.015, 250)])
+    rows = rows_of(spark, EMBEDDINGS, enumerate([*vectors.tolist(), *vectors[:30].tolist()]))
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    groups = embedding_groups(rows, recall=1 - 1e-9, block_size=20)
+    assert_same(groups, sql_result("embedding_duplicates", "embeddings", tmp_path))
+
+
+def test_a_billion_links_in_one_cluster_are_counted_without_visiting_them(spark):
+    noise = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda place: F.xxhash64("id", place) / 2.0**63)
+    vector = F.transform(noise, lambda component: component + 10 * (F.col("id") % 3 > 0).cast("int"))
+    rows = spark.range(69_000, numPartitions=8).withColumns({"vec_id": F.col("id"), "embedding": vector})
+    groups = embedding_groups(rows)
+    assert tuples(groups.where("n_links > 0").groupBy("n_links", "component_id").count()) == [(45_999, 1, 46_000)]
+
+
 def test_grouping_odd_rows(spark):
     odd = [(None, [1.0]), (1, []), (2, [1e300, 0.0]), (3, [1e-300]), (3, [1e-300]), (3, [0.0, 1.0]), (4, [-0.0, 1.0])]
     rows = with_clashing(rows_of(spark, "vec_id long, embedding array<double>", odd), "vector", "node", "kept")
