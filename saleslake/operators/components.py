@@ -1,14 +1,20 @@
 """Connected components of graphs in which one node may hold a third of all links."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.session import write_out
 from saleslake.sources.scratch import Scratch
 
+# Once contraction has left no more links than this, one task finishes sooner than another pass would start.
+LINKS_FOR_ONE_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` in the two columns of ``links`` a ``label``: one node, the same for all that are connected.
+    """For each ``node`` in the two bigint columns of ``links`` a ``label``: one node, the same for all that are linked.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour, or itself, with the least
     hash, and the merged nodes go into the next pass. Each new hash removes a fixed share of the nodes on average,
@@ -21,14 +27,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def component_labels(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``connected_components`` as one step of a longer job: ``links`` and the result are tables of its ``scratch``."""
-    passes = []
-    links = links.toDF("a", "b")
-    while not passes or not links.isEmpty():
+    passes, links, remaining = [], links.toDF("a", "b"), 0
+    while not passes or remaining > LINKS_FOR_ONE_TASK:
         leaders = scratch.store(_leaders(links, seed=len(passes) // 2))
         passes.append(leaders)
         merged = links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
         between = merged.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
         links = scratch.store(between.toDF("a", "b").distinct())
+        remaining = links.count()
+    if remaining:
+        passes.append(scratch.store(_by_union_find(links)))
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -50,3 +58,23 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     first_end = F.when(rank(a) < rank(b), a).otherwise(b)
     ends = links.withColumn("node", F.explode(F.array(a, b)))
     return ends.groupBy("node").agg(F.min_by(first_end, rank(first_end)).alias("label"))
+
+
+def _by_union_find(links: DataFrame) -> DataFrame:
+    """Each ``node`` of a bounded number of ``links``, with the least node of its component as ``label``."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parents[parent]
+            return node
+
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values()):
+                least, other = sorted(map(root, ends))
+                parents[other] = least
+        yield pa.record_batch({"node": list(parents), "label": list(map(root, parents))})
+
+    return links.coalesce(1).mapInArrow(label, "node bigint, label bigint")

@@ -56,6 +56,15 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def totals_to_join(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """The ``totals`` for each value of the number ``key``, in a form that a join with hot keys can be split on.
+
+    Spark cannot split a join that shares its shuffle with a grouping. Taking the key from an aggregate hides from it
+    that the totals are already dealt out by that key, at the price of shuffling them, one row per key, once more.
+    """
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.min(key).alias(key), *totals).drop("_group")
+
+
 def same_values(left: str, right: str, columns: list[str]) -> Column:
     """The join condition that two aliased frames agree in ``columns``, null equalling null."""
     return reduce(and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns))

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from saleslake.operators import baskets, itemsets
+from saleslake.operators import baskets, components, itemsets
 from saleslake.operators.components import connected_components
 from saleslake.operators.graphs import journey_rank
 from saleslake.sources.dataset import SalesDataset
@@ -15,7 +15,9 @@ from tests.builders import bronze_of, sale
 from tests.compare import sql_result, tuples
 
 
-def test_components_of_a_long_chain_a_large_star_and_a_loop(spark):
+@pytest.mark.parametrize("links_for_one_task", [0, 20, 10**6])
+def test_components_of_a_long_chain_a_large_star_and_a_loop(spark, monkeypatch, links_for_one_task):
+    monkeypatch.setattr(components, "LINKS_FOR_ONE_TASK", links_for_one_task)
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 603)
     chain, star, pair, alone = nodes[:300], nodes[300:600], nodes[600:602], nodes[602:]
     links = [*pairwise(chain), *((leaf, star[0]) for leaf in star[1:]), *pairwise(pair * 2), *pairwise(alone * 2)]
