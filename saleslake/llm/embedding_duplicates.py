@@ -19,6 +19,7 @@ from saleslake.llm.groups import distinct_nodes, linked_groups
 from saleslake.llm.tasks import Columns, map_slices
 from saleslake.llm.tiles import compare_in_tiles, with_blocks
 from saleslake.llm.vectors import is_finite
+from saleslake.operators.joins import totals_to_join
 from saleslake.session import write_out
 from saleslake.sources.scratch import Scratch
 
@@ -92,12 +93,12 @@ class _Linker:
         Probes travel without their vectors, which are fetched only for the few buckets where two nodes meet.
         """
         seats = scratch.store(map_slices(nodes.select("node", "vector"), self._seat, SEAT))
-        with_vectors = with_blocks(seats, scratch, block_size).join(nodes.select("node", "copies", "vector"), "node")
+        with_vectors = with_blocks(seats, block_size).join(nodes.select("node", "copies", "vector"), "node")
         verified = compare_in_tiles(with_vectors, self._verify, LINKS, rows_per_call=512)
 
         members = seats.where((F.col("table") == AT_CORE) & F.col("host")).join(nodes, "node")
-        totals = members.groupBy("key").agg(F.sum("copies").alias("total"), F.min("node").alias("joined_to"))
-        implied = members.join(scratch.store(totals), "key").selectExpr("node", "total - copies AS links", "joined_to")
+        totals = totals_to_join(members, "key", F.sum("copies").alias("total"), F.min("node").alias("joined_to"))
+        implied = members.join(totals, "key").selectExpr("node", "total - copies AS links", "joined_to")
         return verified.unionByName(implied)
 
     def _seat(self, nodes: pa.RecordBatch) -> Columns:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.components import component_labels
+from saleslake.operators.joins import totals_to_join
 from saleslake.sources.scratch import Scratch
 
 
@@ -19,5 +20,5 @@ def distinct_nodes(rows: DataFrame, id_column: str, content: list[str], scratch:
 def linked_groups(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` in the stored table ``links``: its group's ``label``, smallest ``group_id`` and ``size``."""
     labelled = scratch.store(component_labels(links, scratch).join(nodes.select("node", "first_id"), "node"))
-    groups = labelled.groupBy("label").agg(F.min("first_id").alias("group_id"), F.count("*").alias("size"))
-    return labelled.drop("first_id").join(scratch.store(groups), "label")
+    groups = totals_to_join(labelled, "label", F.min("first_id").alias("group_id"), F.count("*").alias("size"))
+    return labelled.drop("first_id").join(groups, "label")

@@ -24,6 +24,7 @@ from saleslake.llm.rows import chosen_rows, row_key
 from saleslake.llm.tasks import Columns, map_slices, with_computed
 from saleslake.llm.tiles import compare_in_tiles, with_blocks
 from saleslake.llm.words import PassageHashes, Words, utf8_bytes, valid_text
+from saleslake.operators.joins import totals_to_join
 from saleslake.session import write_out
 from saleslake.sources.scratch import Scratch
 
@@ -158,7 +159,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = distinct_nodes(comparable, "doc_id", ["fingerprint", "signature", "shingles", "weight"], scratch)
         groups = _Search(texts, nodes, similarity, scratch).groups()
         named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("id"))
-        placed = comparable.join(scratch.store(named), "fingerprint").unionByName(
+        placed = comparable.join(named, "fingerprint").unionByName(
             signed.where(F.isnull("signature")).withColumn("id", F.col("doc_id"))
         )
         kept = F.col("doc_id").eqNullSafe(F.col("id")).alias("kept")
@@ -195,8 +196,9 @@ class _Search:
         entries = nodes.withColumn("band", F.explode(F.lit(list(range(self.similarity.bands))))).select(
             F.xxhash64(band, F.substring("signature", band * size + 1, size)).alias("key"), "node", "first_id"
         )
-        buckets = entries.groupBy("key").agg(F.min_by("node", "first_id").alias("pivot"), F.count("*").alias("nodes"))
-        return entries.select("key", "node").join(self.scratch.store(buckets.where("nodes > 1").drop("nodes")), "key")
+        pivot = F.min_by("node", "first_id").alias("pivot")
+        buckets = totals_to_join(entries, "key", pivot, F.count("*").alias("nodes")).where("nodes > 1")
+        return entries.join(buckets, "key").select("key", "node", "pivot")
 
     def _visits_between_groups(self, placed: DataFrame) -> DataFrame:
         """The groups that each node may still belong to. In a bucket, all but the largest group go visiting."""
@@ -207,7 +209,7 @@ class _Search:
         mixed = seated.join(self.scratch.store(buckets.where("mixed").drop("mixed")), "key")
         roles = mixed.withColumns({"guest": F.col("label") != F.col("largest"), "host": F.lit(True)}).drop("largest")
         contenders = self.scratch.store(self._contenders(mixed.select("node")))
-        tiled = with_blocks(roles.join(contenders, "node"), self.scratch, SIGNATURES_PER_BLOCK)
+        tiled = with_blocks(roles.join(contenders, "node"), SIGNATURES_PER_BLOCK)
         return compare_in_tiles(tiled, self.similarity.screen, "node long, label long", rows_per_call=256)
 
     def _contenders(self, among: DataFrame) -> DataFrame:
@@ -227,7 +229,7 @@ class _Search:
         seats = visits.withColumn("guest", F.lit(True)).unionByName(residents.withColumn("guest", F.lit(False)))
         seats = seats.distinct().withColumns({"key": F.col("label"), "host": ~F.col("guest")})
         weighed = self.scratch.store(seats.join(self.nodes.select("node", "weight"), "node"))
-        tiled = with_blocks(weighed, self.scratch, TEXT_BYTES_PER_BLOCK, F.col("weight"))
+        tiled = with_blocks(weighed, TEXT_BYTES_PER_BLOCK, F.col("weight"))
         with_texts = tiled.join(self.nodes.select("node", "text"), "node")
         found = compare_in_tiles(with_texts, self.similarity.confirm, "node long, label long", rows_per_call=8)
         return self.scratch.store(found)

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.tasks import Columns, map_groups
-from saleslake.sources.scratch import Scratch
+from saleslake.operators.joins import totals_to_join
 
 type Comparison = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], Columns]
 
 
-def with_blocks(rows: DataFrame, scratch: Scratch, block_weight: int, weight: Column | int = 1) -> DataFrame:
+def with_blocks(rows: DataFrame, block_weight: int, weight: Column | int = 1) -> DataFrame:
     """Add ``guest_blocks`` and ``host_blocks`` to ``rows`` (key, node, guest, host), for blocks of about that weight.
 
     Keys without a guest, without a host or with a single node have nothing to compare, and are left out.
@@ -28,9 +28,9 @@ def with_blocks(rows: DataFrame, scratch: Scratch, block_weight: int, weight: Co
     def blocks(role: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(role), weight)) / block_weight).alias(f"{role}_blocks")
 
-    sizes = rows.groupBy("key").agg(blocks("guest"), blocks("host"), (F.min("node") < F.max("node")).alias("several"))
-    meetings = sizes.where("several AND guest_blocks > 0 AND host_blocks > 0").drop("several")
-    return rows.join(scratch.store(meetings), "key")
+    several = (F.min("node") < F.max("node")).alias("several")
+    sizes = totals_to_join(rows, "key", blocks("guest"), blocks("host"), several)
+    return rows.join(sizes.where("several AND guest_blocks > 0 AND host_blocks > 0").drop("several"), "key")
 
 
 def compare_in_tiles(rows: DataFrame, compare: Comparison, schema: str, rows_per_call: int = 1) -> DataFrame:

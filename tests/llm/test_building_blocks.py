@@ -14,7 +14,6 @@ from saleslake.llm.arrays import LookupTable
 from saleslake.llm.tasks import slices, whole_groups
 from saleslake.llm.tiles import compare_in_tiles, with_blocks
 from saleslake.llm.words import PassageHashes, Words
-from saleslake.sources.scratch import Scratch
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, rows_of
 
@@ -79,8 +78,7 @@ def test_each_guest_meets_each_host_once_and_a_hot_key_is_split(spark):
         guest, host = meet.nonzero()
         return {"guest": guests["node"].take(guest), "host": hosts["node"].take(host), "size": [meet.size] * len(host)}
 
-    with Scratch(spark) as scratch:
-        tiled = with_blocks(rows_of(spark, "key long, node long, guest boolean, host boolean", seats), scratch, 20)
-        met = tuples(compare_in_tiles(tiled, pairs, "guest long, host long, size long"))
+    tiled = with_blocks(rows_of(spark, "key long, node long, guest boolean, host boolean", seats), 20)
+    met = tuples(compare_in_tiles(tiled, pairs, "guest long, host long, size long"))
     expected = [(guest, host) for guest, host in permutations(range(240), 2) if guest % 3 and host % 2]
     assert Counter(row[:2] for row in met) == Counter(expected) and max(row[2] for row in met) < 40 * 40
