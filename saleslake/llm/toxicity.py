@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.arrays import LookupTable, keyed_hash, list_lengths, lists_of, owners_of
+from saleslake.llm.arrays import LookupTable, list_lengths, lists_of, owners_of
 from saleslake.llm.ordinal import SparseMatrix, fit_cumulative_link, logistic
 from saleslake.llm.tasks import Columns, map_slices, with_computed
 from saleslake.llm.words import Words, valid_text
 from saleslake.sources.scratch import Scratch
 
-STEM_BYTES = 4
+# Where a stem ends is not known, so the fit is offered beginnings of several sizes and keeps the telling one.
+STEM_BYTES = range(4, 9)
 # A feature is worth fitting if so many toxic examples have it, and it multiplies the odds of being toxic by so much.
 MIN_TOXIC_EXAMPLES, MIN_ODDS_RATIO = 2, 4
 COUNTING_SLICE_BYTES = 1 << 21
@@ -94,10 +95,11 @@ class SeverityModel:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of the feature, for every word and every word's beginning."""
+    """The number of the text and the hash of the feature, for every word and each of its beginnings."""
     words = Words.of_letters(texts)
-    hashes = np.concatenate([words.hashes(), keyed_hash(words.hashes(STEM_BYTES), STEM_BYTES)])
-    return np.tile(words.owners(), 2), (hashes >> np.uint64(1)).view(np.int64)
+    owners, (begun, beginnings) = words.owners(), words.beginnings(STEM_BYTES)
+    hashes = np.concatenate([words.hashes(), beginnings])
+    return np.concatenate([owners, owners.take(begun)]), (hashes >> np.uint64(1)).view(np.int64)
 
 
 def _numbered(features: np.ndarray) -> LookupTable:

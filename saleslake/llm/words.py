@@ -1,7 +1,7 @@
 """The words of a batch of texts, found and hashed directly in Arrow's bytes."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import numpy as np
@@ -88,11 +88,9 @@ class Words:
         content = np.delete(self._content, ranges(self._starts[removed], lengths))
         return _strings(content, self._text_offsets - gone_before)
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its beginning."""
-        lengths = self._lengths if first_bytes is None else np.minimum(self._lengths, first_bytes)
-        content = np.concatenate([self._content, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self._content), "<u8", content, strides=(1,))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        lengths, eight_bytes_at = self._lengths, _eight_bytes_at(self._content)
 
         def hash_blocks(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
             return keyed_hash(eight_bytes_at[starts] & BYTE_MASKS.take(remaining, mode="clip"), remaining)
@@ -104,6 +102,13 @@ class Words:
         np.add.at(hashes, words, hash_blocks(self._starts[words] + skipped, lengths[words] - skipped))
         return hashes
 
+    def beginnings(self, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the word and a 64-bit hash, for each beginning of one of these ``sizes``, up to 8 bytes."""
+        sizes = np.asarray(sizes)
+        word, place = np.nonzero(self._lengths[:, None] >= sizes)
+        first_bytes = _eight_bytes_at(self._content)[self._starts]
+        return word, keyed_hash(first_bytes.take(word) & BYTE_MASKS[sizes].take(place), 0)
+
     def _divide(self, size: int) -> None:
         """Divide words, between characters, into parts of about ``size`` bytes. The last part takes the remainder."""
         parts, ends = np.maximum(self._lengths // size, 1), self._starts + self._lengths
@@ -128,6 +133,11 @@ class PassageHashes:
         return keyed_hash((self._sums[starts + lengths] - self._sums[starts]) * self._inverse_powers[starts], lengths)
 
 
+def _eight_bytes_at(content: np.ndarray) -> np.ndarray:
+    """For each place, the eight bytes from there on as a little-endian number, with zeros beyond the end."""
+    return np.ndarray(len(content), "<u8", np.concatenate([content, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def _strings(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content))
 

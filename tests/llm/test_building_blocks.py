@@ -52,6 +52,16 @@ def test_long_words_differ_by_any_one_byte_and_by_order():
     assert len(set(Words.between_spaces(pa.array([" ".join(variants), "a\x00"])).hashes())) == 81
 
 
+@given(st.lists(st.none() | st.text("abé ", max_size=30), min_size=1))
+def test_beginnings_have_equal_hashes_only_if_they_have_equal_bytes(texts):
+    found, sizes = Words.of_letters(pa.array(texts, pa.string())), (2, 5, 8)
+    spelt = [word.encode() for word in found.strings().to_pylist()]
+    expected = [(number, word[:size]) for number, word in enumerate(spelt) for size in sizes if size <= len(word)]
+    (numbers, hashes), beginnings = found.beginnings(sizes), [beginning for _, beginning in expected]
+    assert numbers.tolist() == [number for number, _ in expected]
+    assert len(set(zip(beginnings, hashes))) == len(set(beginnings)) == len(set(hashes))
+
+
 def test_a_passage_has_one_hash_wherever_it_stands():
     passages = PassageHashes(Words.between_spaces(pa.array(["a b c x", "a b c b a c"])).hashes())
     first, moved, reordered = passages.of(np.array([0, 4, 7]), 3)

@@ -64,6 +64,15 @@ def test_given_grades_are_learned_and_odd_rows_do_no_harm(spark):
     assert np.sum(chances, axis=1) == pytest.approx(1) and np.dot(chances, range(4)) == pytest.approx(expected)
 
 
+def test_an_insult_is_known_in_new_forms_though_harmless_words_begin_alike(spark):
+    endings = [vowel + consonant for vowel in "aeiou" for consonant in "bdfgklmnprst"]
+    examples = list(enumerate(f"what a {stem}{ending}" for ending in endings for stem in ("glorbi", "glorpa")))
+    labels = rows_of(spark, LABELS, [(number, number % 2) for number, _ in examples])
+    model = SeverityModel.fit(documents_of(spark, examples), labels)
+    unseen = documents_of(spark, enumerate(["what a glorbiyx", "what a glorpayx", "what a glory"]))
+    assert tuples(model.score(unseen), "doc_id", "toxic") == [(0, False), (1, True), (2, False)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_labels_with_nothing_to_tell_apart(spark, labels):
     documents = documents_of(spark, [(0, "snerd")])
