@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from saleslake.functions.times import midnight
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import lookup
+from saleslake.operators.ordering import accumulate_before, with_range_blocks
 from saleslake.session import materialize
 
 TASTES = [f"taste_{number}" for number in range(16)]
@@ -45,31 +46,36 @@ def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> Data
     clients = (
         _with_product_tastes(purchases, products)
         .groupBy("client_id")
-        .agg(F.collect_list("produit_id").alias("owned"), F.array(*map(F.avg, TASTES)).alias("tastes"))
+        .agg(F.count("*").alias("nb_owned"), F.array(*map(F.avg, TASTES)).alias("tastes"))
     )
     strongest = F.slice(F.sort_array(_directions(F.col("tastes")), asc=False)["ranking"], 1, STRONGEST_TASTES)
     wanted = (
         clients.withColumn("ranking", F.explode(F.array_append(strongest, BEST_SELLERS)))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size("owned") + count)))
-        .select("client_id", "owned", "tastes", _slot())
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("nb_owned") + count)))
+        .select("client_id", "tastes", _slot())
     )
-    offered = lookup(wanted, _rankings(products), "slot", "inner").where("NOT array_contains(owned, produit_id)")
+    offered = lookup(wanted, _rankings(products), "slot", "inner")
     score = F.expr(" + ".join(f"tastes[{number}] * {name}" for number, name in enumerate(TASTES)))
     scored = offered.select("client_id", "produit_id", _rounded(score).alias("score"))
-    best = scored.repartition("client_id").distinct()
+    best = scored.join(purchases, purchases.columns, "anti").dropDuplicates(purchases.columns)
     place = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
     return best.select("client_id", place.alias("row_no"), "produit_id", "score").where(F.col("row_no") <= count)
 
 
 def _rankings(products: DataFrame) -> DataFrame:
-    """Each product, with its appeal to each taste, at its ``slot`` in each of its rankings."""
+    """Each product, with its appeal to each taste, at its ``slot`` in each of its rankings.
+
+    A ranking may hold the whole catalogue, so it is numbered range by range.
+    """
     popularity = F.struct((1 / F.col("weight")).alias("strength"), F.lit(BEST_SELLERS).alias("ranking"))
     listed = products.withColumn("appeal", F.array(*(F.col(name) / F.col("weight") for name in TASTES))).select(
         "produit_id", "appeal", F.inline(F.array_append(_directions(F.col("appeal")), popularity))
     )
-    place = F.row_number().over(Window.partitionBy("ranking").orderBy(F.desc("strength"), "produit_id"))
+    order = [F.desc("strength"), "produit_id"]
+    blocked = with_range_blocks(listed, ["ranking", *order])
+    ranked = accumulate_before(blocked, keys=["ranking"], order=order, block=F.col("block"), sums={"ahead": F.lit(1)})
     appeal = (F.col("appeal")[number].alias(name) for number, name in enumerate(TASTES))
-    return materialize(listed.withColumn("place", place).select(_slot(), "produit_id", *appeal))
+    return materialize(ranked.withColumn("place", F.col("ahead") + 1).select(_slot(), "produit_id", *appeal))
 
 
 def _directions(vector: Column) -> Column:

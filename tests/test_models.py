@@ -209,7 +209,16 @@ def test_recommendations_are_ranked_new_products_from_history_however_they_are_j
     assert blind == [pytest.approx(row, abs=1e-6) for row in rows]
 
 
-def test_tied_recommendations_go_to_the_lowest_ids(spark):
+def test_a_client_that_owns_nearly_all_of_a_large_catalogue_is_offered_the_rest(spark):
+    products = spark.range(20_000, numPartitions=4).selectExpr("id AS produit_id", "bigint(id < 4) AS client_id")
+    sales = products.withColumn("timestamp_event", F.lit(midnight(date(2025, 3, 3))))
+    offered = recommendations.recommend_products(sales, date(2025, 3, 4))
+    assert values(offered.where("client_id = 0"), "produit_id") == [0, 1, 2, 3]
+
+
+def test_tied_recommendations_go_to_the_lowest_ids(spark, configure):
+    # So many ranges that every long ranking is cut.
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sales = bronze_of(spark, *(sale(client_id=number, produit_id=number) for number in range(40)))
     offered = tuples(recommendations.recommend_products(sales, date(2025, 3, 4)), "client_id", "row_no", "produit_id")
     assert offered == [(client, place + 1, place + (place >= client)) for client in range(40) for place in range(10)]
