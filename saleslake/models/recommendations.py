@@ -4,11 +4,14 @@ Products get a short vector of tastes: the leading eigenvectors of the normalise
 products share a buyer. They are found by subspace iteration, which only ever sums vectors per client and per product.
 The matrix itself is never formed, and a product that everyone buys is summed in each task before the shuffle.
 
-No client is scored against the whole catalogue. Products are ranked once for each direction of each taste, and once by
-their number of buyers. A client's candidates come from the top of the rankings of its own strongest tastes.
+The best products are found exactly, by the threshold algorithm (Fagin, Lotem and Naor, 2001). Products are ranked once
+for each direction of each taste, and a client reads the rankings of all its tastes from the top. The first unread place
+of each bounds what an unread product can score. Clients whose choice does not yet beat that bound read deeper, or go
+through the catalogue once if that has become the shorter way.
 """
 
 from datetime import date
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -18,15 +21,17 @@ from saleslake.functions.times import midnight
 from saleslake.operators.bronze import timed_sales
 from saleslake.operators.joins import lookup
 from saleslake.operators.ordering import accumulate_before, with_range_blocks
-from saleslake.session import materialize
+from saleslake.session import materialize, shuffle_partitions, write_out
+from saleslake.sources.scratch import Scratch
 
 TASTES = [f"taste_{number}" for number in range(16)]
 PASSES = 3
 # Added to a product's number of buyers, so that one or two purchases do not pass for a strong taste.
 BUYER_PRIOR = 3
-# The rankings that a client draws on, besides that of the best sellers.
-STRONGEST_TASTES = 3
-BEST_SELLERS = 2 * len(TASTES)
+# The ranking that lists every product by id, after the two of each taste.
+CATALOGUE = 2 * len(TASTES)
+# How many times deeper an undecided client reads at each step. It affects the cost, never the result.
+DEEPENING = 4
 # Sums differ in their last digits with the order of their terms, which must not decide a tie.
 DECIMALS = 10
 
@@ -34,8 +39,10 @@ DECIMALS = 10
 def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For each client with sales before ``cutoff``, ``count`` of the products sold by then that it lacks, best first.
 
-    Each ranking is read far enough to hold that many products beyond those the client owns. Ties go to the lower id.
+    They are those with the highest scores in the whole catalogue. Ties go to the lower id.
     """
+    if count < 0:
+        raise ValueError("The number of products to recommend must not be negative.")
     purchases = materialize(
         timed_sales(bronze, "client_id", "produit_id")
         .where(F.col("timestamp_event") < midnight(cutoff))
@@ -43,53 +50,115 @@ def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> Data
         .distinct()
     )
     products = _learn_tastes(purchases)
+    rankings, nb_products = _rankings(products), products.count()
     clients = (
         _with_product_tastes(purchases, products)
         .groupBy("client_id")
-        .agg(F.count("*").alias("nb_owned"), F.array(*map(F.avg, TASTES)).alias("tastes"))
+        .agg(F.array(*map(F.avg, TASTES)).alias("tastes"), (F.count("*") + count).alias("depth"))
+        .withColumn("to_match", F.lit(None).cast("double"))
     )
-    strongest = F.slice(F.sort_array(_directions(F.col("tastes")), asc=False)["ranking"], 1, STRONGEST_TASTES)
+    with Scratch(bronze.sparkSession) as scratch:
+        clients, chosen = scratch.store(clients), []
+        while not chosen or not clients.isEmpty():
+            readers = _with_reading_plan(clients, nb_products)
+            best = scratch.store(_best_read(readers, rankings, purchases, count))
+            if readers.where("NOT by_id").isEmpty():
+                chosen.append(best)
+                break
+            judged = scratch.store(_judged(readers, rankings, best, count))
+            clients = judged.where("NOT decided").withColumn("depth", F.col("depth") * DEEPENING)
+            chosen.append(best.join(clients, "client_id", "anti"))
+        return write_out(reduce(DataFrame.unionByName, chosen))
+
+
+def _with_reading_plan(clients: DataFrame, nb_products: int) -> DataFrame:
+    """Mark as ``by_id`` the clients that read the catalogue instead of their tastes' rankings, to a sufficient depth.
+
+    A client without any taste scores all products alike, so the lowest ids that it lacks are its best.
+    """
+    indifferent = F.forall("tastes", lambda taste: taste == 0)
+    shorter = F.col("depth") * len(TASTES) >= nb_products
+    depth = F.when(shorter, nb_products).otherwise(F.col("depth"))
+    return clients.withColumns({"by_id": indifferent | shorter, "depth": depth})
+
+
+def _best_read(readers: DataFrame, rankings: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best products that each client lacks, among the first ``depth`` places of its rankings.
+
+    That many are known to reach the score ``to_match``, if there is one, so lower scores need not be shuffled.
+    """
+    own_rankings = F.when(F.col("by_id"), F.array(F.lit(CATALOGUE))).otherwise(_directions(F.col("tastes"))["ranking"])
+    # One small row becomes many, so the size of the clients' files says nothing about the tasks needed.
     wanted = (
-        clients.withColumn("ranking", F.explode(F.array_append(strongest, BEST_SELLERS)))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("nb_owned") + count)))
-        .select("client_id", "tastes", _slot())
+        readers.repartition(shuffle_partitions(readers.sparkSession), "client_id")
+        .withColumn("ranking", F.explode(own_rankings))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("depth"))))
+        .select("client_id", "tastes", "to_match", _slot())
     )
-    offered = lookup(wanted, _rankings(products), "slot", "inner")
     score = F.expr(" + ".join(f"tastes[{number}] * {name}" for number, name in enumerate(TASTES)))
-    scored = offered.select("client_id", "produit_id", _rounded(score).alias("score"))
-    best = scored.join(purchases, purchases.columns, "anti").dropDuplicates(purchases.columns)
+    scored = (
+        lookup(wanted, rankings, "slot", "inner")
+        .withColumn("score", _rounded(score))
+        .where("to_match IS NULL OR score >= to_match")
+        .select("client_id", "produit_id", "score")
+    )
+    best = scored.dropDuplicates(purchases.columns).join(purchases, purchases.columns, "anti")
     place = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
     return best.select("client_id", place.alias("row_no"), "produit_id", "score").where(F.col("row_no") <= count)
 
 
+def _judged(readers: DataFrame, rankings: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """The clients that read by taste, ``decided`` if no unread product can reach their last score, ``to_match``.
+
+    A ranking that is read to its end adds nothing to the bound: the products that it lacks have the opposite sign.
+    """
+    by_taste = readers.where("NOT by_id").select("client_id", "tastes", "depth")
+    first_unread = (
+        by_taste.select("client_id", F.inline(_directions(F.col("tastes"))), (F.col("depth") + 1).alias("place"))
+        .withColumnRenamed("strength", "liking")
+        .select("client_id", "liking", _slot())
+    )
+    bounds = (
+        lookup(first_unread, rankings.select("slot", "strength"), "slot", "inner")
+        .groupBy("client_id")
+        .agg(F.sum(F.col("liking") * F.col("strength")).alias("bound"))
+    )
+    last = best.where(F.col("row_no") == count).select("client_id", F.col("score").alias("to_match"))
+    # The margin covers an unread product that would be rounded up to a tie, and win it by its id.
+    beaten = F.col("to_match") > F.zeroifnull("bound") + 10.0**-DECIMALS
+    compared = by_taste.join(bounds, "client_id", "left").join(last, "client_id", "left")
+    return compared.select(*by_taste.columns, "to_match", beaten.eqNullSafe(True).alias("decided"))
+
+
 def _rankings(products: DataFrame) -> DataFrame:
-    """Each product, with its appeal to each taste, at its ``slot`` in each of its rankings.
+    """Each product, with its appeal to each taste, at its ``slot`` and ``strength`` in each of its rankings.
 
     A ranking may hold the whole catalogue, so it is numbered range by range.
     """
-    popularity = F.struct((1 / F.col("weight")).alias("strength"), F.lit(BEST_SELLERS).alias("ranking"))
+    by_id = F.struct(F.lit(0.0).alias("strength"), F.lit(CATALOGUE).alias("ranking"))
     listed = products.withColumn("appeal", F.array(*(F.col(name) / F.col("weight") for name in TASTES))).select(
-        "produit_id", "appeal", F.inline(F.array_append(_directions(F.col("appeal")), popularity))
+        "produit_id", "appeal", F.inline(F.array_append(_directions(F.col("appeal")), by_id))
     )
     order = [F.desc("strength"), "produit_id"]
     blocked = with_range_blocks(listed, ["ranking", *order])
     ranked = accumulate_before(blocked, keys=["ranking"], order=order, block=F.col("block"), sums={"ahead": F.lit(1)})
     appeal = (F.col("appeal")[number].alias(name) for number, name in enumerate(TASTES))
-    return materialize(ranked.withColumn("place", F.col("ahead") + 1).select(_slot(), "produit_id", *appeal))
+    placed = ranked.withColumn("place", F.col("ahead") + 1)
+    return materialize(placed.select(_slot(), "produit_id", "strength", *appeal))
 
 
 def _directions(vector: Column) -> Column:
     """For each taste, its ``strength`` in ``vector`` and the ``ranking`` for its sign."""
 
     def direction(value: Column, number: Column) -> Column:
-        ranking = 2 * number + (_rounded(value) > 0).cast("int")
-        return F.struct(F.abs(_rounded(value)).alias("strength"), ranking.alias("ranking"))
+        ranking = 2 * number + (value > 0).cast("int")
+        return F.struct(F.abs(value).alias("strength"), ranking.alias("ranking"))
 
     return F.transform(vector, direction)
 
 
 def _slot() -> Column:
-    return (F.col("place").cast("bigint") * (BEST_SELLERS + 1) + F.col("ranking")).alias("slot")
+    return (F.col("place").cast("bigint") * (CATALOGUE + 1) + F.col("ranking")).alias("slot")
 
 
 def _rounded(value: Column) -> Column:

@@ -209,6 +209,34 @@ def test_recommendations_are_ranked_new_products_from_history_however_they_are_j
     assert blind == [pytest.approx(row, abs=1e-6) for row in rows]
 
 
+@pytest.mark.parametrize("count", [1, 10])
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, sample_dir, count):
+    sales = SalesDataset(spark, sample_dir).bronze()
+    cutoff = start_of_last_horizon(sales)
+    owned = owned_products(before(sales, cutoff))
+    purchases = before(sales, cutoff).select("client_id", "produit_id").dropna().distinct()
+    model = recommendations._learn_tastes(purchases).toPandas().set_index("produit_id").sort_index()
+    tastes, weights = model[recommendations.TASTES].to_numpy(), model[["weight"]].to_numpy()
+    assert len(model) > 100 * count
+
+    expected = []
+    for client, own in sorted(owned.items()):
+        has = model.index.isin(own)
+        scores = ((tastes / weights) @ (tastes * weights)[has].mean(axis=0)).round(recommendations.DECIMALS)
+        best = model.index[~has][np.argsort(-scores[~has], kind="stable")[:count]]
+        expected += [(client, place, product) for place, product in enumerate(best, 1)]
+    offered = recommendations.recommend_products(sales, cutoff, count)
+    assert tuples(offered, "client_id", "row_no", "produit_id") == expected
+
+
+def test_clients_without_a_taste_get_the_lowest_ids_of_a_large_catalogue(spark):
+    # Everyone buys one product, so nothing is learned, and the best sellers have the highest ids.
+    bought = dict(enumerate([*range(400), *range(380, 400)]))
+    sales = bronze_of(spark, *(sale(client_id=client, produit_id=product) for client, product in bought.items()))
+    offered = tuples(recommendations.recommend_products(sales, date(2025, 3, 4)), "client_id", "row_no", "produit_id")
+    assert offered == [(c, place + 1, place + (place >= own)) for c, own in bought.items() for place in range(10)]
+
+
 def test_a_client_that_owns_nearly_all_of_a_large_catalogue_is_offered_the_rest(spark):
     products = spark.range(20_000, numPartitions=4).selectExpr("id AS produit_id", "bigint(id < 4) AS client_id")
     sales = products.withColumn("timestamp_event", F.lit(midnight(date(2025, 3, 3))))
