@@ -15,7 +15,7 @@ from saleslake.llm.mixing import mix_documents
 from saleslake.llm.near_duplicates import drop_near_duplicates
 from saleslake.llm.pieces import encode_pieces
 from saleslake.llm.queries import TRAINING_DROPOUT, read_table
-from saleslake.llm.rows import keeping_columns
+from saleslake.llm.rows import keeping_columns, row_key, with_occurrence
 from saleslake.llm.substrings import remove_repeats
 from saleslake.session import build_session, write_out
 from saleslake.sources.scratch import Scratch
@@ -71,9 +71,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``piece_ids`` under merge-dropout; ``lossless`` confirms that they decode to it.
 
-    These two replace columns of the same names. A null text gives null, and repeated rows get equal ids.
+    These two replace columns of the same names. A null text gives null. Each draw of a document has a seed of its own,
+    so that its repeats are segmented differently. The order of the rows is kept.
     """
-    return encode_pieces(docs, TRAINING_DROPOUT, verify=True).drop("text")
+
+    def encode(rows: DataFrame) -> DataFrame:
+        draws = with_occurrence(rows, row_key("text"), "draw")
+        return encode_pieces(draws, TRAINING_DROPOUT, F.col("draw"), verify=True).drop("text")
+
+    return keeping_columns(docs, encode, ["draw"])
 
 
 STAGES = [

@@ -28,6 +28,14 @@ def chosen_rows(documents: DataFrame, key: Column, choices: DataFrame, order: Se
     return rows.drop(own_key, copy, choice)
 
 
+def with_occurrence(documents: DataFrame, key: Column, name: str) -> DataFrame:
+    """``documents``, in their order, with the number of earlier rows that have the same ``key`` as ``name``."""
+    own_key, position = (unused_name(documents, column) for column in ("row_key", "position"))
+    placed = documents.withColumns({own_key: key, position: F.monotonically_increasing_id()})
+    numbered = placed.withColumn(name, F.row_number().over(Window.partitionBy(own_key).orderBy(position)) - 1)
+    return numbered.orderBy(position).drop(own_key, position)
+
+
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame], added: Sequence[str]) -> DataFrame:
     """``step(documents)`` without the columns that it ``added``. Earlier columns of these names stay as they were."""
     aside = {name: unused_name(documents, f"own_{name.lower()}") for name in documents.columns if name.lower() in added}

@@ -10,7 +10,7 @@ import corpus_pipeline
 from saleslake.llm.pieces import decode_pieces
 from saleslake.session import write_out
 from tests.compare import in_order, values
-from tests.llm.corpus import documents_of, with_clashing
+from tests.llm.corpus import documents_of, prose, with_clashing
 
 NO_LANGUAGE, COPY, QUOTING, PATCHWORK = [2001, 2002, 2003, 2004], 2005, 2006, 2007
 
@@ -73,6 +73,19 @@ def test_the_ids_decode_to_the_mixed_documents(stages):
     assert Counter(decoded) == Counter(in_order(stages["source_mixing"], "doc_id", "text"))
 
 
+def test_each_draw_of_a_document_is_segmented_in_its_own_way(spark, tmp_path):
+    drawn = [(doc_id, prose(200, seed)) for seed, doc_id in enumerate([3, 1, None, None, 1])] * 4
+    docs = with_clashing(spark.createDataFrame(drawn, "doc_id bigint, text string"), "draw", "position", "row_key")
+    encoded = write_out(corpus_pipeline.encode_for_training(spark, docs, str(tmp_path)).coalesce(1))
+    assert encoded.select("piece_ids").distinct().count() == len(drawn)
+    assert in_order(decode_pieces(encoded.where("lossless")), "doc_id", "text") == drawn
+    assert encoded.columns == [*docs.drop("text").columns, "piece_ids", "lossless"]
+    assert set(in_order(encoded, "draw", "position", "row_key")) == {("mine",) * 3}
+
+    dealt_anew = corpus_pipeline.encode_for_training(spark, docs.repartition(7), str(tmp_path))
+    assert sorted(in_order(dealt_anew, "piece_ids")) == sorted(in_order(encoded, "piece_ids"))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
