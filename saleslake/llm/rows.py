@@ -22,7 +22,8 @@ def chosen_rows(documents: DataFrame, key: Column, choices: DataFrame, order: Se
     keyed = documents.withColumn(own_key, key)
     numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(own_key).orderBy(own_key)))
     wanted = choices.select(F.col("row_key").alias(own_key), F.struct(*order, "row_key").alias(choice))
-    rows = numbered.where(F.col(copy) == 1).join(wanted, own_key)
+    # The documents are sorted by key already, so a broadcast would burden the driver and spare them nothing.
+    rows = numbered.where(F.col(copy) == 1).join(wanted.hint("merge"), own_key)
     if order:
         rows = rows.orderBy(*(F.col(choice)[name] for name in order))
     return rows.drop(own_key, copy, choice)

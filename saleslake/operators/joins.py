@@ -1,14 +1,15 @@
 """Joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
 import logging
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from saleslake.session import shuffle_partitions
+from saleslake.session import forced_settings, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +36,17 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return frame.hint("broadcast" if fits_broadcast(frame) else "merge")
 
 
+def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark chooses to broadcast a table only once its shuffle has shown it to be small.
+
+    Otherwise it goes by the size of compressed files, takes any text for 20 bytes and an exploded row for one row. So
+    it may gather in the driver fifty times as much as the session's threshold allows.
+    """
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(measured, None) or spark.conf.get(estimated)
+    return forced_settings(spark, {estimated: "-1", measured: limit})
+
+
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Add to each fact the columns of the ``table`` row with the same ``key``; ``how`` is "left" or "inner".
 

@@ -1,17 +1,20 @@
 """The session and the data sets that the tests share."""
 
+import io
 import os
+import re
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, redirect_stdout
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators.joins import BROADCAST_LIMIT_SETTING
 from saleslake.operators.ordering import BUSY_KEY_SETTING
 from saleslake.session import build_session, forced_settings
 from saleslake.sources.parquet import ParquetTable
+from saleslake.sources.scratch import Scratch
 from tests.awkward import awkward_rows, write_dataset
 
 
@@ -73,6 +76,22 @@ def nothing_fits_a_broadcast(configure) -> None:
     configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def unmeasured_broadcasts(monkeypatch) -> list[list[str]]:
+    """Fills with the columns of each table that a stored step plans to broadcast before it has seen any row."""
+    planned, store = [], Scratch.store
+
+    def watched(scratch: Scratch, frame: DataFrame) -> DataFrame:
+        with redirect_stdout(io.StringIO()) as printed:
+            frame.explain("formatted")
+        inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", printed.getvalue())
+        planned.extend(re.findall(r"(\w+)#", columns) for columns in inputs)
+        return store(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    return planned
+
+
 @pytest.fixture
 def many_clients_are_busy(configure) -> None:
     """Makes a client with more than a few sales count as too busy for one task."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from saleslake.llm.pieces import decode_pieces
 from saleslake.session import write_out
+from saleslake.sources.scratch import Scratch
 from tests.compare import in_order, values
 from tests.llm.corpus import documents_of, prose, with_clashing
 
@@ -90,3 +91,10 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.isEmpty() and "piece_ids" in encoded.columns
+
+
+def test_dropping_copies_broadcasts_nothing_on_a_guess_of_its_size(spark, unmeasured_broadcasts):
+    docs = write_out(documents_of(spark, [(1, prose(104, "a")), (2, prose(100, "a")), (3, prose(100, "b"))]))
+    with Scratch(spark) as scratch:
+        assert ids(scratch.store(corpus_pipeline.keep_one_of_each_group(spark, docs, ""))) == {1, 3}
+    assert unmeasured_broadcasts == []
