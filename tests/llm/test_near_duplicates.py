@@ -13,6 +13,7 @@ from saleslake.llm import near_duplicates
 from saleslake.llm.darts import dart_signatures
 from saleslake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
 from saleslake.llm.queries import near_duplicate_groups
+from saleslake.session import write_out
 from tests.compare import in_order, tuples
 from tests.llm.corpus import documents_of, least_connected, prose, with_clashing, words
 
@@ -81,6 +82,15 @@ def test_the_threshold_is_inclusive(spark):
     assert tuples(duplicate_groups(documents_of(spark, rows)), "doc_id", "group_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
+def test_texts_and_bands_are_not_broadcast_because_their_files_are_small(spark, configure, unmeasured_broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    rows = [(number, " ".join(words(20, "refrain") * 100 + [f"end{number}"])) for number in range(40)]
+    assert sum(len(text) for _, text in rows) > 400_000
+    assert tuples(duplicate_groups(write_out(documents_of(spark, rows)))) == brute_force(rows)
+    assert unmeasured_broadcasts == []
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "100k"
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(150_000, "long")
     stay = [(None, "Short one"), (1, None), (2, None), (3, ""), (4, " "), (5, "short  ONE"), (7, long), (9, "another")]
