@@ -4,36 +4,39 @@ Products get a short vector of tastes: the leading eigenvectors of the normalise
 products share a buyer. They are found by subspace iteration, which only ever sums vectors per client and per product.
 The matrix itself is never formed, and a product that everyone buys is summed in each task before the shuffle.
 
-The best products are found exactly, by the threshold algorithm (Fagin, Lotem and Naor, 2001). Products are ranked once
-for each direction of each taste, and a client reads the rankings of all its tastes from the top. The first unread place
-of each bounds what an unread product can score. Clients whose choice does not yet beat that bound read deeper, or go
-through the catalogue once if that has become the shorter way.
+The best products are found exactly, by the length bound of LEMP (Teflioudi, Gemulla and Mykytiuk, 2015): no score
+exceeds the length of the client's vector times that of the product's. Products stand on shelves of bounded size, the
+longest first. Every client visits the first shelf, and then those others on which that bound allows a better product.
+A tile of clients meets a shelf inside one task, which passes on only their best, so Spark never holds the scored pairs.
 """
 
+from collections.abc import Callable
 from datetime import date
-from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from saleslake.functions.times import midnight
 from saleslake.operators.bronze import timed_sales
-from saleslake.operators.joins import lookup
+from saleslake.operators.joins import lookup, measured_broadcasts
 from saleslake.operators.ordering import accumulate_before, with_range_blocks
-from saleslake.session import materialize, shuffle_partitions, write_out
+from saleslake.session import materialize, write_out
 from saleslake.sources.scratch import Scratch
 
 TASTES = [f"taste_{number}" for number in range(16)]
 PASSES = 3
 # Added to a product's number of buyers, so that one or two purchases do not pass for a strong taste.
 BUYER_PRIOR = 3
-# The ranking that lists every product by id, after the two of each taste.
-CATALOGUE = 2 * len(TASTES)
-# How many times deeper an undecided client reads at each step. It affects the cost, never the result.
-DEEPENING = 4
+# What a task holds at a time, and how many of each it scores at once. They affect the cost, never the result.
+PRODUCTS_PER_SHELF = 32_768
+CLIENTS_PER_TILE = 16_384
+SCORED_AT_ONCE = 256
 # Sums differ in their last digits with the order of their terms, which must not decide a tie.
 DECIMALS = 10
+OFFER = pa.schema({"client_id": pa.int64(), "row_no": pa.int32(), "produit_id": pa.int64(), "score": pa.float64()})
 
 
 def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -50,115 +53,125 @@ def recommend_products(bronze: DataFrame, cutoff: date, count: int = 10) -> Data
         .distinct()
     )
     products = _learn_tastes(purchases)
-    rankings, nb_products = _rankings(products), products.count()
     clients = (
         _with_product_tastes(purchases, products)
         .groupBy("client_id")
-        .agg(F.array(*map(F.avg, TASTES)).alias("tastes"), (F.count("*") + count).alias("depth"))
-        .withColumn("to_match", F.lit(None).cast("double"))
+        .agg(F.array(*map(F.avg, TASTES)).alias("tastes"))
+        .withColumn("length", _length("tastes"))
     )
-    with Scratch(bronze.sparkSession) as scratch:
-        clients, chosen = scratch.store(clients), []
-        while not chosen or not clients.isEmpty():
-            readers = _with_reading_plan(clients, nb_products)
-            best = scratch.store(_best_read(readers, rankings, purchases, count))
-            if readers.where("NOT by_id").isEmpty():
-                chosen.append(best)
-                break
-            judged = scratch.store(_judged(readers, rankings, best, count))
-            clients = judged.where("NOT decided").withColumn("depth", F.col("depth") * DEEPENING)
-            chosen.append(best.join(clients, "client_id", "anti"))
-        return write_out(reduce(DataFrame.unionByName, chosen))
-
-
-def _with_reading_plan(clients: DataFrame, nb_products: int) -> DataFrame:
-    """Mark as ``by_id`` the clients that read the catalogue instead of their tastes' rankings, to a sufficient depth.
-
-    A client without any taste scores all products alike, so the lowest ids that it lacks are its best.
+    with Scratch(bronze.sparkSession) as scratch, measured_broadcasts(bronze.sparkSession):
+        clients, shelved = scratch.store(clients), scratch.store(_shelved(products))
+        first_visits = clients.selectExpr("*", "0L AS shelf", "double('-inf') AS to_match", "0L AS last_id")
+        best = _best_on_shelves(first_visits, shelved, purchases, count)
+        if shelved.where("shelf > 0").isEmpty():
+            return write_out(best)
+        best = scratch.store(best)
+        visits = scratch.store(_further_visits(clients, shelved, best, count))
+        found = best.unionByName(_best_on_shelves(visits, shelved, purchases, count))
+        place = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
+        return write_out(found.withColumn("row_no", place).where(F.col("row_no") <= count))
+
+
+def _shelved(products: DataFrame) -> DataFrame:
+    """Each product with its ``appeal`` to the tastes, the ``length`` of that, and its ``shelf`` and ``place`` there.
+
+    A client without any taste scores all products alike, and is done once it has seen the lowest ids, so a few of
+    these stand before the longest. The catalogue is numbered range by range.
     """
-    indifferent = F.forall("tastes", lambda taste: taste == 0)
-    shorter = F.col("depth") * len(TASTES) >= nb_products
-    depth = F.when(shorter, nb_products).otherwise(F.col("depth"))
-    return clients.withColumns({"by_id": indifferent | shorter, "depth": depth})
-
-
-def _best_read(readers: DataFrame, rankings: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best products that each client lacks, among the first ``depth`` places of its rankings.
-
-    That many are known to reach the score ``to_match``, if there is one, so lower scores need not be shuffled.
-    """
-    own_rankings = F.when(F.col("by_id"), F.array(F.lit(CATALOGUE))).otherwise(_directions(F.col("tastes"))["ranking"])
-    # One small row becomes many, so the size of the clients' files says nothing about the tasks needed.
-    wanted = (
-        readers.repartition(shuffle_partitions(readers.sparkSession), "client_id")
-        .withColumn("ranking", F.explode(own_rankings))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("depth"))))
-        .select("client_id", "tastes", "to_match", _slot())
-    )
-    score = F.expr(" + ".join(f"tastes[{number}] * {name}" for number, name in enumerate(TASTES)))
-    scored = (
-        lookup(wanted, rankings, "slot", "inner")
-        .withColumn("score", _rounded(score))
-        .where("to_match IS NULL OR score >= to_match")
-        .select("client_id", "produit_id", "score")
-    )
-    best = scored.dropDuplicates(purchases.columns).join(purchases, purchases.columns, "anti")
-    place = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
-    return best.select("client_id", place.alias("row_no"), "produit_id", "score").where(F.col("row_no") <= count)
-
-
-def _judged(readers: DataFrame, rankings: DataFrame, best: DataFrame, count: int) -> DataFrame:
-    """The clients that read by taste, ``decided`` if no unread product can reach their last score, ``to_match``.
-
-    A ranking that is read to its end adds nothing to the bound: the products that it lacks have the opposite sign.
+    last_low_id = products.orderBy("produit_id").limit(SCORED_AT_ONCE).agg(F.max("produit_id")).first()[0]
+    appeal = F.array(*(F.col(name) / F.col("weight") for name in TASTES)).alias("appeal")
+    listed = products.select("produit_id", appeal, (F.col("produit_id") <= F.lit(last_low_id)).alias("low_id"))
+    order = [F.desc("low_id"), F.desc("length"), "produit_id"]
+    blocked = with_range_blocks(listed.withColumn("length", _length("appeal")), order)
+    ranked = accumulate_before(blocked, order=order, block=F.col("block"), sums={"ahead": F.lit(1)})
+    position = f"ahead DIV {PRODUCTS_PER_SHELF} AS shelf", f"int(ahead % {PRODUCTS_PER_SHELF}) AS place"
+    return ranked.selectExpr("produit_id", "appeal", "length", *position)
+
+
+def _further_visits(clients: DataFrame, shelved: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """Each client at every later ``shelf`` that may beat the last of its ``best``: ``last_id``, at ``to_match``."""
+    extremes = F.max("length").alias("longest"), F.min("produit_id").alias("lowest_id")
+    shelves = shelved.where("shelf > 0").groupBy("shelf").agg(*extremes)
+    last = best.where(F.col("row_no") == count).selectExpr("client_id", "score AS to_match", "produit_id AS last_id")
+    judged = clients.join(last, "client_id", "left").fillna({"to_match": -np.inf, "last_id": 0})
+    bound, to_match = _rounded(F.col("length") * F.col("longest")), F.col("to_match")
+    may_beat = (bound > to_match) | ((bound == to_match) & (F.col("lowest_id") < F.col("last_id")))
+    return judged.join(F.broadcast(shelves), may_beat).drop("longest", "lowest_id")
+
+
+def _best_on_shelves(visits: DataFrame, shelved: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Per visit, the ``count`` best products of the shelf that the client lacks and that beat its last so far.
+
+    What a client owns is listed shelf by shelf, so that no row grows with the catalogue.
     """
-    by_taste = readers.where("NOT by_id").select("client_id", "tastes", "depth")
-    first_unread = (
-        by_taste.select("client_id", F.inline(_directions(F.col("tastes"))), (F.col("depth") + 1).alias("place"))
-        .withColumnRenamed("strength", "liking")
-        .select("client_id", "liking", _slot())
-    )
-    bounds = (
-        lookup(first_unread, rankings.select("slot", "strength"), "slot", "inner")
-        .groupBy("client_id")
-        .agg(F.sum(F.col("liking") * F.col("strength")).alias("bound"))
-    )
-    last = best.where(F.col("row_no") == count).select("client_id", F.col("score").alias("to_match"))
-    # The margin covers an unread product that would be rounded up to a tie, and win it by its id.
-    beaten = F.col("to_match") > F.zeroifnull("bound") + 10.0**-DECIMALS
-    compared = by_taste.join(bounds, "client_id", "left").join(last, "client_id", "left")
-    return compared.select(*by_taste.columns, "to_match", beaten.eqNullSafe(True).alias("decided"))
-
-
-def _rankings(products: DataFrame) -> DataFrame:
-    """Each product, with its appeal to each taste, at its ``slot`` and ``strength`` in each of its rankings.
-
-    A ranking may hold the whole catalogue, so it is numbered range by range.
-    """
-    by_id = F.struct(F.lit(0.0).alias("strength"), F.lit(CATALOGUE).alias("ranking"))
-    listed = products.withColumn("appeal", F.array(*(F.col(name) / F.col("weight") for name in TASTES))).select(
-        "produit_id", "appeal", F.inline(F.array_append(_directions(F.col("appeal")), by_id))
-    )
-    order = [F.desc("strength"), "produit_id"]
-    blocked = with_range_blocks(listed, ["ranking", *order])
-    ranked = accumulate_before(blocked, keys=["ranking"], order=order, block=F.col("block"), sums={"ahead": F.lit(1)})
-    appeal = (F.col("appeal")[number].alias(name) for number, name in enumerate(TASTES))
-    placed = ranked.withColumn("place", F.col("ahead") + 1)
-    return materialize(placed.select(_slot(), "produit_id", "strength", *appeal))
-
-
-def _directions(vector: Column) -> Column:
-    """For each taste, its ``strength`` in ``vector`` and the ``ranking`` for its sign."""
-
-    def direction(value: Column, number: Column) -> Column:
-        ranking = 2 * number + (value > 0).cast("int")
-        return F.struct(F.abs(value).alias("strength"), ranking.alias("ranking"))
-
-    return F.transform(vector, direction)
-
-
-def _slot() -> Column:
-    return (F.col("place").cast("bigint") * (CATALOGUE + 1) + F.col("ranking")).alias("slot")
+    placed = lookup(purchases, shelved.select("produit_id", "shelf", "place"), "produit_id", "inner")
+    visit = ["client_id", "shelf"]
+    owned = placed.repartition(*visit).groupBy(visit).agg(F.collect_list("place").alias("owned"))
+    tiles = F.broadcast(visits.groupBy("shelf").agg(F.ceil(F.count("*") / CLIENTS_PER_TILE).alias("tiles")))
+    visitors = visits.join(owned, visit, "left").join(tiles, "shelf")
+    visitors = visitors.withColumn("tile", F.pmod(F.xxhash64("client_id"), F.col("tiles")))
+    copies = shelved.join(tiles, "shelf").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # Both sides descend from ``shelved``, and Spark tells their columns apart only once they are named anew.
+    visitors, copies = (side.toDF(*side.columns).groupBy("shelf", "tile") for side in (visitors, copies))
+    offers = visitors.cogroup(copies).applyInArrow(_shelf_search(count), from_arrow_schema(OFFER))
+    return offers.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in purchases.schema})
+
+
+def _shelf_search(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What a task does with one tile. The functions are nested so that executors need not have this library."""
+
+    def rounded(values: np.ndarray) -> np.ndarray:
+        return np.rint(values * 10**DECIMALS) / 10**DECIMALS
+
+    def matrix(vectors: pa.Array) -> np.ndarray:
+        return vectors.flatten().to_numpy().reshape(-1, len(TASTES))
+
+    def take_highest(scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Remove each row's highest score, the leftmost of equal ones, and return it with its column's id."""
+        cells = np.arange(len(scores)), scores.argmax(axis=1)
+        highest, scores[cells] = scores[cells], -np.inf
+        return highest, ids[cells[1]]
+
+    def offers(visitors: pa.RecordBatch, shelf: pa.RecordBatch) -> pa.RecordBatch:
+        tastes, appeal = matrix(visitors["tastes"]), matrix(shelf["appeal"])
+        ids, lengths = shelf["produit_id"].to_numpy(), shelf["length"].to_numpy()
+        length, to_match, last_id = (visitors[name].to_numpy() for name in ("length", "to_match", "last_id"))
+        owned = np.zeros((len(visitors), len(shelf)), bool)
+        owners = np.repeat(np.arange(len(visitors)), visitors["owned"].value_lengths().fill_null(0))
+        owned[owners, visitors["owned"].flatten().to_numpy()] = True
+
+        # Each list starts out filled with the product to beat.
+        width = min(max(count, 1), len(shelf))
+        best, best_ids = (np.repeat(column[:, None], width, axis=1) for column in (to_match, last_id))
+        for start in range(0, len(shelf), SCORED_AT_ONCE):
+            places = start + np.argsort(ids[start : start + SCORED_AT_ONCE])
+            bound, last = rounded(length * lengths[places].max()), best[:, -1]
+            hopeful = np.flatnonzero((bound > last) | ((bound == last) & (ids[places[0]] < best_ids[:, -1])))
+            if not len(hopeful):
+                continue
+            scores = rounded(tastes[hopeful] @ appeal[places].T)
+            scores[owned[:, places][hopeful]] = -np.inf
+            new, new_ids = zip(*(take_highest(scores, ids[places]) for _ in range(min(width, len(places)))))
+            both = np.column_stack([best[hopeful], *new]), np.column_stack([best_ids[hopeful], *new_ids])
+            kept = np.lexsort((both[1], -both[0]))[:, :width]
+            best[hopeful], best_ids[hopeful] = (np.take_along_axis(side, kept, axis=1) for side in both)
+
+        wins_tie = np.isfinite(best) & (best == to_match[:, None]) & (best_ids < last_id[:, None])
+        row, place = np.nonzero(((best > to_match[:, None]) | wins_tie)[:, :count])
+        columns = [visitors["client_id"].take(row), place + 1, best_ids[row, place], best[row, place]]
+        return pa.record_batch(columns, schema=OFFER)
+
+    def search(visitors: pa.Table, products: pa.Table) -> pa.Table:
+        (shelf,) = products.sort_by("place").combine_chunks().to_batches()
+        found = [offers(some, shelf) for some in visitors.to_batches(SCORED_AT_ONCE)]
+        return pa.Table.from_batches(found, OFFER)
+
+    return search
+
+
+def _length(vector: str) -> Column:
+    """A little more than the Euclidean length, so that rounding errors cannot lift a score above its bound."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)) * (1 + 1e-12)
 
 
 def _rounded(value: Column) -> Column:

@@ -1,5 +1,6 @@
 """Models: their accuracy on held-out sales, that those sales cannot reach them, and that odd rows do no harm."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -229,6 +230,29 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, sample_dir,
     assert tuples(offered, "client_id", "row_no", "produit_id") == expected
 
 
+def test_recommendations_sort_and_shuffle_no_scores_while_the_catalogue_fits_one_shelf(awkward, monkeypatch, capsys):
+    write = type(awkward).write.fget
+    monkeypatch.setattr(type(awkward), "write", property(lambda rows: rows.explain("formatted") or write(rows)))
+    assert not recommendations.recommend_products(awkward, start_of_last_horizon(awkward)).isEmpty()
+    gathered = re.findall(r"\) (?:Exchange|Sort|HashAggregate)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert gathered and not [columns for columns in gathered if "score#" in columns]
+
+
+@pytest.mark.parametrize("count", [0, 3, 25])
+def test_recommendations_do_not_depend_on_the_size_of_shelves_and_tiles(spark, monkeypatch, count):
+    chance = np.random.default_rng(1)
+    bought = [(client, int(product)) for client in range(80) for product in chance.zipf(1.3, 6) % 60 - 10]
+    # Clients without a taste, and one that lacks only their products.
+    bought += [(number, number) for number in range(100, 110)] + [(-1, product) for product in range(-10, 50)]
+    sales = bronze_of(spark, *(sale(client_id=client, produit_id=product) for client, product in bought))
+    expected = tuples(recommendations.recommend_products(sales, date(2025, 3, 4), count))
+    assert len(expected) == 90 * count + min(count, 10)
+    for name, size in {"PRODUCTS_PER_SHELF": 16, "CLIENTS_PER_TILE": 3, "SCORED_AT_ONCE": 3}.items():
+        monkeypatch.setattr(recommendations, name, size)
+    offered = tuples(recommendations.recommend_products(sales, date(2025, 3, 4), count))
+    assert offered == [pytest.approx(row, abs=1e-9) for row in expected]
+
+
 def test_clients_without_a_taste_get_the_lowest_ids_of_a_large_catalogue(spark):
     # Everyone buys one product, so nothing is learned, and the best sellers have the highest ids.
     bought = dict(enumerate([*range(400), *range(380, 400)]))
