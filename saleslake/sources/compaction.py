@@ -1,13 +1,14 @@
 """Decides which small files are worth merging and shuffles their rows into files of the right size."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.operators.joins import broadcast_if_small
 from saleslake.session import materialize
 
+# Unless it may keep a second file open, a task sorts all its rows by partition, even if they belong to a single one.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def files_to_compact(files: DataFrame, target_bytes: int, all_or_none: Column) -> DataFrame:
     """Those of ``files`` that should be merged, each with the ``nb_files_wanted`` for its partition's share of them.
@@ -25,20 +26,19 @@ def files_to_compact(files: DataFrame, target_bytes: int, all_or_none: Column) -
     return worth_it if worth_it.isEmpty() else candidates.where(F.col("worth_it") | all_or_none)
 
 
-def spread_over_files(rows: DataFrame, files: DataFrame, partition_by: str | None, target_bytes: int) -> DataFrame:
-    """Shuffle ``rows`` so that each partition goes to exactly as many tasks as ``files`` says it should have files.
+def spread_over_files(rows: DataFrame, files: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shuffle ``rows`` so that each file that ``files`` wants for a partition has a task to itself.
 
     A row's task follows from its place in its ``_file``. That spreads equal rows as well as different ones, and a task
     that is run again sends every row where it went before.
     """
-    size, most = files.agg(F.sum("size"), F.max("nb_files_wanted")).first()
-    tasks = max(math.ceil(size / target_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    wanted = files.selectExpr("partition_value AS _partition", "nb_files_wanted AS _tasks").distinct()
+    numbered = wanted.withColumn("_first_task", F.sum("_tasks").over(Window.orderBy("_partition")) - F.col("_tasks"))
     partition = (F.col(partition_by) if partition_by else F.lit(None)).cast("string")
-    task = F.hash(partition).cast("bigint")
-    if most > 1:
-        wanted = F.lit(most)
-        if partition_by:
-            partitions = broadcast_if_small(files.select("partition_value", "nb_files_wanted").distinct())
-            rows, wanted = rows.join(partitions, partition.eqNullSafe(F.col("partition_value"))), "nb_files_wanted"
-        task += F.pmod(F.xxhash64("_file"), wanted)
-    return rows.repartitionById(tasks, F.pmod(task, tasks).cast("int"))
+    placed = rows.join(broadcast_if_small(numbered), partition.eqNullSafe(F.col("_partition")), "left")
+    nb_tasks = wanted.agg(F.sum("_tasks")).first()[0]
+    # A folder may spell its value otherwise than a cast does, as with a time that was written in another zone.
+    by_hash = F.pmod(F.hash(partition), nb_tasks)
+    task = F.coalesce(F.col("_first_task") + F.pmod(F.xxhash64("_file"), F.col("_tasks")), by_hash)
+    dealt = placed.withColumn("_task", task.cast("int")).drop("_file", *numbered.columns)
+    return dealt.repartitionById(nb_tasks, "_task").drop("_task")

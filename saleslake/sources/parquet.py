@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructType
 
 from saleslake.schemas import layout
 from saleslake.session import default_settings
-from saleslake.sources.compaction import files_to_compact, spread_over_files
+from saleslake.sources.compaction import UNSORTED_WRITES, files_to_compact, spread_over_files
 from saleslake.sources.locations import Draft, Location, literal_pattern
 from saleslake.sources.renames import finish_renames, publish_renames
 from saleslake.sources.tables import (
@@ -153,8 +153,9 @@ class ParquetTable(MutableTable):
         if not untidy.isEmpty():
             touched, absorbed_until = self._touched(note, untidy)
             rows = self._rows(note, touched, absorbed_until)
-            spread = spread_over_files(rows, untidy, note.partition_by, target_bytes).select(note.schema.names)
-            self._publish(note, note.after(None, absorbed_until=absorbed_until), spread, _REWRITTEN, touched)
+            spread = spread_over_files(rows, untidy, note.partition_by)
+            with default_settings(self.spark, UNSORTED_WRITES):
+                self._publish(note, note.after(None, absorbed_until=absorbed_until), spread, _REWRITTEN, touched)
 
     def set_aside_replaced(self) -> str:
         """Streams that read the table must have caught up; later ones will not see the rows of these files."""

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.sources import parquet
 from saleslake.sources.conditions import MAX_RANGES, near_times_of
 from saleslake.sources.locations import Location
 from saleslake.sources.parquet import ParquetTable
@@ -229,6 +230,28 @@ def test_compaction_splits_a_large_partition_even_if_its_rows_are_equal(spark, t
     assert len(per_file) == 3 and sum(per_file) == 24_000 and max(per_file) < 9000
 
 
+def test_compaction_gives_each_file_a_task_that_does_not_sort(spark, table, monkeypatch, capsys):
+    loads = spark.range(400, numPartitions=2).selectExpr("id", "string(nullif(id % 20, 0)) AS day")
+    stored = table("loads")
+    stored.create(loads.schema, "day")
+    stored.append(loads, balance=False)
+    write_parquet = parquet.write_parquet
+
+    def explained(rows, path, partition_by):
+        statement = f"EXPLAIN INSERT INTO planned_days SELECT id, {partition_by} FROM {{rows}}"
+        print(spark.sql(statement, rows=rows).first()[0])
+        write_parquet(rows, path, partition_by)
+
+    spark.sql("CREATE TABLE planned_days (id bigint, day string) USING parquet PARTITIONED BY (day)")
+    monkeypatch.setattr(parquet, "write_parquet", explained)
+    stored.compact()
+    tasks = [path.rpartition("/part-")[2][:5] for path in stored.read().inputFiles()]
+    assert len(set(tasks)) == len(tasks) == 20
+    assert Counter(stored.read().collect()) == Counter(loads.collect())
+    after_shuffle = capsys.readouterr().out.partition("Exchange")[0]
+    assert "WriteFiles" in after_shuffle and "Sort" not in after_shuffle
+
+
 def test_compaction_of_a_tidy_table_changes_nothing(days):
     files = set(days.read().inputFiles())
     days.compact()
