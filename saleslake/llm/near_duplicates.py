@@ -24,7 +24,7 @@ from saleslake.llm.rows import chosen_rows, row_key
 from saleslake.llm.tasks import Columns, map_slices, with_computed
 from saleslake.llm.tiles import compare_in_tiles, with_blocks
 from saleslake.llm.words import PassageHashes, Words, utf8_bytes, valid_text
-from saleslake.operators.joins import measured_broadcasts, totals_to_join
+from saleslake.operators.joins import shuffled_joins, totals_to_join
 from saleslake.session import write_out
 from saleslake.sources.scratch import Scratch
 
@@ -153,7 +153,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         F.when(F.isnotnull("doc_id"), valid_text()).alias("text"),
     )
     signed = with_computed(texts, similarity.sign, "shingles long, signature binary", text=F.col("text"))
-    with Scratch(documents.sparkSession) as scratch, measured_broadcasts(documents.sparkSession):
+    with Scratch(documents.sparkSession) as scratch, shuffled_joins(documents.sparkSession):
         signed = scratch.store(signed.drop("text"))
         comparable = signed.where(F.isnotnull("signature"))
         nodes = distinct_nodes(comparable, "doc_id", ["fingerprint", "signature", "shingles", "weight"], scratch)

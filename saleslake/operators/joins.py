@@ -47,6 +47,16 @@ def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     return forced_settings(spark, {estimated: "-1", measured: limit})
 
 
+def shuffled_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark never chooses to broadcast a table, for jobs in which all tables grow with the input.
+
+    The session's threshold limits the rows of one table. It limits neither the hash table built from them, which is
+    several times larger, nor how many of those a job of many joins leaves in memory until they are collected.
+    """
+    thresholds = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    return forced_settings(spark, dict.fromkeys(thresholds, "-1"))
+
+
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Add to each fact the columns of the ``table`` row with the same ``key``; ``how`` is "left" or "inner".
 

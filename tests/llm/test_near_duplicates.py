@@ -91,6 +91,14 @@ def test_texts_and_bands_are_not_broadcast_because_their_files_are_small(spark,
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "100k"
 
 
+def test_the_search_needs_no_memory_for_broadcast_tables(spark, configure):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m", "spark.sql.maxBroadcastTableSize": "1"})
+    rows = [(start, " ".join(words(200, "chain")[start : start + 104])) for start in range(0, 90, 10)]
+    rows += [(100, prose(100, "copied")), (101, prose(100, "copied")), (102, prose(100, "alone"))]
+    assert tuples(duplicate_groups(documents_of(spark, rows))) == brute_force(rows)
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "10m"
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(150_000, "long")
     stay = [(None, "Short one"), (1, None), (2, None), (3, ""), (4, " "), (5, "short  ONE"), (7, long), (9, "another")]
